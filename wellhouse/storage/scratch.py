@@ -1,0 +1,39 @@
+"""Working folders on the shared storage that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach."""
+    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write the rows to shared storage and read them back.
+
+    That cuts the lineage in a way that outlives any executor. It also shows the planner the true size
+    of the rows, so that it broadcasts them only if they really are small.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wellhouse-"))
+    return context.getCheckpointDir()
