@@ -15,8 +15,13 @@ from wellhouse.storage.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any result that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Edmonton"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/Denver",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

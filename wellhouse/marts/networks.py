@@ -20,7 +20,7 @@ def ownership_groups(dim_operator: DataFrame) -> DataFrame:
     """
     current = dim_operator.filter("is_current")
     links = current.filter(has_text("operator_code") & has_text("licensee_code"))
-    components = connected_components(links.select(F.col("operator_code").alias("a"), F.col("licensee_code").alias("b")))
+    components = connected_components(links.select("operator_code", "licensee_code").toDF("a", "b"))
     roles = F.stack(F.lit(2), "operator_code", F.lit(True), "licensee_code", F.lit(False))
     companies = (
         current.select(roles.alias("node", "is_operator"))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from wellhouse import schemas
 from wellhouse.functions.stats import sum_where
 from wellhouse.functions.text import has_text
-from wellhouse.marts.common import licensee_counts
+from wellhouse.marts.common import licensee_counts, snapshot_states
 from wellhouse.operators.joins import lookup
 from wellhouse.operators.periods import OPEN_END, covers_a_day, join_periods, period_changes
 from wellhouse.operators.ranking import number_rows
 from wellhouse.operators.totals import with_share
 
+# The field code of wells that lie in no designated field.
+UNASSIGNED_FIELD = "000000"
+
 
 def top_operators(snapshots: DataFrame, dim_operator: DataFrame, count: int = 10) -> DataFrame:
     """Each snapshot's current operators with the most wells; ties go to the smaller code.
@@ -36,6 +39,30 @@ def top_operators(snapshots: DataFrame, dim_operator: DataFrame, count: int = 10
     )
 
 
+def field_concentration(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot and field, its leading operator and how few hands hold its wells; ties go to the smaller code.
+
+    ``concentration`` is the Herfindahl index, the sum of the operators' squared shares: 1 for a field with
+    one operator. A well counts by its last row, and only if that names both a field and an operator.
+    """
+    placed = snapshot_states(snapshots, "field_code", "operator_code").filter(
+        has_text("operator_code") & has_text("field_code") & (F.col("field_code") != UNASSIGNED_FIELD)
+    )
+    held, wells = F.col("count"), F.sum("count")
+    return (
+        placed.groupBy("snapshot_date", "field_code", "operator_code")
+        .count()
+        .groupBy("snapshot_date", "field_code")
+        .agg(
+            wells.alias("wells"),
+            F.count("*").alias("operators"),
+            F.min(F.struct(-held, "operator_code"))["operator_code"].alias("leading_operator"),
+            (F.max(held) / wells).alias("leading_share"),
+            (F.sum(F.pow(held, 2)) / F.pow(wells, 2)).alias("concentration"),
+        )
+    )
+
+
 def multi_licensee_operators(dim_operator: DataFrame) -> DataFrame:
     """The operators that now work under more than one licensee, those with the most first."""
     return licensee_counts(dim_operator).filter(F.col("licensee_count") > 1).orderBy(F.desc("licensee_count"))

@@ -1,12 +1,12 @@
-"""Trends, trailing averages and falls of the price series."""
+"""Trends, trailing averages, falls and spreads of the price series."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellhouse.functions.stats import hundredths, mean_from_totals
-from wellhouse.marts.common import daily_prices
+from wellhouse.functions.stats import correlation, hundredths, mean_amount, mean_from_totals
+from wellhouse.marts.common import BENCHMARK_SERIES, daily_prices, series_prices
 
 GRAINS = ("month", "year")
 
@@ -77,3 +77,21 @@ def price_drawdowns(fact_oil_price: DataFrame) -> DataFrame:
         .groupBy("series_code", "peak_date", "peak_price", "trough_date", "trough_price", "fall_usd")
         .agg(F.min(F.when(has_recovered, day)).alias("recovery_date"))
     )
+
+
+def benchmark_spreads(fact_oil_price: DataFrame, benchmark: str = BENCHMARK_SERIES) -> DataFrame:
+    """Per series and month, its premium over the benchmark on the days both have a price; a discount is negative."""
+    quotes = series_prices(fact_oil_price, benchmark).select("price_date", F.col("oil_price_usd").alias("benchmark"))
+    spread = F.col("oil_price_usd") - F.col("benchmark")
+    return (
+        fact_oil_price.filter(F.col("series_code") != benchmark)
+        .join(F.broadcast(quotes), "price_date")
+        .groupBy("series_code", F.trunc("price_date", "month").alias("price_month"))
+        .agg(
+            F.count("*").alias("shared_days"),
+            mean_amount(spread).alias("avg_spread"),
+            F.min(spread).alias("min_spread"),
+            F.max(spread).alias("max_spread"),
+            correlation("oil_price_usd", "benchmark").alias("correlation"),
+        )
+    )

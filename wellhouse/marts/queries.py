@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellhouse.cleansing.wells import clean_wells
-from wellhouse.marts import market, networks, operators, point_in_time, prices, sketches, transfers, wells
+from wellhouse.marts import life_cycle, market, networks, operators, point_in_time, prices, sketches, transfers, wells
+from wellhouse.operators.calendar import on_latest_date
 from wellhouse.sources.tables import read_table, read_tables
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
@@ -89,6 +90,16 @@ def mode_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return wells.mode_transitions(read_table(spark, data_dir, "dim_well"))
 
 
+def drilling_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from licence to the end of drilling, by year of licence, in the latest extract."""
+    return life_cycle.drilling_lead_times(_latest_wells(spark, data_dir))
+
+
+def idle_well_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's suspended wells in the latest extract, by how long they have been idle."""
+    return life_cycle.idle_well_ageing(_latest_wells(spark, data_dir))
+
+
 def snapshot_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with the keys of the well version and licence status that applied to it."""
     tables = read_tables(spark, data_dir, "well_snapshots", "dim_well", "dim_licence_status")
@@ -115,6 +126,11 @@ def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.top_operators(*read_tables(spark, data_dir, "well_snapshots", "dim_operator"))
 
 
+def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's leading operator in each snapshot, and how concentrated its ownership is."""
+    return operators.field_concentration(read_table(spark, data_dir, "well_snapshots"))
+
+
 def multi_licensee_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators that now have several licensees."""
     return operators.multi_licensee_operators(read_table(spark, data_dir, "dim_operator"))
@@ -189,3 +205,12 @@ def price_trailing_30d(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' worst fall from a peak, and when it was made good."""
     return prices.price_drawdowns(read_table(spark, data_dir, "fact_oil_price"))
+
+
+def benchmark_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' monthly premium or discount to the benchmark."""
+    return prices.benchmark_spreads(read_table(spark, data_dir, "fact_oil_price"))
+
+
+def _latest_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_wells(on_latest_date(read_table(spark, data_dir, "well_extracts"), "run_date"))

@@ -42,7 +42,9 @@ def with_evidence(rows: DataFrame, model: DataFrame, levels: Sequence[Level]) ->
     return found.select(*rows.columns, F.array(*names).alias("evidence"))
 
 
-def shrunken_mean(rows: DataFrame, train: DataFrame, label: Column, levels: Mapping[Level, float], name: str) -> DataFrame:
+def shrunken_mean(
+    rows: DataFrame, train: DataFrame, label: Column, levels: Mapping[Level, float], name: str
+) -> DataFrame:
     """Estimate a numeric label by its mean in ever narrower contexts; null only without training rows.
 
     ``levels`` run from wide to narrow. Each level's mean is drawn toward the estimate before it, which

@@ -14,7 +14,13 @@ from wellhouse.operators.validation import passes_all
 from wellhouse.storage.scratch import materialize
 
 # A row is compared with a well if it agrees with that well, and with no other, in one of these sets of traits.
-IDENTIFYING_TRAITS = (("id",), ("name",), ("name", "depth"), ("name", "field", "operator"), ("field", "operator", "depth"))
+IDENTIFYING_TRAITS = (
+    ("id",),
+    ("name",),
+    ("name", "depth"),
+    ("name", "field", "operator"),
+    ("field", "operator", "depth"),
+)
 # What agreement in a trait counts for, and near agreement: no more than ``MAX_TYPOS`` edits apart.
 AGREEMENT_POINTS = {"id": 6, "name": 4, "depth": 2, "field": 1, "operator": 1}
 NEAR_POINTS = {"id": 1, "name": 2}
@@ -67,7 +73,8 @@ def _stray_rows(extracts: DataFrame, dim_well: DataFrame) -> DataFrame:
 def _best_wells(strays: DataFrame, dim_well: DataFrame) -> DataFrame:
     """Per stray row that some set of traits leads to a well: the well with the most ``points``."""
     sought = strays.select("row_id", "run_date", "given", F.explode(_signatures("given")).alias("signature"))
-    wells = current_wells(dim_well.filter(has_text("well_id")), "well_name", "field_code", "operator_code", "well_total_depth")
+    named = dim_well.filter(has_text("well_id"))
+    wells = current_wells(named, "well_name", "field_code", "operator_code", "well_total_depth")
     wells = wells.select("well_id", _traits(F.col("well_total_depth")).alias("known"))
     offered = wells.select("*", F.explode(_signatures("known")).alias("signature"))
     identified = (
@@ -78,9 +85,10 @@ def _best_wells(strays: DataFrame, dim_well: DataFrame) -> DataFrame:
         .select("signature", "well.*")
     )
     has_same_id = F.isnotnull("given.id") & F.col("given.id").eqNullSafe(F.col("known.id"))
-    candidates = lookup(sought, identified, ["signature"], "inner").withColumns({"points": _points(), "has_same_id": has_same_id})
     return (
-        candidates.groupBy("row_id", "run_date")
+        lookup(sought, identified, ["signature"], "inner")
+        .withColumns({"points": _points(), "has_same_id": has_same_id})
+        .groupBy("row_id", "run_date")
         .agg(
             F.max(F.struct("points", "well_id", "has_same_id")).alias("best"),
             F.min(F.struct(-F.col("points"), "well_id"))["well_id"].alias("rival"),

@@ -66,7 +66,8 @@ def estimate_depths(dim_well: DataFrame) -> DataFrame:
     wells = current_wells(dim_well, "field_code", "operator_code", "well_total_depth", "fluid_desc")
     wells = _with_split(wells, "actual_depth", F.when(F.col("well_total_depth") > 0, F.col("well_total_depth")))
     scored = shrunken_mean(wells, _in_split(wells, TRAIN), F.log("actual_depth"), DEPTH_LEVELS, "log_depth")
-    return scored.select("well_id", "well_sk", "data_split", "actual_depth", F.exp("log_depth").alias("estimated_depth"))
+    estimate = F.exp("log_depth").alias("estimated_depth")
+    return scored.select("well_id", "well_sk", "data_split", "actual_depth", estimate)
 
 
 def depth_error(estimates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dated Parquet archives of the gold tables and the market view."""
+"""Dated Parquet archives of the gold tables and the market view: the history that the live tables do not keep."""
 
 from __future__ import annotations
 
@@ -8,16 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellhouse import schemas, star
+from wellhouse import star
 from wellhouse.concurrency import run_each
 from wellhouse.marts.market import market_trend
 from wellhouse.options import CLASSIC, LoadOptions
-from wellhouse.plans.views import MARKET_VIEW
-from wellhouse.storage.folders import DatedFolders
-from wellhouse.storage.lake import Lake
+from wellhouse.storage.lake import MARKET_VIEW, Lake
 from wellhouse.storage.warehouse import Table, Warehouse
 
-# The archives' folders under ``gold``. Prices have none: each run's prices lie in ``gold/fact_oilprice``.
 ARCHIVE_NAMES = {
     star.DIM_OPERATOR: "dim_operator",
     star.DIM_WELL: "dim_well",
@@ -25,19 +22,6 @@ ARCHIVE_NAMES = {
     star.DIM_LICENCE_STATUS: "dim_licencestatus",
     star.DIM_WELL_TYPE: "dim_welltype",
 }
-ARCHIVE_SCHEMAS = {
-    "dim_operator": schemas.DIM_OPERATOR,
-    "dim_well": schemas.DIM_WELL,
-    "fact_wellsnapshot": schemas.WELL_SNAPSHOTS,
-    "dim_licencestatus": schemas.DIM_LICENCE_STATUS,
-    "dim_welltype": schemas.DIM_WELL_TYPE,
-    MARKET_VIEW: schemas.MARKET_TREND,
-}
-
-
-def archive_folders(lake: Lake, name: str) -> DatedFolders:
-    """All dates of one archive. Read together they are the history that the live tables do not keep."""
-    return lake.dated(f"gold/{name}", ARCHIVE_SCHEMAS[name])
 
 
 def archive_tables(
@@ -53,7 +37,7 @@ def archive_tables(
     contents[MARKET_VIEW] = market_trend(
         kept[star.FACT_WELL_SNAPSHOT], kept[star.FACT_OIL_PRICE], kept[star.DIM_OPERATOR]
     )
-    run_each(lake.spark, lambda name: archive_folders(lake, name).on(run_date).replace(contents[name]), contents)
+    run_each(lake.spark, lambda name: lake.archives[name].on(run_date).replace(contents[name]), contents)
 
 
 def archive_release(lake: Lake, warehouse: Warehouse, run_date: date, options: LoadOptions = CLASSIC) -> None:

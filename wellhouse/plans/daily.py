@@ -61,6 +61,7 @@ def run_day(
     """
     lake = Lake(spark, root)
     ledger = RunLedger(lake, run_date)
+    check_order(lake, run_date)
     if not ledger.is_closed:
         _DailyRun(lake, ledger, options, STAGES[: STAGES.index(stop_after) + 1]).run(extracts, pages)
 
@@ -70,6 +71,18 @@ def abandon_day(spark: SparkSession, root: str, run_date: date) -> None:
     RunLedger(Lake(spark, root), run_date).close("abandoned")
 
 
+def check_order(lake: Lake, run_date: date) -> None:
+    """Raise ``RunOutOfOrder`` unless the date is done already or may be loaded now."""
+    if RunLedger(lake, run_date).is_closed:
+        return
+    latest = RunLedger.latest(lake)
+    reached = max(gold.merged_through(lake.warehouse()), latest.run_date if latest else date.min)
+    if reached > run_date:
+        raise RunOutOfOrder(f"{run_date} cannot be loaded after {reached}.")
+    if latest and latest.run_date < run_date and not latest.is_closed:
+        raise RunOutOfOrder(f"Finish or abandon the run of {latest.run_date} before {run_date}.")
+
+
 class _DailyRun:
     """One attempt at a run. Wells and prices go their ways side by side and meet in the release."""
 
@@ -77,7 +90,6 @@ class _DailyRun:
         self.lake, self.ledger, self.options, self.wanted = lake, ledger, options, wanted
         self.day = ledger.run_date
         self.warehouse = lake.warehouse()
-        self._check_order()
         self.batch = ledger.open()
 
     def run(self, extracts: DataFrame, pages: DataFrame) -> None:
@@ -137,11 +149,3 @@ class _DailyRun:
         if name in self.wanted and not self.ledger.has(entry or name):
             self.ledger.record(entry or name, work(*arguments))
             log.info("%s: %s finished", self.day, name)
-
-    def _check_order(self) -> None:
-        latest = RunLedger.latest(self.lake)
-        reached = max(gold.merged_through(self.warehouse), latest.run_date if latest else date.min)
-        if reached > self.day:
-            raise RunOutOfOrder(f"{self.day} cannot be loaded after {reached}.")
-        if latest and latest.run_date < self.day and not latest.is_closed:
-            raise RunOutOfOrder(f"Finish or abandon the run of {latest.run_date} before {self.day}.")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -58,12 +59,13 @@ def roll_back(lake: Lake, table: Table, restore_date: date, dimension: DataFrame
     warehouse = lake.warehouse()
     dimension = warehouse.read(table) if dimension is None else dimension
     removed = removed_versions(lake, table, warehouse.release + 1)
-    state, _ = run_together(
+    state, last_key, _ = run_together(
         lake.spark,
         lambda: warehouse.prepare(table, restore_versions(dimension, restore_date)),
+        lambda: dimension.agg(F.zeroifnull(F.max(table.surrogate_key))).first()[0],
         lambda: removed.replace(dimension.filter(F.col("effective_from") > restore_date)),
     )
-    return warehouse.publish({table: state})
+    return warehouse.publish({table: replace(state, last_key=max(state.last_key, last_key))})
 
 
 def removed_versions(lake: Lake, table: Table, release: int) -> Folder:
@@ -71,6 +73,16 @@ def removed_versions(lake: Lake, table: Table, release: int) -> Folder:
     return Folder(lake.spark, lake.path(f"rolled_back/{table.name}/release={release}"), table.schema)
 
 
+def pack_history(lake: Lake, table: Table) -> Warehouse:
+    """Rewrite a table's expired versions, which each load adds in small files, as one folder of large ones."""
+    warehouse = lake.warehouse()
+    state = warehouse.state(table)
+    if len(state.history) < 2:
+        return warehouse
+    packed = warehouse.prepare(table, warehouse.read_history(table).hint("rebalance"), keep=state.current)
+    return warehouse.publish({table: packed})
+
+
 def compact_operators(operators: DataFrame) -> DataFrame:
     """The unbroken periods of each operator and licensee, without the versions that changed nothing."""
     periods = join_periods(operators, schemas.OPERATOR_LINK.names)

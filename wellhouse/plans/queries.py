@@ -26,7 +26,7 @@ from wellhouse.options import CLASSIC, STRICT, LoadOptions
 from wellhouse.plans import archive, daily, gold, landing, maintenance, refining, staging, takeover, views
 from wellhouse.sources.price_pages import page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
-from wellhouse.storage.lake import Lake
+from wellhouse.storage.lake import MARKET_VIEW, Lake
 from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table, Warehouse
 
@@ -160,8 +160,8 @@ def price_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def well_snapshot_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the well snapshot with each run's clean rows in turn; returns the last snapshot."""
     extracts, table = read_table(spark, data_dir, "well_extracts"), star.FACT_WELL_SNAPSHOT
-    wells = _by_run(clean_wells(extracts).select("run_date", *schemas.SNAPSHOT_ATTRIBUTES.names))
-    return _content(gold.merge_runs(Lake.at(spark, root).warehouse(), {table: wells}, run_dates(extracts)), table)
+    warehouse = Lake.at(spark, root).warehouse()
+    return _content(gold.merge_runs(warehouse, {table: clean_wells(extracts)}, run_dates(extracts)), table)
 
 
 # The star schema as a whole
@@ -219,7 +219,7 @@ def gold_archive(spark: SparkSession, data_dir: str, root: str | None = None) ->
     dates = [archive_date] if archive_date else []
     for day in dates * 2:
         archive.archive_tables(lake, tables, day)
-    archives = {name: archive.archive_folders(lake, name).read(dates) for name in archive.ARCHIVE_SCHEMAS}
+    archives = {name: folders.read(dates) for name, folders in lake.archives.items()}
     return count_rows(archives, "archive_name", "row_count").select(
         "archive_name", F.lit(archive_date).cast("date").alias("archive_date"), "row_count"
     )
@@ -231,7 +231,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
     for run_date in run_dates(extracts, pages):
         daily.run_day(spark, lake.root, run_date, extracts, pages)
-    return archive.archive_folders(lake, views.MARKET_VIEW).read().drop("run_date")
+    return lake.archives[MARKET_VIEW].read().drop("run_date")
 
 
 def daily_run_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -256,9 +256,7 @@ def daily_run_resume(spark: SparkSession, data_dir: str, root: str | None = None
         "rows_at_stop": {table.name: at_stop.read(table) for table in star.GOLD_TABLES},
         "total_rows": {table.name: final.read(table) for table in star.GOLD_TABLES},
         "current_rows": {table.name: final.read_current(table) for table in star.GOLD_TABLES if table.versioned},
-        "archived_rows": {
-            table.name: archive.archive_folders(lake, name).read(last) for table, name in archive.ARCHIVE_NAMES.items()
-        },
+        "archived_rows": {table.name: lake.archives[name].read(last) for table, name in archive.ARCHIVE_NAMES.items()},
     }
     counts = stack(count_rows(tables, "table_name", measure) for measure, tables in counted.items())
     return counts.groupBy("table_name").agg(*(F.max(measure).alias(measure) for measure in counted))

@@ -84,8 +84,8 @@ def vanished_wells(dim_well: DataFrame, extracts: DataFrame) -> DataFrame:
 def untracked_drift(dim_well: DataFrame, extracts: DataFrame) -> DataFrame:
     """The untracked values of current versions that the latest extract contradicts and no merge will fix."""
     columns = [*TRACKED_WELL_COLUMNS, *UNTRACKED_WELL_COLUMNS]
-    wells = clean_wells(on_latest_date(extracts, "run_date"))
-    staged = latest_per_key(wells.select("well_id", "row_id", F.struct(*columns).alias("staged")), ["well_id"], ["row_id"])
+    wells = clean_wells(on_latest_date(extracts, "run_date")).withColumn("staged", F.struct(*columns))
+    staged = latest_per_key(wells.select("well_id", "row_id", "staged"), ["well_id"], ["row_id"])
     agrees = comparable(TRACKED_WELL_COLUMNS) == comparable([f"staged.{name}" for name in TRACKED_WELL_COLUMNS])
 
     def both_values(name: str) -> Column:

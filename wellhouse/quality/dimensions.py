@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse import schemas, star
-from wellhouse.functions.text import fold_code, has_text
+from wellhouse.functions.stats import sum_where
+from wellhouse.functions.text import fold_code, has_text, null_to_empty
 from wellhouse.operators.joins import flag_matches
 from wellhouse.operators.periods import OPEN_END, count_overlaps, period_end
 from wellhouse.operators.totals import stack
@@ -65,6 +66,23 @@ def audit_versions(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
     return keys.filter(is_broken).select("dimension_name", *keys.drop("dimension_name").columns)
 
 
+def version_churn(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
+    """Per dimension and load date, the versions opened and expired, and how many of the new were needless.
+
+    A version is needless if an earlier one with the same key and tracked values, null counting as empty,
+    ended on the day it began. That is what the strict merges would save.
+    """
+    tracked = (
+        (star.DIM_OPERATOR, dim_operator, schemas.OPERATOR_LINK.names),
+        (star.DIM_WELL, dim_well, ["well_id", *schemas.TRACKED_WELL_COLUMNS]),
+    )
+    loads = stack(
+        _versions_per_load(rows, state).select(F.lit(table.name).alias("dimension_name"), "*")
+        for table, rows, state in tracked
+    )
+    return loads.withColumn("needless_share", F.try_divide("needless_versions", "opened_versions"))
+
+
 def caseless_links(wells: DataFrame, dim_operator: DataFrame) -> DataFrame:
     """Operator-licensee pairs without regard to ASCII case and trailing spaces, and whether each is current.
 
@@ -75,3 +93,24 @@ def caseless_links(wells: DataFrame, dim_operator: DataFrame) -> DataFrame:
     pairs = spellings.groupBy(*folded).agg(F.sum("count").alias("row_count"), F.count("*").alias("spellings"))
     current = dim_operator.filter("is_current").select(*folded)
     return flag_matches(pairs, current, current.columns, "is_known")
+
+
+def _versions_per_load(versions: DataFrame, state: Sequence[str]) -> DataFrame:
+    edges = F.stack(F.lit(2), "effective_from", F.lit(True), "effective_to", F.lit(False))
+    opens = F.col("opens")
+    return (
+        versions.select("*", edges.alias("load_date", "opens"))
+        .filter(F.col("load_date") < OPEN_END)
+        .groupBy(*map(null_to_empty, state), "load_date")
+        .agg(
+            F.count_if(opens).alias("opened"),
+            F.count_if(~opens).alias("expired"),
+            F.bool_or(~opens & (F.col("effective_from") < F.col("load_date"))).alias("held_before"),
+        )
+        .groupBy("load_date")
+        .agg(
+            F.sum("opened").alias("opened_versions"),
+            F.sum("expired").alias("expired_versions"),
+            sum_where("opened", F.col("held_before")).alias("needless_versions"),
+        )
+    )

@@ -11,8 +11,9 @@ from wellhouse import schemas
 from wellhouse.cleansing.wells import DATE_COLUMNS, is_clean, judge_wells, well_rules
 from wellhouse.functions.casts import parse_compact_date
 from wellhouse.functions.stats import sum_where
-from wellhouse.functions.text import comparable, has_text, is_not_applicable
+from wellhouse.functions.text import comparable, empty_to_null, has_text, is_not_applicable
 from wellhouse.operators.ranking import latest_per_key
+from wellhouse.operators.totals import with_share
 from wellhouse.operators.validation import UNDECIDED
 
 DATE_OUTCOMES = ("missing", "unreadable", "future", "before_issue", "sound")
@@ -111,3 +112,15 @@ def dedupe_wells(wells: DataFrame) -> DataFrame:
         has_conflict=F.min(state) != F.max(state),
     )
     return survivors.select("run_date", "well_id", *shown, "rows_dropped", "has_conflict")
+
+
+def status_code_meanings(wells: DataFrame) -> DataFrame:
+    """The descriptions that come with each status code, and the share of the code's rows that has them.
+
+    A code encodes the four descriptions, so it should have one meaning. Any that half of its rows or
+    fewer give ``is_suspect``. Empty text counts as null.
+    """
+    meaning = [empty_to_null(column).alias(column) for column in schemas.WELL_TYPE.names]
+    coded = wells.filter(has_text("well_stat_code")).groupBy("well_stat_code", *meaning)
+    shares = with_share(coded.agg(F.count("*").alias("well_rows")), "well_rows", "code_share", ["well_stat_code"])
+    return shares.withColumn("is_suspect", F.col("code_share") <= 0.5)

@@ -7,27 +7,22 @@ from pyspark.sql import functions as F
 
 from wellhouse.cleansing.prices import FETCH_ORDER, newest_records, type_records, valid_prices
 from wellhouse.functions.stats import sum_where
-from wellhouse.marts.common import daily_prices
+from wellhouse.marts.common import BENCHMARK_SERIES, daily_prices
 from wellhouse.operators.totals import stack
-from wellhouse.sources.price_pages import parse_pages
 
 _REQUEST = ("run_date", "series_code")
 _PRICE_DAY = ("series_code", "price_date")
 _WHOLE_NUMBER = r"\A([0-9]{1,18})\z"
 
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Per run and series, whether its pages brought as many distinct periods as the service announced."""
+def audit_pages(flat_pages: DataFrame) -> DataFrame:
+    """Per run and series, whether its flattened pages brought as many distinct periods as were announced."""
     is_first = F.zeroifnull("record_no") == 0
-    periods = (
-        _pages_with_records(pages)
-        .groupBy(*_REQUEST, "period")
-        .agg(
-            F.count_if(is_first).alias("pages"),
-            F.count_if("is_unreadable").alias("unreadable"),
-            F.count("record_no").alias("records"),
-            F.max("total").alias("total"),
-        )
+    periods = flat_pages.groupBy(*_REQUEST, "period").agg(
+        F.count_if(is_first).alias("pages"),
+        F.count_if("is_unreadable").alias("unreadable"),
+        F.count("record_no").alias("records"),
+        F.max(F.when(is_first, F.regexp_extract("total", _WHOLE_NUMBER, 1).try_cast("long"))).alias("total"),
     )
     requests = periods.groupBy(*_REQUEST).agg(
         F.sum("pages").alias("page_count"),
@@ -40,11 +35,11 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     return requests.withColumn("is_complete", is_complete)
 
 
-def constraint_report(pages: DataFrame) -> DataFrame:
+def constraint_report(flat_pages: DataFrame) -> DataFrame:
     """Per run and series, the landed records that would break the price fact's constraints if loaded raw."""
     is_given = F.isnotnull("period") & F.isnotnull("value")
     days = (
-        type_records(_pages_with_records(pages))
+        type_records(flat_pages)
         .groupBy(*_REQUEST, "price_date")
         .agg(
             F.count("record_no").alias("records"),
@@ -115,16 +110,29 @@ def reconcile_routes(lake_prices: DataFrame, fact_prices: DataFrame) -> DataFram
     )
 
 
-def _pages_with_records(pages: DataFrame) -> DataFrame:
-    """One row per record, and one with a null ``record_no`` for each page that has none."""
-    parsed = parse_pages(pages).select(
-        *_REQUEST,
-        F.isnull("response").alias("is_unreadable"),
-        F.regexp_extract("response.total", _WHOLE_NUMBER, 1).try_cast("long").alias("total"),
-        "response.data",
+def price_gaps(fact_oil_price: DataFrame, calendar_series: str = BENCHMARK_SERIES) -> DataFrame:
+    """Each stretch of trading days that a series skips between two of its prices, and the move across it.
+
+    Trading days are those on which ``calendar_series`` has a price, so weekends and holidays make no gap.
+    """
+    quoted = fact_oil_price.filter(F.col("series_code") == calendar_series)
+    # At most one row per calendar day, and so safe to broadcast.
+    trading_days = quoted.agg(F.sort_array(F.collect_set("price_date")).alias("days")).select(
+        F.posexplode("days").alias("day_number", "price_date")
+    )
+    series = Window.partitionBy("series_code").orderBy("price_date")
+    return (
+        daily_prices(fact_oil_price)
+        .join(F.broadcast(trading_days), "price_date")
+        .select(
+            "series_code",
+            F.lag("price_date").over(series).alias("last_priced"),
+            F.col("price_date").alias("next_priced"),
+            (F.col("day_number") - F.lag("day_number").over(series) - 1).alias("missing_days"),
+            (F.col("oil_price_usd") - F.lag("oil_price_usd").over(series)).alias("price_change"),
+        )
+        .filter(F.col("missing_days") > 0)
     )
-    records = parsed.select("*", F.posexplode_outer("data").alias("record_no", "record"))
-    return records.select(*_REQUEST, "is_unreadable", "total", "record_no", "record.period", "record.value")
 
 
 def _stored_and_staged(records: DataFrame, stored: DataFrame) -> DataFrame:

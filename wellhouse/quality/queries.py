@@ -10,9 +10,10 @@ from wellhouse.cleansing.prices import lake_prices, newest_records
 from wellhouse.cleansing.wells import clean_wells
 from wellhouse.operators.calendar import latest_date, on_latest_date, run_dates
 from wellhouse.quality import changes, dimensions, extracts, prices
-from wellhouse.sources.price_pages import page_records, unreadable_pages
+from wellhouse.sources.price_pages import flatten_pages, page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
 from wellhouse.storage.lake import Lake
+from wellhouse.storage.scratch import materialize
 
 # Registry extracts
 
@@ -42,6 +43,11 @@ def dedupe_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.dedupe_wells(clean_wells(read_table(spark, data_dir, "well_extracts")))
 
 
+def status_code_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each status code stands for, and the rare descriptions that contradict it."""
+    return extracts.status_code_meanings(clean_wells(read_table(spark, data_dir, "well_extracts")))
+
+
 def extract_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wells added, removed and changed from each extract to the next."""
     return changes.change_feed(read_table(spark, data_dir, "well_extracts"))
@@ -70,6 +76,11 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.audit_versions(*read_tables(spark, data_dir, "dim_well", "dim_operator"))
 
 
+def version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many versions each load opened, and how many of them changed nothing."""
+    return dimensions.version_churn(*read_tables(spark, data_dir, "dim_well", "dim_operator"))
+
+
 def caseless_operator_licensees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator-licensee pairs grouped and matched without regard to case and trailing spaces."""
     raw, dim_operator = read_tables(spark, data_dir, "well_extracts", "dim_operator")
@@ -92,13 +103,15 @@ def untracked_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_page_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per run and series, whether all announced records came in. Unreadable pages are quarantined."""
     pages = read_table(spark, data_dir, "price_pages")
-    Lake.at(spark, root).page_rejects.replace(unreadable_pages(pages), run_dates(pages))
-    return prices.audit_pages(pages)
+    audited = [*pages.columns, "is_unreadable", "total", "record_no", "period"]
+    flat_pages = materialize(flatten_pages(pages).select(*audited), "flat-pages")
+    Lake.at(spark, root).page_rejects.replace(flat_pages.filter("is_unreadable"), run_dates(pages))
+    return prices.audit_pages(flat_pages)
 
 
 def price_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and series, the landed records that would break the price fact's constraints."""
-    return prices.constraint_report(read_table(spark, data_dir, "price_pages"))
+    return prices.constraint_report(flatten_pages(read_table(spark, data_dir, "price_pages")))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +127,10 @@ def price_routes_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.reconcile_routes(lake_prices(_latest_records(pages)), upserted)
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of trading days for which a series has no price, to fetch them again."""
+    return prices.price_gaps(read_table(spark, data_dir, "fact_oil_price"))
+
+
 def _latest_records(pages: DataFrame) -> DataFrame:
     return page_records(pages.filter(F.col("run_date") == latest_date(pages, "run_date")))

@@ -26,9 +26,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
-# A member whose value is a bare number. A quote that follows a letter always closes a string, so the
-# pattern never matches inside one.
-_BARE_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
+# The closing quote of a member's name and its value, if that is a bare number. A quote that follows a
+# letter always closes a string, so the pattern never matches inside one.
+_BARE_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
 
 
 def read_page_files(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
@@ -51,33 +51,41 @@ def read_page_files(spark: SparkSession, folder: str, run_date: date) -> DataFra
     return conform(pages, schemas.PRICE_PAGES)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``response``: a struct of the announced ``total`` and the list ``data``.
+def flatten_pages(pages: DataFrame) -> DataFrame:
+    """One row of untouched text per record, with its ``record_no`` from 0. Each page is parsed once.
 
-    It is null for an unreadable page: one whose body is missing, is not one complete JSON value, or
-    lacks that list. All members are text, and numbers keep the digits they were written with.
+    A page without records gives one row with a null ``record_no``. It ``is_unreadable`` if its body is
+    missing, is not one complete JSON value, or lacks the list of records; only then is its ``body`` kept.
+    ``total`` is the number of records that the service announced for the whole request.
     """
+    is_unreadable = F.isnull("response")
+    parsed = _parse_pages(_use_all_cores(pages)).withColumn("body", F.when(is_unreadable, F.col("body")))
+    # From an inner explode Spark would infer a filter that parses every page twice more.
+    records = parsed.select(
+        *pages.columns,
+        is_unreadable.alias("is_unreadable"),
+        "response.total",
+        "response.data",
+    ).select("*", F.posexplode_outer("data").alias("record_no", "record"))
+    members = [F.col("record")[member].alias(column) for member, column in RECORD_MEMBERS.items()]
+    return records.select(*pages.columns, "is_unreadable", "total", "record_no", *members)
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """The records of all readable pages, in the shape of bronze."""
+    return flatten_pages(pages).dropna(subset=["record_no"]).select("run_date", *schemas.BRONZE_PRICES.names)
+
+
+def _parse_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's ``response``, null if it is unreadable. Numbers keep the digits they were written with."""
     # Spark's parser stops after the first value and renormalises numbers. The envelope makes it read
     # the body to its end, and quoting keeps 71.50 from becoming 71.5.
-    quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("body", _BARE_NUMBER, '":"$1"')
     envelope = F.concat(F.lit('{"page":['), quoted, F.lit('],"closed":true}'))
     usual = _response(envelope, _RECORD_TYPE, lambda data: data)
     # Only pages that failed above get here. A list element that is no object gives an empty record.
     mixed = _response(envelope, "string", lambda data: F.transform(data, _parse_record))
-    return _use_all_cores(pages).withColumn("response", F.coalesce(usual, mixed))
-
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row of untouched text per record of every readable page, with its ``record_no`` from 0."""
-    page = ["page_id", "run_date", "fetched_at", "series_code"]
-    records = parse_pages(pages).select(*page, F.posexplode("response.data").alias("record_no", "record"))
-    members = [F.col("record")[member].alias(column) for member, column in RECORD_MEMBERS.items()]
-    return records.select(*page, "record_no", *members)
-
-
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no list of records, with their raw body."""
-    return parse_pages(pages).filter(F.isnull("response")).drop("response")
+    return pages.withColumn("response", F.coalesce(usual, mixed))
 
 
 def _response(envelope: Column, element_type: str, to_records: Callable[[Column], Column]) -> Column:

@@ -29,7 +29,7 @@ class RegistryDatabase:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, with its column names in lower case."""
-        table = f"{_quote(self.schema)}.{_quote(self.table)}"
+        table = qualified_name(self.schema, self.table)
         properties = {"fetchsize": str(FETCH_ROWS), **self.properties}
         if self.slices:
             rows = spark.read.jdbc(self.url, table, predicates=list(self.slices), properties=properties)
@@ -54,5 +54,10 @@ class RegistryDatabase:
         }
 
 
+def qualified_name(schema: str, table: str) -> str:
+    """A table's name for use in SQL, whatever characters its parts hold."""
+    return f"{_quote(schema)}.{_quote(table)}"
+
+
 def _quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'

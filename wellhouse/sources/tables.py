@@ -1,4 +1,8 @@
-"""Read the input tables by name."""
+"""Read the input tables by name.
+
+A ``data_dir`` is either a folder with one ``<name>.parquet`` per table, or the root of a lakehouse that
+the daily job has filled. So every audit, report and model runs on both.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wellhouse import schemas, star
-from wellhouse.storage.warehouse import Table
+from wellhouse.storage.lake import Lake
+from wellhouse.storage.warehouse import Table, Warehouse
 
 TABLE_SCHEMAS = {
     "well_extracts": schemas.WELL_EXTRACTS,
@@ -23,13 +28,17 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table, with its declared schema."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables, in the order named. A lakehouse gives all gold tables as of one release."""
+    lake = Lake(spark, str(data_dir))
+    warehouse = lake.warehouse()
+    if warehouse.release:
+        return [_from_lakehouse(lake, warehouse, name).select(*TABLE_SCHEMAS[name].names) for name in names]
+    return [spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in names]
 
 
 def read_stored(
@@ -37,3 +46,17 @@ def read_stored(
 ) -> dict[Table, DataFrame]:
     """The rows that earlier loads left in the given gold tables."""
     return dict(zip(tables, read_tables(spark, data_dir, *(table.name for table in tables))))
+
+
+def _from_lakehouse(lake: Lake, warehouse: Warehouse, name: str) -> DataFrame:
+    published = {table.name: table for table in star.ACCUMULATING_TABLES}
+    dated = {
+        "well_extracts": lake.bronze_wells,
+        "price_pages": lake.raw_pages,
+        "well_snapshots": lake.archives["fact_wellsnapshot"],
+    }
+    if name in published:
+        return warehouse.read(published[name])
+    if name in dated and dated[name].dates():
+        return dated[name].read()
+    raise FileNotFoundError(f"The lakehouse under {lake.root} holds no {name}.")

@@ -10,6 +10,17 @@ from wellhouse.storage import scratch
 from wellhouse.storage.folders import DatedFolders, Folder
 from wellhouse.storage.warehouse import Warehouse
 
+MARKET_VIEW = "vw_WellMarketTrend"
+# The archives' folders under ``gold``. Prices have none: each run's prices lie in ``gold/fact_oilprice``.
+ARCHIVE_SCHEMAS = {
+    "dim_operator": schemas.DIM_OPERATOR,
+    "dim_well": schemas.DIM_WELL,
+    "fact_wellsnapshot": schemas.WELL_SNAPSHOTS,
+    "dim_licencestatus": schemas.DIM_LICENCE_STATUS,
+    "dim_welltype": schemas.DIM_WELL_TYPE,
+    MARKET_VIEW: schemas.MARKET_TREND,
+}
+
 
 class Lake:
     """Names every folder that the jobs read and write."""
@@ -20,11 +31,13 @@ class Lake:
 
         self.registry = self._folder("source/registry", schemas.REGISTRY_TABLE)
         self.bronze_wells = self.dated("bronze/well", schemas.BRONZE_WELLS)
+        self.raw_pages = self.dated("bronze/price_pages", schemas.RAW_PAGES)
         self.bronze_prices = self.dated("bronze/oilprice", schemas.BRONZE_PRICES)
         self.silver_wells = self.dated("silver/clean", schemas.SILVER_WELLS)
         self.staging_wells = self._folder("staging/silver_wells", schemas.STAGING_WELLS)
         self.staging_prices = self._folder("staging/oil_price", schemas.STAGING_PRICES)
         self.gold_prices = self.dated("gold/fact_oilprice", schemas.LAKE_PRICES)
+        self.archives = {name: self.dated(f"gold/{name}", schema) for name, schema in ARCHIVE_SCHEMAS.items()}
 
         self.line_rejects = self._folder("quarantine/line_rejects", schemas.LINE_REJECTS)
         self.well_rejects = self.dated("quarantine/well_rejects", schemas.WELL_REJECTS)

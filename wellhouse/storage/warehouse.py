@@ -71,6 +71,11 @@ class TableState:
         """The inverse of ``dataclasses.asdict``."""
         return cls(**{**content, "parts": tuple(Part(**part) for part in content["parts"])})
 
+    @property
+    def current(self) -> tuple[Part, ...]:
+        """The folders of the rows that a merge may change."""
+        return tuple(part for part in self.parts if not part.is_history)
+
     @property
     def history(self) -> tuple[Part, ...]:
         """The folders of expired versions."""
@@ -113,8 +118,11 @@ class Warehouse:
 
     def read_current(self, table: Table, state: TableState | None = None) -> DataFrame:
         """A table without its expired versions, as published or in a state that is only prepared."""
-        parts = (state or self.state(table)).parts
-        return self._read(table.schema, [part for part in parts if not part.is_history])
+        return self._read(table.schema, (state or self.state(table)).current)
+
+    def read_history(self, table: Table) -> DataFrame:
+        """Only the expired versions of a table."""
+        return self._read(table.schema, self.state(table).history)
 
     def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = ()) -> TableState:
         """Write and audit a table's next state: the ``keep`` folders as they are, plus the rows.
@@ -181,6 +189,20 @@ class Warehouse:
             )
         )
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier releases and failed loads wrote.
+
+        They may be deleted once nobody reads a release before this one. Folders of later releases and of
+        loads under way are never among them.
+        """
+        needed = {part.folder.split("/part=")[0] for state in self.tables.values() for part in state.parts}
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in self.tables
+            for folder in files.list_names(self.spark, f"{self.root}/{table}")
+            if int(folder.split("-")[0]) <= self.release and f"{table}/{folder}" not in needed
+        ]
+
     def _read(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, schema)

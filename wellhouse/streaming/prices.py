@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from wellhouse import schemas
+from wellhouse import schemas, star
 from wellhouse.cleansing.prices import FETCH_ORDER, valid_prices
 from wellhouse.concurrency import run_together
 from wellhouse.marts.common import daily_prices
 from wellhouse.operators.calendar import run_dates
 from wellhouse.operators.ranking import latest_per_key
-from wellhouse.sources.price_pages import page_records, unreadable_pages
-from wellhouse.storage.folders import DatedFolders
+from wellhouse.sources.price_pages import flatten_pages
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table
 from wellhouse.streaming.feeds import CATCH_UP, Pace, read_arrivals, start_query
@@ -38,24 +37,30 @@ LIVE_PRICES = FoldedTable(
 )
 
 
-def arriving_pages(lake: Lake) -> DatedFolders:
-    """Where the raw pages are delivered."""
-    return lake.dated("bronze/price_pages", schemas.RAW_PAGES)
-
-
 def seed_prices(lake: Lake, fact_oil_price: DataFrame) -> None:
     """Start ``LIVE_PRICES`` from a stored price fact."""
     LIVE_PRICES.upsert(lake, daily_prices(fact_oil_price).withColumns(dict.fromkeys(FETCH_ORDER, F.lit(None))))
 
 
 def start_price_upsert(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``LIVE_PRICES`` at the last fetched price of every day, and quarantine unreadable pages."""
+    """Keep ``LIVE_PRICES`` at the last fetched price of every day, and quarantine unreadable pages.
+
+    Unless it has been seeded, the table starts from the published price fact.
+    """
+    if not LIVE_PRICES.exists(lake):
+        seed_prices(lake, lake.warehouse().read(star.FACT_OIL_PRICE))
 
     def upsert(pages: DataFrame, batch_id: int) -> None:
-        run_together(
-            pages.sparkSession,
-            lambda: LIVE_PRICES.upsert(lake, valid_prices(page_records(pages))),
-            lambda: append_once(lake.page_rejects, unreadable_pages(pages), ["page_id"], run_dates(pages), batch_id),
-        )
+        flat_pages = flatten_pages(pages).drop("series_description", "product_name", "units").persist()
+        try:
+            unreadable = flat_pages.filter("is_unreadable")
+            dates = run_dates(unreadable)
+            run_together(
+                pages.sparkSession,
+                lambda: LIVE_PRICES.upsert(lake, valid_prices(flat_pages)),
+                lambda: append_once(lake.page_rejects, unreadable, ["page_id"], dates, batch_id),
+            )
+        finally:
+            flat_pages.unpersist()
 
-    return start_query(lake, "price_upsert", read_arrivals(arriving_pages(lake), pace), upsert, pace)
+    return start_query(lake, "price_upsert", read_arrivals(lake.raw_pages, pace), upsert, pace)

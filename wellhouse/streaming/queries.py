@@ -17,7 +17,6 @@ from wellhouse.operators.totals import stack
 from wellhouse.plans import gold
 from wellhouse.sources.tables import read_stored, read_table, read_tables
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.scratch import materialize
 from wellhouse.streaming import prices, wells
 from wellhouse.streaming.feeds import earlier_and_later, replay
 
@@ -28,8 +27,8 @@ def stream_silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay_extracts(lake, data_dir, wells.start_validation)
     row = ["row_id", "run_date", "well_id"]
     typed = ["licence_issue_date", "well_total_depth"]
-    silver = lake.silver_wells.read().select(*row, "landed_at", F.lit("silver").alias("destination"), *typed)
-    rejects = lake.well_rejects.read().select(*row, "landed_at", F.lit("quarantine").alias("destination"), "reject_reason")
+    silver = lake.silver_wells.read().withColumn("destination", F.lit("silver"))
+    rejects = lake.well_rejects.read().withColumn("destination", F.lit("quarantine")).drop(*typed)
     is_late = F.col("landed_at").cast("date") > F.col("run_date")
     return stack([silver, rejects]).select(*row, "destination", "reject_reason", *typed, is_late.alias("is_late"))
 
@@ -59,8 +58,8 @@ def stream_well_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transfer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert whenever a run shows a well under another operator than the warehouse has."""
     lake = Lake.at(spark, None)
-    operators = materialize(wells.stored_operators(read_table(spark, data_dir, "dim_well")), "stored-operators")
-    _replay_extracts(lake, data_dir, lambda lake: wells.start_transfer_alerts(lake, operators))
+    operators = wells.stored_operators(read_table(spark, data_dir, "dim_well"))
+    _replay_extracts(lake, data_dir, lambda lake: wells.start_transfer_alerts(lake, operators=operators))
     return wells.transfer_alerts(lake).read().select("run_date", "well_id", "new_operator", "stored_operator")
 
 
@@ -69,7 +68,7 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.at(spark, None)
     pages, fact_oil_price = read_tables(spark, data_dir, "price_pages", "fact_oil_price")
     prices.seed_prices(lake, fact_oil_price)
-    replay(prices.arriving_pages(lake), earlier_and_later(pages, "fetched_at"), lambda: prices.start_price_upsert(lake))
+    replay(lake.raw_pages, earlier_and_later(pages, "fetched_at"), lambda: prices.start_price_upsert(lake))
     return prices.LIVE_PRICES.read(lake).withColumnRenamed("page_id", "source_page_id").drop("record_no")
 
 

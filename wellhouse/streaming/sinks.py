@@ -50,6 +50,10 @@ class FoldedTable:
     table: Table
     fold: Callable[[DataFrame], DataFrame]
 
+    def exists(self, lake: Lake) -> bool:
+        """Whether anything has been folded into the table yet."""
+        return self._store(lake).release > 0
+
     def upsert(self, lake: Lake, rows: DataFrame) -> None:
         """Fold rows into the table and publish it."""
         store = self._store(lake)

@@ -140,13 +140,18 @@ def transfer_alerts(lake: Lake) -> DatedFolders:
 
 
 def stored_operators(dim_well: DataFrame) -> DataFrame:
-    """The ``stored_operator`` of each well whose newest current version names one."""
+    """The ``stored_operator`` of each well whose newest current version names one, worked out once."""
     operated = current_wells(dim_well, "operator_code").filter(has_text("operator_code"))
-    return operated.select("well_id", F.col("operator_code").alias("stored_operator"))
+    return materialize(operated.select("well_id", F.col("operator_code").alias("stored_operator")), "stored-operators")
 
 
-def start_transfer_alerts(lake: Lake, operators: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Raise one alert per run, well and operator that contradicts ``operators``, from ``stored_operators``."""
+def start_transfer_alerts(lake: Lake, pace: Pace = CATCH_UP, operators: DataFrame | None = None) -> StreamingQuery:
+    """Raise one alert per run, well and operator that contradicts the warehouse.
+
+    ``operators`` comes from ``stored_operators``; by default, those of the well dimension as published now.
+    """
+    if operators is None:
+        operators = stored_operators(lake.warehouse().read_current(star.DIM_WELL))
     wells = clean_wells(read_arrivals(lake.bronze_wells, pace)).filter(has_text("operator_code"))
     sightings = wells.select("run_date", "well_id", F.col("operator_code").alias("new_operator"))
 
