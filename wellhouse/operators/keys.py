@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The low bits of ``monotonically_increasing_id`` count a task's rows; the others name the task.
+_ROW_BITS = 33
+
 
 def fill_surrogate_keys(rows: DataFrame, key: str, after: int) -> DataFrame:
     """Give each row without a ``key`` a unique one greater than ``after``.
 
-    Every task numbers its rows in a range of its own, so keys have gaps, as those of a database
-    sequence may. Write the result at once: a retried task then replaces its whole range, and keys stay
-    unique when executors are lost.
+    A key is made from the number of the task and the row's number in it, so keys have gaps, as those of
+    a database sequence may. Write the result at once: a retried task then replaces all its rows, and
+    keys stay unique when executors are lost.
+
+    Spark's own ids reserve 2^33 values per task, so a million tasks would use up all keys in a thousand
+    loads. The Rosenberg-Strong pairing needs only the square of the greater of the two numbers.
     """
-    fresh = F.monotonically_increasing_id() + (after + 1)
-    return rows.withColumn(key, F.coalesce(key, fresh) if key in rows.columns else fresh)
+    stored = F.col(key) if key in rows.columns else F.lit(None)
+    task, place = F.shiftright("_new_row", _ROW_BITS), F.col("_new_row").bitwiseAND(2**_ROW_BITS - 1)
+    shell = F.greatest(task, place)
+    return (
+        rows.withColumn("_new_row", F.when(stored.isNull(), F.monotonically_increasing_id()))
+        .withColumn(key, F.coalesce(stored, shell * shell + shell + task - place + (after + 1)))
+        .drop("_new_row")
+    )
