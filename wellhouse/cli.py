@@ -26,7 +26,7 @@ from wellhouse.sources.tables import read_stored, read_table
 from wellhouse.storage.lake import Lake
 from wellhouse.streaming import prices as price_streams
 from wellhouse.streaming import wells as well_streams
-from wellhouse.streaming.feeds import Pace
+from wellhouse.streaming.feeds import Feed, Pace
 
 VERSIONED_TABLES = {table.name: table for table in star.GOLD_TABLES if table.versioned}
 STREAMS = {
@@ -73,7 +73,9 @@ def _abandon(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in bronze."""
-    STREAMS[args.name](_lake(args), pace=Pace(args.interval, args.max_files)).awaitTermination()
+    lake = _lake(args)
+    feed = Feed.of_folders(lake.raw_pages if args.name == "prices" else lake.bronze_wells)
+    STREAMS[args.name](lake, feed, Pace(args.interval, args.max_files)).awaitTermination()
 
 
 def _list(_args: argparse.Namespace) -> None:

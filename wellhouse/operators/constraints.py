@@ -1,9 +1,11 @@
-"""The not-null, unique and width constraints that Parquet does not enforce."""
+"""The not-null, unique and width constraints that Parquet does not enforce.
+
+A check is a named aggregate that counts the rows that break it, so any number of them share one scan.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +20,28 @@ class ConstraintViolation(ValueError):
         super().__init__(f"{table}: {details}")
 
 
-def unique_constraint(key: Sequence[str]) -> str:
-    """The name under which repeats of a key are reported."""
-    return f"unique ({', '.join(key)})"
-
-
-def enforce(
-    rows: DataFrame,
-    table: str,
-    *,
-    not_null: Sequence[str] = (),
-    unique: Sequence[Sequence[str]] = (),
-    widths: Mapping[str, int] | None = None,
-    measures: Mapping[str, Column] | None = None,
-) -> dict[str, Any]:
-    """Check all constraints in one scan, raising ``ConstraintViolation`` if any is broken.
-
-    Returns the count of ``rows`` and any further ``measures`` taken in the same scan. In a unique key
-    null equals null.
-    """
-    total = F.count("*")
-    checks = {f"not null {column}": total - F.count(column) for column in not_null}
-    for key in unique:
-        values = key if set(key) <= set(not_null) else [F.struct(*key)]
-        checks[unique_constraint(key)] = F.call_function("count", *values) - F.count_distinct(*values)
-    for column, width in (widths or {}).items():
-        checks[f"width {width} of {column}"] = F.count_if(F.length(column) > width)
-    measures = {"rows": total, **(measures or {})}
-
-    found = rows.agg(*(value.alias(name) for name, value in {**checks, **measures}.items())).first()
-    violations = {name: found[name] for name in checks if found[name]}
-    if violations:
+def not_null(columns: Sequence[str]) -> dict[str, Column]:
+    """Checks that count the nulls in each column."""
+    return {f"not null {column}": F.count("*") - F.count(column) for column in columns}
+
+
+def unique(*keys: Sequence[str]) -> dict[str, Column]:
+    """Checks that count the repeats of each key. As in SQL, a key with a null in it repeats nothing."""
+    return {f"unique ({', '.join(key)})": F.call_function("count", *key) - F.count_distinct(*key) for key in keys}
+
+
+def within_widths(widths: Mapping[str, int]) -> dict[str, Column]:
+    """Checks that count the values with more characters than their column allows."""
+    return {f"width {width} of {column}": F.count_if(F.length(column) > width) for column, width in widths.items()}
+
+
+def enforce(rows: DataFrame, table: str, checks: Mapping[str, Column]) -> None:
+    """Run the checks in one scan, raising ``ConstraintViolation`` if any finds a row."""
+    if checks:
+        raise_if_broken(table, rows.agg(*(count.alias(name) for name, count in checks.items())).first().asDict())
+
+
+def raise_if_broken(table: str, offending_rows: Mapping[str, int]) -> None:
+    """Raise ``ConstraintViolation`` for those of the counted constraints that some row breaks."""
+    if violations := {name: rows for name, rows in offending_rows.items() if rows}:
         raise ConstraintViolation(table, violations)
-    return {name: found[name] for name in measures}

@@ -8,8 +8,8 @@ add versions. The release that publishes a run therefore also marks its date as
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse import star
+from wellhouse.batch import utc_now
 from wellhouse.concurrency import run_each, run_together
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans import archive, gold, landing, refining, staging
 from wellhouse.plans.ledger import RunLedger
+from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, TableState
 
@@ -59,11 +61,33 @@ def run_day(
     ``extracts`` and ``pages`` may hold other dates too. Asking for a finished date changes nothing.
     ``stop_after`` names the last of the ``STAGES`` to run, to look at a load before it is published.
     """
+    run_days(spark, root, [run_date], extracts, pages, options, stop_after)
+
+
+def run_days(
+    spark: SparkSession,
+    root: str,
+    dates: Iterable[date],
+    extracts: DataFrame,
+    pages: DataFrame,
+    options: LoadOptions = CLASSIC,
+    stop_after: str = STAGES[-1],
+) -> None:
+    """Catch up on several run dates, with the result of ``run_day`` for each in turn.
+
+    The dated folders of all of them are filled in one pass over the sources. ``stop_after`` applies to
+    the last date only.
+    """
     lake = Lake(spark, root)
-    ledger = RunLedger(lake, run_date)
-    check_order(lake, run_date)
-    if not ledger.is_closed:
-        _DailyRun(lake, ledger, options, STAGES[: STAGES.index(stop_after) + 1]).run(extracts, pages)
+    days, last_stages = sorted(set(dates)), STAGES[: STAGES.index(stop_after) + 1]
+    asked = [_Run(RunLedger(lake, day), last_stages if day == days[-1] else STAGES) for day in days]
+    runs = [run for run in asked if not run.ledger.is_closed]
+    if not runs:
+        return
+    check_order(lake, runs[0].ledger.run_date)
+    _fill_lake(lake, runs, extracts, pages, options)
+    for run in runs:
+        _WarehouseLoad(lake, run, options).execute()
 
 
 def abandon_day(spark: SparkSession, root: str, run_date: date) -> None:
@@ -83,51 +107,78 @@ def check_order(lake: Lake, run_date: date) -> None:
         raise RunOutOfOrder(f"Finish or abandon the run of {latest.run_date} before {run_date}.")
 
 
-class _DailyRun:
-    """One attempt at a run. Wells and prices go their ways side by side and meet in the release."""
+@dataclass(frozen=True)
+class _Run:
+    """The ledger of a run date, and the stages that are wanted of it."""
+
+    ledger: RunLedger
+    wanted: Sequence[str]
+
+    def needs(self, stage: str, entry: str | None = None) -> bool:
+        return stage in self.wanted and not self.ledger.has(entry or stage)
 
-    def __init__(self, lake: Lake, ledger: RunLedger, options: LoadOptions, wanted: Sequence[str]) -> None:
-        self.lake, self.ledger, self.options, self.wanted = lake, ledger, options, wanted
-        self.day = ledger.run_date
+    def finish(self, stage: str, entry: str | None = None, result: Any = None) -> None:
+        self.ledger.record(entry or stage, result)
+        log.info("%s: %s finished", self.ledger.run_date, stage)
+
+
+def _fill_lake(lake: Lake, runs: Sequence[_Run], extracts: DataFrame, pages: DataFrame, options: LoadOptions) -> None:
+    """The stages that write dated folders. No date depends on another here, so each stage runs once."""
+    loaded_at = utc_now()
+
+    def stage(name: str, work: Callable[[list[date]], None]) -> None:
+        if pending := [run for run in runs if run.needs(name)]:
+            work([run.ledger.run_date for run in pending])
+            for run in pending:
+                run.finish(name)
+
+    def wells() -> None:
+        stage("land_wells", lambda dates: landing.land_wells(lake, extracts, dates))
+        stage("split_wells", lambda dates: refining.split_wells(lake, dates, loaded_at, options))
+
+    def prices() -> None:
+        stage("land_prices", lambda dates: landing.land_prices(lake, pages, dates))
+        stage("type_prices", lambda dates: refining.type_prices(lake, dates, loaded_at))
+
+    run_together(lake.spark, wells, prices)
+
+
+class _WarehouseLoad:
+    """One attempt to stage, merge and archive a run. Wells and prices go side by side and meet in the release."""
+
+    def __init__(self, lake: Lake, run: _Run, options: LoadOptions) -> None:
+        self.lake, self.run, self.options = lake, run, options
+        self.day = run.ledger.run_date
         self.warehouse = lake.warehouse()
-        self.batch = ledger.open()
+        self.batch = run.ledger.open()
 
-    def run(self, extracts: DataFrame, pages: DataFrame) -> None:
+    def execute(self) -> None:
         if gold.merged_through(self.warehouse) < self.day:
-            run_together(self.lake.spark, lambda: self._load_wells(extracts), lambda: self._load_prices(pages))
+            run_together(self.lake.spark, self._load_wells, self._load_prices)
             self._stage("publish", self._publish, entry=self._on_release("publish"))
-        self._stage("archive", archive.archive_release, self.lake, self.warehouse, self.day, self.options)
-        if self.ledger.has("archive"):
-            self.ledger.close("finished")
-
-    def _load_wells(self, extracts: DataFrame) -> None:
-        lake, days = self.lake, [self.day]
-        self._stage("land_wells", landing.land_wells, lake, extracts, days)
-        self._stage("split_wells", refining.split_wells, lake, days, self.batch.loaded_at, self.options)
-        self._stage("stage_wells", staging.stage_wells, lake, self.day, self.options)
-        run_each(lake.spark, self._merge, [table for table in star.GOLD_TABLES if table is not star.FACT_OIL_PRICE])
-
-    def _load_prices(self, pages: DataFrame) -> None:
-        lake, days = self.lake, [self.day]
-        self._stage("land_prices", landing.land_prices, lake, pages, days)
-        run_together(
-            lake.spark,
-            lambda: self._stage("type_prices", refining.type_prices, lake, days, self.batch.loaded_at),
-            lambda: self._stage("stage_prices", staging.stage_prices, lake, self.day, self.options),
-        )
+        self._stage("archive", lambda: archive.archive_release(self.lake, self.warehouse, self.day, self.options))
+        if self.run.ledger.has("archive"):
+            self.run.ledger.close("finished")
+
+    def _load_wells(self) -> None:
+        self._stage("stage_wells", lambda: staging.stage_wells(self.lake, self.day, self.options))
+        tables = [table for table in star.GOLD_TABLES if table is not star.FACT_OIL_PRICE]
+        run_each(self.lake.spark, lambda table: self._merge(table, self.lake.staging_wells), tables)
+
+    def _load_prices(self) -> None:
+        self._stage("stage_prices", lambda: staging.stage_prices(self.lake, self.day, self.options))
         run_together(
-            lake.spark,
+            self.lake.spark,
             lambda: self._stage("check_prices", self._check_prices),
-            lambda: self._merge(star.FACT_OIL_PRICE),
+            lambda: self._merge(star.FACT_OIL_PRICE, self.lake.staging_prices),
         )
 
     def _check_prices(self) -> None:
         staged = self.lake.staging_prices.read().withColumn("run_date", F.lit(self.day))
         staging.set_aside_invalid_prices(self.lake, staged, [self.day], self.options)
 
-    def _merge(self, table: Table) -> None:
+    def _merge(self, table: Table, source: Folder) -> None:
         def prepare() -> dict[str, Any]:
-            source = self.lake.staging_prices if table is star.FACT_OIL_PRICE else self.lake.staging_wells
             return asdict(gold.prepare_merge(self.warehouse, table, source.read(), self.batch, self.options))
 
         name = f"merge_{table.name}"
@@ -135,7 +186,7 @@ class _DailyRun:
 
     def _publish(self) -> int:
         states = {
-            table: TableState.from_json(self.ledger.result(self._on_release(f"merge_{table.name}")))
+            table: TableState.from_json(self.run.ledger.result(self._on_release(f"merge_{table.name}")))
             for table in star.GOLD_TABLES
         }
         self.warehouse = gold.publish_run(self.warehouse, states, self.day)
@@ -145,7 +196,6 @@ class _DailyRun:
         """A prepared merge holds only for the release it started from; after another it is done again."""
         return f"{stage}.on-release-{self.warehouse.release}"
 
-    def _stage(self, name: str, work: Callable[..., Any], *arguments: Any, entry: str | None = None) -> None:
-        if name in self.wanted and not self.ledger.has(entry or name):
-            self.ledger.record(entry or name, work(*arguments))
-            log.info("%s: %s finished", self.day, name)
+    def _stage(self, name: str, work: Callable[[], Any], entry: str | None = None) -> None:
+        if self.run.needs(name, entry):
+            self.run.finish(name, entry, work())

@@ -15,12 +15,13 @@ from wellhouse.concurrency import run_each, run_together
 from wellhouse.functions.text import has_text
 from wellhouse.operators import merge
 from wellhouse.operators.calendar import on_run_dates
-from wellhouse.operators.constraints import ConstraintViolation, unique_constraint
+from wellhouse.operators.constraints import ConstraintViolation, raise_if_broken, unique
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import stack
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
+from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table, TableState, Warehouse
 
 # The mark of a release that names the latest run date merged so far.
@@ -54,6 +55,21 @@ def staged_for_gold(wells: DataFrame, prices: DataFrame) -> dict[Table, DataFram
     return {table: prices if table is star.FACT_OIL_PRICE else wells for table in star.GOLD_TABLES}
 
 
+def operator_links(wells: DataFrame) -> DataFrame:
+    """All that the operator dimension needs of the clean rows of several runs."""
+    return wells.select("run_date", *schemas.OPERATOR_LINK.names).distinct()
+
+
+def well_attributes(wells: DataFrame) -> DataFrame:
+    """All that the two versioned dimensions need of the clean rows of several runs."""
+    return wells.select("run_date", "row_id", *schemas.WELL_ATTRIBUTES.names)
+
+
+def stage_by_run(rows: DataFrame) -> DataFrame:
+    """Stage several runs in one pass over their source, so that each merge reads only its own folder."""
+    return materialize(rows, "staged-runs", partition_by="run_date")
+
+
 def prepare_merge(
     warehouse: Warehouse, table: Table, staged: DataFrame, batch: Batch, options: LoadOptions = CLASSIC
 ) -> TableState:
@@ -62,7 +78,9 @@ def prepare_merge(
     if options.ignore_case:
         current, staged = (merge.ignore_case(rows, table.schema.names) for rows in (current, staged))
     merged = _MERGES[table](current, staged, batch, options)
-    state = warehouse.prepare(table, merged, keep=warehouse.state(table).history)
+    before = TableState() if table.keys_restart else warehouse.state(table)
+    state = warehouse.prepare(table, merged, keep=before.history, own_keys=True)
+    raise_if_broken(table.name, {"stored rows stay, once each": abs(state.rows - state.inserted_rows - before.rows)})
     if table is star.DIM_WELL and options.strict_history:
         written = warehouse.read_current(table, state)
         _check_one_current_row(merge.ignore_case(written, ["well_id"]) if options.ignore_case else written, staged)
@@ -146,8 +164,8 @@ def _check_one_current_row(current: DataFrame, staged: DataFrame) -> None:
     wells = both.groupBy("well_id").agg(
         F.bool_or(F.isnull("well_sk")).alias("is_staged"), F.count("well_sk").alias("current_rows")
     )
-    if broken := wells.filter(F.col("is_staged") & (F.col("current_rows") != 1)).count():
-        raise ConstraintViolation(star.DIM_WELL.name, {"one current row per staged well": broken})
+    broken = wells.filter(F.col("is_staged") & (F.col("current_rows") != 1))
+    raise_if_broken(star.DIM_WELL.name, {"one current row per staged well": broken.count()})
 
 
 def _import_table(lake: Lake, warehouse: Warehouse, table: Table, rows: DataFrame) -> TableState:
@@ -156,7 +174,7 @@ def _import_table(lake: Lake, warehouse: Warehouse, table: Table, rows: DataFram
     try:
         return warehouse.prepare(table, rows)
     except ConstraintViolation as error:
-        if list(error.violations) != [unique_constraint(table.natural_key)]:
+        if not table.natural_key or error.violations.keys() != unique(table.natural_key).keys():
             raise
     state = warehouse.prepare(table, latest_per_key(rows, table.natural_key, [table.surrogate_key]))
     superseded = rows.join(warehouse.read_current(table, state), table.surrogate_key, "left_anti")

@@ -23,12 +23,13 @@ class RunLedger:
 
     @classmethod
     def latest(cls, lake: Lake) -> RunLedger | None:
-        """The ledger of the latest run that has started."""
-        started = files.list_names(lake.spark, lake.path("runs"))
-        return cls(lake, date.fromisoformat(started[-1])) if started else None
+        """The ledger of the latest run that has been opened."""
+        names = reversed(files.list_names(lake.spark, lake.path("runs")))
+        ledgers = (cls(lake, date.fromisoformat(name)) for name in names)
+        return next((ledger for ledger in ledgers if ledger.has(_OPENED)), None)
 
     def open(self) -> Batch:
-        """Start the run or take it up again; it keeps its first load time."""
+        """Let the run take over the staging tables, or take it up again; it keeps its first load time."""
         if not self.has(_OPENED):
             self.record(_OPENED, utc_now().isoformat())
         return Batch(self.run_date, datetime.fromisoformat(self.result(_OPENED)))

@@ -79,8 +79,8 @@ def pack_history(lake: Lake, table: Table) -> Warehouse:
     state = warehouse.state(table)
     if len(state.history) < 2:
         return warehouse
-    packed = warehouse.prepare(table, warehouse.read_history(table).hint("rebalance"), keep=state.current)
-    return warehouse.publish({table: packed})
+    history = warehouse.read_history(table).hint("rebalance")
+    return warehouse.publish({table: warehouse.prepare(table, history, keep=state.current, own_keys=True)})
 
 
 def compact_operators(operators: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from wellhouse.plans import archive, daily, gold, landing, maintenance, refining
 from wellhouse.sources.price_pages import page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
 from wellhouse.storage.lake import MARKET_VIEW, Lake
-from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table, Warehouse
 
 # Bronze, silver and quarantine
@@ -117,22 +116,22 @@ def price_staging_load(spark: SparkSession, data_dir: str, root: str | None = No
 
 def dim_operator_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge every run into the operator history by the classic rules; returns all versions."""
-    return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, _operator_links, CLASSIC)
+    return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, gold.operator_links, CLASSIC)
 
 
 def dim_operator_merge_strict(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge every run into the operator history, versioning only real changes; returns all versions."""
-    return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, _operator_links, STRICT)
+    return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, gold.operator_links, STRICT)
 
 
 def dim_well_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge every run into the well history by the classic rules; returns all versions."""
-    return _merge_each_run(spark, data_dir, root, star.DIM_WELL, _well_attributes, CLASSIC)
+    return _merge_each_run(spark, data_dir, root, star.DIM_WELL, gold.well_attributes, CLASSIC)
 
 
 def dim_well_merge_strict(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge every run into the well history, one current row per staged well; returns all versions."""
-    return _merge_each_run(spark, data_dir, root, star.DIM_WELL, _well_attributes, STRICT)
+    return _merge_each_run(spark, data_dir, root, star.DIM_WELL, gold.well_attributes, STRICT)
 
 
 def dim_licence_status_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -198,7 +197,7 @@ def gold_merge_all(spark: SparkSession, data_dir: str, root: str | None = None)
     imported, wells, prices = run_together(
         spark,
         lambda: _import_stored(lake, data_dir),
-        lambda: _by_run(clean_wells(extracts).select("run_date", *gold.MERGED_WELL_COLUMNS)),
+        lambda: gold.stage_by_run(clean_wells(extracts).select("run_date", *gold.MERGED_WELL_COLUMNS)),
         lambda: _prices_of_all_runs(lake, pages, dates),
     )
     loads = gold.merge_runs(imported, gold.staged_for_gold(wells, prices), dates).load_log()
@@ -229,8 +228,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     """Run the daily job for every run date, from the stored tables; returns the archived market views."""
     lake = _lake_with_stored_tables(spark, data_dir, root)
     extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
-    for run_date in run_dates(extracts, pages):
-        daily.run_day(spark, lake.root, run_date, extracts, pages)
+    daily.run_days(spark, lake.root, run_dates(extracts, pages), extracts, pages)
     return lake.archives[MARKET_VIEW].read().drop("run_date")
 
 
@@ -242,14 +240,11 @@ def daily_run_resume(spark: SparkSession, data_dir: str, root: str | None = None
     lake = _lake_with_stored_tables(spark, data_dir, root)
     extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
     dates = run_dates(extracts, pages)
-    earlier, last = dates[:-1], dates[-1:]
-    for run_date in earlier:
-        daily.run_day(spark, lake.root, run_date, extracts, pages)
-    for run_date in last:
-        daily.run_day(spark, lake.root, run_date, extracts, pages, stop_after="merge_dim_operator")
+    last = dates[-1:]
+    daily.run_days(spark, lake.root, dates, extracts, pages, stop_after="merge_dim_operator")
     at_stop = lake.warehouse()
-    for run_date in last * 2:
-        daily.run_day(spark, lake.root, run_date, extracts, pages)
+    for _request in ("resume", "repeat"):
+        daily.run_days(spark, lake.root, last, extracts, pages)
     final = lake.warehouse()
 
     counted = {
@@ -340,25 +335,12 @@ def _stage_prices(lake: Lake, pages: DataFrame, dates: Sequence[date]) -> None:
         lake.staging_prices.clear()
 
 
-def _by_run(staged: DataFrame) -> DataFrame:
-    """Stage all runs in one pass over the source, so that each merge reads only its own folder."""
-    return materialize(staged, "staged-runs", partition_by="run_date")
-
-
 def _prices_of_all_runs(lake: Lake, pages: DataFrame, dates: Sequence[date]) -> DataFrame:
-    staged = _by_run(newest_records(page_records(pages)))
+    staged = gold.stage_by_run(newest_records(page_records(pages)))
     staging.set_aside_invalid_prices(lake, staged, dates)
     return staged
 
 
-def _operator_links(wells: DataFrame) -> DataFrame:
-    return wells.select("run_date", *schemas.OPERATOR_LINK.names).distinct()
-
-
-def _well_attributes(wells: DataFrame) -> DataFrame:
-    return wells.select("run_date", "row_id", *schemas.WELL_ATTRIBUTES.names)
-
-
 def _import_stored(lake: Lake, data_dir: str, tables: Sequence[Table] = star.ACCUMULATING_TABLES) -> Warehouse:
     return gold.import_tables(lake, read_stored(lake.spark, data_dir, tables))
 
@@ -382,7 +364,7 @@ def _merge_each_run(
     warehouse, staged, dates = run_together(
         spark,
         lambda: _import_stored(lake, data_dir, [table]),
-        lambda: _by_run(narrow(clean_wells(extracts))),
+        lambda: gold.stage_by_run(narrow(clean_wells(extracts))),
         lambda: run_dates(extracts),
     )
     return _content(gold.merge_runs(warehouse, {table: staged}, dates, options), table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellhouse.cleansing.prices import lake_prices
 from wellhouse.cleansing.wells import clean_wells, rejected_wells
 from wellhouse.concurrency import run_together
-from wellhouse.operators.constraints import ConstraintViolation
+from wellhouse.operators.constraints import raise_if_broken
 from wellhouse.operators.totals import stack
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.storage.lake import Lake
@@ -36,9 +36,7 @@ def check_balance(lake: Lake, dates: Sequence[date]) -> None:
     layers = ((lake.bronze_wells, 1), (lake.silver_wells, -1), (lake.well_rejects, -1))
     entries = stack(layer.read(dates).select("run_date", F.lit(sign).alias("sign")) for layer, sign in layers)
     gaps = entries.groupBy("run_date").agg(F.abs(F.sum("sign")).alias("gap"))
-    unaccounted = gaps.agg(F.sum("gap")).first()[0]
-    if unaccounted:
-        raise ConstraintViolation("bronze/well", {"bronze = silver + quarantine": unaccounted})
+    raise_if_broken("bronze/well", {"bronze = silver + quarantine": gaps.agg(F.sum("gap")).first()[0]})
 
 
 def type_prices(lake: Lake, dates: Sequence[date], loaded_at: datetime) -> None:

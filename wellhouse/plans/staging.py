@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellhouse import schemas
 from wellhouse.cleansing.prices import invalid_prices, newest_records
-from wellhouse.operators.constraints import ConstraintViolation, enforce
+from wellhouse.operators.constraints import enforce, raise_if_broken, within_widths
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.storage.lake import Lake
@@ -22,7 +22,7 @@ def stage_wells(lake: Lake, run_date: date, options: LoadOptions = CLASSIC) -> N
     if options.dedupe_wells:
         wells = latest_per_key(wells, ["well_id"], ["row_id"])
     if options.enforce_widths:
-        enforce(wells, "staging/silver_wells", widths=schemas.STAGING_WIDTHS)
+        enforce(wells, "staging/silver_wells", within_widths(schemas.STAGING_WIDTHS))
     lake.staging_wells.replace(wells.withColumn("ingestion_date", F.lit(None)))
 
 
@@ -36,5 +36,5 @@ def set_aside_invalid_prices(
 ) -> None:
     """Quarantine the staged records that the upsert will skip for want of a valid date or value."""
     lake.price_rejects.replace(invalid_prices(staged), dates)
-    if options.fail_on_invalid_prices and (rejects := lake.price_rejects.read(dates).count()):
-        raise ConstraintViolation("staging/oil_price", {"valid date and price": rejects})
+    if options.fail_on_invalid_prices:
+        raise_if_broken("staging/oil_price", {"valid date and price": lake.price_rejects.read(dates).count()})

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wellhouse import schemas, star
+from wellhouse.storage.folders import DatedFolders
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, Warehouse
 
@@ -38,7 +39,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     warehouse = lake.warehouse()
     if warehouse.release:
         return [_from_lakehouse(lake, warehouse, name).select(*TABLE_SCHEMAS[name].names) for name in names]
-    return [spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in names]
+    return [spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names]
 
 
 def read_stored(
@@ -48,13 +49,22 @@ def read_stored(
     return dict(zip(tables, read_tables(spark, data_dir, *(table.name for table in tables))))
 
 
-def _from_lakehouse(lake: Lake, warehouse: Warehouse, name: str) -> DataFrame:
-    published = {table.name: table for table in star.ACCUMULATING_TABLES}
-    dated = {
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables, as one file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def dated_tables(lake: Lake) -> dict[str, DatedFolders]:
+    """Where a lakehouse keeps the tables that grow by one folder per run."""
+    return {
         "well_extracts": lake.bronze_wells,
         "price_pages": lake.raw_pages,
         "well_snapshots": lake.archives["fact_wellsnapshot"],
     }
+
+
+def _from_lakehouse(lake: Lake, warehouse: Warehouse, name: str) -> DataFrame:
+    published, dated = {table.name: table for table in star.ACCUMULATING_TABLES}, dated_tables(lake)
     if name in published:
         return warehouse.read(published[name])
     if name in dated and dated[name].dates():

@@ -12,12 +12,12 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellhouse import schemas
-from wellhouse.operators.constraints import enforce
+from wellhouse.operators.constraints import enforce, not_null, raise_if_broken, unique
 from wellhouse.operators.keys import fill_surrogate_keys
 from wellhouse.operators.merge import CHANGE, INSERTED, UPDATED
 from wellhouse.storage import files
@@ -37,7 +37,11 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table and the constraints that every release of it meets."""
+    """A warehouse table and the constraints that every release of it meets.
+
+    A ``versioned`` table keeps its expired rows apart from the current ones. One whose ``keys_restart``
+    is replaced by every load, and numbered anew.
+    """
 
     name: str
     schema: StructType
@@ -71,6 +75,11 @@ class TableState:
         """The inverse of ``dataclasses.asdict``."""
         return cls(**{**content, "parts": tuple(Part(**part) for part in content["parts"])})
 
+    @property
+    def rows(self) -> int:
+        """The size of the table."""
+        return sum(part.rows for part in self.parts)
+
     @property
     def current(self) -> tuple[Part, ...]:
         """The folders of the rows that a merge may change."""
@@ -124,24 +133,28 @@ class Warehouse:
         """Only the expired versions of a table."""
         return self._read(table.schema, self.state(table).history)
 
-    def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = ()) -> TableState:
+    def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = (), own_keys: bool = False) -> TableState:
         """Write and audit a table's next state: the ``keep`` folders as they are, plus the rows.
 
-        Rows without a surrogate key get one. Raises ``ConstraintViolation`` if what was written breaks
-        a constraint. Nobody sees the state before it is published.
+        Rows without a surrogate key get one. ``own_keys`` says that the others were read from this
+        table, once each, so that their keys need no second audit. Raises ``ConstraintViolation`` if what
+        was written breaks a constraint. Nobody sees the state before it is published.
         """
         last_key = 0 if table.keys_restart else self.state(table).last_key
+        unique_keys = [table.natural_key] if table.natural_key else []
         if table.surrogate_key:
             rows = fill_surrogate_keys(rows, table.surrogate_key, after=last_key)
+            unique_keys += [] if own_keys else [(table.surrogate_key,)]
         folder = f"{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
-        found = _audit(table, _write(table, rows, f"{self.root}/{folder}"))
+        found = _write_and_count(table, rows, f"{self.root}/{folder}")
+        parts = [Part(folder, found["rows"])]
+        if unique_keys:
+            enforce(self._read(table.schema, parts), table.name, unique(*unique_keys))
         if table.versioned:
             parts = [
                 Part(f"{folder}/part=current", found["rows"] - found["expired"]),
                 Part(f"{folder}/part=history", found["expired"], is_history=True),
             ]
-        else:
-            parts = [Part(folder, found["rows"])]
         return TableState(
             parts=(*keep, *(part for part in parts if part.rows)),
             last_key=max(last_key, found.get("last_key") or 0),
@@ -217,25 +230,23 @@ def _with_change(table: Table) -> StructType:
     return schemas.schema(table.schema, **{CHANGE: schemas.TEXT})
 
 
-def _write(table: Table, rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows with a note of what the load did to each, and read them back."""
-    written = _with_change(table)
-    rows = conform(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(None)), written)
-    if table.versioned:
-        part = F.when(F.col("is_current"), "current").otherwise("history")
-        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-    else:
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(written).parquet(path)
-
+def _write_and_count(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
+    """Write the rows with a note of what the load did to each, counting them and their nulls on the way.
 
-def _audit(table: Table, written: DataFrame) -> dict[str, Any]:
-    measures = {change: F.count_if(F.col(CHANGE) == change) for change in (INSERTED, UPDATED)}
-    required, unique = list(table.not_null), [table.natural_key] if table.natural_key else []
-    if table.versioned:
-        measures["expired"] = F.count_if(~F.col("is_current"))
+    The counts are taken in the writing stage, where Spark adds those of a retried task only once.
+    """
+    rows = conform(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(None)), _with_change(table))
+    checks = not_null(table.not_null)
+    measures = {"rows": F.count("*"), **{change: F.count_if(F.col(CHANGE) == change) for change in (INSERTED, UPDATED)}}
     if table.surrogate_key:
         measures["last_key"] = F.max(table.surrogate_key)
-        required.append(table.surrogate_key)
-        unique.append((table.surrogate_key,))
-    return enforce(written, table.name, not_null=required, unique=unique, measures=measures)
+    if table.versioned:
+        measures["expired"] = F.count_if(~F.col("is_current"))
+        rows = rows.withColumn("part", F.when(F.col("is_current"), "current").otherwise("history"))
+
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in {**checks, **measures}.items()))
+    observed.write.parquet(path, partitionBy="part" if table.versioned else None)
+    found = observation.get
+    raise_if_broken(table.name, {name: found[name] for name in checks})
+    return {name: found[name] for name in measures}

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from wellhouse.storage.folders import DatedFolders, conform
+from wellhouse.sources.tables import dated_tables, table_path
+from wellhouse.storage import files
+from wellhouse.storage.folders import DatedFolders
 from wellhouse.storage.lake import Lake
 
+# Left to itself, Spark passes over a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,12 +29,37 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(folders: DatedFolders, pace: Pace = CATCH_UP) -> DataFrame:
-    """The files that arrive in the dated folders, as a stream with their declared schema."""
-    reader = folders.spark.readStream.schema(folders.dated_schema)
-    if pace.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    return reader.parquet(folders.path)
+@dataclass(frozen=True)
+class Feed:
+    """Parquet files with a declared schema that keep arriving under a path. Each must appear whole."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    @classmethod
+    def of_folders(cls, folders: DatedFolders) -> Feed:
+        """The files that arrive in a lakehouse's dated folders."""
+        return cls(folders.spark, folders.path, folders.dated_schema)
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, data_dir: str, name: str) -> Feed:
+        """The files of ``well_extracts`` or ``price_pages``, in a folder of tables or in a lakehouse's bronze."""
+        folders = dated_tables(Lake(spark, str(data_dir)))[name]
+        return cls(spark, folders.path if folders.dates() else table_path(data_dir, name), folders.dated_schema)
+
+    def stream(self, pace: Pace = CATCH_UP) -> DataFrame:
+        """The rows of the files as they arrive."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
+        if pace.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
+        # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
+        folder, _, name = self.path.rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path)
+
+    def read(self) -> DataFrame:
+        """All rows that have arrived so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 def start_query(
@@ -49,24 +79,3 @@ def start_query(
         .trigger(**trigger)
         .start()
     )
-
-
-def deliver(folders: DatedFolders, rows: DataFrame) -> None:
-    """Add rows to their dated folders as new files."""
-    conform(rows, folders.dated_schema).write.partitionBy("run_date").mode("append").parquet(folders.path)
-
-
-def replay(folders: DatedFolders, deliveries: Iterable[DataFrame], start: Callable[[], StreamingQuery]) -> None:
-    """Backfill a query from rows that arrived earlier. It catches up, and stops, after each delivery."""
-    for rows in deliveries:
-        deliver(folders, rows)
-        start().awaitTermination()
-
-
-def earlier_and_later(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """All rows as two deliveries, cut in the middle of the time over which they arrived."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows]
-    middle = F.lit((first + (last - first) / 2).isoformat()).cast(rows.schema[arrival].dataType)
-    return [rows.filter(F.col(arrival) <= middle), rows.filter(F.col(arrival) > middle)]

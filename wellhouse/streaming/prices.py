@@ -16,7 +16,7 @@ from wellhouse.operators.ranking import latest_per_key
 from wellhouse.sources.price_pages import flatten_pages
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table
-from wellhouse.streaming.feeds import CATCH_UP, Pace, read_arrivals, start_query
+from wellhouse.streaming.feeds import CATCH_UP, Feed, Pace, start_query
 from wellhouse.streaming.sinks import FoldedTable, append_once
 
 # Each price keeps the identity of the record it came from, so that an older record cannot replace it.
@@ -42,7 +42,7 @@ def seed_prices(lake: Lake, fact_oil_price: DataFrame) -> None:
     LIVE_PRICES.upsert(lake, daily_prices(fact_oil_price).withColumns(dict.fromkeys(FETCH_ORDER, F.lit(None))))
 
 
-def start_price_upsert(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_price_upsert(lake: Lake, feed: Feed, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``LIVE_PRICES`` at the last fetched price of every day, and quarantine unreadable pages.
 
     Unless it has been seeded, the table starts from the published price fact.
@@ -63,4 +63,4 @@ def start_price_upsert(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
         finally:
             flat_pages.unpersist()
 
-    return start_query(lake, "price_upsert", read_arrivals(lake.raw_pages, pace), upsert, pace)
+    return start_query(lake, "price_upsert", feed.stream(pace), upsert, pace)

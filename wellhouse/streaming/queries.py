@@ -1,30 +1,27 @@
-"""Entry points that replay the tables in ``data_dir`` through a streaming query and return what it keeps.
+"""Entry points that let a streaming query catch up on the files in ``data_dir``, and return what it keeps.
 
-Rows are delivered in the order in which they arrived. The query stops halfway and is resumed from its
-saved progress. Output goes to a new lakehouse in the shared scratch folder.
+Output and progress go to the lakehouse under ``root``, or to a new one in the shared scratch folder. A
+call with the root of an earlier one resumes where that stopped, and reads only the files that are new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wellhouse import schemas, star
 from wellhouse.operators.totals import stack
 from wellhouse.plans import gold
-from wellhouse.sources.tables import read_stored, read_table, read_tables
+from wellhouse.sources.tables import read_stored, read_table
 from wellhouse.storage.lake import Lake
 from wellhouse.streaming import prices, wells
-from wellhouse.streaming.feeds import earlier_and_later, replay
+from wellhouse.streaming.feeds import Feed
 
 
-def stream_silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate registry rows as they arrive; returns where each went and whether it came late."""
-    lake = Lake.at(spark, None)
-    _replay_extracts(lake, data_dir, wells.start_validation)
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "well_extracts")
+    wells.start_validation(lake, feed).awaitTermination()
     row = ["row_id", "run_date", "well_id"]
     typed = ["licence_issue_date", "well_total_depth"]
     silver = lake.silver_wells.read().withColumn("destination", F.lit("silver"))
@@ -33,47 +30,41 @@ def stream_silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([silver, rejects]).select(*row, "destination", "reject_reason", *typed, is_late.alias("is_late"))
 
 
-def stream_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge each run into the versioned dimensions as it appears; returns all versions of the wells."""
-    lake = Lake.at(spark, None)
-    gold.import_tables(lake, read_stored(spark, data_dir, [star.DIM_OPERATOR, star.DIM_WELL]))
-    _replay_extracts(lake, data_dir, wells.start_dimension_merge, arrival="run_date")
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "well_extracts")
+    if not lake.warehouse().tables:
+        gold.import_tables(lake, read_stored(spark, data_dir, [star.DIM_OPERATOR, star.DIM_WELL]))
+    wells.start_dimension_merge(lake, feed).awaitTermination()
     return lake.warehouse().read(star.DIM_WELL).drop(*schemas.LOAD_TIMES.names)
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count arriving registry rows per hour by outcome, flagging hours with too many bad ones."""
-    lake = Lake.at(spark, None)
-    _replay_extracts(lake, data_dir, wells.start_quality_monitor)
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "well_extracts")
+    wells.start_quality_monitor(lake, feed).awaitTermination()
     return wells.HOURLY_QUALITY.read(lake)
 
 
-def stream_well_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_well_latest_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each well's latest state from rows that come late, twice or out of order."""
-    lake = Lake.at(spark, None)
-    _replay_extracts(lake, data_dir, wells.start_latest_states)
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "well_extracts")
+    wells.start_latest_states(lake, feed).awaitTermination()
     return wells.LATEST_STATES.read(lake)
 
 
-def stream_transfer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transfer_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raise one alert whenever a run shows a well under another operator than the warehouse has."""
-    lake = Lake.at(spark, None)
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "well_extracts")
     operators = wells.stored_operators(read_table(spark, data_dir, "dim_well"))
-    _replay_extracts(lake, data_dir, lambda lake: wells.start_transfer_alerts(lake, operators=operators))
+    wells.start_transfer_alerts(lake, feed, operators=operators).awaitTermination()
     return wells.transfer_alerts(lake).read().select("run_date", "well_id", "new_operator", "stored_operator")
 
 
-def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the prices up to date from arriving pages; a late page never overwrites a newer price."""
-    lake = Lake.at(spark, None)
-    pages, fact_oil_price = read_tables(spark, data_dir, "price_pages", "fact_oil_price")
-    prices.seed_prices(lake, fact_oil_price)
-    replay(lake.raw_pages, earlier_and_later(pages, "fetched_at"), lambda: prices.start_price_upsert(lake))
+    lake, feed = Lake.at(spark, root), Feed.of_table(spark, data_dir, "price_pages")
+    if not prices.LIVE_PRICES.exists(lake):
+        prices.seed_prices(lake, read_table(spark, data_dir, "fact_oil_price"))
+    prices.start_price_upsert(lake, feed).awaitTermination()
     return prices.LIVE_PRICES.read(lake).withColumnRenamed("page_id", "source_page_id").drop("record_no")
-
-
-def _replay_extracts(
-    lake: Lake, data_dir: str, start: Callable[[Lake], StreamingQuery], arrival: str = "landed_at"
-) -> None:
-    extracts = read_table(lake.spark, data_dir, "well_extracts")
-    replay(lake.bronze_wells, earlier_and_later(extracts, arrival), lambda: start(lake))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellhouse import schemas, star
-from wellhouse.batch import Batch, utc_now
+from wellhouse.batch import utc_now
 from wellhouse.cleansing.wells import clean_wells, judge_wells, rejected_wells
 from wellhouse.concurrency import run_together
 from wellhouse.functions.text import has_text
 from wellhouse.marts.common import current_wells
-from wellhouse.operators.calendar import run_dates
+from wellhouse.operators.calendar import on_run_dates, run_dates
 from wellhouse.operators.joins import lookup
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.validation import UNDECIDED
@@ -22,7 +22,7 @@ from wellhouse.storage.folders import DatedFolders
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table
-from wellhouse.streaming.feeds import CATCH_UP, Pace, read_arrivals, start_query
+from wellhouse.streaming.feeds import CATCH_UP, Feed, Pace, start_query
 from wellhouse.streaming.sinks import FoldedTable, append_once
 
 # An hour raises an alert if more than this percentage of its rows is not clean.
@@ -69,7 +69,7 @@ HOURLY_QUALITY = FoldedTable(
 )
 
 
-def start_validation(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_validation(lake: Lake, feed: Feed, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Write each arriving row once: to silver if it is clean, otherwise to quarantine."""
 
     def route(raw: DataFrame, batch_id: int) -> None:
@@ -81,30 +81,33 @@ def start_validation(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
             lambda: append_once(lake.well_rejects, rejects, ["row_id"], dates, batch_id),
         )
 
-    return start_query(lake, "validation", read_arrivals(lake.bronze_wells, pace), route, pace)
+    return start_query(lake, "validation", feed.stream(pace), route, pace)
 
 
-def start_dimension_merge(lake: Lake, pace: Pace = CATCH_UP, options: LoadOptions = CLASSIC) -> StreamingQuery:
-    """Merge each new bronze folder into both versioned dimensions, once.
+def start_dimension_merge(
+    lake: Lake, feed: Feed, pace: Pace = CATCH_UP, options: LoadOptions = CLASSIC
+) -> StreamingQuery:
+    """Merge each new run date into both versioned dimensions, once.
 
-    Folders must appear whole and in the order of their dates. The stream only tells which dates have
-    come; each is read in full, even if its files are spread over several micro-batches. The release
-    that publishes a date marks it as merged, so a date that is offered again is skipped.
+    A date's files must appear together, as a bronze folder's do, and dates in ascending order. The stream
+    only tells which dates have come; each is read in full, even if its files are spread over several
+    micro-batches. The release that publishes a date marks it as merged, so a date that is offered again
+    is skipped.
     """
 
     def merge_new_dates(arrivals: DataFrame, _batch_id: int) -> None:
         warehouse = lake.warehouse()
-        for run_date in run_dates(arrivals):
-            if run_date > gold.merged_through(warehouse):
-                wells = clean_wells(lake.bronze_wells.read([run_date]))
-                staged = dict.fromkeys((star.DIM_OPERATOR, star.DIM_WELL), wells)
-                warehouse = gold.merge_run(warehouse, staged, Batch(run_date), options)
+        if dates := [day for day in run_dates(arrivals) if day > gold.merged_through(warehouse)]:
+            wells = gold.stage_by_run(gold.well_attributes(clean_wells(on_run_dates(feed.read(), dates))))
+            gold.merge_runs(warehouse, dict.fromkeys((star.DIM_OPERATOR, star.DIM_WELL), wells), dates, options)
 
-    arrivals = read_arrivals(lake.bronze_wells, pace).select("run_date")
+    arrivals = feed.stream(pace).select("run_date")
     return start_query(lake, "dimension_merge", arrivals, merge_new_dates, pace)
 
 
-def start_quality_monitor(lake: Lake, pace: Pace = CATCH_UP, alert_percent: float = ALERT_PERCENT) -> StreamingQuery:
+def start_quality_monitor(
+    lake: Lake, feed: Feed, pace: Pace = CATCH_UP, alert_percent: float = ALERT_PERCENT
+) -> StreamingQuery:
     """Keep ``HOURLY_QUALITY``: the rows that landed in each clock hour, by outcome.
 
     There is no watermark, as a late row must still count. The state is one row per run and hour.
@@ -112,7 +115,7 @@ def start_quality_monitor(lake: Lake, pace: Pace = CATCH_UP, alert_percent: floa
     reason = F.col("reject_reason")
     bad_rows = F.col("rejected_rows") + F.col("unrouted_rows")
     hours = (
-        judge_wells(read_arrivals(lake.bronze_wells, pace))
+        judge_wells(feed.stream(pace))
         .groupBy("run_date", F.window("landed_at", "1 hour"))
         .agg(
             F.count("*").alias("landed_rows"),
@@ -126,9 +129,9 @@ def start_quality_monitor(lake: Lake, pace: Pace = CATCH_UP, alert_percent: floa
     return start_query(lake, "quality", hours, lambda changed, _: HOURLY_QUALITY.upsert(lake, changed), pace, "update")
 
 
-def start_latest_states(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_latest_states(lake: Lake, feed: Feed, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``LATEST_STATES``: each well's clean row of the latest run, whatever order rows arrive in."""
-    wells = clean_wells(read_arrivals(lake.bronze_wells, pace))
+    wells = clean_wells(feed.stream(pace))
     states = wells.withColumns(dict.fromkeys(("first_run_date", "last_run_date"), F.col("run_date")))
     return start_query(
         lake, "latest_states", states.select(*_WELL_STATE.names), lambda rows, _: LATEST_STATES.upsert(lake, rows), pace
@@ -146,14 +149,16 @@ def stored_operators(dim_well: DataFrame) -> DataFrame:
     return materialize(operated.select("well_id", F.col("operator_code").alias("stored_operator")), "stored-operators")
 
 
-def start_transfer_alerts(lake: Lake, pace: Pace = CATCH_UP, operators: DataFrame | None = None) -> StreamingQuery:
+def start_transfer_alerts(
+    lake: Lake, feed: Feed, pace: Pace = CATCH_UP, operators: DataFrame | None = None
+) -> StreamingQuery:
     """Raise one alert per run, well and operator that contradicts the warehouse.
 
     ``operators`` comes from ``stored_operators``; by default, those of the well dimension as published now.
     """
     if operators is None:
         operators = stored_operators(lake.warehouse().read_current(star.DIM_WELL))
-    wells = clean_wells(read_arrivals(lake.bronze_wells, pace)).filter(has_text("operator_code"))
+    wells = clean_wells(feed.stream(pace)).filter(has_text("operator_code"))
     sightings = wells.select("run_date", "well_id", F.col("operator_code").alias("new_operator"))
 
     def raise_alerts(seen: DataFrame, batch_id: int) -> None:
