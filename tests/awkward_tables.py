@@ -11,7 +11,6 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from wellhouse.operators.periods import OPEN_END
-from wellhouse.schemas import REGISTRY_COLUMNS
 
 BLANKS = [None, "", "  "]
 WELLS = [f"W{number}" for number in range(30)] + ["w1", "W1 ", "Ŵ😀", "W" * 31]
@@ -41,7 +40,7 @@ BAD_BODIES = [
 ]
 # Daylight saving starts on the second of these days in the tests' session zone.
 RUN_DATES = [date(2025, 3, 7), date(2025, 3, 9), date(2025, 3, 10), date(2025, 3, 11)]
-HISTORY = [date(2023, 12, 31), date(2024, 1, 31), date(2024, 6, 29), date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 30)]
+HISTORY = [date(2023, 12, 31), *(date(2024, *day) for day in [(1, 31), (6, 29), (6, 30), (7, 1), (9, 30)])]
 PRICE_DATES = sorted({*RUN_DATES, *HISTORY, *(date(2023, 10, 1) + timedelta(days=29 * n) for n in range(14))})
 SERIES = ["CRUDE_REF", "CRUDE_REF", "crude_ref", "FLAT"]
 
@@ -90,12 +89,12 @@ def _extracts(rng):
     rows = []
     for row_id in rng.sample(range(1000), 200):
         run_date, well_id = rng.choice(RUN_DATES[:3]), _usually(rng, WELLS, ["W0", *BLANKS])
-        state = _well_state(rng, well_id)
+        state, delay = _well_state(rng, well_id), timedelta(minutes=rng.choice([0, 59, 150, 1439, 1440, 3030]))
         row = {
             **state,
             "row_id": row_id,
             "run_date": run_date,
-            "landed_at": datetime.combine(run_date, time()) + timedelta(minutes=rng.choice([0, 59, 150, 1439, 1440, 3030])),
+            "landed_at": datetime.combine(run_date, time()) + delay,
             "uwi_display_format": well_id,
             "license_no": _usually(rng, [str(number) for number in range(80)], BLANKS),
             "licence_status": rng.choice(STATUSES),
@@ -129,9 +128,11 @@ def _page(rng, page_id):
             "units": "USD",
             "Value": "9",
         }
-        return _usually(rng, [dict(rng.sample(list(members.items()), rng.choice([4, 5, 5, 5])))], [members] * 9 + [None, 5])
+        kept = dict(rng.sample(list(members.items()), rng.choice([4, 5, 5, 5])))
+        return _usually(rng, [kept], [members] * 9 + [None, 5])
 
-    response = {"total": rng.choice(["3", 4, "007", "-1", "1.0", "9" * 19, None]), "data": [record() for _ in range(rng.randrange(7))]}
+    total = rng.choice(["3", 4, "007", "-1", "1.0", "9" * 19, None])
+    response = {"total": total, "data": [record() for _ in range(rng.randrange(7))]}
     run_date = rng.choice(RUN_DATES[1:])
     return {
         "page_id": page_id,
@@ -146,7 +147,8 @@ def _page(rng, page_id):
 def _period(rng):
     end = rng.choice([*HISTORY, *HISTORY, None, *[OPEN_END] * 5])
     is_open = end in (None, OPEN_END)
-    return {"effective_from": rng.choice(HISTORY), "effective_to": end, "is_current": _usually(rng, [is_open], [not is_open])}
+    start, is_current = rng.choice(HISTORY), _usually(rng, [is_open], [not is_open])
+    return {"effective_from": start, "effective_to": end, "is_current": is_current}
 
 
 def _operator_version(rng, key):
@@ -156,7 +158,8 @@ def _operator_version(rng, key):
 
 def _well_version(rng, key):
     well_id = _usually(rng, WELLS[3:], ["W0", "GONE", ""])
-    return {"well_sk": key, "well_id": well_id, "well_total_depth": rng.choice(DEPTHS), **_well_state(rng, well_id), **_period(rng)}
+    values = {"well_total_depth": rng.choice(DEPTHS), **_well_state(rng, well_id)}
+    return {"well_sk": key, "well_id": well_id, **values, **_period(rng)}
 
 
 def _prices(rng):

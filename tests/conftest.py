@@ -9,7 +9,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.support import write_tables
-from wellhouse.session import build_session
+from wellhouse.session import JVM_OPTIONS, build_session
 from wellhouse.storage.lake import Lake
 
 
@@ -20,7 +20,8 @@ def spark():
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Denver",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
+        # On tables this small, optimising the generated code takes longer than running it.
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -32,11 +33,6 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

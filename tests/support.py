@@ -6,7 +6,6 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, time
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -39,17 +38,22 @@ def raw_well(row_id, well_id="W1", run_date=DAY_1, **values):
 def page(page_id, prices, run_date=DAY_1, series="CRUDE_REF", hour=20):
     """A made-up price page with the given (period, value) pairs, or with the given raw body."""
     if isinstance(prices, list):
-        records = [{"period": period, "value": value, "series-description": f"page {page_id}"} for period, value in prices]
+        records = [{"period": day, "value": value, "series-description": f"page {page_id}"} for day, value in prices]
         prices = json.dumps({"response": {"total": str(len(records)), "data": records}})
-    fetched_at = datetime.combine(run_date, time(hour))
-    return dict(page_id=page_id, run_date=run_date, fetched_at=fetched_at, series_code=series, page_offset=0, body=prices)
+    return {
+        "page_id": page_id,
+        "run_date": run_date,
+        "fetched_at": datetime.combine(run_date, time(hour)),
+        "series_code": series,
+        "page_offset": 0,
+        "body": prices,
+    }
 
 
 def version(**values):
     """A stored dimension row that is current unless ``values`` say otherwise."""
-    loaded = datetime.combine(LONG_AGO, time())
-    defaults = dict(effective_from=LONG_AGO, effective_to=OPEN_END, is_current=True, created_at=loaded, updated_at=loaded)
-    return {**defaults, **values}
+    load_times = dict.fromkeys(("created_at", "updated_at"), datetime.combine(LONG_AGO, time()))
+    return {"effective_from": LONG_AGO, "effective_to": OPEN_END, "is_current": True, **load_times, **values}
 
 
 def frame(spark, schema, rows):
@@ -58,11 +62,16 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
+def write_file(path, schema, rows):
+    """Write rows, given as for ``frame``, to one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(schema, rows), path)
+
+
 def write_tables(folder, **tables):
     """Write the given input tables, and all others empty, and return the folder."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), Path(folder) / f"{name}.parquet")
+        write_file(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
 
