@@ -1,7 +1,8 @@
 """Strict conversions from text that give null instead of an error.
 
 Spark's own casts are more generous than the sources' formats: they read ``1e3`` as a decimal, ``2024``
-as a date and ``240131`` as a year. Each conversion therefore extracts the accepted shape first.
+as a date and ``240131`` as a year. Each conversion therefore tests for the accepted shape first. That
+is also faster, as every cast that fails throws and catches an exception.
 """
 
 from __future__ import annotations
@@ -11,29 +12,31 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellhouse.functions import ColumnOrName
+from wellhouse.functions import ColumnOrName, as_column
 
-_PLAIN_NUMBER = r"\A *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)) *\z"
-_COMPACT_DATE = r"\A *+((?!0000)[0-9]{8}) *\z"
-_ISO_DATE = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
+_PLAIN_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
+_COMPACT_DATE = r"\A *+(?!0000)[0-9]{8} *\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A plain decimal number as ``decimal(10,2)``, rounded half away from zero."""
-    return F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("decimal(10,2)")
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("decimal(10,2)"))
 
 
 def parse_compact_date(text: ColumnOrName, blank_as: date | None = None) -> Column:
     """A real ``yyyyMMdd`` date, outer spaces allowed. Empty text and spaces give ``blank_as``."""
-    dash = F.lit("-")
-    digits = F.regexp_extract(text, _COMPACT_DATE, 1)
-    parsed = F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
-    return parsed if blank_as is None else F.when(F.rtrim(text) == "", blank_as).otherwise(parsed)
+    digits = F.trim(text)
+    dashed = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    parsed = F.when(as_column(text).rlike(_COMPACT_DATE), dashed.try_cast("date"))
+    return parsed if blank_as is None else parsed.when(digits == "", blank_as)
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
-    return F.regexp_extract(text, _ISO_DATE, 1).try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def time_literal(moment: datetime) -> Column:

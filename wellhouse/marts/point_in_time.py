@@ -34,7 +34,8 @@ def snapshot_dimension_keys(snapshots: DataFrame, dim_well: DataFrame, dim_licen
     """Each snapshot row with its newest valid well version and its status key; nulls expose the orphans."""
     well_day, version = ["well_id", "snapshot_date"], ["well_sk", "well_stat_code", "licensee_code"]
     valid = _valid_on_snapshot_dates(dim_well, snapshots).select(*well_day, *version)
-    versions = latest_per_key(valid, well_day, ["well_sk"], valid_versions=F.count("*"))
+    # These are as many as the snapshot rows, though the planner takes them to be as few as the versions.
+    versions = latest_per_key(valid, well_day, ["well_sk"], valid_versions=F.count("*")).hint("merge")
     statuses = dim_licence_status.groupBy("licence_status").agg(F.max("licence_status_sk").alias("licence_status_sk"))
     return lookup(lookup(snapshots, statuses, ["licence_status"]), versions, well_day).select(
         *("snapshot_date", "snapshot_sk", "well_id"),

@@ -15,7 +15,7 @@ from wellhouse.operators.joins import lookup
 from wellhouse.storage.scratch import materialize
 
 # How many PageRank steps are chained into one job between two checks for convergence.
-STEPS_PER_JOB = 10
+STEPS_PER_JOB = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """The ``score`` of each ``node`` of the edges (``source``, ``target``, ``weight``). Scores add up to 1.
 
     A node without outgoing edges spreads its score over all nodes. That only scales the solution, so the
-    steps leave it out, need no global sum, and can be chained; scores are normalised at the end. A step
+    steps leave it out, need no global sum, and can be chained; the scale is put right between jobs. A step
     shrinks the error by the damping factor, so its own size bounds what error is left. Steps go on until
     the errors of all scores together are provably below ``tolerance``.
     """
@@ -77,14 +77,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     scores = shares.filter("is_anchor").select("node", F.lit(1.0).alias("score"))
     received = (1 + F.sum(F.col("share") * F.col("score"))).alias("score")
     previous = F.max(F.when(F.col("is_anchor"), F.col("score"))).alias("previous")
-    receiver = F.col("target").alias("node")
+    receiver, score, step = F.col("target").alias("node"), F.col("score"), F.col("score") - F.col("previous")
     while True:
         for _ in range(STEPS_PER_JOB):
             scores = lookup(shares, scores, ["node"], "inner").groupBy(receiver).agg(received, previous)
         scores = materialize(scores, "scores")
-        total, last_step = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("previous")))).first()
-        if not last_step or 2 * last_step * damping / (1 - damping) <= tolerance * total:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        nodes, total, growth, moved = scores.agg(F.count("*"), F.sum(score), F.sum(step), F.sum(F.abs(step))).first()
+        if not moved or 2 * moved * damping / (1 - damping) <= tolerance * total:
+            return scores.select("node", (score / F.lit(total)).alias("score"))
+        # What the last step would have given from scores scaled so that their sum no longer grows.
+        scores = scores.select("node", (1 + (score - 1) * (nodes / (nodes - growth))).alias("score"))
 
 
 def _edge_shares(edges: DataFrame, damping: float) -> DataFrame:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_lookup_key"
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key. Null equals null.
 
     Spark broadcasts the table if it measures it to be small. Otherwise both sides are shuffled, and
     adaptive execution splits the partitions of hot keys. It does so only where both sides come
-    straight from a shuffle, which a table that was just grouped by the same columns does not. Joining
-    on a struct of the columns gives the table that shuffle.
+    straight from a shuffle, which a table that was just grouped by the same columns does not. A
+    null-safe join hashes its keys differently, and so gives the table that shuffle.
     """
-    key = F.struct(*on)
-    return rows.join(table.withColumn(_KEY, key).drop(*on), key == F.col(_KEY), how).drop(_KEY)
+    keys = {column: f"_lookup_{column}" for column in on}
+    matches = reduce(operator.and_, (F.col(column).eqNullSafe(F.col(key)) for column, key in keys.items()))
+    return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

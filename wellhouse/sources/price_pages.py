@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
-# The closing quote of a member's name and its value, if that is a bare number. A quote that follows a
-# letter always closes a string, so the pattern never matches inside one.
-_BARE_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
+# What follows the name of a member whose value is a bare number.
+_BARE_NUMBER = r"\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
 
 
 def read_page_files(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
@@ -78,16 +79,26 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def _parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``response``, null if it is unreadable. Numbers keep the digits they were written with."""
-    # Spark's parser stops after the first value and renormalises numbers. The envelope makes it read
-    # the body to its end, and quoting keeps 71.50 from becoming 71.5.
-    quoted = F.regexp_replace("body", _BARE_NUMBER, '":"$1"')
-    envelope = F.concat(F.lit('{"page":['), quoted, F.lit('],"closed":true}'))
+    # Spark's parser stops after the first value. The envelope makes it read the body to its end.
+    envelope = F.concat(F.lit('{"page":['), _quote_numbers(F.col("body")), F.lit('],"closed":true}'))
     usual = _response(envelope, _RECORD_TYPE, lambda data: data)
     # Only pages that failed above get here. A list element that is no object gives an empty record.
     mixed = _response(envelope, "string", lambda data: F.transform(data, _parse_record))
     return pages.withColumn("response", F.coalesce(usual, mixed))
 
 
+def _quote_numbers(body: Column) -> Column:
+    """Make text of the members' bare numbers, which the parser would rewrite: 71.50 as 71.5.
+
+    A quote after a letter always closes a string, so nothing inside one is touched. Searching for a name
+    is many times faster than trying every quote, which is left to pages with numbers besides the prices.
+    """
+    others = [member for member in (*RECORD_MEMBERS, "total") if member != "value"]
+    has_others = reduce(operator.or_, (body.rlike(f'"{member}"{_BARE_NUMBER}') for member in others))
+    all_quoted = F.regexp_replace(body, rf'"(?<=\w"){_BARE_NUMBER}', '":"$1"')
+    return F.when(has_others, all_quoted).otherwise(F.regexp_replace(body, f'"value"{_BARE_NUMBER}', '"value":"$1"'))
+
+
 def _response(envelope: Column, element_type: str, to_records: Callable[[Column], Column]) -> Column:
     page_type = f"struct<response: struct<total: string, data: array<{element_type}>>>"
     parsed = F.from_json(envelope, f"page array<{page_type}>, closed boolean, flaw string", _STRICT_JSON)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellhouse.functions.text import empty_to_null
 from wellhouse.schemas import REGISTRY_COLUMNS
 
 HEADER_FIRST_FIELD = REGISTRY_COLUMNS[0].upper()
@@ -26,21 +27,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     neighbours. An empty field is null. A line with the wrong ``field_count`` ``is_malformed`` and fills
     no column.
     """
-    text = F.col("line_text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    is_data = (text != "") & (F.substring_index(text, "\t", 1) != HEADER_FIRST_FIELD)
+    line = F.col("line_text")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    bare_lines = [content + ending for content in ("", HEADER_FIRST_FIELD) for ending in ("", "\r")]
+    is_data = ~line.isin(bare_lines) & ~line.startswith(f"{HEADER_FIRST_FIELD}\t")
+    # Counted without splitting, so that a filter for sound or malformed lines costs little.
+    field_count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
     fields = F.col("fields")
-    is_sound = F.size(fields) == len(REGISTRY_COLUMNS)
     return (
         lines.filter(is_data)
-        .withColumn("fields", F.split(text, "\t"))
-        .select(
-            *lines.columns,
-            F.size(fields).alias("field_count"),
-            (~is_sound).alias("is_malformed"),
-            *(
-                F.when(is_sound & (F.get(fields, place) != ""), fields[place]).alias(column)
-                for place, column in enumerate(REGISTRY_COLUMNS)
-            ),
-        )
+        .withColumn("field_count", field_count)
+        .withColumn("is_malformed", F.col("field_count") != len(REGISTRY_COLUMNS))
+        .withColumn("fields", F.when(~F.col("is_malformed"), F.split(text, "\t")))
+        .withColumns({column: empty_to_null(fields[place]) for place, column in enumerate(REGISTRY_COLUMNS)})
+        .drop("fields")
     )
