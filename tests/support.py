@@ -86,6 +86,11 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(v is not None, 0 if isinstance(v, float) else v) for v in row])
 
 
+def plan_of(result):
+    """The physical plan as text; once the frame has been collected, as adaptive execution ran it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for a statement over the input tables."""
     with duckdb.connect() as database:
