@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,6 @@ from tests.support import DAY_1, DAY_2, page, raw_well, rows_of
 from wellhouse import cli, schemas, star
 from wellhouse.catalog import all_queries
 from wellhouse.storage.lake import Lake
-from wellhouse.streaming.wells import LATEST_STATES
 
 
 def run(*arguments):
@@ -74,10 +74,10 @@ def test_the_log_tells_what_each_load_changed(root, result_of):
     assert counts == [(1, 0, 0, 0), (2, 2, 0, 2), (3, 1, 1, 3)]
 
 
-def test_a_stream_follows_bronze(spark, root):
+def test_a_stream_follows_bronze(root, result_of):
     run("stream", root, "latest-states")
-    states = LATEST_STATES.read(Lake(spark, str(root)))
-    assert rows_of(states, "well_id", "operator_code") == [("W1", "OP1"), ("W2", "OP2")]
+    states = result_of("sql", root, "SELECT well_id, operator_code FROM well_latest_state")
+    assert rows_of(states) == [("W1", "OP1"), ("W2", "OP2")]
 
 
 def test_tidying_names_old_folders_and_removes_none(root, capsys):
@@ -86,6 +86,13 @@ def test_tidying_names_old_folders_and_removes_none(root, capsys):
     assert folders and all("/00000002-" in folder and Path(folder).is_dir() for folder in folders)
 
 
+def test_a_takeover_changes_one_link(spark, root, tmp_path):
+    copy = shutil.copytree(root, tmp_path / "copy")
+    run("takeover", copy, "OP1", "L1", "BUYER")
+    current = Lake(spark, str(copy)).warehouse().read_current(star.DIM_OPERATOR)
+    assert rows_of(current, "operator_code", "licensee_code") == [("OP1", "BUYER"), ("OP2", "L1")]
+
+
 def test_an_existing_warehouse_is_not_created_again(root):
     with pytest.raises(SystemExit, match="already"):
         run("init", root)

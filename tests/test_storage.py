@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import DAY_1, DAY_2, DAY_3, frame, rows_of, settings
 from wellhouse import schemas
@@ -32,6 +31,21 @@ def test_a_rerun_replaces_its_own_dates_even_with_nothing(spark, lake, dates):
     assert folders.dates() == [DAY_1, DAY_2, DAY_3]
 
 
+def test_a_rerun_that_fails_keeps_the_old_folder(spark, lake):
+    folders = lake.dated("things", schemas.schema(name=schemas.TEXT))
+    folders.replace(frame(spark, folders.dated_schema, [("old", DAY_1)]))
+    failing = spark.range(1).select(F.raise_error("source lost").alias("name"), F.lit(DAY_1).alias("run_date"))
+    with pytest.raises(Exception, match="source lost"):
+        folders.replace(failing, [DAY_1])
+    assert rows_of(folders.read()) == [("old", DAY_1)]
+
+
+def test_the_latest_of_any_number_of_releases_is_found(lake):
+    for release in range(1, 20):
+        lake.warehouse().publish({})
+        assert lake.warehouse().release == release
+
+
 def test_tables_change_together_and_old_releases_stay_readable(lake):
     warehouse = lake.warehouse()
     warehouse = warehouse.publish(prepared(warehouse, FIRST, (1, "old")), stage="one")
@@ -82,7 +96,7 @@ def test_scratch_tables_go_to_the_shared_folder_that_the_session_names(spark, tm
     with settings(spark, allowed), settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
         rows = scratch.materialize(spark.range(3), "numbers")
     assert rows_of(rows) == [(0,), (1,), (2,)]
-    assert all(file.startswith(Path(tmp_path).as_uri()) for file in rows.inputFiles())
+    assert all(file.startswith(tmp_path.as_uri()) for file in rows.inputFiles())
 
 
 def test_a_failure_is_raised_only_after_its_sibling_jobs_have_ended(spark):

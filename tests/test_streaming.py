@@ -83,5 +83,4 @@ def test_small_batches_are_settled_and_very_old_files_still_count(lake):
 
     os.utime(arrive(raw_well(4, "W2")), (0, 0))
     wells.start_latest_states(lake, feed).awaitTermination()
-    wells.LATEST_STATES.settle(lake)
     assert rows_of(wells.LATEST_STATES.read(lake), "well_id", "row_id") == [("W1", 3), ("W2", 4)]

@@ -16,7 +16,7 @@ from wellhouse import star
 from wellhouse.batch import Batch, utc_now
 from wellhouse.catalog import all_queries
 from wellhouse.options import CLASSIC, LoadOptions
-from wellhouse.plans import daily, gold, landing, maintenance, views
+from wellhouse.plans import daily, gold, landing, maintenance, takeover, views
 from wellhouse.plans.ledger import RunLedger
 from wellhouse.session import build_session
 from wellhouse.sources.price_pages import read_page_files
@@ -37,6 +37,7 @@ STREAMS = {
     "transfer-alerts": well_streams.start_transfer_alerts,
     "prices": price_streams.start_price_upsert,
 }
+LIVE_TABLES = (well_streams.HOURLY_QUALITY, well_streams.LATEST_STATES, price_streams.LIVE_PRICES)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,10 +91,12 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL on views of the gold tables and the dated folders."""
+    """Run Spark SQL on views of the gold tables, the dated folders and the tables that streams keep."""
     lake = _lake(args)
     views.register_views(lake.warehouse(args.release))
     views.register_lake_views(lake)
+    for live in LIVE_TABLES:
+        live.read(lake).createOrReplaceTempView(live.table.name)
     _deliver(lake.spark.sql(args.statement), args)
 
 
@@ -113,14 +116,24 @@ def _rollback(args: argparse.Namespace) -> None:
     maintenance.roll_back(_lake(args), VERSIONED_TABLES[args.table], args.date)
 
 
+def _takeover(args: argparse.Namespace) -> None:
+    """Give an operator's licensee a new code in the latest run, and merge the operators again."""
+    lake = _lake(args)
+    latest, link = RunLedger.latest(lake), takeover.Link(args.operator, args.licensee)
+    if not latest or latest.run_date != gold.merged_through(lake.warehouse()):
+        raise SystemExit("The staging table does not hold a published run.")
+    options = LoadOptions(strict_history=args.strict_history)
+    takeover.rename_licensee(lake, link, args.new_code, Batch(latest.run_date), options)
+
+
 def _tidy(args: argparse.Namespace) -> None:
     """Pack the dimensions' history files, and print the folders that recent releases no longer need."""
     lake = _lake(args)
     for table in VERSIONED_TABLES.values():
         maintenance.pack_history(lake, table)
-    oldest_kept = max(lake.warehouse().release - args.earlier_releases, 0)
-    for folder in lake.warehouse(oldest_kept).superseded_folders():
-        print(folder)
+    for store in (lake.warehouse(), *(table.store(lake) for table in LIVE_TABLES)):
+        for folder in store.superseded_folders(args.earlier_releases):
+            print(folder)
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -207,6 +220,12 @@ def _parser() -> argparse.ArgumentParser:
     rollback = command(_rollback, root)
     rollback.add_argument("table", choices=VERSIONED_TABLES)
     rollback.add_argument("date", type=date.fromisoformat)
+
+    renaming = command(_takeover, root)
+    for code in ("operator", "licensee", "new_code"):
+        renaming.add_argument(code)
+    renaming.add_argument("--strict-history", action="store_true", help="leave all other operators' versions alone")
+
     command(_tidy, root).add_argument("--earlier-releases", type=int, default=7, help="how many must stay readable")
     return parser
 

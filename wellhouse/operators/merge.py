@@ -21,6 +21,7 @@ from wellhouse.functions.casts import time_literal
 from wellhouse.functions.text import comparable
 from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.periods import OPEN_END
+from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import stack
 from wellhouse.storage.scratch import materialize
 
@@ -82,28 +83,29 @@ def version_latest_state(
     key: str,
     tracked: Sequence[str],
     surrogate_key: str,
+    order: str,
 ) -> DataFrame:
     """Type 2 merge that leaves each staged key with exactly one current row.
 
-    ``staged`` has one row per key. Of the current rows that agree with it in the tracked columns, null
-    counting as empty, the newest stays. All others expire, and if none stays the staged row is
-    inserted. Merging the same rows again changes nothing.
+    Of a key's staged rows, the one with the greatest ``order`` counts. Of the current rows that agree
+    with it in the tracked columns, null counting as empty, the newest stays. All others expire, and if
+    none stays the staged row is inserted. Merging the same rows again changes nothing.
     """
-    stored = (F.max(surrogate_key).alias("newest"), F.count(surrogate_key).alias("versions"))
+    measures = (F.max(order).alias(order), F.max(surrogate_key).alias("newest"), F.count(surrogate_key).alias("rows"))
     changing = (
-        _states(current, staged, key, tracked, *stored)
+        _states(current, staged, key, tracked, *measures)
         .groupBy(key)
         .agg(
             F.bool_or("is_staged").alias("_is_staged"),
-            F.max(F.when(F.col("is_staged"), F.col("newest"))).alias("_kept"),
-            F.sum("versions").alias("versions"),
+            F.max_by("newest", order).alias("_kept"),
+            F.sum("rows").alias("current_rows"),
         )
-        .filter(F.col("_is_staged") & (F.isnull("_kept") | (F.col("versions") > 1)))
-        .drop("versions")
+        .filter(F.col("_is_staged") & (F.isnull("_kept") | (F.col("current_rows") > 1)))
+        .drop("current_rows")
     )
     changing = materialize(changing, "changing-keys")
     expires = F.col("_is_staged") & ~F.col(surrogate_key).eqNullSafe(F.col("_kept"))
-    inserts = lookup(staged, changing.filter(F.isnull("_kept")), [key], "left_semi")
+    inserts = latest_per_key(lookup(staged, changing.filter(F.isnull("_kept")), [key], "left_semi"), [key], [order])
     return _expire_and_insert(lookup(current, changing, [key]), expires, inserts, batch, current.columns)
 
 
@@ -132,10 +134,11 @@ def insert_missing(
     pass gives what merging them in turn would.
     """
     match = comparable(on) if null_is_empty else F.struct(*on)
-    run_date = F.col("run_date") if "run_date" in staged.columns else F.lit(batch.run_date)
+    has_runs = "run_date" in staged.columns
+    run_date = F.col("run_date") if has_runs else F.lit(batch.run_date)
     offered = staged.groupBy(*on).agg(F.min(run_date).alias("added_on")).withColumn("_match", match)
     new = unmatched(offered, target.select(match.alias("_match")), ["_match"])
-    if null_is_empty:
+    if null_is_empty and has_runs:
         first_run = F.min("added_on").over(Window.partitionBy("_match"))
         new = new.withColumn("_is_first", F.col("added_on") == first_run).filter("_is_first")
     stamps = {"updated_at": time_literal(batch.loaded_at), CHANGE: F.lit(INSERTED)}

@@ -124,9 +124,9 @@ def _merge_operators(current: DataFrame, wells: DataFrame, batch: Batch, options
 def _merge_wells(current: DataFrame, wells: DataFrame, batch: Batch, options: LoadOptions) -> DataFrame:
     attributes, tracked = schemas.WELL_ATTRIBUTES.names, schemas.TRACKED_WELL_COLUMNS
     if options.strict_history:
-        latest = latest_per_key(wells.select("row_id", *attributes), ["well_id"], ["row_id"])
+        numbered = wells.select("row_id", *attributes)
         return merge.version_latest_state(
-            current, latest, batch, key="well_id", tracked=tracked, surrogate_key="well_sk"
+            current, numbered, batch, key="well_id", tracked=tracked, surrogate_key="well_sk", order="row_id"
         )
     return merge.version_on_any_difference(current, wells.select(*attributes), batch, key="well_id", tracked=tracked)
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,18 +72,15 @@ class DatedFolders:
     def replace(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Replace the folders of the given run dates in one pass, leaving all others untouched.
 
-        A date without rows gets an empty folder. Without ``dates``, those that occur in the rows are
-        replaced, and each folder is moved into place only when it is complete.
+        Each folder is moved into place only when it is complete, so a write that fails keeps the old one.
+        A date without rows gets an empty folder. Without ``dates``, those that occur in the rows are replaced.
         """
-        if dates is None:
-            writer = conform(rows, self.dated_schema).write.partitionBy("run_date")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        elif len(dates) == 1:
-            self.on(dates[0]).replace(on_run_dates(rows, dates))
-        else:
-            self._clear(set(dates) & set(self.dates()))
-            self.replace(on_run_dates(rows, dates))
-            self._clear(set(dates) - set(self.dates()))
+        written = Observation()
+        rows = conform(rows if dates is None else on_run_dates(rows, dates), self.dated_schema)
+        writer = rows.observe(written, F.collect_set("run_date").alias("dates")).write.partitionBy("run_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for day in set(dates or ()) - set(written.get["dates"]):
+            self.on(day).clear()
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The rows of all runs, or of the given ones, which must exist, with their ``run_date``."""
@@ -94,7 +91,3 @@ class DatedFolders:
             return no_rows(self.spark, self.dated_schema)
         rows = self.spark.read.schema(self.dated_schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*self.dated_schema.names)
-
-    def _clear(self, dates: Iterable[date]) -> None:
-        for day in dates:
-            self.on(day).clear()

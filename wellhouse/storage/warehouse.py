@@ -7,8 +7,10 @@ change: a reader keeps a consistent view however long it runs, and a failed load
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -105,8 +107,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, release: int | None = None) -> Warehouse:
         """The latest release under ``root``, or the given one. Release 0 has no tables."""
         if release is None:
-            names = files.list_names(spark, f"{root}/releases")
-            release = int(names[-1].removesuffix(".json")) if names else 0
+            release = _latest_release(spark, root)
         if release == 0:
             return cls(spark, root)
         content = files.read_json(spark, _release_path(root, release))
@@ -202,18 +203,18 @@ class Warehouse:
             )
         )
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier releases and failed loads wrote.
+    def superseded_folders(self, earlier_releases: int = 0) -> list[str]:
+        """The folders that may be deleted if only this release and ``earlier_releases`` before it are read.
 
-        They may be deleted once nobody reads a release before this one. Folders of later releases and of
-        loads under way are never among them.
+        Older releases and failed loads wrote them. Folders of loads under way are never among them.
         """
-        needed = {part.folder.split("/part=")[0] for state in self.tables.values() for part in state.parts}
+        oldest = self.open(self.spark, self.root, max(self.release - earlier_releases, 0))
+        needed = {part.folder.split("/part=")[0] for state in oldest.tables.values() for part in state.parts}
         return [
             f"{self.root}/{table}/{folder}"
-            for table in self.tables
+            for table in oldest.tables
             for folder in files.list_names(self.spark, f"{self.root}/{table}")
-            if int(folder.split("-")[0]) <= self.release and f"{table}/{folder}" not in needed
+            if int(folder.split("-")[0]) <= oldest.release and f"{table}/{folder}" not in needed
         ]
 
     def _read(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
@@ -226,6 +227,16 @@ def _release_path(root: str, release: int) -> str:
     return f"{root}/releases/{release:08d}.json"
 
 
+def _latest_release(spark: SparkSession, root: str) -> int:
+    """Releases are numbered without gaps, so a few probes find the last, however many a stream has made."""
+
+    def is_missing(release: int) -> bool:
+        return not files.exists(spark, _release_path(root, release))
+
+    beyond = next(2**power for power in count() if is_missing(2**power))
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def _with_change(table: Table) -> StructType:
     return schemas.schema(table.schema, **{CHANGE: schemas.TEXT})
 

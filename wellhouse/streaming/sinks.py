@@ -52,11 +52,11 @@ class FoldedTable:
 
     def exists(self, lake: Lake) -> bool:
         """Whether anything has been folded into the table yet."""
-        return self._store(lake).release > 0
+        return self.store(lake).release > 0
 
     def upsert(self, lake: Lake, rows: DataFrame) -> None:
         """Fold rows into the table and publish it."""
-        store = self._store(lake)
+        store = self.store(lake)
         parts = store.state(self.table).parts
         pending = sum(part.rows for part in parts[1:])
         rows = conform(rows, self.table.schema)
@@ -64,18 +64,12 @@ class FoldedTable:
             rows, parts = store.read(self.table).unionByName(rows), ()
         store.publish({self.table: store.prepare(self.table, self.fold(rows), keep=parts)})
 
-    def settle(self, lake: Lake) -> None:
-        """Fold all pending folders into one, so that readers have nothing left to do."""
-        store = self._store(lake)
-        if len(store.state(self.table).parts) > 1:
-            store.publish({self.table: store.prepare(self.table, self.fold(store.read(self.table)))})
-
     def read(self, lake: Lake) -> DataFrame:
         """One row per key, as last published."""
-        store = self._store(lake)
+        store = self.store(lake)
         rows = store.read(self.table)
         return self.fold(rows) if len(store.state(self.table).parts) > 1 else rows
 
-    def _store(self, lake: Lake) -> Warehouse:
-        """Each table has releases of its own, so that queries running side by side never conflict."""
+    def store(self, lake: Lake) -> Warehouse:
+        """The table's releases. They are its own, so that queries running side by side never conflict."""
         return Warehouse.open(lake.spark, lake.path(f"live/{self.table.name}"))
