@@ -50,3 +50,14 @@ def test_erased_and_misspelled_ids_are_recovered(spark, sample_dir):
     assert len(truth) > 1000
     assert sum(verdicts) >= 0.99 * len(verdicts)
     assert sum(verdicts) >= 0.9 * len(truth)
+
+
+def test_matches_agree_with_the_sort_form_of_the_id_which_the_matching_never_sees(spark, large_dir):
+    extracts, dim_well = read_tables(spark, large_dir, "well_extracts", "dim_well")
+    known = extracts.join(dim_well, extracts.uwi_display_format == dim_well.well_id)
+    well_ids = dict(rows_of(known.select("key_list_of_wells", "well_id").distinct()))
+    resolved = resolve_identities(extracts.drop("key_list_of_wells"), dim_well).join(extracts.distinct(), "row_id")
+    pairs = [(well_ids.get(key), match) for key, match in rows_of(resolved, "key_list_of_wells", "matched_well_id")]
+    right = sum(match == truth for truth, match in pairs if match)
+    assert right >= 0.99 * sum(match is not None for _, match in pairs)
+    assert right >= 0.9 * sum(truth is not None for truth, _ in pairs) > 100

@@ -11,6 +11,8 @@ from wellhouse.operators.ranking import latest_per_key
 
 # The modes in which a well is producing.
 ACTIVE_MODES = ("FLOWING", "PUMPING")
+# The mode of a well that has been plugged for good.
+ABANDONED = "ABANDONED"
 # The price series that well reports are set against.
 BENCHMARK_SERIES = "CRUDE_REF"
 

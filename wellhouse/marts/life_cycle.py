@@ -1,15 +1,15 @@
-"""The two ends of a well's life: from licence to drilling, and from suspension on."""
+"""A well's life: from licence to drilling, through suspension, to abandonment."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse.functions.stats import sum_where
-from wellhouse.functions.text import blank_to_null
-from wellhouse.marts.common import ACTIVE_MODES, is_active
+from wellhouse.functions.text import blank_to_null, label_blank
+from wellhouse.marts.common import ABANDONED, ACTIVE_MODES, is_active
 from wellhouse.operators.ranking import latest_per_key
 
 # The mode of a well that produces nothing and has not been plugged.
@@ -70,5 +70,31 @@ def idle_well_ageing(wells: DataFrame, active_modes: Sequence[str] = ACTIVE_MODE
     return operators.filter(F.col("idle_wells") > 0).withColumn("idle_per_active", ratio)
 
 
+def well_survival(wells: DataFrame) -> DataFrame:
+    """Per fluid and age, the chance that a well is not yet abandoned at the end of that year after drilling.
+
+    The Kaplan-Meier estimate over the wells of one run: a well that still stands counts for the years it
+    has lived, so young wells do not flatter the curve. A well was abandoned on its status date. Those
+    whose dates are missing, reversed or in the future are left out. Ages are differences of calendar years.
+    """
+    is_abandoned = F.col("mode_desc").eqNullSafe(ABANDONED)
+    drilled, seen_until = F.col("fin_drl_date"), F.col("seen_until")
+    fluid = label_blank("fluid_desc").alias("fluid")
+    ages = (
+        _last_rows(wells, "fluid_desc", "mode_desc", "fin_drl_date", "well_stat_date")
+        .withColumn("seen_until", F.when(is_abandoned, F.col("well_stat_date")).otherwise(F.col("run_date")))
+        .filter(seen_until.between(drilled, F.col("run_date")))
+        .groupBy(fluid, (F.year(seen_until) - F.year(drilled)).alias("age_years"))
+        .agg(F.count("*").alias("wells"), F.count_if(is_abandoned).alias("abandoned_wells"))
+    )
+    curve = Window.partitionBy("fluid")
+    lives_on = 1 - F.col("abandoned_wells") / F.col("wells_at_risk")
+    return (
+        ages.withColumn("wells_at_risk", F.sum("wells").over(curve.orderBy(F.desc("age_years"))))
+        .withColumn("survival", F.product(lives_on).over(curve.orderBy("age_years")))
+        .select("fluid", "age_years", "wells_at_risk", "abandoned_wells", "survival")
+    )
+
+
 def _last_rows(wells: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(wells.select("well_id", "row_id", "run_date", *columns), ["well_id"], ["row_id"])

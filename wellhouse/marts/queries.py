@@ -100,6 +100,11 @@ def idle_well_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_cycle.idle_well_ageing(_latest_wells(spark, data_dir))
 
 
+def well_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each fluid's wells that is not yet abandoned, year by year after drilling."""
+    return life_cycle.well_survival(_latest_wells(spark, data_dir))
+
+
 def snapshot_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with the keys of the well version and licence status that applied to it."""
     tables = read_tables(spark, data_dir, "well_snapshots", "dim_well", "dim_licence_status")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse.functions.text import has_text
-from wellhouse.marts.common import snapshot_states
+from wellhouse.marts.common import ABANDONED, snapshot_states
 from wellhouse.models.contexts import shrunken_mean
 from wellhouse.models.imputation import depth_band
 from wellhouse.operators.calendar import distinct_dates, neighbouring_dates
 from wellhouse.storage.scratch import materialize
 
-ABANDONED = "ABANDONED"
 # The latest dates are scored and never learnt from. The first of them has outcomes to test against.
 SCORED_DATES = 2
 RISK_LEVELS = {

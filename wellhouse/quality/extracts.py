@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse import schemas
 from wellhouse.cleansing.wells import DATE_COLUMNS, is_clean, judge_wells, well_rules
 from wellhouse.functions.casts import parse_compact_date
 from wellhouse.functions.stats import sum_where
-from wellhouse.functions.text import comparable, empty_to_null, has_text, is_not_applicable
+from wellhouse.functions.text import blank_to_null, comparable, empty_to_null, has_text, is_not_applicable
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import with_share
 from wellhouse.operators.validation import UNDECIDED
 
 DATE_OUTCOMES = ("missing", "unreadable", "future", "before_issue", "sound")
+# What all bores under one licence should have in common.
+LICENCE_TERMS = ("licensee_code", "licence_status", "licence_issue_date")
 
 
 def reconcile_layers(extracts: DataFrame) -> DataFrame:
@@ -38,6 +40,21 @@ def reconcile_layers(extracts: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(extracts: DataFrame) -> DataFrame:
+    """Per run and number of days late, the rows that arrived and how complete the run was by that day's end.
+
+    That tells how long a load has to wait for a whole extract. A row that came early is 0 days late.
+    """
+    days_late = F.greatest(F.datediff(F.col("landed_at").cast("date"), "run_date"), F.lit(0))
+    new_rows = F.count_distinct("row_id")
+    days = extracts.groupBy("run_date", days_late.alias("days_late")).agg(
+        new_rows.alias("new_rows"), (F.count("*") - new_rows).alias("redelivered_rows")
+    )
+    run = Window.partitionBy("run_date")
+    arrived = F.sum("new_rows")
+    return days.withColumn("complete_share", arrived.over(run.orderBy("days_late")) / arrived.over(run))
+
+
 def profile_columns(extracts: DataFrame) -> DataFrame:
     """Per run and registry column: nulls, blanks, markers, exact distinct values and the greatest length.
 
@@ -114,6 +131,26 @@ def dedupe_wells(wells: DataFrame) -> DataFrame:
     return survivors.select("run_date", "well_id", *shown, "rows_dropped", "has_conflict")
 
 
+def licence_conflicts(wells: DataFrame) -> DataFrame:
+    """Per run, the licences whose rows disagree on a term of the licence, with its least and greatest value.
+
+    Several bores may share a licence, and then share its holder, status and date. Blanks disagree with nothing.
+    """
+
+    def extremes(term: str) -> Column:
+        value = blank_to_null(F.col(term).cast("string"))
+        return F.struct(F.min(value).alias("least_value"), F.max(value).alias("greatest_value")).alias(term)
+
+    return (
+        wells.filter(has_text("licence_number"))
+        .groupBy("licence_number", "run_date")
+        .agg(F.count("*").alias("well_rows"), *map(extremes, LICENCE_TERMS))
+        .unpivot(["run_date", "licence_number", "well_rows"], list(LICENCE_TERMS), "column_name", "extremes")
+        .select("run_date", "licence_number", "column_name", "well_rows", "extremes.*")
+        .filter(F.col("least_value") != F.col("greatest_value"))
+    )
+
+
 def status_code_meanings(wells: DataFrame) -> DataFrame:
     """The descriptions that come with each status code, and the share of the code's rows that has them.
 

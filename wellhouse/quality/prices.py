@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse.cleansing.prices import FETCH_ORDER, newest_records, type_records, valid_prices
-from wellhouse.functions.stats import sum_where
+from wellhouse.functions.stats import hundredths, sum_where
 from wellhouse.marts.common import BENCHMARK_SERIES, daily_prices
 from wellhouse.operators.totals import stack
 
+# A price is a spike if it stands out from both its neighbours by this many of the usual daily moves.
+SPIKE_MOVES = 3
+# The usual move is the mean size of this many moves before the day.
+USUAL_MOVES = 30
+
 _REQUEST = ("run_date", "series_code")
 _PRICE_DAY = ("series_code", "price_date")
 _WHOLE_NUMBER = r"\A([0-9]{1,18})\z"
@@ -135,6 +140,26 @@ def price_gaps(fact_oil_price: DataFrame, calendar_series: str = BENCHMARK_SERIE
     )
 
 
+def price_spikes(fact_oil_price: DataFrame, moves: int = SPIKE_MOVES) -> DataFrame:
+    """The prices that leap away from the day before and are back the day after, as misquotes do.
+
+    ``spike_usd`` is the distance to the nearer neighbour, negative for a dip. A lasting jump is no spike.
+    """
+    series = Window.partitionBy("series_code").orderBy("price_date")
+    recent = series.rowsBetween(-USUAL_MOVES, -1)
+    price, before, after = F.col("oil_price_usd"), F.col("price_before"), F.col("price_after")
+    move, spike = hundredths(F.abs(price - before)), F.col("spike_usd")
+    in_line = F.least(F.greatest(price, F.least(before, after)), F.greatest(before, after))
+    return (
+        daily_prices(fact_oil_price)
+        .withColumns({"price_before": F.lag(price).over(series), "price_after": F.lead(price).over(series)})
+        .withColumns({"moved": F.sum(move).over(recent), "moves": F.count(move).over(recent)})
+        .withColumn("spike_usd", price - in_line)
+        .filter(after.isNotNull() & (hundredths(F.abs(spike)) * F.col("moves") > moves * F.col("moved")))
+        .select(*_PRICE_DAY, before, price, after, spike, (F.col("moved") / F.col("moves") / 100).alias("usual_move"))
+    )
+
+
 def _stored_and_staged(records: DataFrame, stored: DataFrame) -> DataFrame:
     """At most one price per series, day and run. Stored prices have a null ``run_date``."""
     staged = valid_prices(newest_records(records.select(*_REQUEST, *FETCH_ORDER, "period", "value")))

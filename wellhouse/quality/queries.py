@@ -23,6 +23,11 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.reconcile_layers(read_table(spark, data_dir, "well_extracts"))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each run's rows took to arrive, and how many came twice."""
+    return extracts.arrival_delays(read_table(spark, data_dir, "well_extracts"))
+
+
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, markers, distinct values and length of every raw column in every run."""
     return extracts.profile_columns(read_table(spark, data_dir, "well_extracts"))
@@ -43,6 +48,11 @@ def dedupe_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.dedupe_wells(clean_wells(read_table(spark, data_dir, "well_extracts")))
 
 
+def licence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences whose bores disagree on the holder, status or issue date."""
+    return extracts.licence_conflicts(clean_wells(read_table(spark, data_dir, "well_extracts")))
+
+
 def status_code_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each status code stands for, and the rare descriptions that contradict it."""
     return extracts.status_code_meanings(clean_wells(read_table(spark, data_dir, "well_extracts")))
@@ -132,5 +142,10 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_gaps(read_table(spark, data_dir, "fact_oil_price"))
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day leaps in a price that look like misquotes."""
+    return prices.price_spikes(read_table(spark, data_dir, "fact_oil_price"))
+
+
 def _latest_records(pages: DataFrame) -> DataFrame:
     return page_records(pages.filter(F.col("run_date") == latest_date(pages, "run_date")))
