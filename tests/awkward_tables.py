@@ -16,7 +16,7 @@ BLANKS = [None, "", "  "]
 WELLS = [f"W{number}" for number in range(30)] + ["w1", "W1 ", "Ŵ😀", "W" * 31]
 COMPANIES = ["A", "A", "B", "C", "D", "E", "F", "a", "A ", " A", "é", "É", "NEWCO", "\t", "ELEVEN_LONG", *BLANKS]
 STATUSES = ["Issued", "ISSUED", "Amended", "Issued ", *BLANKS]
-MODES = ["FLOWING", "FLOWING", "PUMPING", "ABANDONED", "flowing", "Blank", *BLANKS]
+MODES = ["FLOWING", "FLOWING", "PUMPING", "SUSPENDED", "ABANDONED", "flowing", "Blank", *BLANKS]
 FLUIDS = ["GAS", "OIL", " GAS", "N/A", "N/A  ", " N/A", "n/a", "Blank", *BLANKS]
 FIELDS = ["F1", "F2", *BLANKS]
 DATES = ["20240131", "20240229 ", "20231105", "20240615", "20230229", "00000101", "15821010", "29991231", " 2024013"]

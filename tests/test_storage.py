@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY_1, DAY_2, DAY_3, frame, rows_of, settings
-from wellhouse import schemas
+from wellhouse import schemas, scratch
 from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import ConstraintViolation
-from wellhouse.storage import scratch
 from wellhouse.storage.warehouse import PublishConflict, Table
 
 NAMES = schemas.schema(key=schemas.LONG, name=schemas.TEXT)

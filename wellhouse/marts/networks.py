@@ -10,7 +10,7 @@ from wellhouse.marts.transfers import holder_changes, well_transfers
 from wellhouse.operators.calendar import on_latest_date
 from wellhouse.operators.graph import connected_components, follow_chains, page_rank
 from wellhouse.operators.joins import lookup, unmatched
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 
 def ownership_groups(dim_operator: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wellhouse.operators.calendar import date_list
 from wellhouse.operators.joins import lookup, unmatched
 from wellhouse.operators.periods import valid_on
 from wellhouse.operators.ranking import latest_per_key
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 
 
 def operator_as_of(snapshots: DataFrame, dim_operator: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def operator_as_of(snapshots: DataFrame, dim_operator: DataFrame) -> DataFrame:
         .agg(F.max("operator_sk").alias("operator_sk"))
     )
     # An outer join could not split the licensees of a hot operator over tasks; an inner join can.
-    rows = stack([lookup(licensees, holdings, operator_day, "inner"), unmatched(holdings, licensees, operator_day)])
+    rows = union_all([lookup(licensees, holdings, operator_day, "inner"), unmatched(holdings, licensees, operator_day)])
     return rows.select(*operator_day, "licensee_code", "operator_sk", "operator_wells")
 
 

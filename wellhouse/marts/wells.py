@@ -14,8 +14,8 @@ from wellhouse.functions.text import blank_to_null, empty_to_null, label_blank
 from wellhouse.marts.common import ACTIVE_MODES, count_active_wells, current_wells, well_timelines
 from wellhouse.operators.calendar import date_list
 from wellhouse.operators.joins import flag_matches, lookup
-from wellhouse.operators.totals import stack, with_share
-from wellhouse.storage.scratch import materialize
+from wellhouse.operators.totals import union_all, with_share
+from wellhouse.scratch import materialize
 
 # The dashboard's filters, each with the flag that marks the rows in which it is not set.
 DASHBOARD_FILTERS = {"field_code": "all_fields", "fluid_desc": "all_fluids", "licence_status": "all_statuses"}
@@ -51,7 +51,7 @@ def licence_status_distribution(snapshots: DataFrame, dim_licence_status: DataFr
         F.explode("dates").alias("snapshot_date"), "licence_status"
     )
     counts = (
-        stack([wells.select("snapshot_date", known, "well_id"), placeholders])
+        union_all([wells.select("snapshot_date", known, "well_id"), placeholders])
         .groupBy("snapshot_date", "licence_status")
         .agg(F.count("well_id").alias("well_rows"), F.count_distinct("well_id").alias("wells"))
     )

@@ -10,7 +10,7 @@ from wellhouse.marts.common import ABANDONED, snapshot_states
 from wellhouse.models.contexts import shrunken_mean
 from wellhouse.models.imputation import depth_band
 from wellhouse.operators.calendar import distinct_dates, neighbouring_dates
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # The latest dates are scored and never learnt from. The first of them has outcomes to test against.
 SCORED_DATES = 2

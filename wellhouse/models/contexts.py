@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse.operators.joins import lookup
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # The columns whose values make up a context. No columns at all is the context of every row.
 Level = tuple[str, ...]

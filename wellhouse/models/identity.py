@@ -11,7 +11,7 @@ from wellhouse.functions.text import empty_to_null, has_text
 from wellhouse.marts.common import current_wells
 from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.validation import passes_all
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # A row is compared with a well if it agrees with that well, and with no other, in one of these sets of traits.
 IDENTIFYING_TRAITS = (

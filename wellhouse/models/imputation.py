@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellhouse.functions.text import blank_to_null
 from wellhouse.marts.common import current_wells
 from wellhouse.models.contexts import shrunken_mean, with_contexts, with_evidence
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # One labelled well in this many, chosen by its key, is held out to test on. All wells are scored.

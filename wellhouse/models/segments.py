@@ -11,7 +11,7 @@ from wellhouse.functions.stats import mean_amount
 from wellhouse.functions.text import has_text
 from wellhouse.marts.common import is_active
 from wellhouse.operators.calendar import on_latest_date
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 
 def operator_profiles(snapshots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -23,7 +23,7 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
 
 def run_dates(*tables: DataFrame) -> list[date]:
     """The run dates that occur in any of the tables, ascending."""
-    return distinct_dates(stack(table.select("run_date") for table in tables), "run_date")
+    return distinct_dates(union_all(table.select("run_date") for table in tables), "run_date")
 
 
 def on_run_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -92,7 +92,7 @@ def last_known(asked: DataFrame, known: DataFrame, key: str, asked_on: str, know
     """
     values = [column for column in known.columns if column != key]
     facts = known.select(key, F.col(known_on).alias(asked_on), F.struct(*values).alias("_known"))
-    events = stack([facts, asked.select(key, asked_on).distinct()]).withColumn("_asked", F.isnull("_known"))
+    events = union_all([facts, asked.select(key, asked_on).distinct()]).withColumn("_asked", F.isnull("_known"))
     so_far = Window.partitionBy(key).orderBy(asked_on, "_asked").rowsBetween(Window.unboundedPreceding, 0)
     answered = events.withColumn("_known", F.last("_known", ignorenulls=True).over(so_far))
     return answered.filter("_asked").select(key, asked_on, "_known.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse.operators.joins import lookup
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # How many PageRank steps are chained into one job between two checks for convergence.
 STEPS_PER_JOB = 8

@@ -22,8 +22,8 @@ from wellhouse.functions.text import comparable
 from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.periods import OPEN_END
 from wellhouse.operators.ranking import latest_per_key
-from wellhouse.operators.totals import stack
-from wellhouse.storage.scratch import materialize
+from wellhouse.operators.totals import union_all
+from wellhouse.scratch import materialize
 
 CHANGE = "load_change"
 INSERTED = "inserted"
@@ -142,7 +142,7 @@ def insert_missing(
         first_run = F.min("added_on").over(Window.partitionBy("_match"))
         new = new.withColumn("_is_first", F.col("added_on") == first_run).filter("_is_first")
     stamps = {"updated_at": time_literal(batch.loaded_at), CHANGE: F.lit(INSERTED)}
-    return stack([target, new.select(*on, "added_on").withColumns(stamps)])
+    return union_all([target, new.select(*on, "added_on").withColumns(stamps)])
 
 
 def upsert(
@@ -197,7 +197,7 @@ def _states(
     current: DataFrame, staged: DataFrame, key: str, tracked: Sequence[str], *measures: Column
 ) -> DataFrame:
     """One row per key and tracked ``state`` found on either side, telling whether it ``is_staged``."""
-    both = stack([current.withColumn("is_staged", F.lit(False)), staged.withColumn("is_staged", F.lit(True))])
+    both = union_all([current.withColumn("is_staged", F.lit(False)), staged.withColumn("is_staged", F.lit(True))])
     return both.groupBy(key, comparable(tracked).alias("state")).agg(
         F.bool_or("is_staged").alias("is_staged"), *measures
     )
@@ -219,4 +219,4 @@ def _expire_and_insert(
             CHANGE: F.lit(INSERTED),
         }
     )
-    return stack([kept, opened]).select(*columns, CHANGE)
+    return union_all([kept, opened]).select(*columns, CHANGE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellhouse.functions import ColumnOrName
 from wellhouse.operators.joins import lookup
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # Into how many slices ``greatest_per_group`` cuts a group before it compares their winners.
 GROUP_SLICES = 256

@@ -1,4 +1,4 @@
-"""Counts and shares."""
+"""Unions, counts and shares."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse.operators.joins import lookup
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
 def count_rows(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFrame:
     """One row per table with its ``name`` and ``count``, 0 if it is empty."""
-    return stack(
+    return union_all(
         rows.agg(F.lit(label).alias(name), F.count("*").alias(count)) for label, rows in tables.items()
     )
 

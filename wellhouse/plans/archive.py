@@ -37,7 +37,11 @@ def archive_tables(
     contents[MARKET_VIEW] = market_trend(
         kept[star.FACT_WELL_SNAPSHOT], kept[star.FACT_OIL_PRICE], kept[star.DIM_OPERATOR]
     )
-    run_each(lake.spark, lambda name: lake.archives[name].on(run_date).replace(contents[name]), contents)
+
+    def write(name: str) -> None:
+        lake.archives[name].replace(contents[name].withColumn("run_date", F.lit(run_date)), [run_date])
+
+    run_each(lake.spark, write, contents)
 
 
 def archive_release(lake: Lake, warehouse: Warehouse, run_date: date, options: LoadOptions = CLASSIC) -> None:

@@ -17,11 +17,11 @@ from wellhouse.operators import merge
 from wellhouse.operators.calendar import on_run_dates
 from wellhouse.operators.constraints import ConstraintViolation, raise_if_broken, unique
 from wellhouse.operators.ranking import latest_per_key
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 from wellhouse.options import CLASSIC, LoadOptions
+from wellhouse.scratch import materialize
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table, TableState, Warehouse
 
 # The mark of a release that names the latest run date merged so far.
@@ -77,9 +77,9 @@ def prepare_merge(
     current = warehouse.read_current(table)
     if options.ignore_case:
         current, staged = (merge.ignore_case(rows, table.schema.names) for rows in (current, staged))
-    merged = _MERGES[table](current, staged, batch, options)
+    rows = _MERGES[table](current, staged, batch, options)
     before = TableState() if table.keys_restart else warehouse.state(table)
-    state = warehouse.prepare(table, merged, keep=before.history, own_keys=True)
+    state = warehouse.prepare(table, rows, keep=before.history, merged=True)
     raise_if_broken(table.name, {"stored rows stay, once each": abs(state.rows - state.inserted_rows - before.rows)})
     if table is star.DIM_WELL and options.strict_history:
         written = warehouse.read_current(table, state)
@@ -160,7 +160,7 @@ _MERGES: dict[Table, Callable[[DataFrame, DataFrame, Batch, LoadOptions], DataFr
 
 
 def _check_one_current_row(current: DataFrame, staged: DataFrame) -> None:
-    both = stack([current.select("well_id", "well_sk"), staged.select("well_id")])
+    both = union_all([current.select("well_id", "well_sk"), staged.select("well_id")])
     wells = both.groupBy("well_id").agg(
         F.bool_or(F.isnull("well_sk")).alias("is_staged"), F.count("well_sk").alias("current_rows")
     )

@@ -80,7 +80,7 @@ def pack_history(lake: Lake, table: Table) -> Warehouse:
     if len(state.history) < 2:
         return warehouse
     history = warehouse.read_history(table).hint("rebalance")
-    return warehouse.publish({table: warehouse.prepare(table, history, keep=state.current, own_keys=True)})
+    return warehouse.publish({table: warehouse.prepare(table, history, keep=state.current, merged=True)})
 
 
 def compact_operators(operators: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from wellhouse.concurrency import run_together
 from wellhouse.functions.casts import parse_amount
 from wellhouse.operators.calendar import latest_date, run_dates
 from wellhouse.operators.merge import CHANGE, UPDATED
-from wellhouse.operators.totals import count_rows, stack
+from wellhouse.operators.totals import count_rows, union_all
 from wellhouse.operators.validation import UNDECIDED
 from wellhouse.options import CLASSIC, STRICT, LoadOptions
 from wellhouse.plans import archive, daily, gold, landing, maintenance, refining, staging, takeover, views
@@ -37,7 +37,7 @@ def registry_file_load(spark: SparkSession, data_dir: str, root: str | None = No
     lake = Lake.at(spark, root)
     landing.load_registry_files(lake, read_table(spark, data_dir, "registry_lines"))
     sound = lake.registry.read().withColumn("field_count", F.lit(len(schemas.REGISTRY_COLUMNS)))
-    lines = stack([sound, lake.line_rejects.read()]).withColumn("is_malformed", F.isnotnull("line_text"))
+    lines = union_all([sound, lake.line_rejects.read()]).withColumn("is_malformed", F.isnotnull("line_text"))
     return lines.select("line_id", "file_name", "field_count", "is_malformed", *schemas.REGISTRY_COLUMNS)
 
 
@@ -178,7 +178,7 @@ def gold_first_load(spark: SparkSession, data_dir: str, root: str | None = None)
         staged = gold.staged_for_gold(lake.staging_wells.read(), lake.staging_prices.read())
         warehouse = gold.merge_run(warehouse, staged, Batch(load_date))
     views.register_views(warehouse)
-    return stack(
+    return union_all(
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.lit(load_date).cast("date").alias("load_date"),
@@ -253,7 +253,7 @@ def daily_run_resume(spark: SparkSession, data_dir: str, root: str | None = None
         "current_rows": {table.name: final.read_current(table) for table in star.GOLD_TABLES if table.versioned},
         "archived_rows": {table.name: lake.archives[name].read(last) for table, name in archive.ARCHIVE_NAMES.items()},
     }
-    counts = stack(count_rows(tables, "table_name", measure) for measure, tables in counted.items())
+    counts = union_all(count_rows(tables, "table_name", measure) for measure, tables in counted.items())
     return counts.groupBy("table_name").agg(*(F.max(measure).alias(measure) for measure in counted))
 
 

@@ -11,7 +11,7 @@ from wellhouse.cleansing.prices import lake_prices
 from wellhouse.cleansing.wells import clean_wells, rejected_wells
 from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import raise_if_broken
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.storage.lake import Lake
 
@@ -34,7 +34,7 @@ def split_wells(lake: Lake, dates: Sequence[date], loaded_at: datetime, options:
 def check_balance(lake: Lake, dates: Sequence[date]) -> None:
     """Raise ``ConstraintViolation`` unless each date's silver and quarantine rows add up to its bronze rows."""
     layers = ((lake.bronze_wells, 1), (lake.silver_wells, -1), (lake.well_rejects, -1))
-    entries = stack(layer.read(dates).select("run_date", F.lit(sign).alias("sign")) for layer, sign in layers)
+    entries = union_all(layer.read(dates).select("run_date", F.lit(sign).alias("sign")) for layer, sign in layers)
     gaps = entries.groupBy("run_date").agg(F.abs(F.sum("sign")).alias("gap"))
     raise_if_broken("bronze/well", {"bronze = silver + quarantine": gaps.agg(F.sum("gap")).first()[0]})
 

@@ -14,9 +14,9 @@ from wellhouse.functions.text import has_text
 from wellhouse.operators.merge import update_where
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans.gold import merge_run
+from wellhouse.scratch import materialize
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Warehouse
 
 

@@ -11,7 +11,7 @@ from wellhouse.operators.calendar import compare_consecutive, neighbouring_dates
 from wellhouse.operators.joins import lookup
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.schemas import TRACKED_WELL_COLUMNS
-from wellhouse.storage.scratch import materialize
+from wellhouse.scratch import materialize
 
 # Stored with a well's version, but never refreshed while that version is current.
 UNTRACKED_WELL_COLUMNS = ("well_name", "field_code", "licensee_code", "fluid_desc", "well_total_depth")

@@ -12,7 +12,7 @@ from wellhouse.functions.stats import sum_where
 from wellhouse.functions.text import fold_code, has_text, null_to_empty
 from wellhouse.operators.joins import flag_matches
 from wellhouse.operators.periods import OPEN_END, count_overlaps, period_end
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 from wellhouse.storage.warehouse import Table
 
 
@@ -37,7 +37,7 @@ def row_count_report(staged_wells: DataFrame, staged_prices: DataFrame, gold: Ma
         (gold[star.FACT_OIL_PRICE], {"gold.Fact_OilPrice": rows}),
         (gold[star.FACT_WELL_SNAPSHOT], {"gold.Fact_WellSnapshot": rows}),
     ]
-    counted = stack(
+    counted = union_all(
         table.agg(F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).alias("counts"))
         for table, counts in lines
     )
@@ -47,7 +47,7 @@ def row_count_report(staged_wells: DataFrame, staged_prices: DataFrame, gold: Ma
 def audit_versions(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
     """The wells and operator links with several current rows, or reversed, misflagged or overlapping ones."""
     period = ["effective_from", "effective_to", "is_current"]
-    versions = stack(
+    versions = union_all(
         rows.select(F.lit(table.name).alias("dimension_name"), F.col(key).alias("business_key"), *more, *period)
         for table, rows, key, more in (
             (star.DIM_OPERATOR, dim_operator, "operator_code", ["licensee_code"]),
@@ -76,7 +76,7 @@ def version_churn(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
         (star.DIM_OPERATOR, dim_operator, schemas.OPERATOR_LINK.names),
         (star.DIM_WELL, dim_well, ["well_id", *schemas.TRACKED_WELL_COLUMNS]),
     )
-    loads = stack(
+    loads = union_all(
         _versions_per_load(rows, state).select(F.lit(table.name).alias("dimension_name"), "*")
         for table, rows, state in tracked
     )

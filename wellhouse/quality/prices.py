@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellhouse.cleansing.prices import FETCH_ORDER, newest_records, type_records, valid_prices
 from wellhouse.functions.stats import hundredths, sum_where
 from wellhouse.marts.common import BENCHMARK_SERIES, daily_prices
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 
 # A price is a spike if it stands out from both its neighbours by this many of the usual daily moves.
 SPIKE_MOVES = 3
@@ -94,7 +94,7 @@ def upserted_prices(records: DataFrame, fact_oil_price: DataFrame) -> DataFrame:
 def reconcile_routes(lake_prices: DataFrame, fact_prices: DataFrame) -> DataFrame:
     """Per series, the days on which the lake's copy and the fact agree, differ, or lack each other's price."""
     in_lake, in_fact = F.col("lake_price"), F.col("fact_price")
-    both = stack(
+    both = union_all(
         rows.select(*_PRICE_DAY, F.col("oil_price_usd").alias(name))
         for name, rows in (("lake_price", lake_prices), ("fact_price", fact_prices))
     )
@@ -163,4 +163,4 @@ def price_spikes(fact_oil_price: DataFrame, moves: int = SPIKE_MOVES) -> DataFra
 def _stored_and_staged(records: DataFrame, stored: DataFrame) -> DataFrame:
     """At most one price per series, day and run. Stored prices have a null ``run_date``."""
     staged = valid_prices(newest_records(records.select(*_REQUEST, *FETCH_ORDER, "period", "value")))
-    return stack([stored, staged.select(*_PRICE_DAY, "run_date", "oil_price_usd")])
+    return union_all([stored, staged.select(*_PRICE_DAY, "run_date", "oil_price_usd")])

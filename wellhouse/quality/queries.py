@@ -10,10 +10,10 @@ from wellhouse.cleansing.prices import lake_prices, newest_records
 from wellhouse.cleansing.wells import clean_wells
 from wellhouse.operators.calendar import latest_date, on_latest_date, run_dates
 from wellhouse.quality import changes, dimensions, extracts, prices
+from wellhouse.scratch import materialize
 from wellhouse.sources.price_pages import flatten_pages, page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.scratch import materialize
 
 # Registry extracts
 

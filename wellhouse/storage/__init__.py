@@ -1 +1 @@
-"""Where data lies: dated lake folders, published warehouse tables and shared scratch space."""
+"""Where data lies: dated lake folders and published warehouse tables."""

@@ -77,8 +77,12 @@ class DatedFolders:
         """
         written = Observation()
         rows = conform(rows if dates is None else on_run_dates(rows, dates), self.dated_schema)
-        writer = rows.observe(written, F.collect_set("run_date").alias("dates")).write.partitionBy("run_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        rows = rows.observe(written, F.collect_set("run_date").alias("dates"))
+        if dates and len(dates) == 1:
+            # Spark sorts the rows by folder unless it can see that there is only one.
+            rows = rows.withColumn("run_date", F.lit(dates[0]))
+        writer = rows.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
         for day in set(dates or ()) - set(written.get["dates"]):
             self.on(day).clear()
 

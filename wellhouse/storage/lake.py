@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wellhouse import schemas
-from wellhouse.storage import scratch
+from wellhouse import schemas, scratch
 from wellhouse.storage.folders import DatedFolders, Folder
 from wellhouse.storage.warehouse import Warehouse
 

@@ -134,23 +134,26 @@ class Warehouse:
         """Only the expired versions of a table."""
         return self._read(table.schema, self.state(table).history)
 
-    def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = (), own_keys: bool = False) -> TableState:
+    def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = (), merged: bool = False) -> TableState:
         """Write and audit a table's next state: the ``keep`` folders as they are, plus the rows.
 
-        Rows without a surrogate key get one. ``own_keys`` says that the others were read from this
-        table, once each, so that their keys need no second audit. Raises ``ConstraintViolation`` if what
-        was written breaks a constraint. Nobody sees the state before it is published.
+        Rows without a surrogate key get one. Raises ``ConstraintViolation`` if what was written breaks
+        a constraint. Nobody sees the state before it is published.
+
+        Rows that were ``merged`` from this release have been audited before, except where they have a
+        ``CHANGE``. Only those are searched for repeats, which spares a shuffle of the whole table.
         """
         last_key = 0 if table.keys_restart else self.state(table).last_key
         unique_keys = [table.natural_key] if table.natural_key else []
         if table.surrogate_key:
             rows = fill_surrogate_keys(rows, table.surrogate_key, after=last_key)
-            unique_keys += [] if own_keys else [(table.surrogate_key,)]
+            unique_keys += [] if merged else [(table.surrogate_key,)]
         folder = f"{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
         found = _write_and_count(table, rows, f"{self.root}/{folder}")
         parts = [Part(folder, found["rows"])]
-        if unique_keys:
-            enforce(self._read(table.schema, parts), table.name, unique(*unique_keys))
+        if unique_keys and (found[INSERTED] or found[UPDATED] or not merged):
+            written = self._read(_with_change(table), parts)
+            enforce(written.dropna(subset=[CHANGE]) if merged else written, table.name, unique(*unique_keys))
         if table.versioned:
             parts = [
                 Part(f"{folder}/part=current", found["rows"] - found["expired"]),

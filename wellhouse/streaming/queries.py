@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse import schemas, star
-from wellhouse.operators.totals import stack
+from wellhouse.operators.totals import union_all
 from wellhouse.plans import gold
 from wellhouse.sources.tables import read_stored, read_table
 from wellhouse.storage.lake import Lake
@@ -27,7 +27,7 @@ def stream_silver_quarantine(spark: SparkSession, data_dir: str, root: str | Non
     silver = lake.silver_wells.read().withColumn("destination", F.lit("silver"))
     rejects = lake.well_rejects.read().withColumn("destination", F.lit("quarantine")).drop(*typed)
     is_late = F.col("landed_at").cast("date") > F.col("run_date")
-    return stack([silver, rejects]).select(*row, "destination", "reject_reason", *typed, is_late.alias("is_late"))
+    return union_all([silver, rejects]).select(*row, "destination", "reject_reason", *typed, is_late.alias("is_late"))
 
 
 def stream_gold_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

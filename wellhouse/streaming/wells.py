@@ -18,9 +18,9 @@ from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.validation import UNDECIDED
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans import gold
+from wellhouse.scratch import materialize
 from wellhouse.storage.folders import DatedFolders
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.scratch import materialize
 from wellhouse.storage.warehouse import Table
 from wellhouse.streaming.feeds import CATCH_UP, Feed, Pace, start_query
 from wellhouse.streaming.sinks import FoldedTable, append_once
