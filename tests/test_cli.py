@@ -74,6 +74,19 @@ def test_the_log_tells_what_each_load_changed(root, result_of):
     assert counts == [(1, 0, 0, 0), (2, 2, 0, 2), (3, 1, 1, 3)]
 
 
+def test_the_counts_are_those_of_the_tables_as_loaded(root, result_of):
+    counts = dict(rows_of(result_of("counts", root)))
+    lines = ["staging.Silver_Wells", "staging.OilPrice", "gold.Dim_Well (Total)", "gold.Dim_Well (Current)"]
+    assert [counts[line] for line in lines] == [2, 1, 3, 2]
+
+
+def test_a_job_writes_into_the_lakehouse_that_is_named(root, lake):
+    run("query", root, "well_quarantine", "--into", lake.root)
+    assert lake.well_rejects.dates() == [DAY_1, DAY_2]
+    with pytest.raises(SystemExit, match="writes nothing"):
+        run("query", root, "market_trend", "--into", lake.root)
+
+
 def test_a_stream_follows_bronze(root, result_of):
     run("stream", root, "latest-states")
     states = result_of("sql", root, "SELECT well_id, operator_code FROM well_latest_state")

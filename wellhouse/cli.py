@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from wellhouse.catalog import all_queries
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans import daily, gold, landing, maintenance, takeover, views
 from wellhouse.plans.ledger import RunLedger
+from wellhouse.quality.dimensions import row_count_report
 from wellhouse.session import build_session
 from wellhouse.sources.price_pages import read_page_files
 from wellhouse.sources.registry_database import RegistryDatabase
@@ -87,7 +89,10 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a job, audit, report or model on a lakehouse or a folder of tables."""
-    _deliver(all_queries()[args.name](build_session(), args.data), args)
+    query, destination = all_queries()[args.name], {"root": args.into} if args.into else {}
+    if args.into and "root" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} writes nothing to a lakehouse; use --output to keep its result.")
+    _deliver(query(build_session(), args.data, **destination), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -106,6 +111,14 @@ def _log(args: argparse.Namespace) -> None:
     _deliver(loads.orderBy(["release", "table_name"], ascending=[False, True]), args)
 
 
+def _counts(args: argparse.Namespace) -> None:
+    """Count the staging tables and the published gold tables, to validate a load."""
+    lake = _lake(args)
+    warehouse = lake.warehouse()
+    published = {table: warehouse.read(table) for table in star.GOLD_TABLES}
+    _deliver(row_count_report(lake.staging_wells.read(), lake.staging_prices.read(), published), args)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Copy the latest release into a database."""
     views.export_release(_lake(args).warehouse(), args.jdbc_url, args.schema, args.connections, _login(args))
@@ -207,11 +220,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, result)
     query.add_argument("data", help="a lakehouse's folder, or a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--into", help="the lakehouse that a job, stream or model writes to; default: a scratch one")
 
     sql = command(_sql, root, result)
     sql.add_argument("statement")
     sql.add_argument("--release", type=int, help="read the gold tables as of this release")
     command(_log, root, result)
+    command(_counts, root, result)
 
     export = command(_export, root, database)
     export.add_argument("jdbc_url")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse.operators.joins import lookup
@@ -21,19 +21,16 @@ STEPS_PER_JOB = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``: some node of it.
 
-    Randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    2020): every node merges into the neighbour with the least hash. That removes a constant share of
-    the nodes in each step, so even a long chain takes a logarithmic number of ever smaller steps.
-    Nodes that are linked only to themselves are left out.
+    Randomised contraction, after Boegeholz, Brand and Todor, "In-database connected component analysis"
+    (2020). Each step merges a large share of the nodes, so even a long chain takes a logarithmic number
+    of ever smaller steps. Nodes that are linked only to themselves are left out.
     """
     edges = materialize(_simple(edges), "edges")
     merges = []
     for step in count():
         if edges.isEmpty():
             break
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        least = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("end")) for end in ("a", "b")))
-        merged = materialize(ends.groupBy("node").agg(F.min(least)["end"].alias("component")), "merged-nodes")
+        merged = materialize(_merge_targets(edges, seed=step), "merged-nodes")
         merges.append(merged)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merged), "b", merged)), "edges")
 
@@ -100,6 +97,21 @@ def _edge_shares(edges: DataFrame, damping: float) -> DataFrame:
     return shares.union(anchors).toDF("node", "target", "share", "is_anchor")
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks its neighbour with the least hash, and merges into that or its pick, whichever is less.
+
+    Looking two picks ahead merges a hub and all its leaves at once.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("node"))
+
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    picks = both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["node"].alias("pick"))
+    paths = lookup(picks, picks.toDF("pick", "next_pick"), ["pick"])
+    return paths.select("node", F.least(ranked("pick"), ranked("next_pick"))["node"].alias("component"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, directions and repeats."""
     proper = edges.filter(F.col("a") != F.col("b"))
