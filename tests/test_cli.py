@@ -106,9 +106,14 @@ def test_a_takeover_changes_one_link(spark, root, tmp_path):
     assert rows_of(current, "operator_code", "licensee_code") == [("OP1", "BUYER"), ("OP2", "L1")]
 
 
-def test_an_existing_warehouse_is_not_created_again(root):
+def test_mistakes_are_refused_with_a_reason(root, tmp_path):
+    sources = ("--registry-files", tmp_path, "--page-files", tmp_path)
     with pytest.raises(SystemExit, match="already"):
         run("init", root)
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("daily", tmp_path / "mistyped", *sources)
+    with pytest.raises(SystemExit, match="cannot be loaded after"):
+        run("daily", root, "--date", "2025-01-01", *sources)
 
 
 def test_stored_tables_are_imported_and_rolled_back(lake, awkward_dir):

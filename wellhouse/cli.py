@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from wellhouse import star
 from wellhouse.batch import Batch, utc_now
 from wellhouse.catalog import all_queries
+from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans import daily, gold, landing, maintenance, takeover, views
 from wellhouse.plans.ledger import RunLedger
@@ -26,6 +27,7 @@ from wellhouse.sources.registry_database import RegistryDatabase
 from wellhouse.sources.registry_files import read_lines
 from wellhouse.sources.tables import read_stored, read_table
 from wellhouse.storage.lake import Lake
+from wellhouse.storage.warehouse import PublishConflict
 from wellhouse.streaming import prices as price_streams
 from wellhouse.streaming import wells as well_streams
 from wellhouse.streaming.feeds import Feed, Pace
@@ -47,12 +49,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wellhouse").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.run(args)
+    try:
+        args.run(args)
+    except (ConstraintViolation, PublishConflict, daily.RunOutOfOrder, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _init(args: argparse.Namespace) -> None:
     """Create the star schema, empty or from tables kept elsewhere."""
-    lake = _lake(args)
+    lake = Lake(build_session(), args.root)
     if lake.warehouse().release:
         raise SystemExit(f"{lake.root} holds a warehouse already.")
     if args.stored:
@@ -71,7 +76,8 @@ def _daily(args: argparse.Namespace) -> None:
 
 def _abandon(args: argparse.Namespace) -> None:
     """Give up a run that cannot be finished, so that later dates may start."""
-    daily.abandon_day(build_session(), args.root, args.date)
+    lake = _lake(args)
+    daily.abandon_day(lake.spark, lake.root, args.date)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -150,7 +156,10 @@ def _tidy(args: argparse.Namespace) -> None:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(build_session(), args.root)
+    lake = Lake(build_session(), args.root)
+    if not lake.warehouse().release:
+        raise SystemExit(f"{lake.root} holds no warehouse; create one with the init command.")
+    return lake
 
 
 def _extracts(lake: Lake, args: argparse.Namespace) -> DataFrame:

@@ -35,8 +35,9 @@ class RunLedger:
         return Batch(self.run_date, datetime.fromisoformat(self.result(_OPENED)))
 
     def close(self, outcome: str) -> None:
-        """End the run for good."""
-        self.record(_CLOSED, outcome)
+        """End the run for good, unless it has ended already."""
+        if not self.is_closed:
+            self.record(_CLOSED, outcome)
 
     @property
     def is_closed(self) -> bool:
