@@ -9,13 +9,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, plan_of, rows_of, settings
 from wellhouse.operators import constraints
 from wellhouse.operators.calendar import last_known
 from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.keys import fill_surrogate_keys
 from wellhouse.operators.periods import count_overlaps, join_periods
-from wellhouse.operators.ranking import greatest_per_group, latest_per_key, number_rows
+from wellhouse.operators.ranking import EARLY_RANKING_LIMIT, greatest_per_group, latest_per_key, number_rows
 from wellhouse.operators.validation import Rule, reject_reason
 
 
@@ -50,10 +50,14 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     assert rows_of(latest) == [(None, 1, "only", None, 1), ("a", 2, None, "new", 2)]
 
 
-def test_greatest_rows_of_each_group(spark, grouped_values):
+@pytest.mark.parametrize("limit", ["149", "150"], ids=["in slices", "within tasks"])
+def test_greatest_rows_of_each_group(spark, grouped_values, limit):
     rows = frame(spark, "key string, value int", grouped_values).repartition(5)
     expected = [row for row in grouped_values if sum(k == row[0] and v > row[1] for k, v in grouped_values) < 150]
-    assert rows_of(greatest_per_group(rows, ["key"], "value", 150)) == in_order(expected)
+    with settings(spark, {EARLY_RANKING_LIMIT: limit}):
+        greatest = greatest_per_group(rows, ["key"], "value", 150)
+        assert ("WindowGroupLimit" in plan_of(greatest)) != ("xxhash64" in plan_of(greatest))
+        assert rows_of(greatest) == in_order(expected)
 
 
 def test_rows_are_numbered_across_the_slices_of_a_large_group(spark, grouped_values):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, settings
 from wellhouse.marts import queries as marts
 from wellhouse.operators.joins import lookup
-from wellhouse.operators.ranking import latest_per_key
+from wellhouse.operators.ranking import drop_copies, latest_per_key
 from wellhouse.quality import queries as quality
 from wellhouse.sources.price_pages import page_records
 from wellhouse.sources.tables import read_table
@@ -44,6 +44,11 @@ def test_picking_the_latest_row_reduces_each_key_before_the_shuffle(skewed_rows)
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan.split("Exchange")[1]
 
 
+def test_copies_are_dropped_before_the_shuffle(skewed_rows):
+    plan = plan_of(drop_copies(skewed_rows, ["key"]))
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.split("Exchange")[1]
+
+
 def test_the_market_view_reads_only_the_benchmark_and_four_snapshot_columns(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(marts.market_trend(spark, sample_dir))

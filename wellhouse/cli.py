@@ -223,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, root)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
-    stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    stream.add_argument("--max-files", type=int, default=Pace.max_files_per_batch, help="the most files in one batch")
 
     command(_list)
     query = command(_query, result)

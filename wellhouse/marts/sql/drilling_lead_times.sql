@@ -1,6 +1,7 @@
 WITH wells AS (
     SELECT *,
-        CASE WHEN fin_drl_date BETWEEN licence_issue_date AND run_date THEN fin_drl_date - licence_issue_date END AS days
+        CASE WHEN fin_drl_date BETWEEN licence_issue_date AND run_date
+             THEN fin_drl_date - licence_issue_date END AS days
     FROM {{ cleansing/latest_clean_wells }}
     QUALIFY row_number() OVER (PARTITION BY well_id ORDER BY row_id DESC) = 1
 )

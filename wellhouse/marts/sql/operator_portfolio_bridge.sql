@@ -6,7 +6,8 @@ WITH wells AS MATERIALIZED (
     FROM (SELECT DISTINCT snapshot_date FROM wells)
     QUALIFY earlier IS NOT NULL
 ), sides AS (
-    SELECT later, unnest([true, false]) AS is_opening, unnest([earlier, later]) AS own, unnest([later, earlier]) AS other
+    SELECT later, unnest([true, false]) AS is_opening,
+        unnest([earlier, later]) AS own, unnest([later, earlier]) AS other
     FROM steps
 ), postings AS (
     SELECT later AS snapshot_date, w.operator_code, is_opening, o.well_id IS NULL AS is_alone,

@@ -13,6 +13,7 @@ from wellhouse.scratch import materialize
 
 # Into how many slices ``greatest_per_group`` cuts a group before it compares their winners.
 GROUP_SLICES = 256
+EARLY_RANKING_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
@@ -27,16 +28,25 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     return rows.groupBy(*key).agg(latest.alias("_latest"), *named).select(*key, "_latest.*", *measures)
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that share a key, at half the cost of ``dropDuplicates`` on wide rows.
+
+    Spark applies the limit within every task before the shuffle, so a key sends at most one row per task.
+    Put the most selective column first.
+    """
+    return _first_rows(rows, key, F.asc(key[0]), 1)
+
+
 def greatest_per_group(rows: DataFrame, group: Sequence[str], column: str, count: int) -> DataFrame:
     """Keep the ``count`` rows of each group with the greatest ``column``, which is unique within it.
 
-    Groups are cut into slices that are ranked apart, so the final ranking of a group sees at most
-    ``GROUP_SLICES * count`` rows, whatever its size.
+    Up to a set ``count``, Spark ranks within every task before it brings a group together. Beyond that,
+    groups are first cut into slices that are ranked apart. Either way a group's last ranking sees only
+    the winners, whatever its size.
     """
-    for partition in ([*group, F.pmod(F.xxhash64(column), F.lit(GROUP_SLICES))], group):
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(F.desc(column)))
-        rows = rows.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")
-    return rows
+    if count > int(rows.sparkSession.conf.get(EARLY_RANKING_LIMIT)):
+        rows = _first_rows(rows, [*group, F.pmod(F.xxhash64(column), F.lit(GROUP_SLICES))], F.desc(column), count)
+    return _first_rows(rows, group, F.desc(column), count)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -58,3 +68,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
     )
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return lookup(placed, shifts, [*group, "_slice"], "inner").select(*rows.columns, number)
+
+
+def _first_rows(rows: DataFrame, group: Sequence[ColumnOrName], order: Column, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(order))
+    return rows.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")

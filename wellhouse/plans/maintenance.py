@@ -17,7 +17,7 @@ from wellhouse.functions.text import comparable
 from wellhouse.operators.merge import CHANGE, UPDATED, update_where
 from wellhouse.operators.periods import OPEN_END, join_periods
 from wellhouse.operators.ranking import latest_per_key
-from wellhouse.storage.folders import Folder
+from wellhouse.storage.folders import Folder, in_large_files
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, Warehouse
 
@@ -79,7 +79,7 @@ def pack_history(lake: Lake, table: Table) -> Warehouse:
     state = warehouse.state(table)
     if len(state.history) < 2:
         return warehouse
-    history = warehouse.read_history(table).hint("rebalance")
+    history = in_large_files(warehouse.read_history(table))
     return warehouse.publish({table: warehouse.prepare(table, history, keep=state.current, merged=True)})
 
 

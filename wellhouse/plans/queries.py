@@ -1,7 +1,8 @@
 """Entry points that run a batch job over the tables in ``data_dir`` and return what it wrote.
 
 The input is never changed. Output goes to the lakehouse under ``root``, or to a new one in the shared
-scratch folder if no root is given.
+scratch folder if no root is given. A merge starts from the stored tables in ``data_dir`` and publishes its
+result in place of what ``root`` holds; only the daily job carries on from there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from wellhouse.options import CLASSIC, STRICT, LoadOptions
 from wellhouse.plans import archive, daily, gold, landing, maintenance, refining, staging, takeover, views
 from wellhouse.sources.price_pages import page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
+from wellhouse.storage.folders import in_large_files
 from wellhouse.storage.lake import MARKET_VIEW, Lake
 from wellhouse.storage.warehouse import Table, Warehouse
 
@@ -66,7 +68,7 @@ def silver_wells(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def well_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the registry rows that break a rule; returns them, raw, with the first reason."""
     lake, extracts = Lake.at(spark, root), read_table(spark, data_dir, "well_extracts")
-    lake.well_rejects.replace(rejected_wells(extracts), run_dates(extracts))
+    lake.well_rejects.replace(in_large_files(rejected_wells(extracts)), run_dates(extracts))
     return _by_row(lake.well_rejects.read())
 
 

@@ -13,6 +13,7 @@ from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import raise_if_broken
 from wellhouse.operators.totals import union_all
 from wellhouse.options import CLASSIC, LoadOptions
+from wellhouse.storage.folders import in_large_files
 from wellhouse.storage.lake import Lake
 
 
@@ -22,10 +23,11 @@ def split_wells(lake: Lake, dates: Sequence[date], loaded_at: datetime, options:
     Each side scans just the columns it needs and shuffles nothing, which is cheaper than caching bronze.
     """
     bronze = lake.bronze_wells.read(dates)
+    rejects = in_large_files(rejected_wells(bronze, loaded_at, options.quarantine_unrouted))
     run_together(
         lake.spark,
         lambda: lake.silver_wells.replace(clean_wells(bronze, loaded_at, options.blank_date), dates),
-        lambda: lake.well_rejects.replace(rejected_wells(bronze, loaded_at, options.quarantine_unrouted), dates),
+        lambda: lake.well_rejects.replace(rejects, dates),
     )
     if options.quarantine_unrouted:
         check_balance(lake, dates)

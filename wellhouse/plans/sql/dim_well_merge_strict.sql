@@ -8,7 +8,8 @@ WITH staged AS MATERIALIZED (
     )
 ), stored AS (
     SELECT *, well_sk < max(well_sk) OVER (PARTITION BY well_id, is_current, state) AS is_double
-    FROM (SELECT *, [ifnull(operator_code, ''), ifnull(well_stat_code, ''), ifnull(mode_desc, '')] AS state FROM dim_well)
+    FROM (SELECT *, [ifnull(operator_code, ''), ifnull(well_stat_code, ''), ifnull(mode_desc, '')] AS state
+          FROM dim_well)
 ), versions AS (
     FROM stored
     UNION ALL BY NAME

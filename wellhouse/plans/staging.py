@@ -13,6 +13,7 @@ from wellhouse.cleansing.prices import invalid_prices, newest_records
 from wellhouse.operators.constraints import enforce, raise_if_broken, within_widths
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.options import CLASSIC, LoadOptions
+from wellhouse.storage.folders import in_large_files
 from wellhouse.storage.lake import Lake
 
 
@@ -35,6 +36,6 @@ def set_aside_invalid_prices(
     lake: Lake, staged: DataFrame, dates: Sequence[date], options: LoadOptions = CLASSIC
 ) -> None:
     """Quarantine the staged records that the upsert will skip for want of a valid date or value."""
-    lake.price_rejects.replace(invalid_prices(staged), dates)
+    lake.price_rejects.replace(in_large_files(invalid_prices(staged)), dates)
     if options.fail_on_invalid_prices:
         raise_if_broken("staging/oil_price", {"valid date and price": lake.price_rejects.read(dates).count()})

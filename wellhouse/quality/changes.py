@@ -52,8 +52,10 @@ def quarantine_recovery(extracts: DataFrame) -> DataFrame:
         )
     )
     rejected = materialize(rejected, "rejected-wells")
+    # A well that is listed many times is reduced to one row per run before it meets its rejections.
+    clean_runs = judged.filter(F.isnull("reject_reason")).select("well_id", "run_date").distinct()
     recoveries = (
-        lookup(judged.filter(F.isnull("reject_reason")), rejected, ["well_id"], "inner")
+        clean_runs.join(rejected, "well_id")
         .filter(F.col("run_date") > F.col("last_rejected"))
         .groupBy("well_id")
         .agg(F.min("run_date").alias("recovered_on"))

@@ -13,6 +13,7 @@ from wellhouse.quality import changes, dimensions, extracts, prices
 from wellhouse.scratch import materialize
 from wellhouse.sources.price_pages import flatten_pages, page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
+from wellhouse.storage.folders import in_large_files
 from wellhouse.storage.lake import Lake
 
 # Registry extracts
@@ -115,7 +116,7 @@ def price_page_audit(spark: SparkSession, data_dir: str, root: str | None = None
     pages = read_table(spark, data_dir, "price_pages")
     audited = [*pages.columns, "is_unreadable", "total", "record_no", "period"]
     flat_pages = materialize(flatten_pages(pages).select(*audited), "flat-pages")
-    Lake.at(spark, root).page_rejects.replace(flat_pages.filter("is_unreadable"), run_dates(pages))
+    Lake.at(spark, root).page_rejects.replace(in_large_files(flat_pages.filter("is_unreadable")), run_dates(pages))
     return prices.audit_pages(flat_pages)
 
 

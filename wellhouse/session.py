@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few folders keeps them all open instead of sorting its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Pick each series' newest prices within every task, which saves their staging a shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # A daily run compiles several hundred classes, and the next date needs most of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.

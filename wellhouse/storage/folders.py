@@ -25,6 +25,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
+def in_large_files(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that are left of a large table, which would otherwise make a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A table that is emptied and reloaded as a whole."""

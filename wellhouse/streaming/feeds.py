@@ -20,10 +20,13 @@ MAX_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a query takes in all that has arrived and stops; with an ``interval`` it keeps running."""
+    """By default a query takes in all that has arrived and stops; with an ``interval`` it keeps running.
+
+    A long backlog is worked off in several batches, so that a failure costs only one of them.
+    """
 
     interval: str | None = None
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
@@ -50,9 +53,8 @@ class Feed:
 
     def stream(self, pace: Pace = CATCH_UP) -> DataFrame:
         """The rows of the files as they arrive."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
-        if pace.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
+        limits = {"maxFilesPerTrigger": pace.max_files_per_batch, "maxFileAge": MAX_FILE_AGE}
+        reader = self.spark.readStream.schema(self.schema).options(**limits)
         # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
         folder, _, name = self.path.rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path)

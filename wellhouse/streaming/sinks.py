@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse import schemas
+from wellhouse.operators.ranking import drop_copies
 from wellhouse.storage.folders import DatedFolders, conform
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, Warehouse
@@ -28,8 +29,8 @@ def append_once(
     dates are read from them. So a repeat is recognised however late it comes, without state that grows
     for ever. Each micro-batch has subfolders of its own, which it replaces if it is run again.
     """
-    key = ["run_date", *key]
-    fresh = conform(rows, folders.dated_schema).dropDuplicates(key)
+    key = [*key, "run_date"]
+    fresh = drop_copies(conform(rows, folders.dated_schema), key)
     if begun := [folders.on(day).path for day in set(dates) & set(folders.dates())]:
         layout = schemas.schema(folders.dated_schema, **{MICRO_BATCH: schemas.LONG})
         written = rows.sparkSession.read.schema(layout).option("basePath", folders.path).parquet(*begun)
