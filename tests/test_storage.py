@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,12 @@ def test_scratch_tables_go_to_the_shared_folder_that_the_session_names(spark, tm
     assert all(file.startswith(tmp_path.as_uri()) for file in rows.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
 def test_a_failure_is_raised_only_after_its_sibling_jobs_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
