@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellhouse.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +30,25 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class OwnFolders:
+    """Names new folders under a root, and can remove those, and only those, when they have served."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root, self._made = spark, root.rstrip("/"), {}
+
+    def new(self, label: str) -> str:
+        """An unused path."""
+        path = f"{self._root}/{label}-{uuid4().hex}"
+        self._made[path] = files.locate(self._spark, path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a folder if ``new`` of this very object named it. Any other path is left alone."""
+        if path in self._made:
+            file_system, location = self._made.pop(path)
+            file_system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -11,19 +11,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, not a folder, lies at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in order; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a control file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -41,19 +41,25 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a control file that appears whole or not at all, and never replaces another."""
+    """Create a control file."""
+    create(spark, path, json.dumps(content).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all, and never replaces another."""
     folder, _, name = path.rpartition("/")
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
