@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ def test_each_way_in_which_a_row_is_matched_or_left_alone(spark):
         ("", "CEDRA", "300"): ("matched", "00/03", True),
         (None, "SPRUCE", "-1"): ("matched", "00/07", False),
         ("99/99", "ELM", "400"): ("already_listed", None, False),
-        (None, "TWIN", "500"): ("no_match", None, False),
+        (None, "TWIN", "500"): ("ambiguous", None, False),
+        ("00/0X", "TWIN", "500"): ("ambiguous", None, False),
         ("77/77", "NEW WELL", "1"): ("no_match", None, False),
     }
     rows = [
@@ -38,6 +40,36 @@ def test_each_way_in_which_a_row_is_matched_or_left_alone(spark):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_the_closest_of_ten_thousand_equal_wells_is_found(spark):
+    def well_id(number):
+        return sha256(str(number).encode()).hexdigest()[:12]
+
+    place = {"field_code": "F", "operator_code": "OP1"}
+    names, depths = {7000: "TWINE"}, {8000: 900}
+    wells = [
+        version(
+            well_sk=key,
+            well_id=well_id(key),
+            well_name=names.get(key, "TWIN"),
+            well_total_depth=Decimal(depths.get(key, 500)),
+            **place,
+        )
+        for key in range(10_000)
+    ]
+    # Thousands of rows ask, so comparing each with all wells would take very long.
+    expected = {(f"X{well_id(key)[1:]}", "TWIN", "500"): ("matched", well_id(key)) for key in range(7000)}
+    expected[None, "TWIN", "500"] = ("ambiguous", None)
+    expected[None, "TWIN", "900"] = ("matched", well_id(8000))
+    expected[None, "TWINED", "500"] = ("matched", well_id(7000))
+    rows = [
+        raw_well(row_id, given_id, well_name=name, well_total_depth=depth, **place)
+        for row_id, (given_id, name, depth) in enumerate(expected)
+    ]
+    resolved = resolve_identities(frame(spark, schemas.WELL_EXTRACTS, rows), frame(spark, schemas.DIM_WELL, wells))
+    found = rows_of(resolved, "row_id", "resolution", "matched_well_id")
+    assert [row[1:] for row in found] == list(expected.values())
+
+
 def test_erased_and_misspelled_ids_are_recovered(spark, sample_dir):
     extracts, dim_well = read_tables(spark, sample_dir, "well_extracts", "dim_well")
     true_id, lot = F.col("uwi_display_format"), F.pmod(F.xxhash64("uwi_display_format"), F.lit(10))

@@ -20,8 +20,6 @@ RISK_LEVELS = {
     ("mode_desc", "depth_band"): 500,
     ("mode_desc", "depth_band", "has_fluid"): 1000,
 }
-# Risks are compared in this many steps when the area under the curve is measured.
-_RISK_STEPS = 100_000
 
 
 def abandonment_risk(snapshots: DataFrame) -> DataFrame:
@@ -37,13 +35,16 @@ def abandonment_risk(snapshots: DataFrame) -> DataFrame:
 
 
 def area_under_curve(risks: DataFrame) -> DataFrame:
-    """The chance that an abandoned well was ranked above one that was not, on the date with known outcomes."""
+    """The chance that an abandoned well was ranked above one that was not, on the date with known outcomes.
+
+    Wells of one context share their risk, so the ranking has one row per context.
+    """
     steps = (
         risks.dropna(subset=["was_abandoned"])
-        .groupBy("snapshot_date", F.floor(F.col("risk") * _RISK_STEPS).alias("step"))
+        .groupBy("snapshot_date", "risk")
         .agg(F.count_if("was_abandoned").alias("hits"), F.count_if(~F.col("was_abandoned")).alias("misses"))
     )
-    outranked = F.sum("misses").over(Window.partitionBy("snapshot_date").orderBy("step")) - F.col("misses") / 2
+    outranked = F.sum("misses").over(Window.partitionBy("snapshot_date").orderBy("risk")) - F.col("misses") / 2
     pairs = F.sum("hits").cast("double") * F.sum("misses")
     return steps.withColumn("outranked", outranked).agg(
         F.zeroifnull(F.sum(F.col("hits") + F.col("misses"))).alias("test_rows"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +16,11 @@ from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.validation import passes_all
 from wellhouse.scratch import materialize
 
-# A row is compared with a well if it agrees with that well, and with no other, in one of these sets of traits.
-IDENTIFYING_TRAITS = (
-    ("id",),
-    ("name",),
-    ("name", "depth"),
-    ("name", "field", "operator"),
-    ("field", "operator", "depth"),
-)
-# What agreement in a trait counts for, and near agreement: no more than ``MAX_TYPOS`` edits apart.
+# A row is compared only with wells that agree with it in all traits of one of these blocks.
+BLOCKS = (("id",), ("name",), ("depth", "field", "operator"))
+# What agreement in a trait counts for, and near agreement: one character added, lost, replaced or moved.
 AGREEMENT_POINTS = {"id": 6, "name": 4, "depth": 2, "field": 1, "operator": 1}
 NEAR_POINTS = {"id": 1, "name": 2}
-MAX_TYPOS = 2
 MIN_POINTS = 5
 
 
@@ -35,8 +31,9 @@ def resolve_identities(extracts: DataFrame, dim_well: DataFrame) -> DataFrame:
     (two wells fit equally well), or ``already_listed`` (the best well has its own row in that run, so
     this is more likely another bore beside it). ``can_release`` marks matched rows without other faults.
 
-    Rows are never compared with all wells of a field or name. A set of traits that several wells share
-    identifies none of them, so each row meets at most one well per set, however large the table.
+    Rows are never compared with all wells of a block. Where several wells share one, every closer way of
+    agreeing gets a signature of its own. Two wells per signature are then enough to find the best well or
+    to see a tie, so the work is linear however many wells are alike.
     """
     strays = materialize(_stray_rows(extracts, dim_well), "stray-rows")
     listed = extracts.select("run_date", F.col("uwi_display_format").alias("well_id"))
@@ -71,19 +68,22 @@ def _stray_rows(extracts: DataFrame, dim_well: DataFrame) -> DataFrame:
 
 
 def _best_wells(strays: DataFrame, dim_well: DataFrame) -> DataFrame:
-    """Per stray row that some set of traits leads to a well: the well with the most ``points``."""
-    sought = strays.select("row_id", "run_date", "given", F.explode(_signatures("given")).alias("signature"))
+    """Per stray row that shares a block with a well: the well with the most ``points``."""
     named = dim_well.filter(has_text("well_id"))
     wells = current_wells(named, "well_name", "field_code", "operator_code", "well_total_depth")
     wells = wells.select("well_id", _traits(F.col("well_total_depth")).alias("known"))
-    offered = wells.select("*", F.explode(_signatures("known")).alias("signature"))
-    identified = (
-        lookup(offered, sought.select("signature").distinct(), ["signature"], "left_semi")
-        .groupBy("signature")
-        .agg(F.count("*").alias("wells"), F.min(F.struct("well_id", "known")).alias("well"))
-        .filter(F.col("wells") == 1)
-        .select("signature", "well.*")
-    )
+    rows = strays.select("row_id", "run_date", "given")
+    sought = _signed(rows, _block_signatures("given"))
+    offered = materialize(_among(_signed(wells, _block_signatures("known")), sought), "sought-blocks")
+
+    shared = materialize(offered.groupBy("signature").count().filter(F.col("count") > 1), "shared-blocks")
+    closer_sought = _signed(_among(sought, shared).select(rows.columns).distinct(), _closer_signatures("given"))
+    closer_offered = _signed(_among(offered, shared).select(wells.columns).distinct(), _closer_signatures("known"))
+    sought, offered = sought.union(closer_sought), offered.union(_among(closer_offered, closer_sought))
+
+    well = F.struct("well_id", "known")
+    ends = offered.groupBy("signature").agg(F.array_distinct(F.array(F.min(well), F.max(well))).alias("wells"))
+    identified = ends.select("signature", F.inline("wells"))
     has_same_id = F.isnotnull("given.id") & F.col("given.id").eqNullSafe(F.col("known.id"))
     return (
         lookup(sought, identified, ["signature"], "inner")
@@ -112,12 +112,49 @@ def _traits(depth: Column) -> Column:
     )
 
 
-def _signatures(traits: str) -> Column:
-    """One text for each identifying set of traits that the row has in full."""
-    parts = (
-        [part for name in names for part in (F.lit(f"|{name}="), F.col(traits)[name])] for names in IDENTIFYING_TRAITS
-    )
-    return F.array_compact(F.array(*(F.concat(*signature) for signature in parts)))
+def _signed(rows: DataFrame, signatures: Column) -> DataFrame:
+    return rows.withColumn("signature", F.explode(signatures)).filter(F.isnotnull("signature"))
+
+
+def _among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup(rows, others.select("signature").distinct(), ["signature"], "left_semi")
+
+
+def _signature(traits: str, names: Sequence[str]) -> Column:
+    """The named traits as one text; null if one is missing."""
+    return F.concat(*(part for name in names for part in (F.lit(f"|{name}="), F.col(traits)[name])))
+
+
+def _block_signatures(traits: str) -> Column:
+    return F.array(*(_signature(traits, block) for block in BLOCKS))
+
+
+def _closer_signatures(traits: str) -> Column:
+    """A signature for each set of traits that extends a block, and for each such set with one near trait."""
+    sets = [
+        names
+        for size in range(1, len(AGREEMENT_POINTS) + 1)
+        for names in combinations(AGREEMENT_POINTS, size)
+        if any(set(block) <= set(names) for block in BLOCKS)
+    ]
+
+    def with_near(name: str) -> Column:
+        exact = F.array(*(_signature(traits, names) for names in sets if name not in names))
+
+        def extended(variant: Column) -> Column:
+            return F.transform(exact, lambda signature: F.concat(signature, F.lit(f"|{name}~"), variant))
+
+        return F.flatten(F.transform(_variants(F.col(traits)[name]), extended))
+
+    wider = F.array(*(_signature(traits, names) for names in sets if names not in BLOCKS))
+    return F.concat(wider, *map(with_near, NEAR_POINTS))
+
+
+def _variants(text: Column) -> Column:
+    """Hashes of a text and of each way to drop one character from it. Near texts have one in common."""
+    cuts = F.sequence(F.lit(1), F.length(text) + 1)
+    hashes = F.transform(cuts, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1)).cast("string"))
+    return F.coalesce(F.array_distinct(hashes), F.array())
 
 
 def _points() -> Column:
@@ -126,6 +163,6 @@ def _points() -> Column:
         given, known = F.col("given")[name], F.col("known")[name]
         earned = F.when(given == known, points)
         if name in NEAR_POINTS:
-            earned = earned.when(F.levenshtein(given, known, MAX_TYPOS) >= 0, NEAR_POINTS[name])
+            earned = earned.when(F.arrays_overlap(_variants(given), _variants(known)), NEAR_POINTS[name])
         total += earned.otherwise(0)
     return total
