@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
-from tests.support import DAY_1, frame, page, rows_of
+from tests.support import DAY_1, DAY_2, frame, page, rows_of, write_tables
 from wellhouse import schemas
 from wellhouse.plans import gold, landing
+from wellhouse.quality.queries import price_page_audit
 from wellhouse.sources.price_pages import flatten_pages, page_records, read_page_files
-from wellhouse.sources.registry_database import RegistryDatabase, qualified_name
+from wellhouse.sources.registry_database import RegistryDatabase, qualified_name, text_slices
 from wellhouse.sources.registry_files import read_lines
 from wellhouse.sources.tables import read_table
+from wellhouse.streaming.queries import stream_price_upsert
 
 
 def pages_of(spark, *bodies):
@@ -27,6 +33,18 @@ def test_numbers_keep_the_digits_they_were_written_with(spark):
     assert rows_of(page_records(pages_of(spark, body)), "record_no", "value") == list(enumerate(written))
 
 
+def test_a_number_keeps_its_digits_under_a_name_written_with_escapes(spark):
+    bodies = [body_with('{"' + name + '": 71.50}') for name in (r"\u0076alue", r"valu\u0065")]
+    assert rows_of(page_records(pages_of(spark, *bodies)), "value") == [("71.50",)] * 2
+
+
+@pytest.mark.parametrize("job", [price_page_audit, stream_price_upsert])
+def test_unreadable_pages_are_set_aside_with_their_raw_body(spark, lake, tmp_path, job):
+    pages = [page(1, [(str(DAY_1), "70")]), page(2, "<html>"), page(3, None, DAY_2), page(4, body_with(""))]
+    job(spark, write_tables(tmp_path / "tables", price_pages=pages), lake.root)
+    assert rows_of(lake.page_rejects.read(), "page_id", "run_date", "body") == [(2, DAY_1, "<html>"), (3, DAY_2, None)]
+
+
 def test_text_is_decoded_but_not_trimmed(spark):
     body = body_with(r'{"value": " 1 ", "units": "é \"value\": 5, x", "Period": "other member"}')
     found = rows_of(page_records(pages_of(spark, body)), "period", "value", "units")
@@ -41,6 +59,7 @@ def test_elements_that_are_no_objects_keep_their_place(spark):
 def test_only_unreadable_pages_keep_their_body(spark):
     sound = body_with('{"value": "1"}')
     broken = [None, "", "<html>", sound[:-1], sound + " more", f"{sound}, {sound}", '{"response": {"data": {}}}']
+    broken += [sound + tail for tail in ('],"x":[1', '],"closed":true} junk', ",{}]} junk", f'],"page":[{sound}', ",")]
     flat = flatten_pages(pages_of(spark, body_with(""), sound, *broken))
     expected = [(0, False, None), (1, False, None), *((number, True, body) for number, body in enumerate(broken, 2))]
     assert rows_of(flat, "page_id", "is_unreadable", "body") == expected
@@ -74,6 +93,31 @@ def test_table_names_cannot_carry_sql():
     assert qualified_name("dbo", 'x"; DROP TABLE y') == '"dbo"."x""; DROP TABLE y"'
 
 
+@pytest.mark.parametrize("collation", ["UTF8_BINARY", "UTF8_LCASE_RTRIM"])
+@pytest.mark.parametrize("bounds", [[], ["b"], ["B", "a", "a", "b "], ["O'Neil", "x\\", "é"]])
+def test_each_row_meets_exactly_one_slice_whatever_the_collation(spark, collation, bounds):
+    values = [None, "", " ", "A", "a", "B", "b", "b ", "O'Neil", "x\\", "é", "z"]
+    rows = frame(spark, "id string", [(value,) for value in values]).select(F.collate("id", collation).alias("id"))
+    conditions = [F.expr(condition.replace('"id"', "id")) for condition in text_slices("id", bounds)]
+    met = sum(condition.eqNullSafe(True).cast("int") for condition in conditions)
+    assert rows_of(rows, met) == [(1,)] * len(values)
+
+
+def test_a_table_of_text_is_read_in_even_slices_of_its_first_column(spark, monkeypatch):
+    slice_sizes = []
+    with duckdb.connect() as engine:
+        engine.execute("CREATE TABLE wells AS SELECT 'W' || nullif(range, 0) AS UWI, 'x' AS Name FROM range(101)")
+
+        def answer(_reader, _url, source, predicates, properties):
+            parts = [engine.sql(f"FROM {source} WHERE {condition}") for condition in predicates or ["true"]]
+            slice_sizes[:] = [len(part.fetchall()) for part in parts]
+            return spark.createDataFrame(pa.concat_tables(part.to_arrow_table() for part in parts))
+
+        monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+        wells = RegistryDatabase("jdbc:made-up", "main", "wells", connections=4).read(spark)
+    assert wells.columns == ["uwi", "name"] and slice_sizes == [1, 25, 25, 25, 25]
+
+
 def test_a_database_does_not_show_its_login():
     # The address and the password are made up for the test.
     database = RegistryDatabase("jdbc:example://host;password=made-up", properties={"password": "made-up"})

@@ -6,6 +6,7 @@ import operator
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+# The member name of the envelope around a body. No body knows it, so none can close or reopen the envelope.
+_SEAL = f"seal_{uuid4().hex}"
 # What follows the name of a member whose value is a bare number.
 _BARE_NUMBER = r"\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
 
@@ -80,7 +83,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 def _parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``response``, null if it is unreadable. Numbers keep the digits they were written with."""
     # Spark's parser stops after the first value. The envelope makes it read the body to its end.
-    envelope = F.concat(F.lit('{"page":['), _quote_numbers(F.col("body")), F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), _quote_numbers(F.col("body")), F.lit(f',{{"{_SEAL}":true}}]}}'))
     usual = _response(envelope, _RECORD_TYPE, lambda data: data)
     # Only pages that failed above get here. A list element that is no object gives an empty record.
     mixed = _response(envelope, "string", lambda data: F.transform(data, _parse_record))
@@ -91,21 +94,24 @@ def _quote_numbers(body: Column) -> Column:
     """Make text of the members' bare numbers, which the parser would rewrite: 71.50 as 71.5.
 
     A quote after a letter always closes a string, so nothing inside one is touched. Searching for a name
-    is many times faster than trying every quote, which is left to pages with numbers besides the prices.
+    is many times faster than trying every quote, which is left to pages with numbers besides the prices,
+    or with escapes that could spell a name.
     """
     others = [member for member in (*RECORD_MEMBERS, "total") if member != "value"]
-    has_others = reduce(operator.or_, (body.rlike(f'"{member}"{_BARE_NUMBER}') for member in others))
+    patterns = [r"\\u00[2-7]", *(f'"{member}"{_BARE_NUMBER}' for member in others)]
+    has_others = reduce(operator.or_, map(body.rlike, patterns))
     all_quoted = F.regexp_replace(body, rf'"(?<=\w"){_BARE_NUMBER}', '":"$1"')
     return F.when(has_others, all_quoted).otherwise(F.regexp_replace(body, f'"value"{_BARE_NUMBER}', '"value":"$1"'))
 
 
 def _response(envelope: Column, element_type: str, to_records: Callable[[Column], Column]) -> Column:
-    page_type = f"struct<response: struct<total: string, data: array<{element_type}>>>"
-    parsed = F.from_json(envelope, f"page array<{page_type}>, closed boolean, flaw string", _STRICT_JSON)
+    page_type = f"struct<response: struct<total: string, data: array<{element_type}>>, {_SEAL}: boolean>"
+    parsed = F.from_json(envelope, f"{_SEAL} array<{page_type}>, flaw string", _STRICT_JSON)
 
     def unwrap(whole: Column) -> Column:
-        response = F.get(whole["page"], 0)["response"]
-        is_sound = whole["flaw"].isNull() & whole["closed"] & (F.size(whole["page"]) == 1)
+        values = whole[_SEAL]
+        response = F.get(values, 0)["response"]
+        is_sound = whole["flaw"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
         content = F.struct(response["total"].alias("total"), to_records(response["data"]).alias("data"))
         return F.when(is_sound & response["data"].isNotNull(), content)
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 FETCH_ROWS = 10_000
 
@@ -14,9 +15,9 @@ FETCH_ROWS = 10_000
 class RegistryDatabase:
     """Where the registry table lies and how to read it through several connections at once.
 
-    Name a numeric or date ``split_column`` to read ``connections`` ranges of it in parallel. For a table
-    of text columns only, give SQL ``slices`` instead, which between them must hold each row exactly
-    once. With neither, one connection reads it all. ``properties`` go to JDBC and carry any login.
+    The table is read in ``connections`` ranges of its ``split_column``, by default the first, which may hold
+    numbers, dates or text. Or give SQL ``slices``, which between them must hold each row exactly once.
+    ``properties`` go to JDBC and carry any login.
     """
 
     url: str = field(repr=False)
@@ -30,28 +31,51 @@ class RegistryDatabase:
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, with its column names in lower case."""
         table = qualified_name(self.schema, self.table)
-        properties = {"fetchsize": str(FETCH_ROWS), **self.properties}
-        if self.slices:
-            rows = spark.read.jdbc(self.url, table, predicates=list(self.slices), properties=properties)
-        else:
-            ranges = self._ranges(spark, table, properties)
-            rows = spark.read.jdbc(self.url, table, properties={**properties, **ranges})
+        rows = self._select(spark, table, self.slices)
+        if not self.slices and self.connections > 1:
+            rows = self._in_ranges(spark, table, self.split_column or rows.columns[0])
         return rows.toDF(*(column.lower() for column in rows.columns))
 
-    def _ranges(self, spark: SparkSession, table: str, properties: dict[str, str]) -> dict[str, str]:
-        if self.split_column is None:
-            return {}
-        column = _quote(self.split_column)
-        bounds = f"(SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {table}) bounds"
-        least, greatest = spark.read.jdbc(self.url, bounds, properties=properties).first()
+    def _in_ranges(self, spark: SparkSession, table: str, name: str) -> DataFrame:
+        column = _quote(name)
+        extremes = f"(SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {table}) extremes"
+        extremes = self._select(spark, extremes)
+        if isinstance(extremes.schema[0].dataType, StringType):
+            bounds = self._select(spark, quantile_query(table, name, self.connections)).collect()
+            return self._select(spark, table, text_slices(name, [value for _, value in sorted(bounds)[1:]]))
+        least, greatest = extremes.first()
         if least is None:
-            return {}
-        return {
-            "partitionColumn": self.split_column,
-            "lowerBound": str(least),
-            "upperBound": str(greatest),
-            "numPartitions": str(self.connections),
-        }
+            return self._select(spark, table)
+        ranges = {"lowerBound": str(least), "upperBound": str(greatest), "numPartitions": str(self.connections)}
+        return self._select(spark, table, partitionColumn=name, **ranges)
+
+    def _select(self, spark: SparkSession, source: str, slices: Sequence[str] = (), **options: str) -> DataFrame:
+        properties = {"fetchsize": str(FETCH_ROWS), **self.properties, **options}
+        return spark.read.jdbc(self.url, source, predicates=list(slices) or None, properties=properties)
+
+
+def quantile_query(table: str, column: str, parts: int) -> str:
+    """A subquery by which the database numbers equal parts of a column's values and gives the first of each."""
+    column = _quote(column)
+    numbered = f"SELECT {column}, NTILE({parts:d}) OVER (ORDER BY {column}) AS part_no FROM {table}"
+    return (
+        f"(SELECT part_no, MIN({column}) AS least_value"
+        f" FROM ({numbered} WHERE {column} IS NOT NULL) numbered GROUP BY part_no) bounds"
+    )
+
+
+def text_slices(column: str, bounds: Sequence[str]) -> list[str]:
+    """SQL conditions that cut a text column at the bounds, and one for null.
+
+    A row goes to the first bound that it lies below. So each row meets exactly one condition, however
+    the database's collation orders the bounds.
+    """
+    column = _quote(column)
+    # Databases disagree on what a backslash means in a literal, so such a bound is passed over.
+    literals = ["'" + bound.replace("'", "''") + "'" for bound in dict.fromkeys(bounds) if "\\" not in bound]
+    reached = [f"{column} IS NOT NULL", *(f"{column} >= {literal}" for literal in literals)]
+    below = [[*reached[: place + 1], f"{column} < {literal}"] for place, literal in enumerate(literals)]
+    return [f"{column} IS NULL", *map(" AND ".join, [*below, reached])]
 
 
 def qualified_name(schema: str, table: str) -> str:
