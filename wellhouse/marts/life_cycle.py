@@ -75,7 +75,8 @@ def well_survival(wells: DataFrame) -> DataFrame:
 
     The Kaplan-Meier estimate over the wells of one run: a well that still stands counts for the years it
     has lived, so young wells do not flatter the curve. A well was abandoned on its status date. Those
-    whose dates are missing, reversed or in the future are left out. Ages are differences of calendar years.
+    whose dates are missing, reversed or in the future are left out. Ages are differences of calendar years,
+    and each from 0 to that of the fluid's oldest well has a row.
     """
     is_abandoned = F.col("mode_desc").eqNullSafe(ABANDONED)
     drilled, seen_until = F.col("fin_drl_date"), F.col("seen_until")
@@ -84,13 +85,17 @@ def well_survival(wells: DataFrame) -> DataFrame:
         _last_rows(wells, "fluid_desc", "mode_desc", "fin_drl_date", "well_stat_date")
         .withColumn("seen_until", F.when(is_abandoned, F.col("well_stat_date")).otherwise(F.col("run_date")))
         .filter(seen_until.between(drilled, F.col("run_date")))
-        .groupBy(fluid, (F.year(seen_until) - F.year(drilled)).alias("age_years"))
-        .agg(F.count("*").alias("wells"), F.count_if(is_abandoned).alias("abandoned_wells"))
+        .groupBy(fluid, (F.year(seen_until) - F.year(drilled)).alias("last_age"))
+        .agg(F.count("*").alias("wells"), F.count_if(is_abandoned).alias("abandoned"))
     )
     curve = Window.partitionBy("fluid")
     lives_on = 1 - F.col("abandoned_wells") / F.col("wells_at_risk")
+    age_before = F.lag("last_age", 1, -1).over(curve.orderBy("last_age"))
     return (
-        ages.withColumn("wells_at_risk", F.sum("wells").over(curve.orderBy(F.desc("age_years"))))
+        ages.withColumn("wells_at_risk", F.sum("wells").over(curve.orderBy(F.desc("last_age"))))
+        .withColumn("years", F.sequence(age_before + 1, "last_age"))
+        .withColumn("age_years", F.explode("years"))
+        .withColumn("abandoned_wells", F.when(F.col("age_years") == F.col("last_age"), F.col("abandoned")).otherwise(0))
         .withColumn("survival", F.product(lives_on).over(curve.orderBy("age_years")))
         .select("fluid", "age_years", "wells_at_risk", "abandoned_wells", "survival")
     )

@@ -11,7 +11,7 @@ WITH wells AS (
 ), ages AS (
     SELECT fluid, ages.age_years, count(*) AS wells_at_risk,
            count(*) FILTER (is_abandoned AND lives.age_years = ages.age_years) AS abandoned_wells
-    FROM (SELECT DISTINCT fluid, age_years FROM lives) ages
+    FROM (SELECT fluid, unnest(range(max(age_years) + 1)) AS age_years FROM lives GROUP BY fluid) ages
     JOIN lives USING (fluid)
     WHERE lives.age_years >= ages.age_years
     GROUP BY ALL

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse import schemas, star
 from wellhouse.functions.stats import sum_where
-from wellhouse.functions.text import fold_code, has_text, null_to_empty
+from wellhouse.functions.text import comparable, fold_code, has_text
 from wellhouse.operators.joins import flag_matches
 from wellhouse.operators.periods import OPEN_END, count_overlaps, period_end
 from wellhouse.operators.totals import union_all
@@ -69,12 +69,13 @@ def audit_versions(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
 def version_churn(dim_well: DataFrame, dim_operator: DataFrame) -> DataFrame:
     """Per dimension and load date, the versions opened and expired, and how many of the new were needless.
 
-    A version is needless if an earlier one with the same key and tracked values, null counting as empty,
-    ended on the day it began. That is what the strict merges would save.
+    A version is needless if an equal one that began earlier was still valid on its first day, or ended only
+    then. That is what the strict merges would save. As in those, a null licensee differs from an empty
+    one, while in a well's tracked values null counts as empty.
     """
     tracked = (
-        (star.DIM_OPERATOR, dim_operator, schemas.OPERATOR_LINK.names),
-        (star.DIM_WELL, dim_well, ["well_id", *schemas.TRACKED_WELL_COLUMNS]),
+        (star.DIM_OPERATOR, dim_operator, F.struct(*schemas.OPERATOR_LINK.names)),
+        (star.DIM_WELL, dim_well, comparable(["well_id", *schemas.TRACKED_WELL_COLUMNS])),
     )
     loads = union_all(
         _versions_per_load(rows, state).select(F.lit(table.name).alias("dimension_name"), "*")
@@ -95,22 +96,24 @@ def caseless_links(wells: DataFrame, dim_operator: DataFrame) -> DataFrame:
     return flag_matches(pairs, current, current.columns, "is_known")
 
 
-def _versions_per_load(versions: DataFrame, state: Sequence[str]) -> DataFrame:
+def _versions_per_load(versions: DataFrame, state: Column) -> DataFrame:
     edges = F.stack(F.lit(2), "effective_from", F.lit(True), "effective_to", F.lit(False))
     opens = F.col("opens")
+    earlier_loads = Window.partitionBy("state").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         versions.select("*", edges.alias("load_date", "opens"))
         .filter(F.col("load_date") < OPEN_END)
-        .groupBy(*map(null_to_empty, state), "load_date")
+        .groupBy(state.alias("state"), "load_date")
         .agg(
             F.count_if(opens).alias("opened"),
             F.count_if(~opens).alias("expired"),
-            F.bool_or(~opens & (F.col("effective_from") < F.col("load_date"))).alias("held_before"),
+            F.max(F.when(opens, period_end())).alias("held_until"),
         )
+        .withColumn("was_held", F.max("held_until").over(earlier_loads) >= F.col("load_date"))
         .groupBy("load_date")
         .agg(
             F.sum("opened").alias("opened_versions"),
             F.sum("expired").alias("expired_versions"),
-            sum_where("opened", F.col("held_before")).alias("needless_versions"),
+            sum_where("opened", F.col("was_held")).alias("needless_versions"),
         )
     )

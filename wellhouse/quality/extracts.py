@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,8 +110,10 @@ def width_violations(wells: DataFrame, widths: Mapping[str, int] = schemas.STAGI
         F.struct(F.length(column).alias("actual_length"), F.lit(width).alias("max_length")).alias(column)
         for column, width in widths.items()
     ]
+    is_too_long = reduce(operator.or_, (F.length(column) > width for column, width in widths.items()))
     return (
-        wells.unpivot(["row_id", "run_date", "well_id"], measured, "column_name", "size")
+        wells.filter(is_too_long)
+        .unpivot(["row_id", "run_date", "well_id"], measured, "column_name", "size")
         .select("row_id", "column_name", "run_date", "well_id", "size.*")
         .filter(F.col("actual_length") > F.col("max_length"))
         .distinct()

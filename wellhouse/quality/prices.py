@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellhouse.cleansing.prices import FETCH_ORDER, newest_records, type_records, valid_prices
 from wellhouse.functions.stats import hundredths, sum_where
-from wellhouse.marts.common import BENCHMARK_SERIES, daily_prices
+from wellhouse.marts.common import daily_prices
 from wellhouse.operators.totals import union_all
 
 # A price is a spike if it stands out from both its neighbours by this many of the usual daily moves.
@@ -115,14 +115,14 @@ def reconcile_routes(lake_prices: DataFrame, fact_prices: DataFrame) -> DataFram
     )
 
 
-def price_gaps(fact_oil_price: DataFrame, calendar_series: str = BENCHMARK_SERIES) -> DataFrame:
+def price_gaps(fact_oil_price: DataFrame) -> DataFrame:
     """Each stretch of trading days that a series skips between two of its prices, and the move across it.
 
-    Trading days are those on which ``calendar_series`` has a price, so weekends and holidays make no gap.
+    Trading days are those on which any series has a price. So weekends and holidays make no gap, and the
+    benchmark's own gaps show like any other.
     """
-    quoted = fact_oil_price.filter(F.col("series_code") == calendar_series)
     # At most one row per calendar day, and so safe to broadcast.
-    trading_days = quoted.agg(F.sort_array(F.collect_set("price_date")).alias("days")).select(
+    trading_days = fact_oil_price.agg(F.sort_array(F.collect_set("price_date")).alias("days")).select(
         F.posexplode("days").alias("day_number", "price_date")
     )
     series = Window.partitionBy("series_code").orderBy("price_date")

@@ -77,7 +77,7 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, pages, snapshots = read_tables(spark, data_dir, "well_extracts", "price_pages", "well_snapshots")
     return dimensions.row_count_report(
         clean_wells(on_latest_date(raw, "run_date")),
-        newest_records(_latest_records(pages)),
+        newest_records(page_records(pages.filter(F.col("run_date") == latest_date(pages, "run_date")))),
         {**read_stored(spark, data_dir), star.FACT_WELL_SNAPSHOT: on_latest_date(snapshots, "snapshot_date")},
     )
 
@@ -134,8 +134,9 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_routes_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how the lake's latest prices compare with the upserted fact."""
     pages, fact_oil_price = read_tables(spark, data_dir, "price_pages", "fact_oil_price")
-    upserted = prices.upserted_prices(page_records(pages), fact_oil_price)
-    return prices.reconcile_routes(lake_prices(_latest_records(pages)), upserted)
+    records = materialize(page_records(pages).drop("product_name", "units"), "page-records")
+    latest = records.filter(F.col("run_date") == latest_date(pages, "run_date"))
+    return prices.reconcile_routes(lake_prices(latest), prices.upserted_prices(records, fact_oil_price))
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,3 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day leaps in a price that look like misquotes."""
     return prices.price_spikes(read_table(spark, data_dir, "fact_oil_price"))
-
-
-def _latest_records(pages: DataFrame) -> DataFrame:
-    return page_records(pages.filter(F.col("run_date") == latest_date(pages, "run_date")))

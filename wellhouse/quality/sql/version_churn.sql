@@ -1,6 +1,5 @@
 WITH versions AS (
-    SELECT 'dim_operator' AS dimension_name, [operator_code, coalesce(licensee_code, '')] AS state,
-        effective_from, effective_to
+    SELECT 'dim_operator' AS dimension_name, [operator_code, licensee_code] AS state, effective_from, effective_to
     FROM dim_operator
     UNION ALL
     SELECT 'dim_well', [coalesce(v, '') FOR v IN [well_id, operator_code, well_stat_code, mode_desc]],
@@ -9,8 +8,8 @@ WITH versions AS (
 ), edges AS (
     SELECT dimension_name, effective_from AS load_date, true AS opens, EXISTS (
         FROM versions e
-        WHERE e.dimension_name = v.dimension_name AND e.state = v.state
-            AND e.effective_from < v.effective_from AND e.effective_to = v.effective_from
+        WHERE e.dimension_name = v.dimension_name AND e.state IS NOT DISTINCT FROM v.state
+            AND e.effective_from < v.effective_from AND coalesce(e.effective_to >= v.effective_from, true)
     ) AS is_needless
     FROM versions v
     UNION ALL
