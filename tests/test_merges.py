@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 from decimal import Decimal
 
 import pytest
@@ -12,9 +12,12 @@ from wellhouse import schemas
 from wellhouse.batch import Batch
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.operators.periods import OPEN_END
-from wellhouse.options import CLASSIC, STRICT, LoadOptions
+from wellhouse.options import CASELESS, CLASSIC, STRICT, LoadOptions
 from wellhouse.plans import gold, maintenance, takeover
+from wellhouse.quality.dimensions import version_churn
 from wellhouse.star import DIM_LICENCE_STATUS, DIM_OPERATOR, DIM_WELL, DIM_WELL_TYPE, FACT_OIL_PRICE
+from wellhouse.storage.lake import Lake
+from wellhouse.storage.warehouse import TableState
 
 THEN, NOW = datetime.combine(LONG_AGO, time()), datetime(2025, 4, 1, 23, 59)
 
@@ -113,6 +116,49 @@ def test_an_upsert_revises_only_the_price_of_a_known_day(lake):
     ]
 
 
+def test_restating_one_series_in_full_leaves_the_old_years_of_other_buckets_in_their_folders(lake):
+    days = [date(year, 6, 1) for year in (2023, 2024, 2025)]
+    stored = [{"series_code": code, "price_date": day, "oil_price_usd": Decimal(1)} for code in "STU" for day in days]
+    store(lake, FACT_OIL_PRICE, stored)
+    before = lake.warehouse().state(FACT_OIL_PRICE).parts
+    assert len(before) == len(stored)
+
+    staged = [*(record(day, "1") for day in days), {**record(days[-1], "2"), "series_code": "T"}]
+    merged = merge(lake, FACT_OIL_PRICE, staged)
+    kept = TableState(tuple(set(before) & set(lake.warehouse().state(FACT_OIL_PRICE).parts)))
+    key = FACT_OIL_PRICE.natural_key
+    untouched = [("T", days[0]), ("T", days[1]), *(("U", day) for day in days)]
+    assert rows_of(lake.warehouse().read_current(FACT_OIL_PRICE, kept), *key) == untouched
+    for *price, updated_at, last_run_date in rows_of(merged, *key, "updated_at", "last_run_date"):
+        assert (updated_at, last_run_date) == ((THEN, None) if tuple(price) in untouched else (NOW, DAY_1))
+
+
+def test_a_new_link_takes_its_smallest_spelling_and_only_ascii_is_folded(lake):
+    staged = links(("op1", "a"), ("OP1 ", "A"), ("OP1", "a "), ("É", "L"), ("é", "L"))
+    merged = merge(lake, DIM_OPERATOR, staged, options=CASELESS)
+    assert rows_of(merged, *schemas.OPERATOR_LINK.names) == [("OP1", "a "), ("É", "L"), ("é", "L")]
+
+
+def test_a_strict_merge_that_leaves_two_current_rows_publishes_nothing(lake, monkeypatch):
+    classic = gold._MERGES[DIM_WELL]
+    monkeypatch.setitem(gold._MERGES, DIM_WELL, lambda *inputs: classic(*inputs[:-1], CLASSIC))
+    with pytest.raises(ConstraintViolation, match="one current row"):
+        merge(lake, DIM_WELL, [well("W", "A"), well("W", "B")], options=STRICT)
+    assert lake.warehouse().release == 0
+
+
+def test_the_needless_versions_of_unchanged_loads_are_those_that_the_strict_merge_saves(spark, tmp_path):
+    staged = links(("ONE", "L"), ("TWO", "L1"), ("TWO", "L2"), ("NULL", None), ("BOTH", None), ("BOTH", ""))
+    merged = {}
+    for options in (CLASSIC, STRICT):
+        lake = Lake(spark, f"{tmp_path}/{options.strict_history}")
+        for day in (DAY_1, DAY_2, DAY_3):
+            merged[options] = merge(lake, DIM_OPERATOR, staged, day, options)
+    churn = version_churn(frame(spark, schemas.DIM_WELL, []), merged[CLASSIC])
+    assert rows_of(churn, "load_date", "needless_versions") == [(DAY_1, 0), (DAY_2, 4), (DAY_3, 4)]
+    assert merged[CLASSIC].count() - merged[STRICT].count() == 8
+
+
 def test_a_day_that_is_staged_twice_publishes_nothing(lake):
     with pytest.raises(ConstraintViolation, match="series_code, price_date"):
         merge(lake, FACT_OIL_PRICE, [record(DAY_1, "1"), record(DAY_1, "2")])

@@ -10,7 +10,7 @@ import pytest
 from tests.support import DAY_1, DAY_2, DAY_3, frame, raw_well, rows_of, version
 from wellhouse import schemas
 from wellhouse.cleansing.wells import clean_wells
-from wellhouse.marts import life_cycle, market, operators, prices, wells
+from wellhouse.marts import life_cycle, market, operators, point_in_time, prices, wells
 from wellhouse.quality import extracts
 from wellhouse.quality import prices as price_audits
 
@@ -62,6 +62,99 @@ def test_the_top_operator_has_its_share_of_all_wells(holdings, dim_operator):
     assert rows_of(operators.top_operators(holdings, dim_operator, count=1)) == [(DAY_2, 1, "A", 2, 0.4, 2)]
 
 
+def test_only_current_links_with_a_licensee_make_an_operator_one_of_several(spark, dim_operator):
+    more = [version(operator_code="A", licensee_code="L1"), version(operator_code="B"), version(operator_code="C")]
+    more += [version(operator_code="B", licensee_code="L9", is_current=False), version(operator_code="D")]
+    links = dim_operator.union(frame(spark, schemas.DIM_OPERATOR, more))
+    assert rows_of(operators.multi_licensee_operators(links)) == [("A", 2)]
+    assert rows_of(operators.multi_licensee_share(links)) == [(0, 2, 0.5, 0.25), (1, 1, 0.25, 0.25), (2, 1, 0.25, 0.25)]
+
+
+def test_without_regard_to_case_wells_count_under_the_stored_spelling(spark):
+    links = [("OP1", "l1"), ("op1 ", "L1 "), ("É", "L1"), ("É", " L1")]
+    stored = frame(spark, schemas.DIM_OPERATOR, [version(operator_code=a, licensee_code=b) for a, b in links])
+    held = snapshot(spark, ("well_id", "operator_code"), [("W1", "op1"), ("w1 ", "Op1 "), ("W2", "OP1"), ("W3", "é")])
+    view = market.market_trend(held, price_fact(spark), stored, ignore_case=True)
+    assert rows_of(view, "operator_code", "total_wells") == [(None, 1), ("OP1", 2)]
+    assert rows_of(operators.top_operators(held, stored, ignore_case=True)) == [(DAY_2, 1, "OP1", 2, 2 / 3, 1)]
+    assert rows_of(operators.multi_licensee_operators(stored, ignore_case=True)) == [("É", 2)]
+
+
+def test_totals_count_wells_once_and_average_over_rows(holdings):
+    assert rows_of(wells.registry_totals(holdings)) == [(DAY_2, 6, 5, 3, 0, 109.5)]
+
+
+def test_all_missing_fluids_are_one_share(spark):
+    rows = snapshot(spark, ("fluid_desc",), [("GAS",), (None,), ("",), ("  ",)])
+    assert rows_of(wells.fluid_share(rows)) == [(DAY_2, "Blank", 3, 0.75), (DAY_2, "GAS", 1, 0.25)]
+
+
+def test_unused_statuses_have_a_row_and_unknown_ones_share_one(spark):
+    listed = [("W1", "Issued"), ("W1", "Issued"), ("W2", "ISSUED"), ("W3", None)]
+    statuses = frame(spark, schemas.DIM_LICENCE_STATUS, [(1, "Issued"), (2, "Cancelled")])
+    found = wells.licence_status_distribution(snapshot(spark, ("well_id", "licence_status"), listed), statuses)
+    assert rows_of(found.drop("snapshot_date")) == [(None, 2, 2, 0.5), ("Cancelled", 0, 0, 0.0), ("Issued", 2, 1, 0.5)]
+
+
+def test_a_well_type_has_its_oldest_key_or_none(spark):
+    clean = registry(spark, ("fluid_short_desc", "mode_short_desc"), [("GAS", "N/A"), ("GAS", ""), ("OIL", None)])
+    types = frame(spark, schemas.DIM_WELL_TYPE, [(7, "GAS", None), (3, "GAS", "")])
+    found = wells.well_type_distribution(clean, types)
+    assert rows_of(found, "fluid_desc", "well_type_sk", "wells") == [("GAS", 3, 2), ("OIL", None, 1)]
+
+
+def test_status_codes_and_depths_are_those_of_each_well_s_newest_current_row(spark):
+    listed = [("W1", "A", 900, True), ("W1", "B", 100, True), ("W2", "B", 300, True), ("W3", "B", None, True)]
+    listed += [("W0", None, 300, True), ("W4", "A", 999, False)]
+    columns = ("well_id", "well_stat_code", "well_total_depth", "is_current")
+    versions = [version(well_sk=key, **dict(zip(columns, row))) for key, row in enumerate(listed)]
+    dim_well = frame(spark, schemas.DIM_WELL, versions)
+    assert rows_of(wells.status_code_distribution(dim_well)) == [(None, 1, 0.25, 300, 300), ("B", 3, 0.75, 200, 300)]
+    assert rows_of(wells.deepest_wells(dim_well, 2), "depth_rank", "well_id") == [(1, "W0"), (2, "W2")]
+
+
+def test_a_year_s_mean_weighs_days_not_months(spark):
+    trend = prices.price_trend(price_fact(spark, S=[30, 10, 20, *[None] * 27, 100]))
+    assert rows_of(trend.drop("series_code")) == [
+        ("month", date(2025, 4, 1), 3, 20, 10, 30, 30, 20),
+        ("month", date(2025, 5, 1), 1, 100, 100, 100, 100, 100),
+        ("year", date(2025, 1, 1), 4, 40, 10, 100, 30, 100),
+    ]
+
+
+@pytest.fixture
+def sold_operator(spark):
+    """The link to L1 was renewed on day 1 for nothing, and gave way to L2 on day 2."""
+    periods = [("L1", day(0), day(1)), ("L1", day(1), day(2)), ("L2", day(2), None)]
+    rows = [
+        version(operator_sk=key, operator_code="A", licensee_code=licensee, effective_from=start, effective_to=end)
+        for key, (licensee, start, end) in enumerate(periods)
+    ]
+    return frame(spark, schemas.DIM_OPERATOR, rows)
+
+
+def test_a_renewed_link_is_no_transfer(sold_operator):
+    assert rows_of(operators.ownership_transfers(sold_operator).drop("operator_code")) == [
+        ("L1", day(0), "gained", True),
+        ("L1", day(2), "lost", False),
+        ("L2", day(2), "gained", False),
+    ]
+
+
+def test_on_the_day_of_a_sale_the_buyer_holds_the_licence(spark, sold_operator):
+    dates = snapshot(spark, ("snapshot_date", "operator_code"), [(day(number), "A") for number in (-1, 1, 2)])
+    found = point_in_time.operator_as_of(dates, sold_operator)
+    assert rows_of(found, "snapshot_date", "licensee_code") == [(day(-1), None), (day(1), "L1"), (day(2), "L2")]
+
+
+def test_wells_rise_and_active_wells_fall_with_the_price(spark):
+    modes = [["FLOWING"] * 2, ["FLOWING", None, None], [None] * 4, ["FLOWING"] * 9]
+    rows = [(day(number), f"W{well}", mode) for number, own in enumerate(modes) for well, mode in enumerate(own)]
+    snapshots = snapshot(spark, ("snapshot_date", "well_id", "mode_desc"), rows)
+    found = market.activity_price_correlation(snapshots, price_fact(spark, CRUDE_REF=[10, 20, 30]))
+    assert rows_of(found) == [("active_wells", 3, pytest.approx(-1)), ("total_wells", 3, pytest.approx(1))]
+
+
 def test_the_history_of_one_operator(dim_operator):
     history = operators.operator_history(dim_operator, ["A"])
     assert rows_of(history, "version_no", "licensee_code", "days_valid") == [(1, "L1", None), (2, "L2", None)]
@@ -87,6 +180,12 @@ def test_days_without_trading_make_no_gap(spark):
     assert rows_of(price_audits.price_gaps(fact)) == [("S", day(2), day(4), 1, 3)]
 
 
+def test_the_benchmark_has_gaps_too_and_they_move_no_other_series_s_bounds(spark):
+    fact = price_fact(spark, CRUDE_REF=[1, None, None, 2, 2], S=[10, 20, 30, None, 50])
+    expected = [("CRUDE_REF", day(0), day(3), 2, 1), ("S", day(2), day(4), 1, 20)]
+    assert rows_of(price_audits.price_gaps(fact)) == expected
+
+
 def test_a_lasting_jump_is_no_spike(spark):
     fact = price_fact(spark, MISQUOTED=[50, 51, 50, 5, 51], REPRICED=[50, 51, 50, 90, 91])
     spikes = price_audits.price_spikes(fact)
@@ -97,7 +196,8 @@ def test_standing_wells_count_only_for_the_years_they_have_lived(spark):
     lives = [("20200601", "ABANDONED", "20210601"), ("20200601", "ABANDONED", "20230601")]
     lives += [("20230601", "FLOWING", None), ("20200601", None, None), ("20200601", "ABANDONED", "20190601")]
     curve = life_cycle.well_survival(registry(spark, ("fin_drl_date", "mode_short_desc", "well_stat_date"), lives))
-    assert rows_of(curve.drop("fluid")) == [(1, 4, 1, 0.75), (2, 3, 0, 0.75), (3, 2, 1, 0.375), (5, 1, 0, 0.375)]
+    expected = [(4, 0, 1.0), (4, 1, 0.75), (3, 0, 0.75), (2, 1, 0.375), (1, 0, 0.375), (1, 0, 0.375)]
+    assert rows_of(curve.drop("fluid")) == [(age, *year) for age, year in enumerate(expected)]
 
 
 def test_a_well_is_idle_for_a_year_on_the_anniversary_of_its_suspension(spark):

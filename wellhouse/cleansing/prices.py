@@ -16,6 +16,7 @@ from wellhouse.options import CLASSIC
 
 # Of several records for one day, the one that is greatest in this order was fetched last and holds.
 FETCH_ORDER = ("fetched_at", "page_id", "record_no")
+_REQUEST = ("run_date", "series_code")
 
 
 def newest_records(records: DataFrame, count: int | None = CLASSIC.newest_prices) -> DataFrame:
@@ -24,10 +25,18 @@ def newest_records(records: DataFrame, count: int | None = CLASSIC.newest_prices
     Periods are still text here, so malformed ones take part. Columns beyond the record's identity
     travel through three shuffles; drop those that are not needed first.
     """
-    request = ["run_date", "series_code"]
-    latest = latest_per_key(records.filter(F.isnotnull("period")), ["period", *request], FETCH_ORDER)
-    latest = latest.drop(*FETCH_ORDER)
-    return latest if count is None else greatest_per_group(latest, request, "period", count)
+    return greatest_periods(last_fetched(records), count)
+
+
+def last_fetched(records: DataFrame) -> DataFrame:
+    """Per run, series and period, the record that was fetched last."""
+    dated = records.filter(F.isnotnull("period"))
+    return latest_per_key(dated, ["period", *_REQUEST], FETCH_ORDER).drop(*FETCH_ORDER)
+
+
+def greatest_periods(records: DataFrame, count: int | None) -> DataFrame:
+    """Per run and series, the ``count`` records with the greatest of their distinct periods; all if it is None."""
+    return records if count is None else greatest_per_group(records, _REQUEST, "period", count)
 
 
 def type_records(records: DataFrame) -> DataFrame:

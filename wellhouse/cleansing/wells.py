@@ -33,6 +33,8 @@ SILVER_NAMES = {
     "type_short_desc": "type_desc",
     "structure_short_desc": "structure_desc",
 }
+# The raw columns that silver or quarantine keeps.
+KEPT_COLUMNS = [raw for raw in schemas.BRONZE_WELLS.names if SILVER_NAMES.get(raw, raw) in schemas.SILVER_WELLS.names]
 DATE_COLUMNS = ("license_issue_date", "fin_drl_date", "well_stat_date")
 DESCRIPTION_COLUMNS = ("fluid_short_desc", "mode_short_desc", "type_short_desc", "structure_short_desc")
 
@@ -62,6 +64,17 @@ def judge_wells(raw: DataFrame) -> DataFrame:
 
 def clean_wells(raw: DataFrame, loaded_at: datetime | None = None, blank_date: date | None = None) -> DataFrame:
     """The clean rows in the shape of silver, repeats kept."""
+    return as_silver(raw.filter(is_clean()), loaded_at, blank_date)
+
+
+def rejected_wells(raw: DataFrame, loaded_at: datetime | None = None, with_unrouted: bool = False) -> DataFrame:
+    """The rows that break a rule, with their raw values. ``with_unrouted`` adds the undecided ones."""
+    reason = F.col("reject_reason")
+    return as_rejects(judge_wells(raw).filter(reason.isNotNull() if with_unrouted else reason != UNDECIDED), loaded_at)
+
+
+def as_silver(clean: DataFrame, loaded_at: datetime | None = None, blank_date: date | None = None) -> DataFrame:
+    """Type and rename raw rows that are known to be clean."""
     typed = {
         "well_name": F.trim("well_name"),
         "well_total_depth": parse_amount("well_total_depth"),
@@ -71,17 +84,10 @@ def clean_wells(raw: DataFrame, loaded_at: datetime | None = None, blank_date: d
         "ingestion_date": time_literal(loaded_at or utc_now()),
         "source_file": F.lit(SOURCE_FILE),
     }
-    clean = raw.filter(is_clean()).withColumns(typed).withColumnsRenamed(SILVER_NAMES)
-    return clean.select("run_date", *schemas.SILVER_WELLS.names)
+    return clean.withColumns(typed).withColumnsRenamed(SILVER_NAMES).select("run_date", *schemas.SILVER_WELLS.names)
 
 
-def rejected_wells(raw: DataFrame, loaded_at: datetime | None = None, with_unrouted: bool = False) -> DataFrame:
-    """The rows that break a rule, with their raw values. ``with_unrouted`` adds the undecided ones."""
-    reason = F.col("reject_reason")
-    return (
-        judge_wells(raw)
-        .filter(reason.isNotNull() if with_unrouted else reason != UNDECIDED)
-        .withColumn("quarantine_date", time_literal(loaded_at or utc_now()))
-        .withColumnsRenamed(SILVER_NAMES)
-        .select("run_date", *schemas.WELL_REJECTS.names)
-    )
+def as_rejects(judged: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Raw rows that have a ``reject_reason``, in the shape of quarantine."""
+    stamped = judged.withColumn("quarantine_date", time_literal(loaded_at or utc_now()))
+    return stamped.withColumnsRenamed(SILVER_NAMES).select("run_date", *schemas.WELL_REJECTS.names)

@@ -64,3 +64,8 @@ def clean_description(text: ColumnOrName) -> Column:
 def fold_code(text: ColumnOrName) -> Column:
     """A code without trailing spaces and with ASCII letters in upper case."""
     return F.translate(F.rtrim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def compared_as(text: ColumnOrName, ignore_case: bool) -> Column:
+    """The text in the form in which it is compared: folded if case is ignored, and otherwise as it is."""
+    return fold_code(text) if ignore_case else as_column(text)

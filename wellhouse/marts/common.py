@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellhouse.functions.text import compared_as, fold_code
+from wellhouse.operators.joins import flag_matches, lookup
 from wellhouse.operators.ranking import latest_per_key
 
 # The modes in which a well is producing.
@@ -60,7 +62,26 @@ def series_prices(fact_oil_price: DataFrame, series: str = BENCHMARK_SERIES) ->
     return daily_prices(fact_oil_price.filter(F.col("series_code") == series))
 
 
-def licensee_counts(dim_operator: DataFrame) -> DataFrame:
+def licensee_counts(dim_operator: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The ``licensee_count`` of every operator that has a current row."""
-    current = dim_operator.filter("is_current")
-    return current.groupBy("operator_code").agg(F.count_distinct("licensee_code").alias("licensee_count"))
+    licensees = F.count_distinct(compared_as("licensee_code", ignore_case)).alias("licensee_count")
+    if not ignore_case:
+        return dim_operator.filter("is_current").groupBy("operator_code").agg(licensees)
+    return _folded_operators(dim_operator, licensees).drop("folded_code")
+
+
+def under_current_operators(wells: DataFrame, dim_operator: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The rows with a null ``operator_code`` where that has no current row. Several current rows multiply nothing.
+
+    With ``ignore_case``, each code becomes the operator's smallest current spelling, and well ids are folded.
+    """
+    if ignore_case:
+        folded = wells.withColumns({"folded_code": fold_code("operator_code"), "well_id": fold_code("well_id")})
+        return lookup(folded.drop("operator_code"), _folded_operators(dim_operator), ["folded_code"])
+    judged = flag_matches(wells, dim_operator.filter("is_current"), ["operator_code"], "is_known")
+    return judged.withColumn("operator_code", F.when(F.col("is_known"), F.col("operator_code")))
+
+
+def _folded_operators(dim_operator: DataFrame, *measures: Column) -> DataFrame:
+    operators = dim_operator.filter("is_current").groupBy(fold_code("operator_code").alias("folded_code"))
+    return operators.agg(F.min("operator_code").alias("operator_code"), *measures)

@@ -10,29 +10,46 @@ from pyspark.sql import functions as F
 from wellhouse import schemas
 from wellhouse.functions.stats import correlation, mean_amount, slope
 from wellhouse.functions.text import has_text
-from wellhouse.marts.common import ACTIVE_MODES, BENCHMARK_SERIES, count_active_wells, series_prices
+from wellhouse.marts.common import (
+    ACTIVE_MODES,
+    BENCHMARK_SERIES,
+    count_active_wells,
+    series_prices,
+    under_current_operators,
+)
 from wellhouse.operators.calendar import last_known
-from wellhouse.operators.joins import flag_matches
 
 
 def market_trend(
-    snapshots: DataFrame, fact_oil_price: DataFrame, dim_operator: DataFrame, series: str = BENCHMARK_SERIES
+    snapshots: DataFrame,
+    fact_oil_price: DataFrame,
+    dim_operator: DataFrame,
+    series: str = BENCHMARK_SERIES,
+    ignore_case: bool = False,
 ) -> DataFrame:
-    """Wells and average depth per snapshot date and operator, beside the price of exactly that day."""
+    """Wells and average depth per snapshot date and operator, beside the price of exactly that day.
+
+    With ``ignore_case``, codes and well ids are folded, and an operator is shown in its smallest current spelling.
+    """
     prices = series_prices(fact_oil_price, series).select(
         F.col("price_date").alias("snapshot_date"), F.col("oil_price_usd").alias("latest_oil_price_usd")
     )
-    groups = _by_current_operator(snapshots, dim_operator).agg(
+    groups = _by_current_operator(snapshots, dim_operator, ignore_case).agg(
         F.count_distinct("well_id").alias("total_wells"), mean_amount("well_total_depth").alias("avg_well_depth")
     )
     return groups.join(F.broadcast(prices), "snapshot_date", "left").select(*schemas.MARKET_TREND.names)
 
 
 def market_trend_latest_price(
-    snapshots: DataFrame, fact_oil_price: DataFrame, dim_operator: DataFrame, series: str = BENCHMARK_SERIES
+    snapshots: DataFrame,
+    fact_oil_price: DataFrame,
+    dim_operator: DataFrame,
+    series: str = BENCHMARK_SERIES,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Wells per snapshot date and operator beside the last known price, so that weekends have one too."""
-    groups = _by_current_operator(snapshots, dim_operator).agg(F.count_distinct("well_id").alias("total_wells"))
+    total_wells = F.count_distinct("well_id").alias("total_wells")
+    groups = _by_current_operator(snapshots, dim_operator, ignore_case).agg(total_wells)
     prices = _last_known_prices(snapshots, fact_oil_price, series)
     priced = groups.join(F.broadcast(prices), "snapshot_date", "left")
     return priced.withColumn("price_age_days", F.datediff("snapshot_date", "price_date"))
@@ -96,10 +113,8 @@ def licensing_price_lags(wells: DataFrame, fact_oil_price: DataFrame, max_lag_mo
     )
 
 
-def _by_current_operator(snapshots: DataFrame, dim_operator: DataFrame) -> GroupedData:
-    """Operators without a current row fall into one null group. Several current rows multiply nothing."""
-    judged = flag_matches(snapshots, dim_operator.filter("is_current"), ["operator_code"], "is_known")
-    return judged.groupBy("snapshot_date", F.when(F.col("is_known"), F.col("operator_code")).alias("operator_code"))
+def _by_current_operator(snapshots: DataFrame, dim_operator: DataFrame, ignore_case: bool) -> GroupedData:
+    return under_current_operators(snapshots, dim_operator, ignore_case).groupBy("snapshot_date", "operator_code")
 
 
 def _last_known_prices(snapshots: DataFrame, fact_oil_price: DataFrame, series: str) -> DataFrame:

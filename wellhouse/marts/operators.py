@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellhouse import schemas
 from wellhouse.functions.stats import sum_where
 from wellhouse.functions.text import has_text
-from wellhouse.marts.common import licensee_counts, snapshot_states
+from wellhouse.marts.common import licensee_counts, snapshot_states, under_current_operators
 from wellhouse.operators.joins import lookup
 from wellhouse.operators.periods import OPEN_END, covers_a_day, join_periods, period_changes
 from wellhouse.operators.ranking import number_rows
@@ -20,17 +20,21 @@ from wellhouse.operators.totals import with_share
 UNASSIGNED_FIELD = "000000"
 
 
-def top_operators(snapshots: DataFrame, dim_operator: DataFrame, count: int = 10) -> DataFrame:
+def top_operators(
+    snapshots: DataFrame, dim_operator: DataFrame, count: int = 10, ignore_case: bool = False
+) -> DataFrame:
     """Each snapshot's current operators with the most wells; ties go to the smaller code.
 
     Spark applies the limit within every task before it ranks, so no date's operators meet in one task.
     """
+    if ignore_case:
+        snapshots = under_current_operators(snapshots, dim_operator, ignore_case)
     wells = F.count_distinct("well_id")
     holdings = snapshots.groupBy("snapshot_date", "operator_code").agg(wells.alias("wells"))
     wells_per_date = snapshots.groupBy("snapshot_date").agg(wells.alias("all_wells"))
     rank = F.row_number().over(Window.partitionBy("snapshot_date").orderBy(F.desc("wells"), "operator_code"))
     return (
-        lookup(holdings, licensee_counts(dim_operator), ["operator_code"], "inner")
+        lookup(holdings, licensee_counts(dim_operator, ignore_case), ["operator_code"], "inner")
         .withColumn("operator_rank", rank)
         .filter(F.col("operator_rank") <= count)
         .join(F.broadcast(wells_per_date), "snapshot_date")
@@ -63,19 +67,28 @@ def field_concentration(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def multi_licensee_operators(dim_operator: DataFrame) -> DataFrame:
+def multi_licensee_operators(dim_operator: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The operators that now work under more than one licensee, those with the most first."""
-    return licensee_counts(dim_operator).filter(F.col("licensee_count") > 1).orderBy(F.desc("licensee_count"))
+    counts = licensee_counts(dim_operator, ignore_case)
+    return counts.filter(F.col("licensee_count") > 1).orderBy(F.desc("licensee_count"))
 
 
-def multi_licensee_share(dim_operator: DataFrame) -> DataFrame:
+def multi_licensee_share(dim_operator: DataFrame, ignore_case: bool = False) -> DataFrame:
     """How many operators have each number of licensees, beside the share that have several."""
-    histogram = licensee_counts(dim_operator).groupBy("licensee_count").agg(F.count("*").alias("operators"))
+    counts = licensee_counts(dim_operator, ignore_case)
+    histogram = counts.groupBy("licensee_count").agg(F.count("*").alias("operators"))
     shares = with_share(histogram, "operators", "operator_share")
     with_several = sum_where("operators", F.col("licensee_count") > 1)
     return shares.withColumn("multi_licensee_share", shares.agg(with_several / F.sum("operators")).scalar())
 
 
+def operator_footprints(dim_operator: DataFrame, dim_well: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """Each current operator's ``licensee_count``, and the ``well_versions``, current or expired, that name it."""
+    versions = under_current_operators(dim_well, dim_operator, ignore_case).groupBy("operator_code").count()
+    counted = lookup(licensee_counts(dim_operator, ignore_case), versions, ["operator_code"])
+    return counted.select("operator_code", "licensee_count", F.zeroifnull("count").alias("well_versions"))
+
+
 def operator_history(dim_operator: DataFrame, operators: Sequence[str] | None = None) -> DataFrame:
     """The versions of all operators, or of the named ones, numbered in order, with the days each lasted."""
     shown = ["licensee_code", "effective_from", "effective_to", "is_current"]

@@ -1,12 +1,19 @@
-"""Entry points that run a report over the tables in ``data_dir``."""
+"""Entry points that run a report over the tables in ``data_dir``.
+
+Reports that match wells to operators, or count licensees, ignore case if the lakehouse was loaded that way.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellhouse.cleansing.wells import clean_wells
 from wellhouse.marts import life_cycle, market, networks, operators, point_in_time, prices, sketches, transfers, wells
+from wellhouse.marts.common import ACTIVE_MODES, BENCHMARK_SERIES
 from wellhouse.operators.calendar import on_latest_date
+from wellhouse.plans import gold
 from wellhouse.sources.tables import read_table, read_tables
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
@@ -14,15 +21,16 @@ from wellhouse.storage.lake import Lake
 # Wells and the oil price
 
 
-def market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_trend(spark: SparkSession, data_dir: str, series: str = BENCHMARK_SERIES) -> DataFrame:
     """Wells and average depth per snapshot date and operator, beside that day's benchmark price."""
-    return market.market_trend(*read_tables(spark, data_dir, "well_snapshots", "fact_oil_price", "dim_operator"))
+    tables = read_tables(spark, data_dir, "well_snapshots", "fact_oil_price", "dim_operator")
+    return market.market_trend(*tables, series, _ignores_case(spark, data_dir))
 
 
-def market_trend_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_trend_latest_price(spark: SparkSession, data_dir: str, series: str = BENCHMARK_SERIES) -> DataFrame:
     """Wells per snapshot date and operator, beside the last known benchmark price and its age."""
     tables = read_tables(spark, data_dir, "well_snapshots", "fact_oil_price", "dim_operator")
-    return market.market_trend_latest_price(*tables)
+    return market.market_trend_latest_price(*tables, series, _ignores_case(spark, data_dir))
 
 
 def activity_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +57,11 @@ def registry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return wells.registry_totals(read_table(spark, data_dir, "well_snapshots"))
 
 
-def active_wells_by_field_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_wells_by_field_operator(
+    spark: SparkSession, data_dir: str, active_modes: Sequence[str] = ACTIVE_MODES
+) -> DataFrame:
     """All wells and producing wells per snapshot, field and operator."""
-    return wells.active_wells_by_field_operator(read_table(spark, data_dir, "well_snapshots"))
+    return wells.active_wells_by_field_operator(read_table(spark, data_dir, "well_snapshots"), active_modes)
 
 
 def fluid_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +85,9 @@ def status_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return wells.status_code_distribution(read_table(spark, data_dir, "dim_well"))
 
 
-def deepest_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred deepest current wells."""
-    return wells.deepest_wells(read_table(spark, data_dir, "dim_well"))
+def deepest_wells(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """The deepest current wells, by default a hundred."""
+    return wells.deepest_wells(read_table(spark, data_dir, "dim_well"), count)
 
 
 def well_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +136,10 @@ def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Operators and licensees
 
 
-def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten operators with the most wells in each snapshot."""
-    return operators.top_operators(*read_tables(spark, data_dir, "well_snapshots", "dim_operator"))
+def top_operators(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The operators with the most wells in each snapshot, by default ten."""
+    tables = read_tables(spark, data_dir, "well_snapshots", "dim_operator")
+    return operators.top_operators(*tables, count, _ignores_case(spark, data_dir))
 
 
 def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +149,18 @@ def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_licensee_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators that now have several licensees."""
-    return operators.multi_licensee_operators(read_table(spark, data_dir, "dim_operator"))
+    dim_operator = read_table(spark, data_dir, "dim_operator")
+    return operators.multi_licensee_operators(dim_operator, _ignores_case(spark, data_dir))
 
 
 def multi_licensee_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators per number of licensees, and the share that have several."""
-    return operators.multi_licensee_share(read_table(spark, data_dir, "dim_operator"))
+    return operators.multi_licensee_share(read_table(spark, data_dir, "dim_operator"), _ignores_case(spark, data_dir))
 
 
-def operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every operator's versions in order, with the days each lasted."""
-    return operators.operator_history(read_table(spark, data_dir, "dim_operator"))
+def operator_history(spark: SparkSession, data_dir: str, operator_codes: Sequence[str] = ()) -> DataFrame:
+    """The versions of the named operators, or of all, in order, with the days each lasted."""
+    return operators.operator_history(read_table(spark, data_dir, "dim_operator"), operator_codes or None)
 
 
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +224,13 @@ def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_drawdowns(read_table(spark, data_dir, "fact_oil_price"))
 
 
-def benchmark_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_spreads(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_SERIES) -> DataFrame:
     """Each series' monthly premium or discount to the benchmark."""
-    return prices.benchmark_spreads(read_table(spark, data_dir, "fact_oil_price"))
+    return prices.benchmark_spreads(read_table(spark, data_dir, "fact_oil_price"), benchmark)
+
+
+def _ignores_case(spark: SparkSession, data_dir: str) -> bool:
+    return gold.ignores_case(Lake(spark, str(data_dir)).warehouse())
 
 
 def _latest_wells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wellhouse.batch import Batch
 from wellhouse.functions.casts import time_literal
-from wellhouse.functions.text import comparable
+from wellhouse.functions.text import comparable, compared_as, fold_code
 from wellhouse.operators.joins import flag_matches, lookup, unmatched
 from wellhouse.operators.periods import OPEN_END
 from wellhouse.operators.ranking import latest_per_key
@@ -125,18 +124,26 @@ def version_memberships(
 
 
 def insert_missing(
-    target: DataFrame, staged: DataFrame, batch: Batch, *, on: Sequence[str], null_is_empty: bool = False
+    target: DataFrame,
+    staged: DataFrame,
+    batch: Batch,
+    *,
+    on: Sequence[str],
+    null_is_empty: bool = False,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Type 1 merge for a lookup: add the distinct staged values that it lacks, and change nothing else.
 
     With ``null_is_empty``, null matches empty text in rows that were there before the run; among the
-    values of one run they stay apart. If ``staged`` has a ``run_date``, it may hold many runs, and one
-    pass gives what merging them in turn would.
+    values of one run they stay apart. With ``ignore_case``, a new value enters in its smallest spelling.
+    If ``staged`` has a ``run_date``, it may hold many runs, and one pass gives what merging them in turn would.
     """
-    match = comparable(on) if null_is_empty else F.struct(*on)
+    compared = [compared_as(name, ignore_case) for name in on]
+    match = comparable(compared) if null_is_empty else F.struct(*compared)
     has_runs = "run_date" in staged.columns
     run_date = F.col("run_date") if has_runs else F.lit(batch.run_date)
-    offered = staged.groupBy(*on).agg(F.min(run_date).alias("added_on")).withColumn("_match", match)
+    offered = staged.groupBy(*on).agg(F.min(run_date).alias("added_on")).select("added_on", *on)
+    offered = (smallest_spellings(offered, on) if ignore_case else offered).withColumn("_match", match)
     new = unmatched(offered, target.select(match.alias("_match")), ["_match"])
     if null_is_empty and has_runs:
         first_run = F.min("added_on").over(Window.partitionBy("_match"))
@@ -183,10 +190,9 @@ def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFr
     return rows.withColumns(_assign(condition, **values))
 
 
-def ignore_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make the text among the columns compare without regard to case and trailing spaces, values unchanged."""
-    texts = [field.name for field in rows.schema if field.name in columns and isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.collate(name, "UTF8_LCASE_RTRIM") for name in texts})
+def smallest_spellings(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Of the rows whose codes differ only in case and trailing spaces, the smallest, column by column."""
+    return rows.groupBy(*map(fold_code, codes)).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
 
 
 def _assign(condition: Column, **values: Column) -> dict[str, Column]:

@@ -19,7 +19,8 @@ class LoadOptions:
     dedupe_wells: bool = False
     # Fail the staging load on text longer than its declared width.
     enforce_widths: bool = False
-    # Let merges ignore case and trailing spaces, as a case-insensitive database does.
+    # Let merges and the market view ignore ASCII case and trailing spaces, as a case-insensitive database
+    # does. Stored rows keep their spelling.
     ignore_case: bool = False
     # The date that an empty date field stands for; some databases read it as 1900-01-01.
     blank_date: date | None = None
@@ -33,3 +34,4 @@ class LoadOptions:
 
 CLASSIC = LoadOptions()
 STRICT = LoadOptions(strict_history=True)
+CASELESS = LoadOptions(ignore_case=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from wellhouse import star
 from wellhouse.concurrency import run_each
 from wellhouse.marts.market import market_trend
 from wellhouse.options import CLASSIC, LoadOptions
+from wellhouse.plans.gold import ignores_case
 from wellhouse.storage.lake import MARKET_VIEW, Lake
 from wellhouse.storage.warehouse import Table, Warehouse
 
@@ -34,9 +36,8 @@ def archive_tables(
     }
     kept[star.FACT_WELL_SNAPSHOT] = gold[star.FACT_WELL_SNAPSHOT].filter(F.col("snapshot_date") == run_date)
     contents = {name: kept[table] for table, name in ARCHIVE_NAMES.items()}
-    contents[MARKET_VIEW] = market_trend(
-        kept[star.FACT_WELL_SNAPSHOT], kept[star.FACT_OIL_PRICE], kept[star.DIM_OPERATOR]
-    )
+    viewed = (kept[table] for table in (star.FACT_WELL_SNAPSHOT, star.FACT_OIL_PRICE, star.DIM_OPERATOR))
+    contents[MARKET_VIEW] = market_trend(*viewed, ignore_case=options.ignore_case)
 
     def write(name: str) -> None:
         lake.archives[name].replace(contents[name].withColumn("run_date", F.lit(run_date)), [run_date])
@@ -46,5 +47,6 @@ def archive_tables(
 
 def archive_release(lake: Lake, warehouse: Warehouse, run_date: date, options: LoadOptions = CLASSIC) -> None:
     """Archive a published release, reading its expired versions only if they are wanted."""
+    options = replace(options, ignore_case=ignores_case(warehouse))
     read = warehouse.read if options.archive_history else warehouse.read_current
     archive_tables(lake, {table: read(table) for table in star.GOLD_TABLES}, run_date, options)

@@ -2,16 +2,18 @@
 
 Every stage reads only what earlier stages wrote and is recorded when it has finished, so a run that
 stops anywhere is taken up from there. Merging is the one step that must not happen twice, as it would
-add versions. The release that publishes a run therefore also marks its date as merged.
+add versions. The release that publishes a run therefore also marks its date as merged, table by table.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import takewhile
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,18 @@ from wellhouse.batch import utc_now
 from wellhouse.concurrency import run_each, run_together
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.plans import archive, gold, landing, refining, staging
-from wellhouse.plans.ledger import RunLedger
+from wellhouse.plans.ledger import RunLedger, attempt_mark
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, TableState
 
 log = logging.getLogger(__name__)
 
+LAKE_STAGES = ("land_wells", "land_prices", "split_wells", "type_prices")
 # Each stage depends only on stages before it.
 STAGES = (
-    "land_wells",
-    "land_prices",
-    "split_wells",
-    "type_prices",
+    *LAKE_STAGES,
+    "check_layers",
     "stage_wells",
     "stage_prices",
     "check_prices",
@@ -41,6 +42,9 @@ STAGES = (
     "publish",
     "archive",
 )
+# The ledger's notes on what a run's well folders held whenever they were counted.
+LAYER_COUNTS = "layer_counts"
+_ABANDONED = "abandoned"
 
 
 class RunOutOfOrder(RuntimeError):
@@ -90,9 +94,60 @@ def run_days(
         _WarehouseLoad(lake, run, options).execute()
 
 
+def fill_lake(
+    spark: SparkSession,
+    root: str,
+    dates: Iterable[date],
+    extracts: DataFrame,
+    pages: DataFrame,
+    options: LoadOptions = CLASSIC,
+) -> None:
+    """Run only the ``LAKE_STAGES`` of some dates. They touch no shared table, so they need not wait their turn."""
+    lake = Lake(spark, root)
+    ledgers = (RunLedger(lake, day) for day in sorted(set(dates)))
+    runs = [_Run(ledger, LAKE_STAGES) for ledger in ledgers if not ledger.is_closed]
+    _fill_lake(lake, runs, extracts, pages, options)
+
+
+def reload_day(
+    spark: SparkSession,
+    root: str,
+    run_date: date,
+    extracts: DataFrame,
+    pages: DataFrame | None = None,
+    options: LoadOptions = CLASSIC,
+) -> None:
+    """Load a date again from a corrected extract, and redo the later dates from what they have landed.
+
+    Without ``pages``, the date keeps its landed prices. One release puts the gold tables back as they stood
+    before the date and reopens the runs; corrections published since, such as takeovers, go with that. From
+    then on this is an ordinary catch-up, and if it fails, ``run_days`` or another reload finishes it.
+    """
+    lake = Lake(spark, root)
+    warehouse, attempt = lake.warehouse(), f"reload-{uuid4().hex[:12]}"
+    ledgers = list(takewhile(lambda ledger: ledger.run_date >= run_date, RunLedger.newest_first(lake)))
+    if not ledgers or ledgers[-1].run_date != run_date:
+        raise RunOutOfOrder(f"{run_date} has never been loaded.")
+    redone = [ledger for ledger in ledgers if ledger.run_date == run_date or ledger.outcome != _ABANDONED]
+    if (reached := gold.merged_through(warehouse)) > redone[0].run_date:
+        raise RunOutOfOrder(f"{reached} was merged without a finished run, so it could not be redone.")
+
+    for ledger in ledgers:
+        reopened = RunLedger(lake, ledger.run_date, attempt)
+        if ledger not in redone:
+            reopened.close(_ABANDONED)
+        elif ledger.run_date > run_date:
+            _carry_over(ledger, reopened, LAKE_STAGES)
+        elif pages is None:
+            _carry_over(ledger, reopened, ("land_prices", "type_prices"))
+    marks = {attempt_mark(ledger.run_date): attempt for ledger in ledgers}
+    gold.rewind(warehouse, run_date - timedelta(days=1), **marks)
+    run_days(spark, root, [ledger.run_date for ledger in redone], extracts, pages, options)
+
+
 def abandon_day(spark: SparkSession, root: str, run_date: date) -> None:
     """Give up a run that cannot be finished, so that later dates may start."""
-    RunLedger(Lake(spark, root), run_date).close("abandoned")
+    RunLedger(Lake(spark, root), run_date).close(_ABANDONED)
 
 
 def check_order(lake: Lake, run_date: date) -> None:
@@ -122,19 +177,30 @@ class _Run:
         log.info("%s: %s finished", self.ledger.run_date, stage)
 
 
+def _carry_over(ledger: RunLedger, reopened: RunLedger, stages: Sequence[str]) -> None:
+    for stage in stages:
+        if not ledger.has(stage):
+            raise RunOutOfOrder(f"The run of {ledger.run_date} has not got past {stage}; finish or abandon it first.")
+        reopened.record(stage, ledger.result(stage))
+
+
 def _fill_lake(lake: Lake, runs: Sequence[_Run], extracts: DataFrame, pages: DataFrame, options: LoadOptions) -> None:
     """The stages that write dated folders. No date depends on another here, so each stage runs once."""
     loaded_at = utc_now()
 
-    def stage(name: str, work: Callable[[list[date]], None]) -> None:
+    def stage(name: str, work: Callable[[list[date]], Mapping[date, Any] | None]) -> None:
         if pending := [run for run in runs if run.needs(name)]:
-            work([run.ledger.run_date for run in pending])
+            results = work([run.ledger.run_date for run in pending]) or {}
             for run in pending:
-                run.finish(name)
+                run.finish(name, result=results.get(run.ledger.run_date))
 
     def wells() -> None:
         stage("land_wells", lambda dates: landing.land_wells(lake, extracts, dates))
         stage("split_wells", lambda dates: refining.split_wells(lake, dates, loaded_at, options))
+        if unchecked := {run.ledger.run_date: run.ledger for run in runs if run.needs("check_layers")}:
+            unrouted = {day: ledger.result("split_wells") for day, ledger in unchecked.items()}
+            for day, counts in refining.count_layers(lake, unrouted).items():
+                unchecked[day].note(LAYER_COUNTS, asdict(counts))
 
     def prices() -> None:
         stage("land_prices", lambda dates: landing.land_prices(lake, pages, dates))
@@ -151,9 +217,12 @@ class _WarehouseLoad:
         self.day = run.ledger.run_date
         self.warehouse = lake.warehouse()
         self.batch = run.ledger.open()
+        # A stream, or a try that failed after publishing, may have merged the date into some tables already.
+        self.tables = [table for table in star.GOLD_TABLES if gold.merged_through(self.warehouse, table) < self.day]
 
     def execute(self) -> None:
-        if gold.merged_through(self.warehouse) < self.day:
+        self._stage("check_layers", self._check_layers)
+        if self.tables:
             run_together(self.lake.spark, self._load_wells, self._load_prices)
             self._stage("publish", self._publish, entry=self._on_release("publish"))
         self._stage("archive", lambda: archive.archive_release(self.lake, self.warehouse, self.day, self.options))
@@ -173,6 +242,9 @@ class _WarehouseLoad:
             lambda: self._merge(star.FACT_OIL_PRICE, self.lake.staging_prices),
         )
 
+    def _check_layers(self) -> None:
+        refining.check_balance({self.day: refining.LayerCounts(**self.run.ledger.last_note(LAYER_COUNTS))})
+
     def _check_prices(self) -> None:
         staged = self.lake.staging_prices.read().withColumn("run_date", F.lit(self.day))
         staging.set_aside_invalid_prices(self.lake, staged, [self.day], self.options)
@@ -182,14 +254,15 @@ class _WarehouseLoad:
             return asdict(gold.prepare_merge(self.warehouse, table, source.read(), self.batch, self.options))
 
         name = f"merge_{table.name}"
-        self._stage(name, prepare, entry=self._on_release(name))
+        if table in self.tables:
+            self._stage(name, prepare, entry=self._on_release(name))
 
     def _publish(self) -> int:
         states = {
             table: TableState.from_json(self.run.ledger.result(self._on_release(f"merge_{table.name}")))
-            for table in star.GOLD_TABLES
+            for table in self.tables
         }
-        self.warehouse = gold.publish_run(self.warehouse, states, self.day)
+        self.warehouse = gold.publish_run(self.warehouse, states, self.day, self.options)
         return self.warehouse.release
 
     def _on_release(self, stage: str) -> str:

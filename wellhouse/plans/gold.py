@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from wellhouse import schemas, star
 from wellhouse.batch import Batch
 from wellhouse.cleansing.prices import valid_prices
 from wellhouse.concurrency import run_each, run_together
-from wellhouse.functions.text import has_text
+from wellhouse.functions.text import compared_as, fold_code, has_text
 from wellhouse.operators import merge
 from wellhouse.operators.calendar import on_run_dates
 from wellhouse.operators.constraints import ConstraintViolation, raise_if_broken, unique
@@ -20,12 +21,15 @@ from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import union_all
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.scratch import materialize
+from wellhouse.storage import files
 from wellhouse.storage.folders import Folder
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table, TableState, Warehouse
 
-# The mark of a release that names the latest run date merged so far.
+# The mark of a release that names the latest run date merged into any table. Each table has its own too.
 MERGED_THROUGH = "merged_through"
+# The mark of a release whose latest load ignored case, so that reports can compare as it did.
+IGNORES_CASE = "ignores_case"
 # The columns of staged wells that some gold table stores.
 MERGED_WELL_COLUMNS = tuple(
     dict.fromkeys(schemas.WELL_ATTRIBUTES.names + schemas.SNAPSHOT_ATTRIBUTES.names + schemas.WELL_TYPE.names)
@@ -35,19 +39,51 @@ MERGED_WELL_COLUMNS = tuple(
 def create_tables(lake: Lake) -> Warehouse:
     """Create both staging tables and the six gold tables, empty, in place of any that exist."""
     run_together(lake.spark, lake.staging_wells.clear, lake.staging_prices.clear)
-    return lake.warehouse().publish(dict.fromkeys(star.GOLD_TABLES, TableState()), **{MERGED_THROUGH: None})
+    return lake.warehouse().publish(dict.fromkeys(star.GOLD_TABLES, TableState()), **_no_marks(star.GOLD_TABLES))
 
 
-def import_tables(lake: Lake, stored: Mapping[Table, DataFrame]) -> Warehouse:
-    """Publish copies of tables that were kept elsewhere, keys and all, for later loads to build on."""
+def import_tables(
+    lake: Lake, stored: Mapping[Table, DataFrame], as_of: date | None = None, options: LoadOptions = CLASSIC
+) -> Warehouse:
+    """Publish copies of tables that were kept elsewhere, keys and all, for later loads to build on.
+
+    ``as_of`` names the last run that they include, if that is known, and ``options`` how it was loaded.
+    """
     warehouse = lake.warehouse()
-    states = run_each(lake.spark, lambda table: _import_table(lake, warehouse, table, stored[table]), stored)
-    return warehouse.publish(dict(zip(stored, states)), **{MERGED_THROUGH: None})
+    written = run_each(lake.spark, lambda table: _import_table(lake, warehouse, table, stored[table]), stored)
+    states = dict(zip(stored, written))
+    return publish_run(warehouse, states, as_of, options) if as_of else warehouse.publish(states, **_no_marks(stored))
+
+
+def merged_through(warehouse: Warehouse, table: Table | None = None) -> date:
+    """The latest run date merged into the table, or into any; the earliest date there is if none has been."""
+    return date.fromisoformat(warehouse.marks.get(_mark_of(table), date.min.isoformat()))
+
 
+def ignores_case(warehouse: Warehouse) -> bool:
+    """Whether the release was loaded without regard to case and trailing spaces."""
+    return IGNORES_CASE in warehouse.marks
 
-def merged_through(warehouse: Warehouse) -> date:
-    """The latest run date that the release includes; the earliest date there is if it includes none."""
-    return date.fromisoformat(warehouse.marks.get(MERGED_THROUGH, date.min.isoformat()))
+
+def release_through(warehouse: Warehouse, run_date: date) -> Warehouse:
+    """The latest release up to this one that includes no run after the date."""
+    while merged_through(warehouse) > run_date:
+        warehouse = Warehouse.open(warehouse.spark, warehouse.root, warehouse.release - 1)
+    return warehouse
+
+
+def rewind(warehouse: Warehouse, run_date: date, **marks: str) -> Warehouse:
+    """Publish the gold tables again as the runs up to a date left them. No row is copied, and no key reused."""
+    earlier = release_through(warehouse, run_date)
+    for folder in earlier.folders():
+        if not files.exists(warehouse.spark, f"{warehouse.root}/{folder}"):
+            raise FileNotFoundError(f"Release {earlier.release} cannot be restored: {folder} has been deleted.")
+    states = {
+        table: TableState(earlier.state(table).parts, max(each.state(table).last_key for each in (earlier, warehouse)))
+        for table in star.GOLD_TABLES
+    }
+    restored = {name: earlier.marks.get(name) for name in _no_marks(star.GOLD_TABLES)}
+    return warehouse.publish(states, **restored, **marks)
 
 
 def staged_for_gold(wells: DataFrame, prices: DataFrame) -> dict[Table, DataFrame]:
@@ -74,22 +110,26 @@ def prepare_merge(
     warehouse: Warehouse, table: Table, staged: DataFrame, batch: Batch, options: LoadOptions = CLASSIC
 ) -> TableState:
     """Merge staged rows into one table, and write and check the result without publishing it."""
-    current = warehouse.read_current(table)
-    if options.ignore_case:
-        current, staged = (merge.ignore_case(rows, table.schema.names) for rows in (current, staged))
-    rows = _MERGES[table](current, staged, batch, options)
     before = TableState() if table.keys_restart else warehouse.state(table)
-    state = warehouse.prepare(table, rows, keep=before.history, merged=True)
+    touched = before.current
+    if table is star.FACT_OIL_PRICE:
+        # The buckets and the calendar bound this list.
+        staged_parts = valid_prices(staged).agg(F.collect_set(table.partition())).first()[0]
+        touched = tuple(part for part in touched if part.partition in {None, *staged_parts})
+    rows = _MERGES[table](warehouse.read_current(table, replace(before, parts=touched)), staged, batch, options)
+    state = warehouse.prepare(table, rows, keep=[part for part in before.parts if part not in touched], merged=True)
     raise_if_broken(table.name, {"stored rows stay, once each": abs(state.rows - state.inserted_rows - before.rows)})
     if table is star.DIM_WELL and options.strict_history:
-        written = warehouse.read_current(table, state)
-        _check_one_current_row(merge.ignore_case(written, ["well_id"]) if options.ignore_case else written, staged)
+        _check_one_current_row(warehouse.read_current(table, state), staged, options)
     return state
 
 
-def publish_run(warehouse: Warehouse, states: Mapping[Table, TableState], run_date: date) -> Warehouse:
-    """Publish a run's tables together with the mark that it has been merged."""
-    return warehouse.publish(states, **{MERGED_THROUGH: max(run_date, merged_through(warehouse)).isoformat()})
+def publish_run(
+    warehouse: Warehouse, states: Mapping[Table, TableState], run_date: date, options: LoadOptions = CLASSIC
+) -> Warehouse:
+    """Publish a run's tables together with the marks that it has been merged into them."""
+    marks = {_mark_of(table): max(run_date, merged_through(warehouse, table)).isoformat() for table in (None, *states)}
+    return warehouse.publish(states, **marks, **{IGNORES_CASE: "true" if options.ignore_case else None})
 
 
 def merge_run(
@@ -99,7 +139,7 @@ def merge_run(
     states = run_each(
         warehouse.spark, lambda table: prepare_merge(warehouse, table, staged[table], batch, options), staged
     )
-    return publish_run(warehouse, dict(zip(staged, states)), batch.run_date)
+    return publish_run(warehouse, dict(zip(staged, states)), batch.run_date, options)
 
 
 def merge_runs(
@@ -112,31 +152,59 @@ def merge_runs(
     return warehouse
 
 
+def _mark_of(table: Table | None) -> str:
+    return f"{MERGED_THROUGH}.{table.name}" if table else MERGED_THROUGH
+
+
+def _no_marks(tables: Iterable[Table]) -> dict[str, None]:
+    return dict.fromkeys([IGNORES_CASE, *map(_mark_of, (None, *tables))])
+
+
+def _as_compared(
+    current: DataFrame, staged: DataFrame, names: Sequence[str], options: LoadOptions
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Both sides, and the columns to compare them by. Folded ones are added beside the spelled ones."""
+    if not options.ignore_case:
+        return current, staged, names
+    folded = {f"folded_{name}": fold_code(name) for name in names}
+    return current.withColumns(folded), staged.withColumns(folded), list(folded)
+
+
 def _merge_operators(current: DataFrame, wells: DataFrame, batch: Batch, options: LoadOptions) -> DataFrame:
-    links = wells.filter(has_text("operator_code")).select(*schemas.OPERATOR_LINK.names).distinct()
+    codes = schemas.OPERATOR_LINK.names
+    links = wells.filter(has_text("operator_code")).select(*codes).distinct()
+    if options.ignore_case:
+        links = merge.smallest_spellings(links, codes)
+    if "well_id" in wells.columns:
+        # The merge reads the links twice, and they are far fewer than the wells behind them.
+        links = materialize(links, "operator-links")
+    current, links, (operator, licensee) = _as_compared(current, links, codes, options)
     if options.strict_history:
-        return merge.version_memberships(current, links, batch, key="operator_code", member="licensee_code")
+        return merge.version_memberships(current, links, batch, key=operator, member=licensee)
     return merge.version_on_any_difference(
-        current, links, batch, key="operator_code", tracked=["licensee_code"], null_never_matches=True
+        current, links, batch, key=operator, tracked=[licensee], null_never_matches=True
     )
 
 
 def _merge_wells(current: DataFrame, wells: DataFrame, batch: Batch, options: LoadOptions) -> DataFrame:
-    attributes, tracked = schemas.WELL_ATTRIBUTES.names, schemas.TRACKED_WELL_COLUMNS
+    wells = wells.select(*(["row_id"] if options.strict_history else []), *schemas.WELL_ATTRIBUTES.names)
+    current, wells, (key, *tracked) = _as_compared(current, wells, ["well_id", *schemas.TRACKED_WELL_COLUMNS], options)
     if options.strict_history:
-        numbered = wells.select("row_id", *attributes)
         return merge.version_latest_state(
-            current, numbered, batch, key="well_id", tracked=tracked, surrogate_key="well_sk", order="row_id"
+            current, wells, batch, key=key, tracked=tracked, surrogate_key="well_sk", order="row_id"
         )
-    return merge.version_on_any_difference(current, wells.select(*attributes), batch, key="well_id", tracked=tracked)
+    return merge.version_on_any_difference(current, wells, batch, key=key, tracked=tracked)
 
 
-def _merge_licence_statuses(current: DataFrame, wells: DataFrame, batch: Batch, _: LoadOptions) -> DataFrame:
-    return merge.insert_missing(current, wells.dropna(subset=["licence_status"]), batch, on=["licence_status"])
+def _merge_licence_statuses(current: DataFrame, wells: DataFrame, batch: Batch, options: LoadOptions) -> DataFrame:
+    statuses = wells.dropna(subset=["licence_status"])
+    return merge.insert_missing(current, statuses, batch, on=["licence_status"], ignore_case=options.ignore_case)
 
 
-def _merge_well_types(current: DataFrame, wells: DataFrame, batch: Batch, _: LoadOptions) -> DataFrame:
-    return merge.insert_missing(current, wells, batch, on=schemas.WELL_TYPE.names, null_is_empty=True)
+def _merge_well_types(current: DataFrame, wells: DataFrame, batch: Batch, options: LoadOptions) -> DataFrame:
+    return merge.insert_missing(
+        current, wells, batch, on=schemas.WELL_TYPE.names, null_is_empty=True, ignore_case=options.ignore_case
+    )
 
 
 def _merge_prices(current: DataFrame, records: DataFrame, batch: Batch, _: LoadOptions) -> DataFrame:
@@ -159,9 +227,9 @@ _MERGES: dict[Table, Callable[[DataFrame, DataFrame, Batch, LoadOptions], DataFr
 }
 
 
-def _check_one_current_row(current: DataFrame, staged: DataFrame) -> None:
+def _check_one_current_row(current: DataFrame, staged: DataFrame, options: LoadOptions) -> None:
     both = union_all([current.select("well_id", "well_sk"), staged.select("well_id")])
-    wells = both.groupBy("well_id").agg(
+    wells = both.groupBy(compared_as("well_id", options.ignore_case)).agg(
         F.bool_or(F.isnull("well_sk")).alias("is_staged"), F.count("well_sk").alias("current_rows")
     )
     broken = wells.filter(F.col("is_staged") & (F.col("current_rows") != 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime
+from itertools import count
 from typing import Any
 
 from wellhouse.batch import Batch, utc_now
@@ -13,20 +15,34 @@ _OPENED = "opened"
 _CLOSED = "closed"
 
 
+def attempt_mark(run_date: date) -> str:
+    """The mark by which a release names the ledger of a date that is loaded again."""
+    return f"attempt.{run_date}"
+
+
 class RunLedger:
-    """One small file per finished stage under ``runs/<run date>``. Entries are never changed."""
+    """One small file per finished stage under ``runs/<run date>``. Entries are never changed.
+
+    A reload gives the date a new ledger, in a subfolder named for its ``attempt``. By default the ledger
+    is the one that the latest release names, so tables and ledgers switch together.
+    """
 
-    def __init__(self, lake: Lake, run_date: date) -> None:
+    def __init__(self, lake: Lake, run_date: date, attempt: str | None = None) -> None:
         self.run_date = run_date
         self._spark = lake.spark
-        self._folder = lake.path(f"runs/{run_date}")
+        attempt = attempt or lake.warehouse().marks.get(attempt_mark(run_date))
+        self._folder = lake.path(f"runs/{run_date}/{attempt}" if attempt else f"runs/{run_date}")
+
+    @classmethod
+    def newest_first(cls, lake: Lake) -> Iterator[RunLedger]:
+        """The ledgers of all runs that have recorded anything."""
+        names = reversed(files.list_names(lake.spark, lake.path("runs")))
+        return (cls(lake, date.fromisoformat(name)) for name in names)
 
     @classmethod
     def latest(cls, lake: Lake) -> RunLedger | None:
         """The ledger of the latest run that has been opened."""
-        names = reversed(files.list_names(lake.spark, lake.path("runs")))
-        ledgers = (cls(lake, date.fromisoformat(name)) for name in names)
-        return next((ledger for ledger in ledgers if ledger.has(_OPENED)), None)
+        return next((ledger for ledger in cls.newest_first(lake) if ledger.has(_OPENED)), None)
 
     def open(self) -> Batch:
         """Let the run take over the staging tables, or take it up again; it keeps its first load time."""
@@ -35,7 +51,7 @@ class RunLedger:
         return Batch(self.run_date, datetime.fromisoformat(self.result(_OPENED)))
 
     def close(self, outcome: str) -> None:
-        """End the run for good, unless it has ended already."""
+        """End the run, unless it has ended already."""
         if not self.is_closed:
             self.record(_CLOSED, outcome)
 
@@ -44,6 +60,11 @@ class RunLedger:
         """Whether the run has finished or been given up."""
         return self.has(_CLOSED)
 
+    @property
+    def outcome(self) -> str | None:
+        """How the run ended; None if it has not."""
+        return self.result(_CLOSED)
+
     def has(self, entry: str) -> bool:
         """Whether the entry has been recorded."""
         return files.exists(self._spark, self._path(entry))
@@ -53,8 +74,19 @@ class RunLedger:
         files.create_json(self._spark, self._path(entry), {"at": utc_now().isoformat(), "result": result})
 
     def result(self, entry: str) -> Any:
-        """What was recorded with the entry."""
-        return files.read_json(self._spark, self._path(entry))["result"]
+        """What was recorded with the entry; None if there is no such entry."""
+        return files.read_json(self._spark, self._path(entry))["result"] if self.has(entry) else None
+
+    def note(self, topic: str, finding: Any) -> None:
+        """Record something that may be found anew by each try."""
+        self.record(f"{topic}.{self._notes(topic) + 1}", finding)
+
+    def last_note(self, topic: str) -> Any:
+        """The latest finding on a topic; None if there is none."""
+        return self.result(f"{topic}.{self._notes(topic)}")
+
+    def _notes(self, topic: str) -> int:
+        return next(number for number in count() if not self.has(f"{topic}.{number + 1}"))
 
     def _path(self, entry: str) -> str:
         return f"{self._folder}/{entry}.json"

@@ -2,43 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wellhouse.cleansing.prices import lake_prices
 from wellhouse.cleansing.wells import clean_wells, rejected_wells
 from wellhouse.concurrency import run_together
-from wellhouse.operators.constraints import raise_if_broken
+from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.operators.totals import union_all
+from wellhouse.operators.validation import UNDECIDED
 from wellhouse.options import CLASSIC, LoadOptions
 from wellhouse.storage.folders import in_large_files
 from wellhouse.storage.lake import Lake
 
 
-def split_wells(lake: Lake, dates: Sequence[date], loaded_at: datetime, options: LoadOptions = CLASSIC) -> None:
-    """Write the dates' clean bronze rows to silver and their rejects to quarantine.
+class RowsLost(ConstraintViolation):
+    """A run's silver and quarantine folders do not account for its bronze rows."""
 
-    Each side scans just the columns it needs and shuffles nothing, which is cheaper than caching bronze.
+
+@dataclass(frozen=True)
+class LayerCounts:
+    """The rows in a run's well folders, and those that stay in bronze alone because no rule can judge them."""
+
+    bronze_rows: int
+    silver_rows: int
+    quarantine_rows: int
+    unrouted_rows: int
+
+    @property
+    def missing_rows(self) -> int:
+        """The bronze rows that are unaccounted for; negative if the other layers hold too many."""
+        return self.bronze_rows - self.silver_rows - self.quarantine_rows - self.unrouted_rows
+
+
+def split_wells(
+    lake: Lake, dates: Sequence[date], loaded_at: datetime, options: LoadOptions = CLASSIC
+) -> dict[date, int]:
+    """Write the dates' clean bronze rows to silver and their rejects to quarantine; returns how many went nowhere.
+
+    Each side scans just the columns it needs, which is cheaper than caching bronze.
     """
-    bronze = lake.bronze_wells.read(dates)
-    rejects = in_large_files(rejected_wells(bronze, loaded_at, options.quarantine_unrouted))
+    bronze, unrouted = lake.bronze_wells.read(dates), Observation()
+    is_left_out = (F.col("reject_reason") == UNDECIDED) & F.lit(not options.quarantine_unrouted)
+    by_date = F.array(*(F.count_if(is_left_out & (F.col("run_date") == day)) for day in dates)).alias("rows")
+    rejects = in_large_files(rejected_wells(bronze, loaded_at, with_unrouted=True)).observe(unrouted, by_date)
     run_together(
         lake.spark,
         lambda: lake.silver_wells.replace(clean_wells(bronze, loaded_at, options.blank_date), dates),
-        lambda: lake.well_rejects.replace(rejects, dates),
+        lambda: lake.well_rejects.replace(rejects.filter(~is_left_out), dates),
+    )
+    return dict(zip(dates, unrouted.get["rows"])) if dates else {}
+
+
+def count_layers(lake: Lake, unrouted: Mapping[date, int]) -> dict[date, LayerCounts]:
+    """Count what the folders of these dates hold now. Parquet footers answer that, so no row is read."""
+    layers = (lake.bronze_wells, lake.silver_wells, lake.well_rejects)
+    rows = union_all(
+        layer.read(list(unrouted)).select("run_date", F.lit(layer.path).alias("layer")) for layer in layers
     )
-    if options.quarantine_unrouted:
-        check_balance(lake, dates)
+    held = {(day, path): size for day, path, size in rows.groupBy("run_date", "layer").count().collect()}
+    return {day: LayerCounts(*(held.get((day, layer.path), 0) for layer in layers), unrouted[day]) for day in unrouted}
 
 
-def check_balance(lake: Lake, dates: Sequence[date]) -> None:
-    """Raise ``ConstraintViolation`` unless each date's silver and quarantine rows add up to its bronze rows."""
-    layers = ((lake.bronze_wells, 1), (lake.silver_wells, -1), (lake.well_rejects, -1))
-    entries = union_all(layer.read(dates).select("run_date", F.lit(sign).alias("sign")) for layer, sign in layers)
-    gaps = entries.groupBy("run_date").agg(F.abs(F.sum("sign")).alias("gap"))
-    raise_if_broken("bronze/well", {"bronze = silver + quarantine": gaps.agg(F.sum("gap")).first()[0]})
+def check_balance(counts: Mapping[date, LayerCounts]) -> None:
+    """Raise ``RowsLost`` unless each date's bronze rows are all accounted for."""
+    rule = "bronze = silver + quarantine + unrouted"
+    if gaps := {f"{rule} on {day}": abs(layers.missing_rows) for day, layers in counts.items() if layers.missing_rows}:
+        raise RowsLost("bronze/well", gaps)
 
 
 def type_prices(lake: Lake, dates: Sequence[date], loaded_at: datetime) -> None:

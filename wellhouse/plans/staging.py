@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wellhouse import schemas
-from wellhouse.cleansing.prices import invalid_prices, newest_records
+from wellhouse.cleansing.prices import greatest_periods, invalid_prices, last_fetched
 from wellhouse.operators.constraints import enforce, raise_if_broken, within_widths
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.options import CLASSIC, LoadOptions
@@ -27,9 +27,17 @@ def stage_wells(lake: Lake, run_date: date, options: LoadOptions = CLASSIC) -> N
     lake.staging_wells.replace(wells.withColumn("ingestion_date", F.lit(None)))
 
 
-def stage_prices(lake: Lake, run_date: date, options: LoadOptions = CLASSIC) -> None:
-    """Replace the price staging table with the date's newest bronze records, free of page overlaps."""
-    lake.staging_prices.replace(newest_records(lake.bronze_prices.read([run_date]), options.newest_prices))
+def stage_prices(lake: Lake, run_date: date, options: LoadOptions = CLASSIC) -> dict[str, int]:
+    """Replace the price staging table with the date's newest bronze records, free of page overlaps.
+
+    Returns the ``staged_prices``, and the ``prices_left_out`` for being too old; both are counted on the way.
+    """
+    return _pass_newest_prices(lake, run_date, options, lake.staging_prices.replace)
+
+
+def count_prices(lake: Lake, run_date: date, options: LoadOptions = CLASSIC) -> dict[str, int]:
+    """What ``stage_prices`` would return, without touching the staging table."""
+    return _pass_newest_prices(lake, run_date, options, lambda rows: rows.write.save(format="noop", mode="append"))
 
 
 def set_aside_invalid_prices(
@@ -39,3 +47,14 @@ def set_aside_invalid_prices(
     lake.price_rejects.replace(in_large_files(invalid_prices(staged)), dates)
     if options.fail_on_invalid_prices:
         raise_if_broken("staging/oil_price", {"valid date and price": lake.price_rejects.read(dates).count()})
+
+
+def _pass_newest_prices(
+    lake: Lake, run_date: date, options: LoadOptions, sink: Callable[[DataFrame], None]
+) -> dict[str, int]:
+    offered, staged, rows = Observation(), Observation(), F.count("*").alias("rows")
+    records = last_fetched(lake.bronze_prices.read([run_date])).observe(offered, rows)
+    sink(greatest_periods(records, options.newest_prices).observe(staged, rows))
+    kept = staged.get["rows"]
+    # Spark drops an empty stage from the plan, and its count with it.
+    return {"staged_prices": kept, "prices_left_out": offered.get["rows"] - kept if kept else 0}

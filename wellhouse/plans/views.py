@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wellhouse import star
 from wellhouse.marts.market import market_trend
+from wellhouse.plans.gold import ignores_case
 from wellhouse.sources.registry_database import qualified_name
 from wellhouse.storage.lake import MARKET_VIEW, Lake
 from wellhouse.storage.warehouse import Warehouse
@@ -21,6 +22,7 @@ def market_view(warehouse: Warehouse) -> DataFrame:
         warehouse.read(star.FACT_WELL_SNAPSHOT),
         warehouse.read(star.FACT_OIL_PRICE),
         warehouse.read_current(star.DIM_OPERATOR),
+        ignore_case=ignores_case(warehouse),
     )
 
 

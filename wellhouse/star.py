@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wellhouse import schemas
 from wellhouse.storage.warehouse import Table
 
+# Part of the stored layout: a lakehouse must be imported anew if this changes.
+PRICE_BUCKETS = 16
+
+
+def price_partition() -> Column:
+    """The bucket of a price's series and its year. A load brings recent years, or all years of few series."""
+    return F.concat_ws("_", F.pmod(F.xxhash64("series_code"), F.lit(PRICE_BUCKETS)), F.year("price_date"))
+
+
 DIM_OPERATOR = Table(
     "dim_operator",
     schemas.DIM_OPERATOR,
@@ -37,6 +49,7 @@ FACT_OIL_PRICE = Table(
     surrogate_key="oil_price_sk",
     natural_key=("series_code", "price_date"),
     not_null=("series_code", "price_date", "oil_price_usd"),
+    partition=price_partition,
 )
 FACT_WELL_SNAPSHOT = Table(
     "fact_well_snapshot",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wellhouse import schemas
 from wellhouse.operators.calendar import on_run_dates
@@ -20,6 +22,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """A few rows from control files as a frame. They travel inside the plan, so executors run no Python."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows, default=str)), ArrayType(schema))))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name, in its order and with its types."""
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))

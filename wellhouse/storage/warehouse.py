@@ -8,17 +8,18 @@ change: a reader keeps a consistent view however long it runs, and a failed load
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellhouse import schemas
+from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import enforce, not_null, raise_if_broken, unique
 from wellhouse.operators.keys import fill_surrogate_keys
 from wellhouse.operators.merge import CHANGE, INSERTED, UPDATED
@@ -42,7 +43,8 @@ class Table:
     """A warehouse table and the constraints that every release of it meets.
 
     A ``versioned`` table keeps its expired rows apart from the current ones. One whose ``keys_restart``
-    is replaced by every load, and numbered anew.
+    is replaced by every load, and numbered anew. One with a ``partition`` has a folder for each value of
+    that expression, so that a load can leave most of them alone.
     """
 
     name: str
@@ -52,6 +54,7 @@ class Table:
     not_null: tuple[str, ...] = ()
     versioned: bool = False
     keys_restart: bool = False
+    partition: Callable[[], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,7 @@ class Part:
     folder: str
     rows: int
     is_history: bool = False
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
@@ -145,15 +149,23 @@ class Warehouse:
         """
         last_key = 0 if table.keys_restart else self.state(table).last_key
         unique_keys = [table.natural_key] if table.natural_key else []
+        if table.partition:
+            rows = rows.withColumn("part", table.partition()).hint("rebalance", "part")
         if table.surrogate_key:
             rows = fill_surrogate_keys(rows, table.surrogate_key, after=last_key)
             unique_keys += [] if merged else [(table.surrogate_key,)]
         folder = f"{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
         found = _write_and_count(table, rows, f"{self.root}/{folder}")
+        checks = unique(*unique_keys) if found[INSERTED] or found[UPDATED] or not merged else {}
         parts = [Part(folder, found["rows"])]
-        if unique_keys and (found[INSERTED] or found[UPDATED] or not merged):
-            written = self._read(_with_change(table), parts)
-            enforce(written.dropna(subset=[CHANGE]) if merged else written, table.name, unique(*unique_keys))
+        if checks or table.partition:
+            written = self._read(schemas.schema(_with_change(table), part=schemas.TEXT), parts)
+            _, sizes = run_together(
+                self.spark,
+                lambda: enforce(written.dropna(subset=[CHANGE]) if merged else written, table.name, checks),
+                lambda: written.groupBy("part").count().collect() if table.partition else [],
+            )
+            parts = [Part(f"{folder}/part={name}", size, partition=name) for name, size in sorted(sizes)] or parts
         if table.versioned:
             parts = [
                 Part(f"{folder}/part=current", found["rows"] - found["expired"]),
@@ -206,13 +218,19 @@ class Warehouse:
             )
         )
 
+    def folders(self) -> set[str]:
+        """The folders under the root, as loads wrote them, that hold this release's rows."""
+        return {part.folder.split("/part=")[0] for state in self.tables.values() for part in state.parts}
+
     def superseded_folders(self, earlier_releases: int = 0) -> list[str]:
         """The folders that may be deleted if only this release and ``earlier_releases`` before it are read.
 
         Older releases and failed loads wrote them. Folders of loads under way are never among them.
         """
         oldest = self.open(self.spark, self.root, max(self.release - earlier_releases, 0))
-        needed = {part.folder.split("/part=")[0] for state in oldest.tables.values() for part in state.parts}
+        # A reload brings back the folders of an earlier release, so any release may need old ones.
+        kept = (self.open(self.spark, self.root, release) for release in range(oldest.release, self.release + 1))
+        needed = {folder for release in kept for folder in release.folders()}
         return [
             f"{self.root}/{table}/{folder}"
             for table in oldest.tables
@@ -257,10 +275,12 @@ def _write_and_count(table: Table, rows: DataFrame, path: str) -> dict[str, int]
     if table.versioned:
         measures["expired"] = F.count_if(~F.col("is_current"))
         rows = rows.withColumn("part", F.when(F.col("is_current"), "current").otherwise("history"))
+    elif table.partition:
+        rows = rows.withColumn("part", table.partition())
 
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in {**checks, **measures}.items()))
-    observed.write.parquet(path, partitionBy="part" if table.versioned else None)
+    observed.write.parquet(path, partitionBy="part" if "part" in rows.columns else None)
     found = observation.get
     raise_if_broken(table.name, {name: found[name] for name in checks})
     return {name: found[name] for name in measures}
