@@ -8,13 +8,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_tables
 from tests.statements import check_against_sql
-from tests.support import raw_well, rows_of, write_file, write_tables
+from tests.support import DAY_1, frame, plan_of, raw_well, rows_of, settings, write_file, write_tables
 from wellhouse import schemas, star
 from wellhouse.sources.tables import TABLE_SCHEMAS
-from wellhouse.streaming import feeds, prices, queries, wells
+from wellhouse.storage.warehouse import Table
+from wellhouse.streaming import feeds, prices, queries, sinks, wells
 from wellhouse.streaming.feeds import Feed, Pace
 
 STREAMED_TABLES = {
@@ -36,14 +38,14 @@ def two_deliveries(name, rows):
     return shuffled[::2], shuffled[1::2]
 
 
-def crashing_after_the_sink(lake, name, stream, sink, *settings):
+def crashing_after_the_sink(lake, name, stream, sink, *options):
     """Start a query that dies when its sink has written a batch, before Spark has noted that."""
 
     def write_and_crash(rows, batch_id):
         sink(rows, batch_id)
         raise ConnectionError("lost after writing")
 
-    return feeds.start_query(lake, name, stream, write_and_crash, *settings)
+    return feeds.start_query(lake, name, stream, write_and_crash, *options)
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
@@ -84,3 +86,38 @@ def test_small_batches_are_settled_and_very_old_files_still_count(lake):
     os.utime(arrive(raw_well(4, "W2")), (0, 0))
     wells.start_latest_states(lake, feed).awaitTermination()
     assert rows_of(wells.LATEST_STATES.read(lake), "well_id", "row_id") == [("W1", 3), ("W2", 4)]
+
+
+def test_forty_tiny_batches_leave_a_large_settled_folder_untouched(spark, lake):
+    numbers = sinks.FoldedTable(Table("numbers", schemas.schema(id=schemas.LONG)), lambda rows: rows.distinct())
+    numbers.upsert(lake, spark.range(1000))
+    [settled] = numbers.store(lake).state(numbers.table).parts
+    for number in range(980, 1020):
+        numbers.upsert(lake, spark.range(number, number + 1, 1, 1))
+        parts = numbers.store(lake).state(numbers.table).parts
+        assert parts[0] == settled and len(parts) <= 8
+    assert rows_of(numbers.read(lake)) == [(number,) for number in range(1020)]
+
+
+def test_validation_reads_each_batch_once(spark, lake):
+    rows = [raw_well(1), raw_well(2, ""), raw_well(3)]
+    lake.bronze_wells.replace(frame(spark, schemas.WELL_EXTRACTS, rows))
+    query = wells.start_validation(lake, Feed.of_folders(lake.bronze_wells))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+
+
+def test_only_the_batch_s_range_of_keys_is_read_back(spark, lake, monkeypatch):
+    folders, plans = lake.dated("numbers", schemas.schema(row_id=schemas.LONG)), []
+
+    def append(batch_id, *row_ids):
+        rows = frame(spark, folders.dated_schema, [(row_id, DAY_1) for row_id in row_ids])
+        sinks.append_once(folders, rows, ["row_id"], sinks.extents(rows, "row_id"), batch_id)
+
+    append(0, 1, 7)
+    append(1, 7, 9)
+    assert rows_of(folders.read(), "row_id") == [(1,), (7,), (9,)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, _path: plans.append(plan_of(writer._df)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        append(2, 20, 30)
+    assert "GreaterThanOrEqual(row_id,20), LessThanOrEqual(row_id,30)" in plans[0]

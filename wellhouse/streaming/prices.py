@@ -11,13 +11,12 @@ from wellhouse import schemas, star
 from wellhouse.cleansing.prices import FETCH_ORDER, valid_prices
 from wellhouse.concurrency import run_together
 from wellhouse.marts.common import daily_prices
-from wellhouse.operators.calendar import run_dates
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.sources.price_pages import flatten_pages
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table
 from wellhouse.streaming.feeds import CATCH_UP, Feed, Pace, start_query
-from wellhouse.streaming.sinks import FoldedTable, append_once
+from wellhouse.streaming.sinks import FoldedTable, append_once, extents, read_once
 
 # Each price keeps the identity of the record it came from, so that an older record cannot replace it.
 # A price from before the stream has nulls there, which sort before any record.
@@ -51,16 +50,13 @@ def start_price_upsert(lake: Lake, feed: Feed, pace: Pace = CATCH_UP) -> Streami
         seed_prices(lake, lake.warehouse().read(star.FACT_OIL_PRICE))
 
     def upsert(pages: DataFrame, batch_id: int) -> None:
-        flat_pages = flatten_pages(pages).drop("series_description", "product_name", "units").persist()
-        try:
+        with read_once(flatten_pages(pages).drop("series_description", "product_name", "units")) as flat_pages:
             unreadable = flat_pages.filter("is_unreadable")
-            dates = run_dates(unreadable)
+            within = extents(unreadable, "page_id")
             run_together(
                 pages.sparkSession,
                 lambda: LIVE_PRICES.upsert(lake, valid_prices(flat_pages)),
-                lambda: append_once(lake.page_rejects, unreadable, ["page_id"], dates, batch_id),
+                lambda: append_once(lake.page_rejects, unreadable, ["page_id"], within, batch_id),
             )
-        finally:
-            flat_pages.unpersist()
 
     return start_query(lake, "price_upsert", feed.stream(pace), upsert, pace)

@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse import schemas
 from wellhouse.operators.ranking import drop_copies
+from wellhouse.operators.totals import union_all
 from wellhouse.storage.folders import DatedFolders, conform
 from wellhouse.storage.lake import Lake
-from wellhouse.storage.warehouse import Table, Warehouse
+from wellhouse.storage.warehouse import Table, TableState, Warehouse
 
 MICRO_BATCH = "micro_batch"
-# A folded table is rewritten when it has this many folders, at the latest.
-MAX_PENDING_FOLDERS = 16
+
+
+class Extent(NamedTuple):
+    """The least and greatest value of a micro-batch's leading key column on one run date."""
+
+    run_date: date
+    least: Any
+    greatest: Any
+
+
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for the length of a block, so that several writes do not each compute it."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def extents(rows: DataFrame, column: str) -> list[Extent]:
+    """The extent of a column on each run date that occurs."""
+    return [Extent(*row) for row in rows.groupBy("run_date").agg(F.min(column), F.max(column)).collect()]
 
 
 def append_once(
-    folders: DatedFolders, rows: DataFrame, key: Sequence[str], dates: Sequence[date], batch_id: int
+    folders: DatedFolders, rows: DataFrame, key: Sequence[str], within: Sequence[Extent], batch_id: int
 ) -> None:
-    """Append the rows whose key the folders do not hold yet for their run date, which is among ``dates``.
+    """Append the rows whose key the folders do not hold yet for their run date.
 
-    The folders are their own record of what has been seen, and only the key columns of the batch's
-    dates are read from them. So a repeat is recognised however late it comes, without state that grows
-    for ever. Each micro-batch has subfolders of its own, which it replaces if it is run again.
+    The folders are their own record of what has been seen. So a repeat is recognised however late it
+    comes, without state that grows for ever. Only keys ``within`` the batch's extents are read, and the
+    statistics of the files rule out most others unread. Each micro-batch has subfolders of its own, which
+    it replaces if it is run again.
     """
     key = [*key, "run_date"]
     fresh = drop_copies(conform(rows, folders.dated_schema), key)
-    if begun := [folders.on(day).path for day in set(dates) & set(folders.dates())]:
+    dates = folders.dates()
+    if begun := [extent for extent in within if extent.run_date in dates]:
         layout = schemas.schema(folders.dated_schema, **{MICRO_BATCH: schemas.LONG})
-        written = rows.sparkSession.read.schema(layout).option("basePath", folders.path).parquet(*begun)
+        reader = rows.sparkSession.read.schema(layout).option("basePath", folders.path)
+        written = union_all(
+            reader.parquet(folders.on(day).path).filter(F.col(key[0]).between(least, greatest))
+            for day, least, greatest in begun
+        )
         fresh = fresh.join(written.filter(F.col(MICRO_BATCH) < batch_id), key, "left_anti")
     writer = fresh.withColumn(MICRO_BATCH, F.lit(batch_id)).write.partitionBy("run_date", MICRO_BATCH)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folders.path)
@@ -44,8 +73,9 @@ class FoldedTable:
     """A table with one row per key, kept by a ``fold`` that ignores the order and repeats of its input.
 
     Rewriting the table for every micro-batch would cost its whole size each time. A batch is instead
-    published as one more folder, and readers fold what they find. Only when the pending rows have grown
-    as many as the settled ones is everything rewritten, so the cost per arriving row stays constant.
+    published as one more folder, and readers fold what they find. A folder is rewritten, together with all
+    newer ones, only when those hold as many rows as it does. So the number of folders, and of the times
+    that a row is rewritten, grows only with the logarithm of the table's size.
     """
 
     table: Table
@@ -59,11 +89,10 @@ class FoldedTable:
         """Fold rows into the table and publish it."""
         store = self.store(lake)
         parts = store.state(self.table).parts
-        pending = sum(part.rows for part in parts[1:])
-        rows = conform(rows, self.table.schema)
-        if pending and (pending >= parts[0].rows or len(parts) >= MAX_PENDING_FOLDERS):
-            rows, parts = store.read(self.table).unionByName(rows), ()
-        store.publish({self.table: store.prepare(self.table, self.fold(rows), keep=parts)})
+        outgrown = (at for at, part in enumerate(parts) if part.rows <= sum(newer.rows for newer in parts[at + 1 :]))
+        settled = next(outgrown, len(parts))
+        rows = store.read_current(self.table, TableState(parts[settled:])).unionByName(conform(rows, self.table.schema))
+        store.publish({self.table: store.prepare(self.table, self.fold(rows), keep=parts[:settled])})
 
     def read(self, lake: Lake) -> DataFrame:
         """One row per key, as last published."""

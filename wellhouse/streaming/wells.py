@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellhouse import schemas, star
-from wellhouse.batch import utc_now
-from wellhouse.cleansing.wells import clean_wells, judge_wells, rejected_wells
+from wellhouse.batch import Batch, utc_now
+from wellhouse.cleansing.wells import KEPT_COLUMNS, as_rejects, as_silver, clean_wells, judge_wells
 from wellhouse.concurrency import run_together
 from wellhouse.functions.text import has_text
 from wellhouse.marts.common import current_wells
@@ -23,7 +23,7 @@ from wellhouse.storage.folders import DatedFolders
 from wellhouse.storage.lake import Lake
 from wellhouse.storage.warehouse import Table
 from wellhouse.streaming.feeds import CATCH_UP, Feed, Pace, start_query
-from wellhouse.streaming.sinks import FoldedTable, append_once
+from wellhouse.streaming.sinks import FoldedTable, append_once, extents, read_once
 
 # An hour raises an alert if more than this percentage of its rows is not clean.
 ALERT_PERCENT = 2
@@ -72,16 +72,20 @@ HOURLY_QUALITY = FoldedTable(
 def start_validation(lake: Lake, feed: Feed, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Write each arriving row once: to silver if it is clean, otherwise to quarantine."""
 
-    def route(raw: DataFrame, batch_id: int) -> None:
-        dates, loaded_at = run_dates(raw), utc_now()
-        clean, rejects = clean_wells(raw, loaded_at), rejected_wells(raw, loaded_at, with_unrouted=True)
-        run_together(
-            raw.sparkSession,
-            lambda: append_once(lake.silver_wells, clean, ["row_id"], dates, batch_id),
-            lambda: append_once(lake.well_rejects, rejects, ["row_id"], dates, batch_id),
-        )
+    def route(arrivals: DataFrame, batch_id: int) -> None:
+        with read_once(arrivals) as judged:
+            within, loaded_at = extents(judged, "row_id"), utc_now()
+            clean = as_silver(judged.filter(F.isnull("reject_reason")), loaded_at)
+            rejects = as_rejects(judged.filter(F.isnotnull("reject_reason")), loaded_at)
+            run_together(
+                judged.sparkSession,
+                lambda: append_once(lake.silver_wells, clean, ["row_id"], within, batch_id),
+                lambda: append_once(lake.well_rejects, rejects, ["row_id"], within, batch_id),
+            )
 
-    return start_query(lake, "validation", feed.stream(pace), route, pace)
+    # Spark cannot prune columns inside a sink, so that is done before it.
+    stream = judge_wells(feed.stream(pace)).select("run_date", *KEPT_COLUMNS, "reject_reason")
+    return start_query(lake, "validation", stream, route, pace)
 
 
 def start_dimension_merge(
@@ -91,15 +95,18 @@ def start_dimension_merge(
 
     A date's files must appear together, as a bronze folder's do, and dates in ascending order. The stream
     only tells which dates have come; each is read in full, even if its files are spread over several
-    micro-batches. The release that publishes a date marks it as merged, so a date that is offered again
-    is skipped.
+    micro-batches. The release that publishes a date marks it as merged into these two tables, so it
+    is skipped if it is offered again, and the daily job merges it only into the other four.
     """
 
     def merge_new_dates(arrivals: DataFrame, _batch_id: int) -> None:
-        warehouse = lake.warehouse()
-        if dates := [day for day in run_dates(arrivals) if day > gold.merged_through(warehouse)]:
+        warehouse, tables = lake.warehouse(), (star.DIM_OPERATOR, star.DIM_WELL)
+        reached = {table: gold.merged_through(warehouse, table) for table in tables}
+        if dates := [day for day in run_dates(arrivals) if day > min(reached.values())]:
             wells = gold.stage_by_run(gold.well_attributes(clean_wells(on_run_dates(feed.read(), dates))))
-            gold.merge_runs(warehouse, dict.fromkeys((star.DIM_OPERATOR, star.DIM_WELL), wells), dates, options)
+            for day in dates:
+                staged = {table: on_run_dates(wells, [day]) for table in tables if reached[table] < day}
+                warehouse = gold.merge_run(warehouse, staged, Batch(day), options)
 
     arrivals = feed.stream(pace).select("run_date")
     return start_query(lake, "dimension_merge", arrivals, merge_new_dates, pace)
@@ -163,6 +170,8 @@ def start_transfer_alerts(
 
     def raise_alerts(seen: DataFrame, batch_id: int) -> None:
         moved = lookup(seen, operators, ["well_id"], "inner").filter(F.col("new_operator") != F.col("stored_operator"))
-        append_once(transfer_alerts(lake), moved, ["well_id", "new_operator"], run_dates(seen), batch_id)
+        with read_once(moved) as alerts:
+            key = ["well_id", "new_operator"]
+            append_once(transfer_alerts(lake), alerts, key, extents(alerts, "well_id"), batch_id)
 
     return start_query(lake, "transfer_alerts", sightings, raise_alerts, pace)
