@@ -17,6 +17,7 @@ from wellhouse.sql_text import load_sql
 NEW_KEYS = {
     "dim_operator_merge": star.DIM_OPERATOR,
     "dim_operator_merge_strict": star.DIM_OPERATOR,
+    "dim_operator_merge_caseless": star.DIM_OPERATOR,
     "dim_well_merge": star.DIM_WELL,
     "dim_well_merge_strict": star.DIM_WELL,
     "stream_gold_merge": star.DIM_WELL,

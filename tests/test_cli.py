@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import DAY_1, DAY_2, page, raw_well, rows_of
+from tests.support import DAY_1, DAY_2, page, raw_well, rows_of, write_tables
 from wellhouse import cli, schemas, star
 from wellhouse.catalog import all_queries
 from wellhouse.storage.lake import Lake
@@ -61,6 +61,34 @@ def test_reports_and_audits_run_on_what_the_daily_job_wrote(root, result_of):
     assert rows_of(result_of("query", root, "price_page_audit"), "is_complete") == [(True,)] * 2
 
 
+def test_a_query_takes_parameters(root, result_of):
+    history = result_of("query", root, "operator_history", "--set", "operator_codes=OP2,OTHER")
+    assert rows_of(history, "operator_code", "effective_from") == [("OP2", DAY_2)]
+    assert result_of("query", root, "deepest_wells", "--set", "count=1").count() == 1
+    for setting, reason in (("count=many", "invalid literal"), ("size=1", "It has: count")):
+        with pytest.raises(SystemExit, match=reason):
+            run("query", root, "deepest_wells", "--set", setting)
+
+
+def test_a_finished_date_changes_only_by_a_reload(root, result_of, tmp_path, capsys):
+    copy = shutil.copytree(root, tmp_path / "copy")
+    corrected = write_tables(tmp_path / "tables", well_extracts=[raw_well(1, "W1", DAY_2, operator_code="OP9")])
+    run("daily", copy, "--date", DAY_2, "--well-table", corrected, "--page-table", corrected)
+    assert "nothing was done" in capsys.readouterr().out
+
+    run("reload", copy, "--date", DAY_2, "--well-table", corrected)
+    assert rows_of(result_of("runs", copy), "bronze_rows", "is_published") == [(1, True), (3, True)]
+    assert rows_of(result_of("dashboard", copy), "top_operator", "avg_price_30d") == [("OP9", 71.0)]
+    assert rows_of(result_of("sql", copy, "SELECT wells FROM dashboard_registry_totals")) == [(1,)]
+
+
+def test_a_warehouse_is_restored_only_where_there_is_none(root, lake):
+    with pytest.raises(SystemExit, match="--into"):
+        run("restore", root)
+    run("restore", root, "--into", lake.root)
+    assert lake.warehouse().state(star.DIM_WELL).rows == 3
+
+
 def test_sql_reads_any_release_and_the_dated_folders(root, result_of):
     owner = "SELECT operator_code FROM gold_dim_well WHERE is_current AND well_id = 'W2'"
     assert rows_of(result_of("sql", root, owner)) == [("OP2",)]

@@ -9,11 +9,16 @@ import pytest
 
 from tests.support import DAY_1, DAY_2, DAY_3, frame, page, raw_well, rows_of
 from wellhouse import schemas, star
+from wellhouse.marts import queries as marts
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.options import LoadOptions
-from wellhouse.plans import daily, maintenance
+from wellhouse.plans import daily, dashboard, gold, maintenance, restore, run_reports, views
 from wellhouse.plans.ledger import RunLedger
-from wellhouse.storage.lake import MARKET_VIEW
+from wellhouse.plans.refining import RowsLost
+from wellhouse.storage.lake import MARKET_VIEW, Lake
+from wellhouse.storage.warehouse import Warehouse
+from wellhouse.streaming.feeds import Feed
+from wellhouse.streaming.wells import start_dimension_merge
 
 # The operator has two licensees, so every merge adds two versions, and a second merge of a date would show.
 WELLS = [
@@ -29,6 +34,27 @@ def run(lake, *dates, wells=WELLS, pages=PAGES, stop_after="archive", **options)
     daily.run_days(lake.spark, lake.root, dates, *sources, LoadOptions(**options), stop_after)
 
 
+def reload(lake, day, wells=WELLS):
+    daily.reload_day(lake.spark, lake.root, day, frame(lake.spark, schemas.WELL_EXTRACTS, wells))
+
+
+def contents(lake):
+    """The gold tables, archives and well folders, without the keys and times that differ from load to load."""
+    warehouse = lake.warehouse()
+    folders = [lake.bronze_wells, lake.silver_wells, lake.well_rejects, *lake.archives.values()]
+    tables = [*map(warehouse.read, star.GOLD_TABLES), *(each.read() for each in folders)]
+    times = [*schemas.LOAD_TIMES.names, "ingestion_date", "quarantine_date"]
+    return [rows_of(rows.drop(*times, *(table.surrogate_key for table in star.GOLD_TABLES))) for rows in tables]
+
+
+@pytest.fixture(scope="module")
+def plain_lake(spark, tmp_path_factory):
+    """Three days, loaded without incident."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("plain")))
+    run(lake, DAY_1, DAY_2, DAY_3)
+    return lake
+
+
 def operator_versions(lake):
     return lake.warehouse().read(star.DIM_OPERATOR).count()
 
@@ -116,3 +142,105 @@ def test_expired_versions_are_archived_only_on_request(lake):
     run(lake, DAY_3, archive_history=True)
     sizes = lake.archives["dim_operator"].read().groupBy("run_date").count()
     assert rows_of(sizes) == [(DAY_1, 2), (DAY_2, 2), (DAY_3, 6)]
+
+
+def test_a_date_that_the_stream_has_merged_still_reaches_all_other_tables(lake, plain_lake):
+    run(lake, DAY_1, DAY_2, stop_after="land_prices")
+    start_dimension_merge(lake, Feed.of_folders(lake.bronze_wells)).awaitTermination()
+    assert gold.merged_through(lake.warehouse(), star.DIM_WELL) == DAY_2
+    run(lake, DAY_2, DAY_3)
+    assert contents(lake) == contents(plain_lake)
+
+
+def test_a_reload_leaves_no_trace_of_the_bad_extract_and_earlier_dates_alone(lake, plain_lake):
+    bad = [raw_well(98, "W9", DAY_2, operator_code="BAD", licence_status="Bad"), raw_well(99, "", DAY_2)]
+    run(lake, DAY_1, DAY_2, DAY_3, wells=[*(row for row in WELLS if row["run_date"] != DAY_2), *bad])
+    before, first_files = lake.warehouse(), lake.archives["dim_well"].read([DAY_1]).inputFiles()
+
+    reload(lake, DAY_2, [row for row in WELLS if row["run_date"] == DAY_2])
+    after = lake.warehouse()
+    assert contents(lake) == contents(plain_lake)
+    assert lake.archives["dim_well"].read([DAY_1]).inputFiles() == first_files
+    old, new = (set(rows_of(each.read(star.DIM_OPERATOR), "operator_sk", "effective_from")) for each in (before, after))
+    assert {day for _, day in old & new} == {DAY_1} and min(new - old)[0] > max(old)[0]
+    in_use = {f"{after.root}/{folder}" for folder in after.folders()}
+    assert not in_use & set(after.superseded_folders(after.release - before.release))
+
+    run(lake, DAY_2, wells=bad)
+    assert lake.warehouse() == after
+
+
+def test_a_reload_that_fails_half_way_is_finished_by_the_daily_job(lake, plain_lake, monkeypatch):
+    run(lake, DAY_1, DAY_2, wells=WELLS[:2])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(daily.staging, "stage_wells", None)
+        reload(lake, DAY_2)
+    with pytest.raises(daily.RunOutOfOrder):
+        run(lake, DAY_3)
+    run(lake, DAY_2, DAY_3)
+    assert contents(lake) == contents(plain_lake)
+
+
+def test_a_date_that_was_never_loaded_cannot_be_reloaded(plain_lake):
+    with pytest.raises(daily.RunOutOfOrder, match="never"):
+        reload(plain_lake, date(2025, 1, 1))
+
+
+def test_a_run_whose_silver_folder_is_short_is_recorded_and_not_published(spark, lake):
+    wells = [*WELLS, raw_well(50, "", DAY_1), raw_well(51, "W3", DAY_1, well_total_depth=None)]
+    run(lake, DAY_1, DAY_2, wells=wells, stop_after="type_prices", newest_prices=1)
+    lake.silver_wells.on(DAY_2).replace(lake.silver_wells.read([DAY_1]).limit(1))
+    with pytest.raises(RowsLost, match=str(DAY_2)):
+        run(lake, DAY_2)
+    assert rows_of(run_reports.run_balances(lake, LoadOptions(newest_prices=1))) == [
+        (DAY_1, 4, 2, 1, 1, 0, 1, 0, True, 2),
+        (DAY_2, 2, 1, 0, 0, 1, 1, 1, False, 2),
+    ]
+    assert archived_views(lake) == [(DAY_1, Decimal(70), 2)]
+
+    reload(lake, DAY_2)
+    assert rows_of(run_reports.run_balances(lake))[-1] == (DAY_2, 2, 2, 0, 0, 0, 2, 0, True, 2)
+
+
+def test_archive_view_and_reports_ignore_case_as_the_load_did(spark, lake):
+    wells = [raw_well(1, "W1"), raw_well(2, "w1 ", DAY_2, operator_code="op1"), raw_well(3, "W2", DAY_2)]
+    run(lake, DAY_1, DAY_2, wells=wells, ignore_case=True)
+    expected = [(DAY_1, "OP1", 1), (DAY_2, "OP1", 2)]
+    for view in (lake.archives[MARKET_VIEW].read(), marts.market_trend(spark, lake.root)):
+        assert rows_of(view, "snapshot_date", "operator_code", "total_wells") == expected
+    assert rows_of(views.market_view(lake.warehouse()), "operator_code", "total_wells") == [("OP1", 2)]
+
+
+def test_a_warehouse_that_was_archived_from_its_first_day_is_restored_whole(lake, plain_lake):
+    restored, original = restore.restore_warehouse(plain_lake, lake), plain_lake.warehouse()
+    # The fact keeps a price's first description, but the restore takes its latest record whole.
+    unarchived = [*schemas.LOAD_TIMES.names, "oil_price_sk", "series_description", "added_on"]
+    for table in star.GOLD_TABLES:
+        assert rows_of(restored.read(table).drop(*unarchived)) == rows_of(original.read(table).drop(*unarchived))
+    assert restored.marks == original.marks
+
+
+def test_the_dashboard_switches_as_a_whole_and_keeps_one_headline_per_run(lake, plain_lake, monkeypatch):
+    first, last = (gold.release_through(plain_lake.warehouse(), day) for day in (DAY_1, DAY_3))
+    rejects, prepare = plain_lake.well_rejects.read(), Warehouse.prepare
+
+    def fail_on_the_last_table(store, table, rows):
+        return prepare(store, table, None if table is dashboard.HEADLINES else rows)
+
+    def shown_dates():
+        datasets = dashboard.published(lake)
+        return {rows_of(datasets[name], "snapshot_date")[0] for name in ("fluid_share", "market_trend")}
+
+    dashboard.refresh(lake, first, rejects)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.setattr(Warehouse, "prepare", fail_on_the_last_table)
+        dashboard.refresh(lake, last, rejects)
+    assert shown_dates() == {(DAY_1,)}
+
+    for _request in ("first", "repeated"):
+        headlines = dashboard.refresh(lake, last, rejects).read(dashboard.HEADLINES)
+    assert shown_dates() == {(DAY_3,)} and len(dashboard.published(lake)) == 12
+    assert rows_of(headlines) == [
+        (DAY_1, 2, 1, 1000.0, "OP1", 2, 1.0, 70.0, 1, 1.0, 0),
+        (DAY_3, 2, 1, 1000.0, "OP1", 2, 1.0, 71.5, 1, 1.0, 0),
+    ]

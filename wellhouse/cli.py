@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ from wellhouse.batch import Batch, utc_now
 from wellhouse.catalog import all_queries
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.options import CLASSIC, LoadOptions
-from wellhouse.plans import daily, gold, landing, maintenance, takeover, views
+from wellhouse.plans import daily, dashboard, gold, landing, maintenance, restore, run_reports, takeover, views
 from wellhouse.plans.ledger import RunLedger
 from wellhouse.quality.dimensions import row_count_report
 from wellhouse.session import build_session
@@ -69,9 +70,32 @@ def _init(args: argparse.Namespace) -> None:
 def _daily(args: argparse.Namespace) -> None:
     """Load one run date from the sources to the archives, or finish loading it."""
     lake = _lake(args)
-    options = LoadOptions(**{option.name: getattr(args, option.name) for option in fields(LoadOptions)})
+    ledger = RunLedger(lake, args.date)
+    if ledger.is_closed:
+        print(f"The run of {args.date} is {ledger.outcome}, so nothing was done. Use reload to load it again.")
+        return
     daily.check_order(lake, args.date)
-    daily.run_day(lake.spark, lake.root, args.date, _extracts(lake, args), _pages(lake, args), options, args.stop_after)
+    # Once a source has landed, it is not asked again.
+    extracts = lake.bronze_wells.read([args.date]) if ledger.has("land_wells") else _extracts(lake, args)
+    pages = lake.raw_pages.read([args.date]) if ledger.has("land_prices") else _pages(lake, args)
+    daily.run_day(lake.spark, lake.root, args.date, extracts, pages, _options(args), args.stop_after)
+
+
+def _reload(args: argparse.Namespace) -> None:
+    """Load a date again from a corrected extract, and redo all later dates."""
+    lake = _lake(args)
+    pages = _pages(lake, args) if args.page_files or args.page_table else None
+    daily.reload_day(lake.spark, lake.root, args.date, _extracts(lake, args), pages, _options(args))
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Rebuild the dashboard's datasets from the latest load, and show the headlines of all loads."""
+    lake = _lake(args)
+    warehouse = lake.warehouse()
+    if (run_date := gold.merged_through(warehouse)) not in lake.well_rejects.dates():
+        raise SystemExit("No daily run has been published yet.")
+    headlines = dashboard.refresh(lake, warehouse, lake.well_rejects.read([run_date])).read(dashboard.HEADLINES)
+    _deliver(headlines.orderBy("run_date", ascending=False), args)
 
 
 def _abandon(args: argparse.Namespace) -> None:
@@ -84,7 +108,9 @@ def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in bronze."""
     lake = _lake(args)
     feed = Feed.of_folders(lake.raw_pages if args.name == "prices" else lake.bronze_wells)
-    STREAMS[args.name](lake, feed, Pace(args.interval, args.max_files)).awaitTermination()
+    options = LoadOptions(strict_history=args.strict_history, ignore_case=args.ignore_case)
+    merging = {"options": options} if args.name == "dimension-merge" else {}
+    STREAMS[args.name](lake, feed, Pace(args.interval, args.max_files), **merging).awaitTermination()
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -98,14 +124,17 @@ def _query(args: argparse.Namespace) -> None:
     query, destination = all_queries()[args.name], {"root": args.into} if args.into else {}
     if args.into and "root" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} writes nothing to a lakehouse; use --output to keep its result.")
-    _deliver(query(build_session(), args.data, **destination), args)
+    parameters = dict(_parameter(query, setting) for setting in args.set)
+    _deliver(query(build_session(), args.data, **{**parameters, **destination}), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL on views of the gold tables, the dated folders and the tables that streams keep."""
+    """Run Spark SQL on views of the gold tables, the dated folders, the dashboard and the tables that streams keep."""
     lake = _lake(args)
     views.register_views(lake.warehouse(args.release))
     views.register_lake_views(lake)
+    for name, rows in dashboard.published(lake).items():
+        rows.createOrReplaceTempView(f"dashboard_{name}")
     for live in LIVE_TABLES:
         live.read(lake).createOrReplaceTempView(live.table.name)
     _deliver(lake.spark.sql(args.statement), args)
@@ -117,6 +146,11 @@ def _log(args: argparse.Namespace) -> None:
     _deliver(loads.orderBy(["release", "table_name"], ascending=[False, True]), args)
 
 
+def _runs(args: argparse.Namespace) -> None:
+    """Show how each run's rows divide over the layers, and whether it was published."""
+    _deliver(run_reports.run_balances(_lake(args)), args)
+
+
 def _counts(args: argparse.Namespace) -> None:
     """Count the staging tables and the published gold tables, to validate a load."""
     lake = _lake(args)
@@ -135,13 +169,24 @@ def _rollback(args: argparse.Namespace) -> None:
     maintenance.roll_back(_lake(args), VERSIONED_TABLES[args.table], args.date)
 
 
+def _restore(args: argparse.Namespace) -> None:
+    """Rebuild the gold tables from a lakehouse's archives, in it or in a new lakehouse."""
+    spark = build_session()
+    source, target = Lake(spark, args.root), Lake(spark, args.into or args.root)
+    if target.warehouse().release:
+        raise SystemExit(f"{target.root} holds a warehouse already; name a new folder with --into.")
+    if not source.gold_prices.dates():
+        raise SystemExit(f"{source.root} holds no archives.")
+    restore.restore_warehouse(source, target, LoadOptions(ignore_case=args.ignore_case))
+
+
 def _takeover(args: argparse.Namespace) -> None:
     """Give an operator's licensee a new code in the latest run, and merge the operators again."""
     lake = _lake(args)
     latest, link = RunLedger.latest(lake), takeover.Link(args.operator, args.licensee)
     if not latest or latest.run_date != gold.merged_through(lake.warehouse()):
         raise SystemExit("The staging table does not hold a published run.")
-    options = LoadOptions(strict_history=args.strict_history)
+    options = LoadOptions(strict_history=args.strict_history, ignore_case=gold.ignores_case(lake.warehouse()))
     takeover.rename_licensee(lake, link, args.new_code, Batch(latest.run_date), options)
 
 
@@ -162,10 +207,24 @@ def _lake(args: argparse.Namespace) -> Lake:
     return lake
 
 
+def _options(args: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(**{option.name: getattr(args, option.name) for option in fields(LoadOptions)})
+
+
+def _parameter(query: Callable[..., DataFrame], setting: str) -> tuple[str, Any]:
+    """Read ``name=value`` as the type of that parameter's default. Commas separate the items of a list."""
+    name, _, text = setting.partition("=")
+    defaults = {each.name: each.default for each in list(inspect.signature(query).parameters.values())[2:]}
+    if name not in defaults:
+        raise SystemExit(f"{query.__name__} has no parameter {name}. It has: {', '.join(defaults) or 'none'}.")
+    readers = {int: int, date: date.fromisoformat, tuple: lambda items: items.split(",")}
+    try:
+        return name, readers.get(type(defaults[name]), str)(text)
+    except ValueError as error:
+        raise SystemExit(f"{name}: {error}") from error
+
+
 def _extracts(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """The run's registry rows. Once they have landed, the source is not asked again."""
-    if RunLedger(lake, args.date).has("land_wells"):
-        return lake.bronze_wells.read([args.date])
     if args.well_table:
         return read_table(lake.spark, args.well_table, "well_extracts")
     if args.registry_files:
@@ -180,12 +239,11 @@ def _extracts(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _pages(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """The run's price pages, which are kept as they came so that they can be audited later."""
-    if not RunLedger(lake, args.date).has("land_prices"):
-        if args.page_files:
-            pages = read_page_files(lake.spark, args.page_files, args.date)
-        else:
-            pages = read_table(lake.spark, args.page_table, "price_pages")
-        lake.raw_pages.replace(pages, [args.date])
+    if args.page_files:
+        pages = read_page_files(lake.spark, args.page_files, args.date)
+    else:
+        pages = read_table(lake.spark, args.page_table, "price_pages")
+    lake.raw_pages.replace(pages, [args.date])
     return lake.raw_pages.read([args.date])
 
 
@@ -217,24 +275,34 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_init, root).add_argument("--stored", help="a folder with the dimensions and the price fact")
-    _add_daily_arguments(command(_daily, root, database))
+    load, reload = command(_daily, root, database), command(_reload, root, database)
+    load.add_argument("--date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
+    load.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1], metavar="STAGE")
+    _add_load_arguments(load, needs_pages=True)
+    reload.add_argument("--date", type=date.fromisoformat, required=True)
+    _add_load_arguments(reload, needs_pages=False)
+    command(_dashboard, root, result)
     command(_abandon, root).add_argument("date", type=date.fromisoformat)
 
     stream = command(_stream, root)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     stream.add_argument("--max-files", type=int, default=Pace.max_files_per_batch, help="the most files in one batch")
+    for option in ("--strict-history", "--ignore-case"):
+        stream.add_argument(option, action="store_true", help="for dimension-merge, as for the daily job")
 
     command(_list)
     query = command(_query, result)
     query.add_argument("data", help="a lakehouse's folder, or a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--into", help="the lakehouse that a job, stream or model writes to; default: a scratch one")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
     sql = command(_sql, root, result)
     sql.add_argument("statement")
     sql.add_argument("--release", type=int, help="read the gold tables as of this release")
     command(_log, root, result)
+    command(_runs, root, result)
     command(_counts, root, result)
 
     export = command(_export, root, database)
@@ -245,6 +313,10 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("table", choices=VERSIONED_TABLES)
     rollback.add_argument("date", type=date.fromisoformat)
 
+    rebuild = command(_restore, root)
+    rebuild.add_argument("--into", help="a new lakehouse's folder, if this one still has a warehouse")
+    rebuild.add_argument("--ignore-case", action="store_true", help="the archives were loaded with this option")
+
     renaming = command(_takeover, root)
     for code in ("operator", "licensee", "new_code"):
         renaming.add_argument(code)
@@ -254,20 +326,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_daily_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
-    parser.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1], metavar="STAGE")
-
+def _add_load_arguments(parser: argparse.ArgumentParser, needs_pages: bool) -> None:
     wells = parser.add_mutually_exclusive_group(required=True)
     wells.add_argument("--registry-files", help="the registry as tab-separated text files")
     wells.add_argument("--jdbc-url", help="the registry's database")
     wells.add_argument("--well-table", help="a folder that holds well_extracts.parquet")
     parser.add_argument("--schema", default=RegistryDatabase.schema)
     parser.add_argument("--table", default=RegistryDatabase.table)
-    parser.add_argument("--split-column", help="a numeric or date column by which to read the table in parallel")
+    parser.add_argument("--split-column", help="the column by which to read the table in parallel; default: the first")
     parser.add_argument("--slice", action="append", default=[], help="instead, one SQL condition per connection")
 
-    prices = parser.add_mutually_exclusive_group(required=True)
+    prices = parser.add_mutually_exclusive_group(required=needs_pages)
     prices.add_argument("--page-files", help="a folder of pages saved as <series>/<offset>.json")
     prices.add_argument("--page-table", help="a folder that holds price_pages.parquet")
 

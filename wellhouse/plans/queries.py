@@ -19,12 +19,25 @@ from wellhouse.cleansing.prices import newest_records
 from wellhouse.cleansing.wells import clean_wells, rejected_wells
 from wellhouse.concurrency import run_together
 from wellhouse.functions.casts import parse_amount
+from wellhouse.marts.operators import operator_footprints
 from wellhouse.operators.calendar import latest_date, run_dates
 from wellhouse.operators.merge import CHANGE, UPDATED
 from wellhouse.operators.totals import count_rows, union_all
 from wellhouse.operators.validation import UNDECIDED
-from wellhouse.options import CLASSIC, STRICT, LoadOptions
-from wellhouse.plans import archive, daily, gold, landing, maintenance, refining, staging, takeover, views
+from wellhouse.options import CASELESS, CLASSIC, STRICT, LoadOptions
+from wellhouse.plans import (
+    archive,
+    daily,
+    dashboard,
+    gold,
+    landing,
+    maintenance,
+    refining,
+    restore,
+    staging,
+    takeover,
+    views,
+)
 from wellhouse.sources.price_pages import page_records
 from wellhouse.sources.tables import read_stored, read_table, read_tables
 from wellhouse.storage.folders import in_large_files
@@ -126,6 +139,14 @@ def dim_operator_merge_strict(spark: SparkSession, data_dir: str, root: str | No
     return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, gold.operator_links, STRICT)
 
 
+def dim_operator_merge_caseless(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every run into the operator history, ignoring case and trailing spaces; returns all versions.
+
+    Stored rows keep their spelling, and a new row takes the smallest that its run has for the pair.
+    """
+    return _merge_each_run(spark, data_dir, root, star.DIM_OPERATOR, gold.operator_links, CASELESS)
+
+
 def dim_well_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge every run into the well history by the classic rules; returns all versions."""
     return _merge_each_run(spark, data_dir, root, star.DIM_WELL, gold.well_attributes, CLASSIC)
@@ -196,19 +217,30 @@ def gold_merge_all(spark: SparkSession, data_dir: str, root: str | None = None)
     lake = Lake.at(spark, root)
     extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
     dates = run_dates(extracts, pages)
-    imported, wells, prices = run_together(
-        spark,
-        lambda: _import_stored(lake, data_dir),
-        lambda: gold.stage_by_run(clean_wells(extracts).select("run_date", *gold.MERGED_WELL_COLUMNS)),
-        lambda: _prices_of_all_runs(lake, pages, dates),
-    )
-    loads = gold.merge_runs(imported, gold.staged_for_gold(wells, prices), dates).load_log()
+    imported, staged = _import_and_stage(lake, data_dir, extracts, pages, dates)
+    loads = gold.merge_runs(imported, staged, dates).load_log()
     return loads.filter(F.col("release") > imported.release).select(
         F.col("marks")[gold.MERGED_THROUGH].cast("date").alias("run_date"),
         *("table_name", "inserted_rows", "updated_rows", "total_rows"),
     )
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every run and rebuild the dashboard's datasets after each; returns every run's headline figures."""
+    lake = Lake.at(spark, root)
+    extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
+    dates = run_dates(extracts, pages)
+    (warehouse, staged), _ = run_together(
+        spark,
+        lambda: _import_and_stage(lake, data_dir, extracts, pages, dates),
+        lambda: lake.well_rejects.replace(in_large_files(rejected_wells(extracts)), dates),
+    )
+    for day in dates:
+        warehouse = gold.merge_runs(warehouse, staged, [day])
+        dashboard.refresh(lake, warehouse, lake.well_rejects.read([day]))
+    return dashboard.store(lake).read(dashboard.HEADLINES)
+
+
 def gold_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the stored gold tables under the latest snapshot date; returns each archive's size.
 
@@ -228,10 +260,24 @@ def gold_archive(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the daily job for every run date, from the stored tables; returns the archived market views."""
-    lake = _lake_with_stored_tables(spark, data_dir, root)
-    extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
-    daily.run_days(spark, lake.root, run_dates(extracts, pages), extracts, pages)
-    return lake.archives[MARKET_VIEW].read().drop("run_date")
+    return _run_all_days(spark, data_dir, root).archives[MARKET_VIEW].read().drop("run_date")
+
+
+def caseless_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily job ignoring case and trailing spaces; returns the market views with each operator's counts.
+
+    The licensees and well versions of an operator are counted as they stood after each view's run.
+    """
+    lake = _run_all_days(spark, data_dir, root, CASELESS)
+    archived, latest = lake.archives[MARKET_VIEW], lake.warehouse()
+
+    def footprints(day: date) -> DataFrame:
+        release = gold.release_through(latest, day)
+        counts = operator_footprints(release.read_current(star.DIM_OPERATOR), release.read(star.DIM_WELL), True)
+        return counts.withColumn("snapshot_date", F.lit(day))
+
+    counts = union_all(map(footprints, archived.dates() or [date.max]))
+    return archived.read().drop("run_date").join(counts, ["snapshot_date", "operator_code"], "left")
 
 
 def daily_run_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -292,6 +338,16 @@ def dim_well_rollback(
     return restored.withColumn("was_reopened", F.col(CHANGE).eqNullSafe(UPDATED)).drop(CHANGE)
 
 
+def gold_restore_from_lake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A recovery drill: run the daily job, rebuild the warehouse from its archives, and count what is lost.
+
+    The rebuilt tables go to a lakehouse of their own, ``restored`` under the root.
+    """
+    lake = _run_all_days(spark, data_dir, root)
+    restored = restore.restore_warehouse(lake, Lake(spark, lake.path("restored")))
+    return restore.compare_restored(restored, lake.warehouse())
+
+
 def dim_operator_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Join the operator dimension's needless versions into unbroken periods; returns the periods."""
     periods = maintenance.compact_operators(read_table(spark, data_dir, "dim_operator"))
@@ -317,7 +373,8 @@ def _content(warehouse: Warehouse, table: Table) -> DataFrame:
 def _split_extracts(spark: SparkSession, data_dir: str, root: str | None, options: LoadOptions = CLASSIC) -> Lake:
     lake = Lake.at(spark, root)
     landing.land_wells(lake, read_table(spark, data_dir, "well_extracts"))
-    refining.split_wells(lake, lake.bronze_wells.dates(), utc_now(), options)
+    if unrouted := refining.split_wells(lake, lake.bronze_wells.dates(), utc_now(), options):
+        refining.check_balance(refining.count_layers(lake, unrouted))
     return lake
 
 
@@ -347,6 +404,25 @@ def _import_stored(lake: Lake, data_dir: str, tables: Sequence[Table] = star.ACC
     return gold.import_tables(lake, read_stored(lake.spark, data_dir, tables))
 
 
+def _import_and_stage(
+    lake: Lake, data_dir: str, extracts: DataFrame, pages: DataFrame, dates: Sequence[date]
+) -> tuple[Warehouse, dict[Table, DataFrame]]:
+    imported, wells, prices = run_together(
+        lake.spark,
+        lambda: _import_stored(lake, data_dir),
+        lambda: gold.stage_by_run(clean_wells(extracts).select("run_date", *gold.MERGED_WELL_COLUMNS)),
+        lambda: _prices_of_all_runs(lake, pages, dates),
+    )
+    return imported, gold.staged_for_gold(wells, prices)
+
+
+def _run_all_days(spark: SparkSession, data_dir: str, root: str | None, options: LoadOptions = CLASSIC) -> Lake:
+    lake = _lake_with_stored_tables(spark, data_dir, root)
+    extracts, pages = read_tables(spark, data_dir, "well_extracts", "price_pages")
+    daily.run_days(spark, lake.root, run_dates(extracts, pages), extracts, pages, options)
+    return lake
+
+
 def _lake_with_stored_tables(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
     lake = Lake.at(spark, root)
     if not lake.warehouse().tables:
