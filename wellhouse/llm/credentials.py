@@ -125,7 +125,8 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
     A column ``n_chars`` follows the new text. Rows without findings, null texts among them, are unchanged.
     """
     rows = docs.select(whole_row(docs).alias("document"), "text")
-    rows = map_texts(rows, partial(_redact_block, reach=reach, placeholder=placeholder), "redacted string", ["document"])
+    redact = partial(_redact_block, reach=reach, placeholder=placeholder)
+    rows = map_texts(rows, redact, "redacted string", ["document"])
     changed = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))

@@ -90,8 +90,8 @@ def _build_filters(batches: Batches, shards: int) -> Iterator[Columns]:
         shard_of = arrays.mix(fingerprints) % np.uint64(shards)
         order = np.argsort(shard_of)
         starts = arrays.run_offsets(shard_of[order])[:-1]
-        parts = np.split(fingerprints[order], starts[1:])
-        yield {"shard": shard_of[order[starts]], "filter": [CountingQuotientFilter.of(part).to_bytes() for part in parts]}
+        filters = map(CountingQuotientFilter.of, np.split(fingerprints[order], starts[1:]))
+        yield {"shard": shard_of[order[starts]], "filter": [part.to_bytes() for part in filters]}
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

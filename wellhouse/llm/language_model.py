@@ -170,7 +170,8 @@ class BloomLanguageModel:
         )
         schema = StructType([*rows.schema.fields[:-2], StructField("score", DoubleType())])
         blocks = rows.groupBy("block").cogroup(answers.groupBy("asker"))
-        return blocks.applyInArrow(lambda texts, told: _score_answered(texts, told, scorer), schema).toDF(*carry, "score")
+        scores = blocks.applyInArrow(lambda texts, told: _score_answered(texts, told, scorer), schema)
+        return scores.toDF(*carry, "score")
 
 
 def _parts_for(docs: DataFrame, part_bytes: int) -> int:

@@ -41,9 +41,12 @@ def remove_repeated_line_runs(
 
 
 def repeated_line_runs(
-    docs: DataFrame, min_lines: int = MIN_RUN_LINES, min_chars: int = MIN_RUN_CHARS, block_suffixes: int = BLOCK_SUFFIXES
+    docs: DataFrame,
+    min_lines: int = MIN_RUN_LINES,
+    min_chars: int = MIN_RUN_CHARS,
+    block_suffixes: int = BLOCK_SUFFIXES,
 ) -> DataFrame:
-    """The maximal runs (``KEY``, ``start``, ``end``) of enough lines and characters that also begin at an earlier place.
+    """The maximal runs (``KEY``, ``start``, ``end``) of enough lines and characters that also begin earlier.
 
     Lines end at line feeds, and are compared and measured without the white space around them. Earlier
     means in a smaller id, or further up in the same text, where the two runs may overlap.

@@ -43,7 +43,9 @@ def fingerprint_documents(
     return map_texts(docs, partial(_fingerprints, shingle_words=shingle_words), "fingerprint long", carry)
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints are linked if at most ``max_distance`` bits differ, and ``component_id`` is the smallest id
@@ -53,7 +55,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns unchanged."""
     grouped = _with_first_of_component(docs, shingle_words, max_distance)
     staying = grouped.filter(corpus_order("text_hash") == F.col("first")).select(F.struct(*KEY).alias("key"))
@@ -66,8 +70,8 @@ def _with_first_of_component(docs: DataFrame, shingle_words: int, max_distance:
     distinct = prints.groupBy("fingerprint").agg(F.min(corpus_order("text_hash")).alias("first"))
     distinct = checkpoint(distinct, "distinct-fingerprints")
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    labelled = lookup(distinct, components, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
-    labelled = checkpoint(labelled, "components")
+    labelled = lookup(distinct, components, ["fingerprint"])
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     return lookup(prints, lookup(labelled.drop("first"), firsts, ["component"]), ["fingerprint"])
 

@@ -9,7 +9,6 @@ from typing import Any
 from weakref import WeakSet
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +30,9 @@ Batches = Iterator[pa.RecordBatch]
 _contexts_with_package: WeakSet = WeakSet()
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """Turn each partition's Arrow batches into rows of the schema, given as columns by name."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -72,7 +73,9 @@ def map_texts(
     return result.toDF(*carried, *added.names)
 
 
-def map_buckets(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, chunk_rows: int) -> DataFrame:
+def map_buckets(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, chunk_rows: int
+) -> DataFrame:
     """Bring the rows of each ``bucket`` together, and compute on chunks of whole buckets.
 
     A chunk has ``chunk_rows`` rows plus one bucket at most. The caller must have bounded the buckets.
