@@ -107,15 +107,17 @@ def sentences(text):
     return re.findall(rf"(?=.)\s*+.*?(?:{ending})", text or "", re.DOTALL | re.ASCII)
 
 
-def later_span_sentences(rows, span, min_chars):
+def later_span_sentences(rows, span, min_chars, long_chars):
     """For each distinct row, the positions of the sentences in spans that have occurred before."""
     seen, found = set(), {}
     for row in in_corpus_order(rows):
-        found[row] = set()
-        for at, run in enumerate(ngrams([" ".join(words(sentence)) for sentence in sentences(row[1])], span)):
-            joined = " ".join(run)
-            found[row].update(range(at, at + span) if joined in seen and len(joined) >= min_chars else ())
-            seen.add(joined)
+        own, found[row] = [" ".join(words(sentence)) for sentence in sentences(row[1])], set()
+        for start in range(len(own)):
+            for end in range(start + 1, min(start + span, len(own)) + 1):
+                joined = " ".join(own[start:end])
+                if len(joined) >= (min_chars if end - start == span else long_chars):
+                    found[row].update(range(start, end) if joined in seen else ())
+                    seen.add(joined)
     return found
 
 

@@ -11,12 +11,12 @@ from tests.support import rows_of
 from wellhouse.llm.sentence_dedup import remove_repeated_spans
 
 
-def assert_cut_as_by_brute_force(docs, rows, span=3, min_chars=50):
-    later, expected = brute_force.later_span_sentences(rows, span, min_chars), []
+def assert_cut_as_by_brute_force(docs, rows, span=3, min_chars=50, long_chars=120):
+    later, expected = brute_force.later_span_sentences(rows, span, min_chars, long_chars), []
     for doc_id, text in rows:
         *counts, left = brute_force.cut(brute_force.sentences(text), later[doc_id, text or ""])
         expected.append((doc_id, *counts, "".join(left)))
-    assert_same_bag(collected(remove_repeated_spans(docs, span, min_chars)), expected)
+    assert_same_bag(collected(remove_repeated_spans(docs, span, min_chars, long_chars)), expected)
 
 
 def test_exactly_the_sentences_of_later_spans_go(corpus):
@@ -26,7 +26,7 @@ def test_exactly_the_sentences_of_later_spans_go(corpus):
 def test_jumbled_marks_and_spaces(spark):
     chance, pieces = random.Random(5), [*"ab.!?\"') \n\t。", ". ", ".\n", "\u00a0"]
     rows = [(number, "".join(chance.choices(pieces, k=chance.randrange(40)))) for number in range(1500)]
-    assert_cut_as_by_brute_force(documents(spark, rows), rows, span=2, min_chars=4)
+    assert_cut_as_by_brute_force(documents(spark, rows), rows, span=2, min_chars=4, long_chars=5)
 
 
 def test_the_first_place_stays_and_shorter_repeats_are_let_be(spark):
@@ -36,6 +36,12 @@ def test_the_first_place_stays_and_shorter_repeats_are_let_be(spark):
     assert [text for _, text in rows_of(result, "doc_id", "text")] == [texts[0], "Before. After.", *texts[2:]]
 
 
+def test_one_long_sentence_is_a_span_by_itself(spark):
+    sentence = "It goes on " + "and on " * 20 + "to its end. "
+    result = remove_repeated_spans(documents(spark, [(1, f"One. {sentence}Two."), (2, f"Three. {sentence}Four.")]))
+    assert rows_of(result, "doc_id", "text")[1] == (2, "Three. Four.")
+
+
 def test_a_sentence_of_a_million_dots_is_one_sentence(spark):
     result = remove_repeated_spans(documents(spark, [(1, "a." * 500_000)]))
     assert rows_of(result, "n_sentences", "n_removed") == [(1, 0)]

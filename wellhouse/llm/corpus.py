@@ -10,6 +10,7 @@ from wellhouse.sources.tables import table_path
 # Names a document even if its id is null or shared. Rows that agree in both are repeats of one row.
 KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id long, text_hash long"
+WIDE_HASH = ["hash", "second_hash"]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with one space for each run of ASCII white space. Lone spaces, by far the most, are not touched."""
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
+
+
+def wide_hash(name: str) -> list[Column]:
+    """The ``WIDE_HASH`` of a column. Its 128 bits keep apart the trillions of lines or sentences that 64 would not."""
+    return [F.xxhash64(name), F.xxhash64(F.lit(1), name)]
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Only the ``KEY`` and the ``text`` of each document."""
     return docs.select(*key_columns(), text_or_empty().alias("text"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellhouse.llm import arrays
-from wellhouse.llm.corpus import corpus_order, text_or_empty, whole_row
+from wellhouse.llm.corpus import corpus_order, single_spaced, text_or_empty, whole_row
 from wellhouse.llm.quotient_filter import CountingQuotientFilter
 from wellhouse.llm.steps import checkpoint, shuffle_partitions
 from wellhouse.llm.tasks import Batches, Columns, map_batches
@@ -26,8 +26,6 @@ from wellhouse.operators.joins import lookup
 MAX_BROADCAST_FINGERPRINTS = 1 << 20
 # A task closes its filters and begins new ones after this many rows.
 FILTER_ROWS = 1 << 22
-# Runs of white space other than a lone space, which need not be replaced by itself.
-_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -76,7 +74,7 @@ def repeated_fingerprints(fingerprints: DataFrame, shards: int | None = None) ->
 
 def _route(docs: DataFrame, fingerprint_bits: int, *carried: Column) -> DataFrame:
     """Add the ``normalised`` text, and ``is_suspect`` if another row has its fingerprint."""
-    normalised = F.regexp_replace(text_or_empty(), _IRREGULAR_SPACE, " ").alias("normalised")
+    normalised = single_spaced(text_or_empty()).alias("normalised")
     fingerprint = F.shiftleft(F.xxhash64("normalised"), 64 - fingerprint_bits)
     texts = docs.select("doc_id", normalised, *carried).withColumn("fingerprint", fingerprint)
     repeated = checkpoint(repeated_fingerprints(texts.select("fingerprint")), "repeated-fingerprints")

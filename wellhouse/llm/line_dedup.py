@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellhouse.llm.corpus import KEY, corpus_order, keyed
+from wellhouse.llm.corpus import KEY, WIDE_HASH, corpus_order, keyed, wide_hash
 from wellhouse.llm.lcp_intervals import BLOCK_SUFFIXES, longest_earlier_matches
 from wellhouse.llm.prefix_doubling import SUFFIX, common_prefixes, rank_suffixes, suffix_array
 from wellhouse.llm.ranges import attach_ranges, remaining_items, removed_count
@@ -19,7 +19,6 @@ from wellhouse.operators.joins import lookup
 
 MIN_RUN_LINES = 1
 MIN_RUN_CHARS = 50
-_LINE_HASH = ["hash", "second_hash"]
 
 
 def remove_repeated_line_runs(
@@ -79,14 +78,14 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     """The lines in stretches of repeated lines that could hold a run, as symbols for ``rank_suffixes``."""
     line = F.btrim("line", F.lit(" \t\v\f\r"))
     lines = keyed(docs).select(*KEY, F.posexplode(_lines()).alias("position", "line")).withColumn("line", line)
-    lines = lines.select(*SUFFIX, F.length("line"), F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-    lines = checkpoint(lines.toDF(*SUFFIX, "chars", *_LINE_HASH), "lines")
-    repeated = lines.groupBy(*_LINE_HASH).count().filter(F.col("count") > 1).orderBy(*_LINE_HASH)
-    line_ids = checkpoint(repeated.select(*_LINE_HASH, F.monotonically_increasing_id().alias("rank")), "line-ids")
+    lines = lines.select(*SUFFIX, F.length("line"), *wide_hash("line"))
+    lines = checkpoint(lines.toDF(*SUFFIX, "chars", *WIDE_HASH), "lines")
+    repeated = lines.groupBy(*WIDE_HASH).count().filter(F.col("count") > 1).orderBy(*WIDE_HASH)
+    line_ids = checkpoint(repeated.select(*WIDE_HASH, F.monotonically_increasing_id().alias("rank")), "line-ids")
 
     in_text, in_stretch = Window.partitionBy(*KEY).orderBy("position"), Window.partitionBy(*KEY, "stretch")
     return (
-        lines.join(line_ids, _LINE_HASH)
+        lines.join(line_ids, WIDE_HASH)
         .select(*SUFFIX, "chars", "rank")
         .distinct()
         .withColumn("stretch", F.col("position") - F.row_number().over(in_text))

@@ -10,37 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellhouse.llm.corpus import KEY, corpus_order, keyed
+from wellhouse.llm.corpus import KEY, WIDE_HASH, corpus_order, keyed, single_spaced, wide_hash
 from wellhouse.llm.ranges import attach_ranges, bind, remaining_items, removed_count
 from wellhouse.llm.steps import checkpoint
 from wellhouse.operators.joins import lookup
 
 SPAN_SENTENCES = 3
 MIN_SPAN_CHARS = 50
+LONG_SPAN_CHARS = 120
 # A sentence runs to a full stop or the like before white space, or to the end of its line, and takes the
 # white space after it along. So the sentences of a text, put together, are that text.
 SENTENCE = r"""(?=[\s\S])\s*+(?:[^.!?\n。！？]++|[.!?](?!["'”’»)\]]{0,3}\s))*+(?:[.!?]["'”’»)\]]{0,3}|[。！？])?\s*+"""
-_HASH = ["hash", "second_hash"]
 
 
 def remove_repeated_spans(
-    docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_span_chars: int = MIN_SPAN_CHARS
+    docs: DataFrame,
+    span_sentences: int = SPAN_SENTENCES,
+    min_span_chars: int = MIN_SPAN_CHARS,
+    long_span_chars: int = LONG_SPAN_CHARS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_sentences``, ``n_removed``, the ``removed`` ranges and the ``text`` left.
 
     Spans are equal if their sentences are, with each run of white space read as one space. Spans of fewer
-    than ``min_span_chars`` characters recur by chance and are let be. The first place is that in the smallest
-    id, and then the earliest; a text can repeat itself. A null or empty text has no sentences and comes
-    back empty. Rows that are equal in id and text are one document, and each gets its result.
+    than ``min_span_chars`` characters recur by chance and are let be. Fewer sentences make a span too once
+    they reach ``long_span_chars``, so that a passage of one or two long sentences is not missed.
+
+    The first place is that in the smallest id, and then the earliest; a text can repeat itself. A null or
+    empty text has no sentences and comes back empty. Rows that are equal in id and text are one document,
+    and each gets its result.
     """
-    places = checkpoint(_span_places(docs, span_sentences, min_span_chars), "sentence-spans")
+    places = checkpoint(_span_places(docs, span_sentences, min_span_chars, long_span_chars), "sentence-spans")
     # Counting one column of longs first keeps the many spans that occur once out of the costlier steps.
-    repeated_hashes = places.groupBy("hash").count().filter(F.col("count") > 1).select("hash")
-    repeated = checkpoint(places.join(checkpoint(repeated_hashes, "span-hashes"), "hash", "left_semi"), "repeated-spans")
+    hashes = checkpoint(places.groupBy("hash").count().filter(F.col("count") > 1).select("hash"), "span-hashes")
+    repeated = checkpoint(places.join(hashes, "hash", "left_semi"), "repeated-spans")
     place = corpus_order("text_hash", "start")
-    firsts = repeated.groupBy(*_HASH).agg(F.min(place).alias("first"))
-    later = lookup(repeated, firsts, _HASH).filter(place != F.col("first"))
-    cut = attach_ranges(docs, later.select(*KEY, "start", (F.col("start") + span_sentences).alias("end")))
+    firsts = repeated.groupBy(*WIDE_HASH).agg(F.min(place).alias("first"))
+    later = lookup(repeated, firsts, WIDE_HASH).filter(place != F.col("first"))
+    cut = attach_ranges(docs, later.select(*KEY, "start", "end"))
     return cut.withColumn("sentences", _sentences()).select(
         "doc_id",
         F.size("sentences").cast("long").alias("n_sentences"),
@@ -54,18 +60,20 @@ def _sentences() -> Column:
     return F.regexp_extract_all("text", F.lit(SENTENCE), 0)
 
 
-def _span_places(docs: DataFrame, span_sentences: int, min_span_chars: int) -> DataFrame:
-    """The ``start`` of each span, with two hashes that together have 128 bits."""
+def _span_places(docs: DataFrame, span_sentences: int, min_chars: int, long_chars: int) -> DataFrame:
+    """The ``start`` and ``end`` of each span, and its hash."""
 
-    def spans(sentences: Column) -> Column:
-        joined = F.transform(sentences, lambda _, at: F.array_join(F.slice(sentences, at + 1, span_sentences), " "))
-        return F.slice(joined, 1, F.greatest(F.size(sentences) - span_sentences + 1, F.lit(0)))
+    def runs(sentences: Column) -> Column:
+        return F.transform(sentences, lambda _, at: F.slice(sentences, at + 1, span_sentences))
 
-    plain = F.transform(_sentences(), lambda sentence: F.trim(F.regexp_replace(sentence, r"\s(?:\s+|(?<! ))", " ")))
+    plain = F.transform(_sentences(), lambda sentence: F.trim(single_spaced(sentence)))
+    least_chars = F.when(F.col("size") == span_sentences, min_chars).otherwise(long_chars)
     return (
         keyed(docs)
-        .select(*KEY, F.posexplode(bind(plain, spans)).alias("start", "span"))
-        .filter(F.length("span") >= min_span_chars)
-        .select(*KEY, "start", F.xxhash64("span"), F.xxhash64(F.lit(1), "span"))
-        .toDF(*KEY, "start", *_HASH)
+        .select(*KEY, F.posexplode(bind(plain, runs)).alias("start", "run"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.size("run"))))
+        .withColumn("span", F.concat_ws(" ", F.slice("run", 1, F.col("size"))))
+        .filter(F.length("span") >= least_chars)
+        .select(*KEY, "start", F.col("start") + F.col("size"), *wide_hash("span"))
+        .toDF(*KEY, "start", "end", *WIDE_HASH)
     )
