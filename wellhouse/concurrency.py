@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side."""
+"""Keep the cores busy: submit independent Spark jobs side by side, and spread small scans."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,3 +32,9 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` concurrently for every item and return the results in order."""
     return run_together(spark, *(partial(job, item) for item in items))
+
+
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of few splits, whose rows each take much work, over all cores. Large scans are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

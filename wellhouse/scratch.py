@@ -31,10 +31,10 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 
 
 class OwnFolders:
-    """Names new folders under a root, and can remove those, and only those, when they have served."""
+    """Names new folders, by default on the shared storage, and can remove those, and only those, after use."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._root, self._made = spark, root.rstrip("/"), {}
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self._spark, self._root, self._made = spark, (root or _shared_root(spark)).rstrip("/"), {}
 
     def new(self, label: str) -> str:
         """An unused path."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse import schemas
+from wellhouse.concurrency import use_all_cores
 from wellhouse.storage.folders import conform
 
 # The members of a record in the service's answer, and the columns they land in.
@@ -63,7 +64,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     ``total`` is the number of records that the service announced for the whole request.
     """
     is_unreadable = F.isnull("response")
-    parsed = _parse_pages(_use_all_cores(pages)).withColumn("body", F.when(is_unreadable, F.col("body")))
+    parsed = _parse_pages(use_all_cores(pages, "page_id")).withColumn("body", F.when(is_unreadable, F.col("body")))
     # From an inner explode Spark would infer a filter that parses every page twice more.
     records = parsed.select(
         *pages.columns,
@@ -121,9 +122,3 @@ def _response(envelope: Column, element_type: str, to_records: Callable[[Column]
 
 def _parse_record(text: Column) -> Column:
     return F.from_json(text, _RECORD_TYPE)
-
-
-def _use_all_cores(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a scan of few splits hides much parsing. Large scans are left alone."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
