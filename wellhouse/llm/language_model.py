@@ -34,6 +34,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 # One shard is made for so many bytes of training text. Its task needs about ten times that in memory.
 SHARD_BYTES = 16 << 20
 BLOCK_BYTES = 4 << 20
+_BLOCKS_PER_SHARD_COPY = 8
 _END_HASH = 0
 
 
@@ -156,16 +157,20 @@ class BloomLanguageModel:
 
     def _score_at_shards(self, docs: DataFrame, carry: Sequence[str]) -> DataFrame:
         """A block's sorted distinct keys do not depend on the order of its rows, so answers need no keys."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_parts_for(docs, BLOCK_BYTES)))
+        scorer, block_count = self.scorer, _parts_for(docs, BLOCK_BYTES)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count))
         slots = [f"_carried_{number}" for number in range(len(carry))]
         rows = docs.select(*map(column, carry), block, valid_text()).toDF(*slots, "block", "text")
-        scorer = self.scorer
         questions = rows.groupBy("block").applyInArrow(
             lambda texts: _ask(texts, scorer.keys), "asker long, shard int, keys binary"
         )
+        # Where far more text is scored than was counted, several copies of each shard share its questions.
+        copies = math.ceil(block_count / (scorer.keys.shards * _BLOCKS_PER_SHARD_COPY))
+        filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
         answers = (
-            questions.groupBy("shard")
-            .cogroup(self.filters.groupBy("shard"))
+            questions.withColumn("copy", F.col("asker") % copies)
+            .groupBy("shard", "copy")
+            .cogroup(filters.groupBy("shard", "copy"))
             .applyInArrow(lambda asked, held: _answer(asked, held, scorer.code), "asker long, shard int, levels binary")
         )
         schema = StructType([*rows.schema.fields[:-2], StructField("score", DoubleType())])
@@ -218,16 +223,15 @@ def _build_shard(batches: Batches, code: LogFrequencyCode) -> Iterator[Columns]:
 
 
 def _ask(block: pa.Table, keys: NgramKeys) -> pa.Table:
-    in_order = np.sort(keys.of(block["text"].combine_chunks())[0])
-    shards, fingerprints, bounds = _by_shard(in_order[arrays.run_offsets(in_order)[:-1]])
+    shards, fingerprints, bounds = _by_shard(arrays.distinct(keys.of(block["text"].combine_chunks())[0]))
     asked = arrays.from_values(fingerprints, bounds).cast(pa.binary())
     return pa.table({"asker": pa.repeat(block["block"][0], len(shards)), "shard": shards, "keys": asked})
 
 
 def _answer(questions: pa.Table, shard: pa.Table, code: LogFrequencyCode) -> pa.Table:
     words = shard["words"][0].as_py() if shard.num_rows else None
-    asked = (np.frombuffer(keys.as_py(), np.uint32) for keys in questions["keys"])
-    levels = pa.array([_probe(code, words, keys).tobytes() for keys in asked], pa.binary())
+    asked, bounds = arrays.to_bytes(questions["keys"].combine_chunks())
+    levels = arrays.from_values(_probe(code, words, asked.view(np.uint32)), bounds // 4).cast(pa.binary())
     return questions.select(["asker", "shard"]).append_column("levels", levels)
 
 
