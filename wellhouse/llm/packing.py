@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellhouse.llm.corpus import whole_row
+from wellhouse.llm.corpus import column, whole_row
 from wellhouse.llm.steps import checkpoint, shuffle_partitions
-from wellhouse.operators.joins import lookup
 
 
 class Step(NamedTuple):
@@ -41,8 +40,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     are replaced. Raises ``ValueError`` for a length that is null or out of range.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    rows = pieces.select(whole_row(pieces).alias("piece"), F.col("length").cast("long").alias("length"))
-    rows = checkpoint(rows.withColumn("tie_break", F.xxhash64("piece")), "pieces")
+    tie_break = F.xxhash64(*(column(name) for name, kind in pieces.dtypes if "map<" not in kind))
+    rows = pieces.select(whole_row(pieces), F.col("length").cast("long"), tie_break)
+    rows = checkpoint(rows.toDF("piece", "length", "tie_break"), "pieces")
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(in_range).count().collect())
     if None in counts:
@@ -150,4 +150,4 @@ def _number_within_lengths(rows: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     firsts = rows.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("length", "salt").orderBy("tie_break")))
-    return lookup(numbered, firsts, ["length", "salt"]).withColumn("number", F.col("before") + F.col("number") - 1)
+    return numbered.join(firsts, ["length", "salt"]).withColumn("number", F.col("before") + F.col("number") - 1)
