@@ -6,7 +6,6 @@ from tests.llm import brute_force
 from tests.llm.compare import assert_same_bag, collected
 from tests.llm.samples import documents, prose
 from tests.support import plan_of, rows_of
-from wellhouse.llm.corpus import read_documents
 from wellhouse.llm.repetition import RepetitionRules, drop_repetitive, measure_repetition
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -59,7 +58,7 @@ def test_a_carried_column_gives_way_to_a_result_column(spark):
 
 
 def test_documents_labelled_good_are_kept_without_a_shuffle(spark, large_dir):
-    measured = measure_repetition(read_documents(spark, large_dir))
+    measured = measure_repetition(spark.read.parquet(f"{large_dir}/documents.parquet"))
     assert "Exchange" not in plan_of(measured)
     good = measured.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").filter("quality = 1")
     verdicts = [kept for (kept,) in rows_of(good.filter("NOT base_failed"), "kept")]

@@ -1,6 +1,6 @@
 """Turn a corpus of documents into training data for language models: filter, deduplicate, score, tokenize, pack.
 
-Every operator takes a DataFrame with a ``doc_id`` and a ``text`` column. Unless its docstring says more:
+Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless its docstring says more:
 
 - A null text counts as empty. Texts of any length are read whole, and an empty table gives an empty result.
 - A null ``doc_id`` is an id like any other, and comes after all others where order matters.

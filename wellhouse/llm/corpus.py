@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellhouse.concurrency import use_all_cores
 from wellhouse.sources.tables import table_path
 
 # Names a document even if its id is null or shared. Rows that agree in both are repeats of one row.
@@ -15,7 +16,7 @@ WIDE_HASH = ["hash", "second_hash"]
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of a folder of tables."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
 def text_or_empty() -> Column:
