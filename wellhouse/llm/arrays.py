@@ -47,6 +47,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
 
+def distinct(*parts: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For whole numbers, sorting is many times faster than numpy's own hashing."""
+    values = np.sort(np.concatenate(parts))
+    return values[run_offsets(values)[:-1]]
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with the sum of its counts. Stretches that are sorted are merged as such."""
     order = np.argsort(keys, kind="stable")

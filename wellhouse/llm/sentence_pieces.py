@@ -24,7 +24,7 @@ from wellhouse.llm.agenda import PairMerger
 from wellhouse.llm.tasks import Columns, map_texts
 
 SPACE = "▁"
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 4 << 20
 _CODE_POINTS = 0x110000
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -93,7 +93,7 @@ class PieceCodec:
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's."""
         data, text_bounds = arrays.to_bytes(pa.array(map(self.library.normalize, texts), pa.large_string()))
-        word_bounds = np.union1d(text_bounds, self._word_starts(data))
+        word_bounds = arrays.distinct(text_bounds, self._word_starts(data))
         words = arrays.from_values(data, word_bounds).cast(pa.large_string()).dictionary_encode()
         spelled = arrays.to_bytes(words.dictionary)[0].tobytes().decode().encode("utf-32-le")
         symbols = self.symbol_of[np.frombuffer(spelled, "<u4")]
@@ -107,11 +107,11 @@ class PieceCodec:
             raise ValueError("An id lies outside the vocabulary.")
         is_control = self.is_control[ids]
         visible = np.flatnonzero(~is_control)
-        openers = np.unique(np.searchsorted(visible, offsets[:-1]))
+        openers = arrays.distinct(np.searchsorted(visible, offsets[:-1]))
         readings = ids.copy()
         readings[visible[openers[openers < len(visible)]]] += self.size
         # The bytes of a character do not join across a control id.
-        run_bounds = np.union1d(offsets, np.flatnonzero(is_control))
+        run_bounds = arrays.distinct(offsets, np.flatnonzero(is_control))
         runs = [_to_text(run) for run in arrays.join_rows(self.surfaces.take(readings), run_bounds).to_pylist()]
         firsts = np.searchsorted(run_bounds, offsets)
         return ["".join(runs[first:end]) for first, end in zip(firsts, firsts[1:])]
