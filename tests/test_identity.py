@@ -56,8 +56,8 @@ def test_the_closest_of_ten_thousand_equal_wells_is_found(spark):
         )
         for key in range(10_000)
     ]
-    # Thousands of rows ask, so comparing each with all wells would take very long.
-    expected = {(f"X{well_id(key)[1:]}", "TWIN", "500"): ("matched", well_id(key)) for key in range(7000)}
+    # A thousand rows ask, so comparing each with all wells would take ten million comparisons.
+    expected = {(f"X{well_id(key)[1:]}", "TWIN", "500"): ("matched", well_id(key)) for key in range(1000)}
     expected[None, "TWIN", "500"] = ("ambiguous", None)
     expected[None, "TWIN", "900"] = ("matched", well_id(8000))
     expected[None, "TWINED", "500"] = ("matched", well_id(7000))

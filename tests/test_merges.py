@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -116,21 +117,24 @@ def test_an_upsert_revises_only_the_price_of_a_known_day(lake):
     ]
 
 
-def test_restating_one_series_in_full_leaves_the_old_years_of_other_buckets_in_their_folders(lake):
-    days = [date(year, 6, 1) for year in (2023, 2024, 2025)]
+def test_restating_one_series_in_full_leaves_the_old_years_of_the_others_in_their_folders(lake):
+    days, key = [date(year, 6, 1) for year in (2020, 2021, 2025)], FACT_OIL_PRICE.natural_key
     stored = [{"series_code": code, "price_date": day, "oil_price_usd": Decimal(1)} for code in "STU" for day in days]
     store(lake, FACT_OIL_PRICE, stored)
-    before = lake.warehouse().state(FACT_OIL_PRICE).parts
-    assert len(before) == len(stored)
-
-    staged = [*(record(day, "1") for day in days), {**record(days[-1], "2"), "series_code": "T"}]
-    merged = merge(lake, FACT_OIL_PRICE, staged)
-    kept = TableState(tuple(set(before) & set(lake.warehouse().state(FACT_OIL_PRICE).parts)))
-    key = FACT_OIL_PRICE.natural_key
-    untouched = [("T", days[0]), ("T", days[1]), *(("U", day) for day in days)]
-    assert rows_of(lake.warehouse().read_current(FACT_OIL_PRICE, kept), *key) == untouched
-    for *price, updated_at, last_run_date in rows_of(merged, *key, "updated_at", "last_run_date"):
-        assert (updated_at, last_run_date) == ((THEN, None) if tuple(price) in untouched else (NOW, DAY_1))
+
+    def left_in_place_by(staged, run_date):
+        before = lake.warehouse().state(FACT_OIL_PRICE).parts
+        records = [{**record(day, "1"), "series_code": code} for code, day in staged]
+        merged = merge(lake, FACT_OIL_PRICE, records, run_date)
+        refreshed = merged.filter(merged.last_run_date == run_date)
+        assert merged.count() == len(stored) and rows_of(refreshed, *key, "updated_at") == [(*k, NOW) for k in staged]
+        kept = TableState(tuple(set(before) & set(lake.warehouse().state(FACT_OIL_PRICE).parts)))
+        return rows_of(lake.warehouse().read_current(FACT_OIL_PRICE, kept), *key)
+
+    staged, old_years = [*(("S", day) for day in days), ("T", days[2])], list(product("TU", days[:2]))
+    assert left_in_place_by(staged, DAY_1) == old_years
+    assert left_in_place_by(staged, DAY_2) == [*old_years, ("U", days[2])]
+    assert len(left_in_place_by([("U", days[0])], DAY_3)) == len(stored) - 2
 
 
 def test_a_new_link_takes_its_smallest_spelling_and_only_ascii_is_folded(lake):

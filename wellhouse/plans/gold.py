@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from wellhouse.cleansing.prices import valid_prices
 from wellhouse.concurrency import run_each, run_together
 from wellhouse.functions.text import compared_as, fold_code, has_text
 from wellhouse.operators import merge
-from wellhouse.operators.calendar import on_run_dates
+from wellhouse.operators.calendar import latest_date, on_run_dates
 from wellhouse.operators.constraints import ConstraintViolation, raise_if_broken, unique
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import union_all
@@ -111,13 +110,15 @@ def prepare_merge(
 ) -> TableState:
     """Merge staged rows into one table, and write and check the result without publishing it."""
     before = TableState() if table.keys_restart else warehouse.state(table)
-    touched = before.current
+    touched, subfolder = before.current, None
     if table is star.FACT_OIL_PRICE:
-        # The buckets and the calendar bound this list.
-        staged_parts = valid_prices(staged).agg(F.collect_set(table.partition())).first()[0]
-        touched = tuple(part for part in touched if part.partition in {None, *staged_parts})
-    rows = _MERGES[table](warehouse.read_current(table, replace(before, parts=touched)), staged, batch, options)
-    state = warehouse.prepare(table, rows, keep=[part for part in before.parts if part not in touched], merged=True)
+        # The buckets and the calendar bound this set.
+        live = set(valid_prices(staged).agg(F.collect_set(table.partition())).first()[0])
+        touched = tuple(part for part in touched if not part.partitions or live.intersection(part.partitions))
+        subfolder = star.price_subfolder(table.partition().isin(*live))
+    rows = _MERGES[table](warehouse.read_current(table, TableState(touched)), staged, batch, options)
+    kept = [part for part in before.parts if part not in touched]
+    state = warehouse.prepare(table, rows, kept, merged=True, subfolder=subfolder)
     raise_if_broken(table.name, {"stored rows stay, once each": abs(state.rows - state.inserted_rows - before.rows)})
     if table is star.DIM_WELL and options.strict_history:
         _check_one_current_row(warehouse.read_current(table, state), staged, options)
@@ -239,12 +240,17 @@ def _check_one_current_row(current: DataFrame, staged: DataFrame, options: LoadO
 def _import_table(lake: Lake, warehouse: Warehouse, table: Table, rows: DataFrame) -> TableState:
     """Where stored rows repeat a natural key, the newest is imported and the others are quarantined."""
     rows = rows.withColumns({name: F.lit(None) for name in table.schema.names if name not in rows.columns})
+    subfolder = None
+    if table is star.FACT_OIL_PRICE:
+        last_year = (latest_date(rows, "price_date") or date.min).year
+        subfolder = star.price_subfolder(F.year("price_date") >= last_year - 1)
     try:
-        return warehouse.prepare(table, rows)
+        return warehouse.prepare(table, rows, subfolder=subfolder)
     except ConstraintViolation as error:
         if not table.natural_key or error.violations.keys() != unique(table.natural_key).keys():
             raise
-    state = warehouse.prepare(table, latest_per_key(rows, table.natural_key, [table.surrogate_key]))
+    newest = latest_per_key(rows, table.natural_key, [table.surrogate_key])
+    state = warehouse.prepare(table, newest, subfolder=subfolder)
     superseded = rows.join(warehouse.read_current(table, state), table.surrogate_key, "left_anti")
     Folder(lake.spark, lake.path(f"quarantine/{table.name}_repeats"), table.schema).replace(superseded)
     return state

@@ -9,12 +9,23 @@ from wellhouse import schemas
 from wellhouse.storage.warehouse import Table
 
 # Part of the stored layout: a lakehouse must be imported anew if this changes.
-PRICE_BUCKETS = 16
+PRICE_BUCKETS = 256
+# Over how many folders a load spreads the prices that it does not expect to see again.
+SETTLED_PRICE_FOLDERS = 16
 
 
 def price_partition() -> Column:
     """The bucket of a price's series and its year. A load brings recent years, or all years of few series."""
-    return F.concat_ws("_", F.pmod(F.xxhash64("series_code"), F.lit(PRICE_BUCKETS)), F.year("price_date"))
+    return F.concat_ws("_", _series_bucket(PRICE_BUCKETS), F.year("price_date"))
+
+
+def price_subfolder(is_live: Column) -> Column:
+    """Live partitions, which the next load will probably touch, share a folder. The others go by bucket."""
+    return F.when(is_live, "live").otherwise(F.concat(F.lit("settled-"), _series_bucket(SETTLED_PRICE_FOLDERS)))
+
+
+def _series_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("series_code"), F.lit(buckets))
 
 
 DIM_OPERATOR = Table(

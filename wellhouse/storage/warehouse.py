@@ -43,8 +43,8 @@ class Table:
     """A warehouse table and the constraints that every release of it meets.
 
     A ``versioned`` table keeps its expired rows apart from the current ones. One whose ``keys_restart``
-    is replaced by every load, and numbered anew. One with a ``partition`` has a folder for each value of
-    that expression, so that a load can leave most of them alone.
+    is replaced by every load, and numbered anew. If it has a ``partition``, each folder records which
+    values of that expression it holds, so that a load can leave most folders alone.
     """
 
     name: str
@@ -64,7 +64,7 @@ class Part:
     folder: str
     rows: int
     is_history: bool = False
-    partition: str | None = None
+    partitions: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ class TableState:
     @classmethod
     def from_json(cls, content: Mapping[str, Any]) -> TableState:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(**{**content, "parts": tuple(Part(**part) for part in content["parts"])})
+        parts = (Part(**{**part, "partitions": tuple(part.get("partitions", ()))}) for part in content["parts"])
+        return cls(**{**content, "parts": tuple(parts)})
 
     @property
     def rows(self) -> int:
@@ -138,7 +139,14 @@ class Warehouse:
         """Only the expired versions of a table."""
         return self._read(table.schema, self.state(table).history)
 
-    def prepare(self, table: Table, rows: DataFrame, keep: Sequence[Part] = (), merged: bool = False) -> TableState:
+    def prepare(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keep: Sequence[Part] = (),
+        merged: bool = False,
+        subfolder: Column | None = None,
+    ) -> TableState:
         """Write and audit a table's next state: the ``keep`` folders as they are, plus the rows.
 
         Rows without a surrogate key get one. Raises ``ConstraintViolation`` if what was written breaks
@@ -146,26 +154,24 @@ class Warehouse:
 
         Rows that were ``merged`` from this release have been audited before, except where they have a
         ``CHANGE``. Only those are searched for repeats, which spares a shuffle of the whole table.
+        ``subfolder`` says which rows of a table with a partition go together; by default each partition's.
         """
         last_key = 0 if table.keys_restart else self.state(table).last_key
         unique_keys = [table.natural_key] if table.natural_key else []
-        if table.partition:
-            rows = rows.withColumn("part", table.partition()).hint("rebalance", "part")
         if table.surrogate_key:
             rows = fill_surrogate_keys(rows, table.surrogate_key, after=last_key)
             unique_keys += [] if merged else [(table.surrogate_key,)]
         folder = f"{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
-        found = _write_and_count(table, rows, f"{self.root}/{folder}")
+        found = _write_and_count(table, rows, f"{self.root}/{folder}", subfolder)
         checks = unique(*unique_keys) if found[INSERTED] or found[UPDATED] or not merged else {}
         parts = [Part(folder, found["rows"])]
         if checks or table.partition:
             written = self._read(schemas.schema(_with_change(table), part=schemas.TEXT), parts)
-            _, sizes = run_together(
+            _, parts = run_together(
                 self.spark,
                 lambda: enforce(written.dropna(subset=[CHANGE]) if merged else written, table.name, checks),
-                lambda: written.groupBy("part").count().collect() if table.partition else [],
+                lambda: _subfolders(written, folder, table.partition()) if table.partition else parts,
             )
-            parts = [Part(f"{folder}/part={name}", size, partition=name) for name, size in sorted(sizes)] or parts
         if table.versioned:
             parts = [
                 Part(f"{folder}/part=current", found["rows"] - found["expired"]),
@@ -262,7 +268,12 @@ def _with_change(table: Table) -> StructType:
     return schemas.schema(table.schema, **{CHANGE: schemas.TEXT})
 
 
-def _write_and_count(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
+def _subfolders(written: DataFrame, folder: str, partition: Column) -> list[Part]:
+    found = written.groupBy("part").agg(F.count("*"), F.sort_array(F.collect_set(partition))).collect()
+    return [Part(f"{folder}/part={name}", rows, partitions=tuple(held)) for name, rows, held in sorted(found)]
+
+
+def _write_and_count(table: Table, rows: DataFrame, path: str, subfolder: Column | None) -> dict[str, int]:
     """Write the rows with a note of what the load did to each, counting them and their nulls on the way.
 
     The counts are taken in the writing stage, where Spark adds those of a retried task only once.
@@ -276,7 +287,7 @@ def _write_and_count(table: Table, rows: DataFrame, path: str) -> dict[str, int]
         measures["expired"] = F.count_if(~F.col("is_current"))
         rows = rows.withColumn("part", F.when(F.col("is_current"), "current").otherwise("history"))
     elif table.partition:
-        rows = rows.withColumn("part", table.partition())
+        rows = rows.withColumn("part", table.partition() if subfolder is None else subfolder)
 
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in {**checks, **measures}.items()))
