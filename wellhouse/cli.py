@@ -195,7 +195,7 @@ def _tidy(args: argparse.Namespace) -> None:
     lake = _lake(args)
     for table in VERSIONED_TABLES.values():
         maintenance.pack_history(lake, table)
-    for store in (lake.warehouse(), *(table.store(lake) for table in LIVE_TABLES)):
+    for store in (lake.warehouse(), dashboard.store(lake), *(table.store(lake) for table in LIVE_TABLES)):
         for folder in store.superseded_folders(args.earlier_releases):
             print(folder)
 

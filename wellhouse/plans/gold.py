@@ -71,6 +71,14 @@ def release_through(warehouse: Warehouse, run_date: date) -> Warehouse:
     return warehouse
 
 
+def releases_by_run(warehouse: Warehouse, dates: Iterable[date]) -> dict[date, Warehouse]:
+    """``release_through`` for many dates, in one walk back through the releases."""
+    releases = {}
+    for run_date in sorted(dates, reverse=True):
+        warehouse = releases[run_date] = release_through(warehouse, run_date)
+    return releases
+
+
 def rewind(warehouse: Warehouse, run_date: date, **marks: str) -> Warehouse:
     """Publish the gold tables again as the runs up to a date left them. No row is copied, and no key reused."""
     earlier = release_through(warehouse, run_date)

@@ -269,14 +269,15 @@ def caseless_warehouse_load(spark: SparkSession, data_dir: str, root: str | None
     The licensees and well versions of an operator are counted as they stood after each view's run.
     """
     lake = _run_all_days(spark, data_dir, root, CASELESS)
-    archived, latest = lake.archives[MARKET_VIEW], lake.warehouse()
+    archived = lake.archives[MARKET_VIEW]
 
-    def footprints(day: date) -> DataFrame:
-        release = gold.release_through(latest, day)
-        counts = operator_footprints(release.read_current(star.DIM_OPERATOR), release.read(star.DIM_WELL), True)
-        return counts.withColumn("snapshot_date", F.lit(day))
+    def footprints(day: date, release: Warehouse) -> DataFrame:
+        dimensions = release.read_current(star.DIM_OPERATOR), release.read(star.DIM_WELL)
+        return operator_footprints(*dimensions, ignore_case=True).withColumn("snapshot_date", F.lit(day))
 
-    counts = union_all(map(footprints, archived.dates() or [date.max]))
+    # Without any run, a date that matches nothing still gives the result its columns.
+    releases = gold.releases_by_run(lake.warehouse(), archived.dates() or [date.max])
+    counts = union_all(footprints(day, release) for day, release in releases.items())
     return archived.read().drop("run_date").join(counts, ["snapshot_date", "operator_code"], "left")
 
 

@@ -38,10 +38,11 @@ def run_balances(lake: Lake, options: LoadOptions = CLASSIC) -> DataFrame:
     ``well_versions`` is the size of the published well dimension after the run. The prices of a run that
     never reached staging are counted now, by ``options``.
     """
-    warehouse = lake.warehouse()
+    counted = [run for run in RunLedger.newest_first(lake) if run.last_note(LAYER_COUNTS) and run.has("land_prices")]
+    releases = gold.releases_by_run(lake.warehouse(), [run.run_date for run in counted])
 
-    def describe(ledger: RunLedger, counts: LayerCounts) -> dict[str, Any]:
-        release = gold.release_through(warehouse, ledger.run_date)
+    def describe(ledger: RunLedger) -> dict[str, Any]:
+        counts, release = LayerCounts(**ledger.last_note(LAYER_COUNTS)), releases[ledger.run_date]
         return {
             "run_date": ledger.run_date,
             **asdict(counts),
@@ -51,9 +52,7 @@ def run_balances(lake: Lake, options: LoadOptions = CLASSIC) -> DataFrame:
             "well_versions": release.state(star.DIM_WELL).rows,
         }
 
-    noted = ((ledger, ledger.last_note(LAYER_COUNTS)) for ledger in RunLedger.newest_first(lake))
-    landed = [(ledger, note) for ledger, note in noted if note and ledger.has("land_prices")]
-    return literal_rows(lake.spark, _RUN, [describe(ledger, LayerCounts(**note)) for ledger, note in landed])
+    return literal_rows(lake.spark, _RUN, list(map(describe, counted)))
 
 
 def reload_effects(lake: Lake, before: Warehouse, dates: Sequence[date]) -> DataFrame:
@@ -75,10 +74,9 @@ def reload_effects(lake: Lake, before: Warehouse, dates: Sequence[date]) -> Data
 
 def table_sizes(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """The ``total_rows`` of each gold table after each of the runs, as the loads up to this release left them."""
-    releases = {day: gold.release_through(warehouse, day) for day in dates}
     sizes = [
         {"run_date": day, "table_name": table.name, "total_rows": release.state(table).rows}
-        for day, release in releases.items()
+        for day, release in gold.releases_by_run(warehouse, dates).items()
         for table in star.GOLD_TABLES
     ]
     return literal_rows(warehouse.spark, _TABLE_SIZE, sizes)
