@@ -50,7 +50,7 @@ def test_pieces_are_the_library_s_ids_packed_as_one_by_one(corpus):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_awkward_words_get_the_library_s_ids(spark, name):
-    marks = [*" .,;:!?'\n\u00a0\u2003\u0301\x1c\x85", " ", " ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "42", "Word"]
+    marks = [*" .,;:!?'#<|_\n\u00a0\u2003\u0301\x1c\x85", " ", " ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "42", "Ab"]
     chance, letters = random.Random(9), [chr(point) for point in range(0x41, 0x460)]
     texts = ["".join(chance.choice(chance.choice([marks, letters])) for _ in range(40)) for _ in range(1500)]
     rows = list(enumerate([*texts, " ".join(f"a{letter}b. {letter}!" for letter in letters)]))

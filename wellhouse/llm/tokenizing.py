@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -22,9 +23,8 @@ ID_TYPE = np.dtype("<u4")
 # How many words a task remembers the ids of.
 MEMO_WORDS = 1 << 20
 _BLOCK_BYTES = 4 << 20
-_MARKS = ".,;:!?"
-# Latin, Greek or Cyrillic letters whose lower case is one letter too, and then marks.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωα-ωА-я]+[{_MARKS}]*$"
+# Latin, Greek or Cyrillic letters whose lower case is one letter too, and then ASCII punctuation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωα-ωА-я]+[[:punct:]]*$"
 _WORDS_PER_CALL = 64
 # The set-up of the lower-casing word vocabularies for which the shortcuts of ``_WordEncoder`` hold.
 _WORD_NORMALIZERS = [
@@ -85,7 +85,7 @@ class _WordEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = arrays.number_words(texts.cast(pa.string()))
         is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
-        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, string.punctuation)), "")
         spelling, bounds = arrays.to_bytes(words.vocabulary)
         rest_sizes = np.diff(bounds) - pc.binary_length(stems).to_numpy()
         rest_bytes = spelling[arrays.spread(bounds[1:] - rest_sizes, rest_sizes)]
