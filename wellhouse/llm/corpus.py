@@ -19,9 +19,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
-def text_or_empty() -> Column:
+def text_or_empty(name: str = "text") -> Column:
     """The text of a document, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def single_spaced(text: Column) -> Column:

@@ -61,7 +61,8 @@ def drop_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns unchanged."""
     routed = _route(docs, fingerprint_bits, whole_row(docs).alias("document"))
     first = F.min_by("document", corpus_order("document.text")).alias("document")
-    verified = routed.filter(F.col("is_suspect")).groupBy("normalised").agg(first)
+    # Normalising the few suspects again spares all rows from taking their text through the join twice.
+    verified = routed.filter(F.col("is_suspect")).groupBy(single_spaced(text_or_empty("document.text"))).agg(first)
     return routed.filter(~F.col("is_suspect")).select("document.*").union(verified.select("document.*"))
 
 
