@@ -9,13 +9,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.scratch import materialize
+from wellhouse.scratch import OwnFolders, materialize
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Once a step's table is written, its shuffle files are of no more use, but Spark would keep them for long.
 STEP_SETTINGS = {
+    # Once a step's table is written, its shuffle files are of no more use, but Spark would keep them for long.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Hashes and texts seldom repeat within a file, so trying to build dictionaries of them is wasted.
+    "parquet.enable.dictionary": "false",
+    # An Arrow batch is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -25,18 +29,35 @@ def checkpoint(rows: DataFrame, label: str, partition_by: str | None = None) ->
         return materialize(rows, label, partition_by)
 
 
+@contextmanager
+def temporary(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``checkpoint``, for a large table that is removed again at the end of the block."""
+    spark = rows.sparkSession
+    own = OwnFolders(spark)
+    path = own.new(label)
+    try:
+        with step_settings(spark):
+            rows.write.parquet(path, partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        own.discard(path)
+
+
 @contextmanager
 def step_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
     """Apply ``STEP_SETTINGS``, and any more, for the length of a block."""
     wanted = {**STEP_SETTINGS, **(more or {})}
-    before = {name: spark.conf.get(name) for name in wanted}
+    before = {name: spark.conf.get(name, None) for name in wanted}
     for name, value in wanted.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

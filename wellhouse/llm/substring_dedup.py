@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wellhouse.llm import arrays
 from wellhouse.llm.corpus import KEY, KEY_SCHEMA, keyed
 from wellhouse.llm.ranges import attach_ranges, bind, remaining_bytes, removed_count
-from wellhouse.llm.steps import checkpoint, crowded_buckets, union
+from wellhouse.llm.steps import checkpoint, crowded_buckets, temporary, union
 from wellhouse.llm.suffix_index import SuffixIndex
-from wellhouse.llm.suffix_sampling import Sampling
+from wellhouse.llm.suffix_sampling import Sampling, leading_bytes
 from wellhouse.llm.tasks import Columns, map_buckets
 from wellhouse.operators.joins import lookup
 from wellhouse.scratch import new_folder
@@ -54,14 +54,15 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, max_bucket: int
     contexts, band = _cut_contexts(docs, matches.filter(~F.col("certain"))), sampling.choices
     compare = partial(_repeated_windows, min_length=sampling.min_length)
     while True:
-        contexts = checkpoint(contexts, "contexts")
-        distinct = checkpoint(_distinct(contexts).withColumn("bucket", _bucket(band, sampling)), "distinct-contexts")
+        with temporary(contexts, "contexts") as stored:
+            distinct = checkpoint(_distinct(stored).withColumn("bucket", _bucket(band, sampling)), "distinct-contexts")
+            copied = stored.dropna(subset="start").join(distinct.filter(F.col("copies") > 1), "context", "left_semi")
+            copied = copied.select(*KEY, "start", (F.col("start") + F.length("context")).alias("end"))
+            repeats.append(checkpoint(copied, "copied-contexts"))
         crowded = crowded_buckets(distinct, max_bucket)
-        copied = contexts.dropna(subset="start").join(distinct.filter(F.col("copies") > 1), "context", "left_semi")
-        copied = copied.select(*KEY, "start", (F.col("start") + F.length("context")).alias("end"))
         calm = distinct.join(crowded, "bucket", "left_anti")
         compared = map_buckets(calm, compare, f"{KEY_SCHEMA}, start int, end int", _CHUNK_ROWS)
-        repeats.append(checkpoint(copied.union(compared), "repeats"))
+        repeats.append(checkpoint(compared, "repeated-windows"))
         if band == 1 or crowded.isEmpty():
             break
         band = max(1, band // _SPLIT_FACTOR)
@@ -80,7 +81,7 @@ def _cut_contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
     by_document = places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length", "lead")).alias("places"))
 
     def cut(data: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("context", F.substring(data, at["start"] + 1, at["length"])))
+        return F.transform("places", lambda at: at.withField("context", data.substr(at["start"] + 1, at["length"])))
 
     matched = lookup(keyed(docs), by_document.withColumn("places", F.sort_array("places")), KEY, "inner")
     return matched.select(*KEY, F.inline(bind(F.col("text").cast("binary"), cut))).drop("length")
@@ -129,6 +130,9 @@ def _repeated_windows(chunk: pa.RecordBatch, min_length: int) -> Columns:
     data, offsets = arrays.to_bytes(chunk["context"])
     starts = arrays.spread(offsets[:-1], np.diff(offsets) - min_length + 1)
     if len(starts):
+        # Most windows differ from all others at their two ends already, and numbers sort much faster than bytes.
+        ends = leading_bytes(data)
+        starts = starts[arrays.find_repeats(arrays.mix(ends[starts]) ^ ends[starts + min_length - ends.itemsize])[0]]
         windows = sliding_window_view(data, min_length)[starts].view(f"S{min_length}").ravel()
         starts = starts[arrays.find_repeats(windows)[0]]
     runs = arrays.run_offsets(starts - np.arange(len(starts)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse.llm.corpus import KEY, KEY_SCHEMA
-from wellhouse.llm.steps import SHUFFLE_PARTITIONS, checkpoint, shuffle_partitions, step_settings, union
+from wellhouse.llm.steps import SHUFFLE_PARTITIONS, shuffle_partitions, step_settings, temporary, union
 from wellhouse.llm.suffix_sampling import PLACE, Sampling, sample_suffixes
 from wellhouse.operators.joins import lookup
 from wellhouse.scratch import OwnFolders
@@ -62,10 +62,11 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame, batches: int = 1) -> None:
         """Index more documents, as one batch or several. Their texts are read once."""
-        suffixes = sample_suffixes(docs, self.sampling).withColumn("batch", F.pmod(F.hash(*KEY), F.lit(batches)))
-        suffixes = checkpoint(suffixes, "suffixes", partition_by="batch")
+        sampled = sample_suffixes(docs, self.sampling).withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches)))
         levels, match_paths = list(self.levels), list(self._match_paths)
-        with step_settings(self.spark, {SHUFFLE_PARTITIONS: str(self.shards)}):
+        # A shard is one sorted file, so Spark may merge shards without sorting them again.
+        settings = {SHUFFLE_PARTITIONS: str(self.shards), "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+        with temporary(sampled, "suffixes", partition_by="batch") as suffixes, step_settings(self.spark, settings):
             for number in range(batches):
                 batch = suffixes.filter(F.col("batch") == number)
                 new = self._write_level(_suffix_array(batch), 1)

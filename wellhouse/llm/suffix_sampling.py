@@ -55,6 +55,11 @@ def sample_suffixes(docs: DataFrame, sampling: Sampling) -> DataFrame:
     return map_texts(keyed(docs), partial(_sample_block, sampling=sampling), schema, KEY, F.col("text").cast("binary"))
 
 
+def leading_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray(len(data) - _HASHED_BYTES + 1, "<u8", data, strides=(1,))
+
+
 def _sample_block(texts: pa.Array, sampling: Sampling) -> Columns:
     data, offsets = arrays.to_bytes(texts)
     data = np.concatenate([data, np.zeros(sampling.min_length, np.uint8)])
@@ -98,7 +103,7 @@ def _contexts(data: np.ndarray, offsets: np.ndarray, sampling: Sampling) -> tupl
 def _pick(data: np.ndarray, windows: int, choices: int) -> np.ndarray:
     """For the first windows of the data, the leftmost position with the least hash."""
     size = windows + choices - 1
-    least = _leading_bytes(data)[:size] * np.uint64(0x9E3779B97F4A7C15) & ~_LOW_HALF | np.arange(size, dtype=np.uint64)
+    least = leading_bytes(data)[:size] * np.uint64(0x9E3779B97F4A7C15) & ~_LOW_HALF | np.arange(size, dtype=np.uint64)
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -106,16 +111,11 @@ def _pick(data: np.ndarray, windows: int, choices: int) -> np.ndarray:
     return (least & _LOW_HALF).view(np.int64)
 
 
-def _leading_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, as a number."""
-    return np.ndarray(len(data) - _HASHED_BYTES + 1, "<u8", data, strides=(1,))
-
-
 def _recurring(
     data: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, picks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Flags for the contexts that their text holds more than once, and for the later ones of those."""
-    leading = _leading_bytes(data)
+    leading = leading_bytes(data)
     alike, _ = arrays.find_repeats(arrays.mix(arrays.mix(rows) ^ leading[starts]) ^ leading[picks])
     first_equal, seen, content = np.arange(len(rows)), {}, data.tobytes()
     described = zip(*(values[alike].tolist() for values in (first_equal, rows, starts, ends)))
