@@ -47,11 +47,19 @@ def test_unigram_scores_are_exact_however_many_tokens_are_broadcast(corpus, max_
 
 
 def test_broadcast_and_sharded_scoring_agree_and_are_near_the_exact_model(corpus):
-    model = BloomLanguageModel.fit(corpus.docs, shard_bytes=300_000)
+    model = BloomLanguageModel.fit(corpus.docs, code=ROOMY, shard_bytes=300_000)
     broadcast, sharded = (rows_of(model.score(corpus.docs, ["doc_id", "text"], limit)) for limit in (10**9, -1))
     assert broadcast == sharded and len(broadcast) == len(corpus.rows)
     texts = [text for _, text, _ in broadcast]
-    assert [score for _, _, score in broadcast] == pytest.approx(exact_scores(texts, texts, 2), rel=0.02, abs=1)
+    assert [score for _, _, score in broadcast] == pytest.approx(exact_scores(texts, texts, 2), rel=0.005, abs=1)
+
+
+def test_the_default_filter_s_false_positives_move_few_scores(spark, sample_dir):
+    docs, rows = read_documents(spark, sample_dir), sorted(stored_rows(sample_dir))
+    scores = np.array([score for _, score in rows_of(BloomLanguageModel.fit(docs).score(docs))])
+    texts = [text for _, text in rows]
+    errors = np.abs(scores / exact_scores(texts, texts, 2) - 1)
+    assert errors.mean() < 0.005 and np.quantile(errors, 0.99) < 0.02
 
 
 @pytest.mark.parametrize("order", [1, 3])
