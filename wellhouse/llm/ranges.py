@@ -11,6 +11,9 @@ from wellhouse.llm.corpus import KEY, keyed
 from wellhouse.llm.steps import checkpoint
 from wellhouse.operators.joins import lookup
 
+# Up to this many ranges (64 MB at most) are broadcast. Beyond it, the texts are shuffled to their ranges.
+MAX_BROADCAST_RANGES = 1 << 19
+
 
 def attach_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``text``, and as ``removed`` the union of its ranges (``KEY``, ``start``, ``end``).
@@ -27,7 +30,10 @@ def attach_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
-    found = lookup(keyed(docs), checkpoint(merged, "removed-ranges"), KEY)
+    merged = checkpoint(merged, "removed-ranges")
+    if merged.select(F.explode("removed")).count() <= MAX_BROADCAST_RANGES:
+        merged = F.broadcast(merged)
+    found = lookup(keyed(docs), merged, KEY)
     return found.select("doc_id", "text", F.coalesce("removed", F.array()).alias("removed"))
 
 
