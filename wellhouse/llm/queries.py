@@ -21,6 +21,7 @@ from wellhouse.llm import (
 )
 from wellhouse.llm.corpus import KEY, keyed, read_documents
 from wellhouse.llm.language_model import BloomLanguageModel
+from wellhouse.llm.steps import checkpoint
 from wellhouse.llm.unigram_model import UnigramModel
 from wellhouse.operators.joins import lookup
 
@@ -41,8 +42,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = keyed(read_documents(spark, data_dir)).withColumn("held_out", remainder.eqNullSafe(2))
     training = docs.filter(~F.col("held_out"))
     baseline = UnigramModel.fit(training).score(docs, [*KEY, "held_out"])
-    scores = BloomLanguageModel.fit(training).score(docs, KEY).dropDuplicates(KEY)
-    return lookup(baseline, scores, KEY).drop("text_hash")
+    scores = checkpoint(BloomLanguageModel.fit(training).score(docs, KEY), "model-scores")
+    return lookup(baseline, scores.dropDuplicates(KEY), KEY).drop("text_hash")
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
