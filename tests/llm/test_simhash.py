@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.compare import assert_same_bag, collected
 from tests.llm.samples import documents, prose
 from tests.support import frame, rows_of
+from wellhouse.llm import simhash
 from wellhouse.llm.pigeonring import Ring, link_fingerprints
 from wellhouse.llm.simhash import drop_near_copies, find_near_copies, fingerprint_documents
 
@@ -29,7 +30,9 @@ def test_components_are_those_of_comparing_all_pairs(corpus):
     assert_same_bag(collected(find_near_copies(corpus.docs)), expected)
 
 
-def test_one_whole_row_of_each_component_stays(corpus):
+def test_one_whole_row_of_each_component_stays(corpus, monkeypatch):
+    # The sample has more near copies than this and the odd rows have fewer, so both ways of joining are taken.
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_COPIES", 15)
     staying = set(first_of_component(corpus.rows)[1].values())
     kept = drop_near_copies(corpus.docs)
     assert kept.dtypes == corpus.docs.dtypes

@@ -28,6 +28,8 @@ from wellhouse.operators.joins import lookup
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
+# The keys of up to this many near copies (64 MB) are broadcast. Beyond it, the documents are shuffled to them.
+MAX_BROADCAST_COPIES = 1 << 19
 # Row v holds the eight bits of the byte v, lowest first.
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -60,9 +62,18 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns unchanged."""
     grouped = _with_first_of_component(docs, shingle_words, max_distance)
-    staying = grouped.filter(corpus_order("text_hash") == F.col("first")).select(F.struct(*KEY).alias("key"))
-    rows = docs.select(F.struct(*key_columns()).alias("key"), whole_row(docs).alias("document"))
-    return rows.dropDuplicates(["key"]).join(staying.distinct(), "key", "left_semi").select("document.*")
+    stays = F.bool_or(corpus_order("text_hash") == F.col("first")).alias("stays")
+    keys = grouped.groupBy(*KEY).agg(stays, F.count("*").alias("rows"))
+    thinned = checkpoint(keys.filter(~F.col("stays") | (F.col("rows") > 1)), "near-copies")
+    repeated_rows = thinned.filter(F.col("stays"))
+    if thinned.count() <= MAX_BROADCAST_COPIES:
+        thinned = F.broadcast(thinned)
+
+    rows = docs.select(*key_columns(), whole_row(docs).alias("document"))
+    kept = lookup(rows, thinned, KEY, "left_anti")
+    if not repeated_rows.isEmpty():
+        kept = kept.union(lookup(rows, repeated_rows, KEY, "left_semi").dropDuplicates(KEY))
+    return kept.select("document.*")
 
 
 def _with_first_of_component(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
