@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellhouse.llm import arrays
@@ -26,28 +26,35 @@ _ROW_BITS = 33
 
 
 def rank_suffixes(symbols: DataFrame) -> DataFrame:
-    """Give each ``SUFFIX`` its ``ranks``: those of its first 1, 2, 4, ... symbols, until they cover it.
+    """Give each ``SUFFIX`` its ``ranks``, one per doubling: the first k of them order its first 2^(k-1) symbols.
 
-    Suffixes compare as these arrays do. Each step ranks the pairs of a suffix's last rank and that of the
-    suffix so many symbols on. A sequence takes part only while it is longer than that, so the work is
-    that of ``size * log2(size)`` per sequence.
+    Suffixes compare as these arrays do. To double a prefix, a suffix takes on the rank of the suffix that
+    many symbols on. Only every other doubling needs a sort: it ranks four consecutive prefixes at once. A
+    sequence takes part only while it is longer than its prefixes, so it costs ``size * log2(size)``.
     """
+    following = ["second", "third", "fourth"]
 
-    def paired(rows: DataFrame, covered: int) -> DataFrame:
-        following = F.lead("rank", covered).over(Window.partitionBy(*KEY).orderBy("position"))
-        rows = rows.withColumn("next_rank", F.when(F.col("left") > covered, following).otherwise(-1))
-        return checkpoint(rows.select(*SUFFIX, "left", "size", "ranks", "rank", "next_rank"), "suffix-ranks")
+    def with_rank(rank: str, covered: int) -> Column:
+        return F.when(F.col("left") > covered, F.array_append("ranks", F.col(rank))).otherwise(F.col("ranks"))
+
+    def doubled(rows: DataFrame, covered: int) -> DataFrame:
+        in_order = Window.partitionBy(*KEY).orderBy("position")
+        ahead = {
+            name: F.when(F.col("left") > step * covered, F.lead("rank", step * covered).over(in_order)).otherwise(-1)
+            for step, name in enumerate(following, start=1)
+        }
+        rows = rows.withColumns(ahead).withColumn("ranks", with_rank("second", covered))
+        return checkpoint(rows.select(*SUFFIX, "left", "size", "ranks", "rank", *following), "suffix-ranks")
 
     longest = symbols.agg(F.max("size")).first()[0] or 0
-    rows, covered, finished = paired(symbols.withColumn("ranks", F.array("rank")), 1), 1, []
+    rows, covered, finished = doubled(symbols.withColumn("ranks", F.array("rank")), 1), 2, []
     while covered < longest:
         finished.append(rows.filter(F.col("size") <= covered))
         rows = rows.filter(F.col("size") > covered)
-        pairs = rows.select("rank", "next_rank").distinct().orderBy("rank", "next_rank")
-        rows = rows.join(pairs.withColumn("new_rank", F.monotonically_increasing_id()), ["rank", "next_rank"])
-        ranks = F.when(F.col("left") > covered, F.array_append("ranks", F.col("new_rank"))).otherwise(F.col("ranks"))
-        covered *= 2
-        rows = paired(rows.withColumns({"ranks": ranks, "rank": F.col("new_rank")}), covered)
+        prefixes = rows.select("rank", *following).distinct().orderBy("rank", *following)
+        rows = rows.join(prefixes.withColumn("new_rank", F.monotonically_increasing_id()), prefixes.columns)
+        rows = rows.withColumns({"ranks": with_rank("new_rank", covered), "rank": F.col("new_rank")})
+        rows, covered = doubled(rows, 2 * covered), 4 * covered
     return checkpoint(union([*finished, rows]).select(*SUFFIX, "left", "ranks"), "ranked-suffixes")
 
 
