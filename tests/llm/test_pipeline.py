@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.compare import assert_same_bag, collected
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.llm.test_packing import library_pieces
 from tests.support import rows_of
 from wellhouse.llm.queries import SEQUENCE_LENGTH, WORD_TOKENIZER, tokenizer_file
@@ -32,3 +34,20 @@ def test_stages_keep_the_columns_and_pack_every_row_that_is_left(spark, corpus,
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
     assert rows_of(docs.filter("piece = 0"), "doc_id") == rows_of(before, "doc_id")
     assert docs.isEmpty() == (not corpus.rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [4, 4, None]),
+        ("exact_dedup", [1, 3, 4]),
+        ("simhash_near_dedup", [1, 4]),
+        ("secret_scans", [1, 2, 3, 4, 4, None]),
+        ("best_fit_packing", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_copes_with_rows_that_earlier_ones_would_have_dropped(spark, name, staying):
+    text = prose(4, 60)
+    docs = with_clashing_columns(documents(spark, [(1, None), (2, ""), (3, " \n"), (4, text), (4, text), (None, text)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert_same_bag(collected(result.select("doc_id")), [(doc_id,) for doc_id in staying])
