@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wellhouse.llm import arrays
 from wellhouse.llm.corpus import corpus_order, single_spaced, text_or_empty, whole_row
+from wellhouse.llm.hot_keys import attach_groups
 from wellhouse.llm.quotient_filter import CountingQuotientFilter
 from wellhouse.llm.steps import checkpoint, shuffle_partitions
 from wellhouse.llm.tasks import Batches, Columns, map_batches
-from wellhouse.operators.joins import lookup
 
 # Up to this many repeated fingerprints (8 MB) are broadcast. Beyond it, the texts are shuffled to them.
 MAX_BROADCAST_FINGERPRINTS = 1 << 20
@@ -43,15 +43,11 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
         F.when(F.col("is_suspect"), F.col("normalised")).alias("normalised"),
     )
     routed = checkpoint(routed, "routed-texts")
-    suspects, singles = routed.filter(F.isnotnull("normalised")), routed.filter(F.isnull("normalised"))
-    groups = suspects.groupBy("normalised").agg(F.min(corpus_order("row")).alias("first"), F.count("*").alias("size"))
-    judged = lookup(suspects, groups, ["normalised"]).unionByName(
-        singles.withColumns({"first": corpus_order("row"), "size": F.lit(1).cast("long")})
-    )
-    return judged.select(
+    judged = attach_groups(routed.drop("normalised"), _verified_groups(routed), "text_sha256")
+    return judged.withColumn("first", F.coalesce("first", corpus_order("row"))).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
-        F.col("size").alias("group_size"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
         (F.col("row") == F.col("first.row")).alias("kept"),
         "text_sha256",
     )
@@ -79,9 +75,18 @@ def _route(docs: DataFrame, fingerprint_bits: int, *carried: Column) -> DataFram
     fingerprint = F.shiftleft(F.xxhash64("normalised"), 64 - fingerprint_bits)
     texts = docs.select("doc_id", normalised, *carried).withColumn("fingerprint", fingerprint)
     repeated = checkpoint(repeated_fingerprints(texts.select("fingerprint")), "repeated-fingerprints")
-    if repeated.count() <= MAX_BROADCAST_FINGERPRINTS:
-        repeated = F.broadcast(repeated)
-    return texts.join(repeated, "fingerprint", "left").withColumn("is_suspect", F.isnotnull("count"))
+    counted = attach_groups(texts, repeated, "fingerprint", MAX_BROADCAST_FINGERPRINTS)
+    return counted.withColumn("is_suspect", F.isnotnull("count"))
+
+
+def _verified_groups(routed: DataFrame) -> DataFrame:
+    """The ``first`` row and the ``count`` of each set of suspects with equal bytes, named by its ``text_sha256``.
+
+    A task sends each of its texts once, whatever the number of copies, and no text travels back to them.
+    """
+    equal = routed.filter(F.isnotnull("normalised")).groupBy("text_sha256", "normalised")
+    groups = equal.agg(F.min(corpus_order("row")).alias("first"), F.count("*").alias("count"))
+    return checkpoint(groups.drop("normalised"), "exact-groups")
 
 
 def _build_filters(batches: Batches, shards: int) -> Iterator[Columns]:
