@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wellhouse.llm import arrays
 from wellhouse.llm.corpus import KEY, corpus_order, key_columns, keyed, whole_row
+from wellhouse.llm.hot_keys import attach_groups
 from wellhouse.llm.pigeonring import link_fingerprints
 from wellhouse.llm.steps import checkpoint
 from wellhouse.llm.tasks import Columns, map_texts
@@ -54,14 +55,14 @@ def find_near_copies(
     that links lead to; it is null only if all those ids are. Texts without words form one component.
     """
     grouped = _with_first_of_component(docs, shingle_words, max_distance)
-    return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return grouped.select("doc_id", "fingerprint", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns unchanged."""
-    grouped = _with_first_of_component(docs, shingle_words, max_distance)
+    grouped = _with_first_of_component(docs, shingle_words, max_distance).filter(F.isnotnull("first"))
     stays = F.bool_or(corpus_order("text_hash") == F.col("first")).alias("stays")
     keys = grouped.groupBy(*KEY).agg(stays, F.count("*").alias("rows"))
     thinned = checkpoint(keys.filter(~F.col("stays") | (F.col("rows") > 1)), "near-copies")
@@ -77,14 +78,16 @@ def drop_near_copies(
 
 
 def _with_first_of_component(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``KEY`` and ``fingerprint``, and the ``first`` row of its component; null if it is alone in it."""
     prints = checkpoint(fingerprint_documents(keyed(docs), shingle_words, KEY), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min(corpus_order("text_hash")).alias("first"))
-    distinct = checkpoint(distinct, "distinct-fingerprints")
+    measures = F.min(corpus_order("text_hash")).alias("first"), F.count("*").alias("count")
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(*measures), "distinct-fingerprints")
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    labelled = lookup(distinct, components, ["fingerprint"])
+    labelled = lookup(distinct, components, ["fingerprint"]).filter(F.isnotnull("component") | (F.col("count") > 1))
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return lookup(prints, lookup(labelled.drop("first"), firsts, ["component"]), ["fingerprint"])
+    groups = lookup(labelled.drop("first"), firsts, ["component"]).drop("component")
+    return attach_groups(prints, checkpoint(groups, "near-groups"), "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
