@@ -123,7 +123,7 @@ def prepare_merge(
         # The buckets and the calendar bound this set.
         live = set(valid_prices(staged).agg(F.collect_set(table.partition())).first()[0])
         touched = tuple(part for part in touched if not part.partitions or live.intersection(part.partitions))
-        subfolder = star.price_subfolder(table.partition().isin(*live))
+        subfolder = star.price_subfolder(star.in_price_partitions(live))
     rows = _MERGES[table](warehouse.read_current(table, TableState(touched)), staged, batch, options)
     kept = [part for part in before.parts if part not in touched]
     state = warehouse.prepare(table, rows, kept, merged=True, subfolder=subfolder)

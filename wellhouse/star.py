@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,20 +14,24 @@ from wellhouse.storage.warehouse import Table
 PRICE_BUCKETS = 256
 # Over how many folders a load spreads the prices that it does not expect to see again.
 SETTLED_PRICE_FOLDERS = 16
+_PRICE_PARTITION = f"concat_ws('_', pmod(xxhash64(series_code), {PRICE_BUCKETS}), year(price_date))"
 
 
 def price_partition() -> Column:
     """The bucket of a price's series and its year. A load brings recent years, or all years of few series."""
-    return F.concat_ws("_", _series_bucket(PRICE_BUCKETS), F.year("price_date"))
+    return F.expr(_PRICE_PARTITION)
 
 
-def price_subfolder(is_live: Column) -> Column:
-    """Live partitions, which the next load will probably touch, share a folder. The others go by bucket."""
-    return F.when(is_live, "live").otherwise(F.concat(F.lit("settled-"), _series_bucket(SETTLED_PRICE_FOLDERS)))
+def in_price_partitions(partitions: Collection[str]) -> Column:
+    """Whether ``price_partition`` has one of these values. ``isin`` would call the JVM for each of the hundreds."""
+    listed = ", ".join(map(repr, sorted(partitions)))
+    return F.expr(f"{_PRICE_PARTITION} IN ({listed})") if partitions else F.lit(False)
 
 
-def _series_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("series_code"), F.lit(buckets))
+def price_subfolder(is_live: Column) -> Column:
+    """Live partitions, which the next load will probably touch, share a folder. The others go by bucket."""
+    bucket = F.pmod(F.xxhash64("series_code"), F.lit(SETTLED_PRICE_FOLDERS))
+    return F.when(is_live, "live").otherwise(F.concat(F.lit("settled-"), bucket))
 
 
 DIM_OPERATOR = Table(
