@@ -48,11 +48,22 @@ def test_copies_are_emptied_and_other_texts_keep_their_digest(spark, data_dir, q
 
 
 def test_linked_spans_are_listed_but_stay_out_of_the_base_digest(spark, data_dir):
-    base = "assign:18:42,hex:18:42"
+    base = "assign:9:42,hex:18:42"
     expected = [(0, 0, 0, 0, digest(""), "", 0), (1, 1, 0, 1, digest(base), f"identifier:5:8,{base}", 1)]
     assert rows_of(queries.secret_findings(spark, data_dir))[:2] == expected
 
 
+def test_an_assignment_spans_its_whole_match_and_is_ordered_by_its_name(spark, tmp_path):
+    # These secrets are made up for the test. In the second, the name begins inside an access key.
+    cases = {
+        "😀 API_key': 'abc.def' token=short": "assign:2:20",
+        f"AKIA{'MADEUP01' * 2}TOKEN={'ab12' * 6}": "access:0:25,assign:20:50,hex:26:50",
+    }
+    frame(spark, "doc_id long, text string", list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == [(doc_id, spans, digest(spans)) for doc_id, spans in enumerate(cases.values())]
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, data_dir):
     expected = [(doc_id, f"{brute_force.simhash(text) % 2**64:016x}", doc_id - (doc_id == 3)) for doc_id, text in ROWS]
     assert rows_of(queries.near_duplicates(spark, data_dir)) == expected

@@ -26,6 +26,7 @@ from wellhouse.llm.tasks import Columns, map_texts
 IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
 # The kinds that are reported wherever they stand. A linked weak candidate has its role as its kind.
 STRONG_KINDS = ("assign", "access", "hex")
+KINDS = (*STRONG_KINDS, *ROLES)
 # How many characters may lie between two parts of one credential.
 REACH = 200
 PLACEHOLDER = "[REDACTED]"
@@ -42,10 +43,11 @@ class Detector(NamedTuple):
 
 
 class Part(NamedTuple):
-    """A candidate, with the number of its scope."""
+    """A candidate, with the start of the whole match that holds it and the number of its scope."""
 
     start: int
     end: int
+    match_start: int
     scope: int
     detector: Detector
 
@@ -105,17 +107,20 @@ _WORTH_READING = (
 )
 # A blank line, or the heading of a section such as ``[staging]``.
 _SCOPE_BREAK = _regex(r"\n[ \t\r]*(?=\n)|\n\[[^\[\]\n]+\][ \t\r]*(?=\n)")
-_KIND_ORDER = {kind: place for place, kind in enumerate((*STRONG_KINDS, *ROLES))}
+_KIND_ORDER = {kind: place for place, kind in enumerate(KINDS)}
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Add ``findings`` to each row: an array of ``kind``, ``start``, ``end`` and ``credential``.
+    """Add ``findings`` to each row: an array of ``kind``, ``start``, ``end``, ``credential`` and ``match_start``.
 
     Positions count code points, and ends are exclusive. Findings are ordered by start and then by kind.
     Those within ``reach`` of each other in a scope share a ``credential`` number. Strong findings may
     overlap; a weak one that lies inside another finding is left out. A null or empty text has none.
+
+    ``start`` is that of the value, which is what gets redacted. ``match_start`` takes in what introduces
+    the value, such as the name in ``token = ...``.
     """
-    schema = "findings array<struct<kind: string, start: long, end: long, credential: int>>"
+    schema = "findings array<struct<kind: string, start: long, end: long, credential: int, match_start: long>>"
     return map_texts(docs, partial(_scan_block, reach=reach), schema, carry)
 
 
@@ -141,7 +146,7 @@ def _scan_block(texts: pa.Array, reach: int) -> Columns:
         for part in parts:
             credential += part.scope != scope or part.start > reached + reach
             scope, reached = part.scope, max(reached, part.end)
-            findings[row].append((part.detector.kind, part.start, part.end, credential))
+            findings[row].append((part.detector.kind, part.start, part.end, credential, part.match_start))
     return {"findings": findings}
 
 
@@ -168,7 +173,7 @@ def _reported_parts(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, lis
 def _candidates(text: str) -> list[Part]:
     breaks = [found.end() for found in _SCOPE_BREAK.finditer(text)]
     return [
-        Part(*found.span("value"), bisect_right(breaks, found.start("value")), detector)
+        Part(*found.span("value"), found.start(), bisect_right(breaks, found.start("value")), detector)
         for detector in DETECTORS
         for found in detector.pattern.finditer(text)
         if len(found["value"]) >= detector.min_length

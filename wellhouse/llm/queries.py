@@ -63,13 +63,23 @@ def repeated_sentence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the strong ones, and all spans as ``kind:start:end``."""
+    """The secrets in each document: counts and a digest of the strong ones, and all spans as ``kind:start:end``.
+
+    The span of a strong finding is its whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
+    def as_span(found: Column) -> Column:
+        kind = found["kind"]
+        start = F.when(kind.isin(*credentials.STRONG_KINDS), found["match_start"]).otherwise(found["start"])
+        rank = F.array_position(F.lit(list(credentials.KINDS)), kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), kind.alias("kind"), found["end"].alias("end"))
+
     def listed(findings: Column) -> Column:
-        spelled = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        spans = F.sort_array(F.transform(findings, as_span))
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(spelled, ",")
 
     return credentials.find_secrets(read_documents(spark, data_dir)).select(
