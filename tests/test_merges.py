@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, time
 from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import DAY_1, DAY_2, DAY_3, LONG_AGO, frame, rows_of, version
-from wellhouse import schemas
+from tests.support import DAY_1, DAY_2, DAY_3, LONG_AGO, frame, plan_of, rows_of, version
+from wellhouse import concurrency, schemas
 from wellhouse.batch import Batch
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.operators.periods import OPEN_END
@@ -117,6 +119,34 @@ def test_an_upsert_revises_only_the_price_of_a_known_day(lake):
     ]
 
 
+def test_prices_are_audited_and_merged_in_more_tasks_as_they_grow(spark, lake, monkeypatch):
+    plans, tasks = [], 3 * spark.sparkContext.defaultParallelism
+
+    def watch(owner, action, rows_in):
+        run = getattr(owner, action)
+
+        def note_and_run(self, *arguments, **options):
+            plans.append(plan_of(rows_in(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, note_and_run)
+
+    watch(type(spark.range(0)), "first", lambda rows: rows)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for bound in ("MIN_TASK_ROWS", "MAX_TASK_ROWS"):
+        monkeypatch.setattr(concurrency, bound, 10, raising=False)
+    price = {"price_date": DAY_1, "oil_price_usd": Decimal(1)}
+    store(lake, FACT_OIL_PRICE, [{**price, "series_code": "S" * length} for length in range(1, 10 * tasks)])
+    assert merge(lake, FACT_OIL_PRICE, [record(DAY_1, "2")]).count() == 10 * tasks - 1
+
+    shuffle = rf"Exchange hashpartitioning\([^)]*, {tasks}\)"
+    audits = [plan for plan in plans if "count(distinct" in plan]
+    assert all("Aggregate" not in plan.rsplit("Exchange", 1)[1] for plan in audits)
+    assert [len(re.findall(shuffle, plan)) for plan in audits] == [1, 1, 0]
+    [upsert] = [plan for plan in plans if "FullOuter" in plan]
+    assert len(re.findall(shuffle, upsert)) == 2 and "Sort" not in upsert
+
+
 def test_restating_one_series_in_full_leaves_the_old_years_of_the_others_in_their_folders(lake):
     days, key = [date(year, 6, 1) for year in (2020, 2021, 2025)], FACT_OIL_PRICE.natural_key
     stored = [{"series_code": code, "price_date": day, "oil_price_usd": Decimal(1)} for code in "STU" for day in days]

@@ -1,10 +1,11 @@
-"""Keep the cores busy: submit independent Spark jobs side by side, and spread small scans."""
+"""Keep the cores busy: submit independent Spark jobs side by side, and spread rows over tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# How many narrow rows a task should hash at most, and how few are not worth a task of their own.
+MAX_TASK_ROWS = 500_000
+MIN_TASK_ROWS = 20_000
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
@@ -38,3 +42,13 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan of few splits, whose rows each take much work, over all cores. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Shuffle ``size`` rows by a key into so many tasks that each gets about ``MAX_TASK_ROWS`` keys at most.
+
+    Spark sizes tasks by compressed bytes, and keys that compress well take many times that in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    whole_waves = cores * ceil(size / (cores * MAX_TASK_ROWS))
+    return rows.repartition(max(min(whole_waves, ceil(size / MIN_TASK_ROWS)), 2), *key)

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellhouse.concurrency import in_bounded_tasks, run_each
+
 
 class ConstraintViolation(ValueError):
     """A table breaks its constraints. ``violations`` gives the number of offending rows for each."""
@@ -38,10 +40,27 @@ def within_widths(widths: Mapping[str, int]) -> dict[str, Column]:
 def enforce(rows: DataFrame, table: str, checks: Mapping[str, Column]) -> None:
     """Run the checks in one scan, raising ``ConstraintViolation`` if any finds a row."""
     if checks:
-        raise_if_broken(table, rows.agg(*(count.alias(name) for name, count in checks.items())).first().asDict())
+        raise_if_broken(table, _count_offenders(rows, checks))
+
+
+def enforce_unique(rows: DataFrame, table: str, keys: Sequence[Sequence[str]], size: int) -> None:
+    """Raise ``ConstraintViolation`` for all keys that repeat among ``size`` rows, in bounded memory.
+
+    Unique keys do not shrink when a task groups them, so each key is shuffled first and grouped afterwards.
+    """
+
+    def count_repeats(key: Sequence[str]) -> dict[str, int]:
+        return _count_offenders(in_bounded_tasks(rows.select(*key), key, size), unique(key))
+
+    counted = run_each(rows.sparkSession, count_repeats, keys)
+    raise_if_broken(table, {name: repeats for counts in counted for name, repeats in counts.items()})
 
 
 def raise_if_broken(table: str, offending_rows: Mapping[str, int]) -> None:
     """Raise ``ConstraintViolation`` for those of the counted constraints that some row breaks."""
     if violations := {name: rows for name, rows in offending_rows.items() if rows}:
         raise ConstraintViolation(table, violations)
+
+
+def _count_offenders(rows: DataFrame, checks: Mapping[str, Column]) -> dict[str, int]:
+    return rows.agg(*(count.alias(name) for name, count in checks.items())).first().asDict()

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellhouse import concurrency
 from wellhouse.batch import Batch
 from wellhouse.functions.casts import time_literal
 from wellhouse.functions.text import comparable, compared_as, fold_code
@@ -153,13 +154,19 @@ def insert_missing(
 
 
 def upsert(
-    target: DataFrame, staged: DataFrame, batch: Batch, *, on: Sequence[str], update: Sequence[str]
+    target: DataFrame, staged: DataFrame, batch: Batch, *, on: Sequence[str], update: Sequence[str], size: int = 0
 ) -> DataFrame:
     """Replace the ``update`` columns of the rows that ``staged`` matches, and insert its other rows.
 
     Both sides are unique in ``on``, so the join is free of skew. A key staged twice comes out twice and
     fails the table's unique constraint.
+
+    If the ``size`` of both sides together is too much for one task, each task gets a bounded number of rows.
+    It can then hash its staged rows and stream the stored ones past them, instead of sorting both.
     """
+    if size > concurrency.MAX_TASK_ROWS:
+        target = concurrency.in_bounded_tasks(target, on, size)
+        staged = concurrency.in_bounded_tasks(staged, on, size).hint("shuffle_hash")
     values = [column for column in staged.columns if column not in on]
     source = staged.select(*on, F.struct(*values).alias("_staged"))
     joined = target.withColumn("_stored", F.lit(True)).join(source, list(on), "full")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,13 +119,15 @@ def prepare_merge(
 ) -> TableState:
     """Merge staged rows into one table, and write and check the result without publishing it."""
     before = TableState() if table.keys_restart else warehouse.state(table)
-    touched, subfolder = before.current, None
+    touched, subfolder, merge_rows = before.current, None, _MERGES[table]
     if table is star.FACT_OIL_PRICE:
-        # The buckets and the calendar bound this set.
-        live = set(valid_prices(staged).agg(F.collect_set(table.partition())).first()[0])
+        # The buckets and the calendar bound the number of partitions.
+        staged_rows = dict(valid_prices(staged).groupBy(table.partition()).count().collect())
+        live = set(staged_rows)
         touched = tuple(part for part in touched if not part.partitions or live.intersection(part.partitions))
         subfolder = star.price_subfolder(star.in_price_partitions(live))
-    rows = _MERGES[table](warehouse.read_current(table, TableState(touched)), staged, batch, options)
+        merge_rows = partial(merge_rows, size=TableState(touched).rows + sum(staged_rows.values()))
+    rows = merge_rows(warehouse.read_current(table, TableState(touched)), staged, batch, options)
     kept = [part for part in before.parts if part not in touched]
     state = warehouse.prepare(table, rows, kept, merged=True, subfolder=subfolder)
     raise_if_broken(table.name, {"stored rows stay, once each": abs(state.rows - state.inserted_rows - before.rows)})
@@ -216,17 +219,17 @@ def _merge_well_types(current: DataFrame, wells: DataFrame, batch: Batch, option
     )
 
 
-def _merge_prices(current: DataFrame, records: DataFrame, batch: Batch, _: LoadOptions) -> DataFrame:
+def _merge_prices(current: DataFrame, records: DataFrame, batch: Batch, _: LoadOptions, size: int) -> DataFrame:
     key = star.FACT_OIL_PRICE.natural_key
     prices = valid_prices(records).select(*key, "oil_price_usd", "series_description")
-    return merge.upsert(current, prices, batch, on=key, update=["oil_price_usd"])
+    return merge.upsert(current, prices, batch, on=key, update=["oil_price_usd"], size=size)
 
 
 def _reload_snapshot(_current: DataFrame, wells: DataFrame, batch: Batch, _: LoadOptions) -> DataFrame:
     return merge.snapshot(wells.dropna(subset=["well_id"]).select(*schemas.SNAPSHOT_ATTRIBUTES.names), batch)
 
 
-_MERGES: dict[Table, Callable[[DataFrame, DataFrame, Batch, LoadOptions], DataFrame]] = {
+_MERGES: dict[Table, Callable[..., DataFrame]] = {
     star.DIM_OPERATOR: _merge_operators,
     star.DIM_WELL: _merge_wells,
     star.DIM_LICENCE_STATUS: _merge_licence_statuses,

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wellhouse import schemas
 from wellhouse.concurrency import run_together
-from wellhouse.operators.constraints import enforce, not_null, raise_if_broken, unique
+from wellhouse.operators.constraints import enforce_unique, not_null, raise_if_broken
 from wellhouse.operators.keys import fill_surrogate_keys
 from wellhouse.operators.merge import CHANGE, INSERTED, UPDATED
 from wellhouse.storage import files
@@ -163,13 +163,15 @@ class Warehouse:
             unique_keys += [] if merged else [(table.surrogate_key,)]
         folder = f"{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
         found = _write_and_count(table, rows, f"{self.root}/{folder}", subfolder)
-        checks = unique(*unique_keys) if found[INSERTED] or found[UPDATED] or not merged else {}
+        to_audit = found[INSERTED] + found[UPDATED] if merged else found["rows"]
+        unique_keys = unique_keys if to_audit else []
         parts = [Part(folder, found["rows"])]
-        if checks or table.partition:
+        if unique_keys or table.partition:
             written = self._read(schemas.schema(_with_change(table), part=schemas.TEXT), parts)
+            audited = written.dropna(subset=[CHANGE]) if merged else written
             _, parts = run_together(
                 self.spark,
-                lambda: enforce(written.dropna(subset=[CHANGE]) if merged else written, table.name, checks),
+                lambda: enforce_unique(audited, table.name, unique_keys, to_audit),
                 lambda: _subfolders(written, folder, table.partition()) if table.partition else parts,
             )
         if table.versioned:
