@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY_1, DAY_2, DAY_3, frame, rows_of, settings
-from wellhouse import schemas, scratch
+from wellhouse import schemas, scratch, star
 from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.storage.warehouse import PublishConflict, Table
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 NAMES = schemas.schema(key=schemas.LONG, name=schemas.TEXT)
 FIRST = Table("first", NAMES, surrogate_key="key", natural_key=("name",), not_null=("name",))
 SECOND = Table("second", NAMES, surrogate_key="key")
@@ -41,6 +43,19 @@ def test_a_rerun_that_fails_keeps_the_old_folder(spark, lake):
     assert rows_of(folders.read()) == [("old", DAY_1)]
 
 
+@pytest.mark.parametrize("own_choice", [None, "0"])
+def test_dated_folders_are_written_without_a_sort_unless_the_session_asks_for_one(spark, lake, own_choice):
+    folders = lake.dated("things", schemas.schema(name=schemas.TEXT))
+    rows = [(name, DAY_1 + timedelta(days)) for name in "ab" for days in range(25)]
+    with settings(spark, {OPEN_WRITERS: "0"}):
+        if own_choice is None:
+            spark.conf.unset(OPEN_WRITERS)
+        folders.replace(frame(spark, folders.dated_schema, rows).coalesce(1))
+        writers = int(spark.conf.get(OPEN_WRITERS))
+    assert writers == 0 if own_choice else writers > star.SETTLED_PRICE_FOLDERS
+    assert sorted(rows_of(folders.read())) == rows
+
+
 def test_the_latest_of_any_number_of_releases_is_found(lake):
     for release in range(1, 20):
         lake.warehouse().publish({})

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 # Results never depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few folders keeps them all open instead of sorting its rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The price fact has seventeen.
+    OPEN_WRITERS: "20",
     # Pick each series' newest prices within every task, which saves their staging a shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # A daily run compiles several hundred classes, and the next date needs most of them again.
@@ -34,3 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config("spark.driver.extraJavaOptions", JVM_OPTIONS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def write_without_sorting(spark: SparkSession) -> None:
+    """Give the session the recommended ``OPEN_WRITERS``, unless it has a value of its own.
+
+    Otherwise a task that writes to several folders first holds all its rows, uncompressed, to sort them.
+    The value stays: Spark reads it both to plan and to run a write, so taking it back could fail one under way.
+    """
+    if spark.conf.get(OPEN_WRITERS, None) is None:
+        spark.conf.set(OPEN_WRITERS, RECOMMENDED_SETTINGS[OPEN_WRITERS])

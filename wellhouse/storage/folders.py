@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wellhouse import schemas
 from wellhouse.operators.calendar import on_run_dates
+from wellhouse.session import write_without_sorting
 from wellhouse.storage import files
 
 
@@ -93,6 +94,7 @@ class DatedFolders:
         if dates and len(dates) == 1:
             # Spark sorts the rows by folder unless it can see that there is only one.
             rows = rows.withColumn("run_date", F.lit(dates[0]))
+        write_without_sorting(rows.sparkSession)
         writer = rows.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         for day in set(dates or ()) - set(written.get["dates"]):

@@ -23,6 +23,7 @@ from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import enforce_unique, not_null, raise_if_broken
 from wellhouse.operators.keys import fill_surrogate_keys
 from wellhouse.operators.merge import CHANGE, INSERTED, UPDATED
+from wellhouse.session import write_without_sorting
 from wellhouse.storage import files
 from wellhouse.storage.folders import conform, no_rows
 
@@ -293,6 +294,7 @@ def _write_and_count(table: Table, rows: DataFrame, path: str, subfolder: Column
 
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in {**checks, **measures}.items()))
+    write_without_sorting(rows.sparkSession)
     observed.write.parquet(path, partitionBy="part" if "part" in rows.columns else None)
     found = observation.get
     raise_if_broken(table.name, {name: found[name] for name in checks})
