@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, DAY_2, DAY_3, frame, rows_of, settings
+from tests.support import DAY_1, DAY_2, DAY_3, frame, plan_of, rows_of, settings
 from wellhouse import schemas, scratch, star
 from wellhouse.concurrency import run_together
 from wellhouse.operators.constraints import ConstraintViolation
@@ -84,6 +84,17 @@ def test_rows_that_break_a_constraint_cannot_be_published(lake, rows, constraint
     assert raised.value.violations == {constraint: 1}
 
 
+def test_a_folder_lists_its_partitions_from_their_counts_and_not_from_every_row(spark, lake, monkeypatch):
+    table = Table("lettered", NAMES, partition=lambda: F.substring("name", 1, 1))
+    rows = frame(spark, NAMES, [(0, "a1"), (2, "a2"), (4, "b1"), (1, "c1")])
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda found: plans.append(plan_of(found)) or collect(found))
+    state = lake.warehouse().prepare(table, rows, subfolder=F.col("key") % 2)
+    assert [(part.rows, part.partitions) for part in state.parts] == [(3, ("a", "b")), (1, ("c",))]
+    [plan] = plans
+    assert "HashAggregate" in plan.rsplit("ObjectHashAggregate", 1)[1]
+
+
 def test_of_two_loads_from_one_release_only_the_first_publishes(lake):
     warehouse = lake.warehouse()
     warehouse.publish(prepared(warehouse, FIRST, (1, "winner")))

@@ -272,7 +272,9 @@ def _with_change(table: Table) -> StructType:
 
 
 def _subfolders(written: DataFrame, folder: str, partition: Column) -> list[Part]:
-    found = written.groupBy("part").agg(F.count("*"), F.sort_array(F.collect_set(partition))).collect()
+    # Counting runs as generated code and collecting does not, so only one row per partition is collected.
+    sizes = written.groupBy("part", partition.alias("partition")).count()
+    found = sizes.groupBy("part").agg(F.sum("count"), F.sort_array(F.collect_set("partition"))).collect()
     return [Part(f"{folder}/part={name}", rows, partitions=tuple(held)) for name, rows, held in sorted(found)]
 
 
