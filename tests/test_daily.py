@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import DAY_1, DAY_2, DAY_3, frame, page, raw_well, rows_of
-from wellhouse import schemas, star
+from tests.support import DAY_1, DAY_2, DAY_3, frame, page, plan_of, raw_well, rows_of, version
+from wellhouse import concurrency, schemas, star
 from wellhouse.marts import queries as marts
 from wellhouse.operators.constraints import ConstraintViolation
 from wellhouse.options import LoadOptions
@@ -220,6 +221,35 @@ def test_a_warehouse_that_was_archived_from_its_first_day_is_restored_whole(lake
     assert restored.marks == original.marks
 
 
+def test_archives_are_restored_and_compared_in_more_tasks_as_they_grow(spark, lake, monkeypatch):
+    plans, prepare, tasks = {}, Warehouse.prepare, 3 * spark.sparkContext.defaultParallelism
+
+    def note_and_prepare(warehouse, table, rows, **options):
+        plans[table] = plan_of(rows)
+        return prepare(warehouse, table, rows, **options)
+
+    keys = [version(well_sk=key, well_id="W1", series_code=f"S{key}", price_date=DAY_1) for key in range(5 * tasks)]
+    prices = {DAY_1: Decimal(8), DAY_2: Decimal(7)}
+    archived = [{**key, "run_date": day, "oil_price_usd": price} for key in keys for day, price in prices.items()]
+    for folders in (lake.archives["dim_well"], lake.gold_prices):
+        folders.replace(frame(spark, folders.dated_schema, archived))
+    for bound in ("MIN_TASK_ROWS", "MAX_TASK_ROWS"):
+        monkeypatch.setattr(concurrency, bound, 10)
+    monkeypatch.setattr(Warehouse, "prepare", note_and_prepare)
+    restored = restore.restore_warehouse(lake, Lake(spark, lake.path("restored")))
+    compared = restore.compare_restored(restored, restored)
+
+    shuffle = rf"Exchange hashpartitioning\([^)]*, {tasks}\)"
+    for table in (star.DIM_WELL, star.FACT_OIL_PRICE):
+        assert "Sort" not in re.split(shuffle, plans[table])[-1]
+    assert len(re.findall(shuffle, plan_of(compared))) == 4
+    assert rows_of(restored.read(star.FACT_OIL_PRICE), "oil_price_usd") == [(prices[DAY_2],)] * len(keys)
+    assert rows_of(compared.filter("restored_rows > 0")) == [
+        ("dim_well", len(keys), 0, 0, 0),
+        ("fact_oil_price", len(keys), None, 0, 0),
+    ]
+
+
 def test_the_dashboard_switches_as_a_whole_and_keeps_one_headline_per_run(lake, plain_lake, monkeypatch):
     first, last = (gold.release_through(plain_lake.warehouse(), day) for day in (DAY_1, DAY_3))
     rejects, prepare = plain_lake.well_rejects.read(), Warehouse.prepare

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellhouse import star
+from wellhouse import concurrency, star
 from wellhouse.operators.merge import update_where
 from wellhouse.operators.ranking import latest_per_key
 from wellhouse.operators.totals import union_all
@@ -25,7 +27,7 @@ def restore_warehouse(source: Lake, target: Lake, options: LoadOptions = CLASSIC
     """
     tables = {table: _from_archives(table, source.archives[name]) for table, name in ARCHIVE_NAMES.items()}
     priced = source.gold_prices.read().dropna(subset=["price_date"])
-    prices = latest_per_key(priced, star.FACT_OIL_PRICE.natural_key, ["run_date", "oil_price_usd"])
+    prices = _last_archived(priced, star.FACT_OIL_PRICE.natural_key, ["run_date", "oil_price_usd"])
     tables[star.FACT_OIL_PRICE] = prices.withColumns(
         {"created_at": F.col("loaded_at"), "updated_at": F.col("loaded_at"), "last_run_date": F.col("run_date")}
     )
@@ -40,7 +42,9 @@ def compare_restored(restored: Warehouse, original: Warehouse) -> DataFrame:
         key = list(table.natural_key) if table is star.FACT_OIL_PRICE else [table.surrogate_key]
         is_expired = ~F.col("is_current") if table.versioned else F.lit(False)
         rebuilt = restored.read(table).select(*key, is_expired.alias("is_expired"))
-        both = rebuilt.join(original.read(table).select(*key, F.lit(True).alias("is_original")), key, "full")
+        stored = original.read(table).select(*key, F.lit(True).alias("is_original"))
+        size = restored.state(table).rows + original.state(table).rows
+        both = _spread(rebuilt, key, size).join(_spread(stored, key, size), key, "full")
         return both.agg(
             F.lit(table.name).alias("table_name"),
             F.count("is_expired").alias("restored_rows"),
@@ -57,7 +61,16 @@ def _from_archives(table: Table, archives: DatedFolders) -> DataFrame:
     dates = archives.dates()
     if not table.versioned or not dates:
         return archives.read(dates[-1:])
-    versions = latest_per_key(archives.read(), [table.surrogate_key], ["run_date"])
+    versions = _last_archived(archives.read(), [table.surrogate_key], ["run_date"])
     next_date = F.get(F.lit(dates), F.array_position(F.lit(dates), F.col("run_date")))
     has_gone = F.col("is_current") & next_date.isNotNull()
     return update_where(versions, has_gone, is_current=F.lit(False), effective_to=next_date)
+
+
+def _last_archived(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A key's rows lie in the folders of different dates, so sorting a whole file split would hardly reduce it."""
+    return latest_per_key(_spread(rows, key, rows.count()), key, order)
+
+
+def _spread(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    return concurrency.in_bounded_tasks(rows, key, size) if size > concurrency.MAX_TASK_ROWS else rows
