@@ -56,6 +56,15 @@ def test_dated_folders_are_written_without_a_sort_unless_the_session_asks_for_on
     assert sorted(rows_of(folders.read())) == rows
 
 
+def test_scratch_folders_are_written_without_a_sort_before_any_other_write(spark):
+    rows = [(key, name) for key in range(3) for name in "ab"]
+    with settings(spark, {OPEN_WRITERS: "0"}):
+        spark.conf.unset(OPEN_WRITERS)
+        written = scratch.materialize(frame(spark, NAMES, rows).coalesce(1), "names", partition_by="name")
+        assert int(spark.conf.get(OPEN_WRITERS)) > 1
+    assert rows_of(written) == rows
+
+
 def test_the_latest_of_any_number_of_releases_is_found(lake):
     for release in range(1, 20):
         lake.warehouse().publish({})

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellhouse.session import write_without_sorting
 from wellhouse.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,6 +27,8 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
+    if partition_by:
+        write_without_sorting(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
